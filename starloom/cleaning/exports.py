@@ -5,20 +5,20 @@ corrections are ignored. A line without a readable date is dropped, and the othe
 *clean lines*. Unreadable numbers become 0 and missing text UNKNOWN. A clean line is *unfit* if
 the star could not store it, and *loadable* otherwise.
 
-All functions pass on the columns that they don't know, such as `row_id` or `received_at`.
+Records are typed before their copies are dropped, so the one shuffle carries only the columns
+that a job goes on to use. Other columns, such as `row_id` or `received_at`, are passed on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from starloom.functions import export_text as text
-from starloom.functions.measures import any_of, or_zero
-from starloom.operators.constraints import too_long
-from starloom.operators.rows import first_per_key, where_computed
+from starloom.operators.columns import derive, fence
+from starloom.operators.rows import first_per_key
 from starloom.schema import COUNTRIES, CUSTOMERS, FACTS, PAIR, PRODUCTS, REQUIRED_COLUMNS, UNKNOWN
 
 # The star column in which each numeric and each text column of an export ends up.
@@ -39,89 +39,111 @@ TEXT_FIELDS = {
 }
 
 
+class Rule(NamedTuple):
+    """A constraint of the star, and the condition under which a typed record breaks it."""
+
+    kind: str
+    broken: str
+
+
+# By column, all that can make a line unfit.
+STAR_RULES = (
+    {name: Rule("not_null", f"{name} IS NULL") for name in PAIR}
+    | {name: Rule("range", f"{name} IS NULL") for name in NUMERIC_FIELDS}
+    | {name: Rule("length", field.too_long(name)) for name, field in TEXT_FIELDS.items()}
+)
+
+
 def with_trimmed(records: DataFrame, *columns: str) -> DataFrame:
     """Trim columns in a step of their own, so that readers don't trim at every mention."""
-    return records.withColumns({name: text.trimmed(name) for name in columns})
+    return derive(records, {name: text.trimmed(name) for name in columns})
 
 
 def with_numbers(records: DataFrame, *columns: str) -> DataFrame:
     """The records with some columns as unrounded numbers; text that is no number is null."""
-    numbers = {name: text.number(name) for name in columns}
-    return with_trimmed(records, *columns).withColumns(numbers)
+    return derive(with_trimmed(records, *columns), {name: text.number(name) for name in columns})
 
 
-def with_keys(records: DataFrame) -> DataFrame:
-    """The records with their pair as integers; an unreadable key is null."""
-    return with_trimmed(records, *PAIR).withColumns({name: text.key(name) for name in PAIR})
+def with_pair_and_date(records: DataFrame) -> DataFrame:
+    """The records with their pair as integers and `orderdate` as a time; null if unreadable."""
+    values = {name: text.key(name) for name in PAIR} | {"orderdate": text.timestamp("orderdate")}
+    return derive(with_trimmed(records, *values), values)
 
 
-def first_records(
-    records: DataFrame, order: str = "row_id", within: Sequence[str] = ()
-) -> DataFrame:
-    """The first record of each pair, null keys being equal. `within` tells inputs apart."""
-    return first_per_key(with_keys(records), [*PAIR, *within], [order])
+def typed_records(records: DataFrame) -> DataFrame:
+    """All records with their required columns typed and defaulted, and the flag `unfit`.
 
+    A numeric column has its star type, and is null only if the value is too large for that;
+    `written_<name>` is the unrounded number, null where the text is none.
+    """
+    typed = fence(with_pair_and_date(records))
+    return _with_texts(fence(_with_amounts(typed)))
 
-def with_values(records: DataFrame) -> DataFrame:
-    """Type the other columns of records `with_keys`, and add `customer_id` and `unfit`.
 
-    No row is dropped. `orderdate` is null if it is no date. A numeric column has its star type,
-    and is null only if the value is too large for that; `written_<name>` is the unrounded
-    number, null where the text is none.
-    """
-    lines = records.withColumns({name: text.present(name) for name in TEXT_FIELDS})
-    lines = with_trimmed(lines, "orderdate", *NUMERIC_FIELDS, *TEXT_FIELDS)
-    lines = lines.fillna(UNKNOWN, list(TEXT_FIELDS)).withColumns(
-        {f"written_{name}": text.number(name) for name in NUMERIC_FIELDS}
-    )
-    lines = lines.withColumns(
-        {name: _in_star_type(name) for name in NUMERIC_FIELDS}
-        | {
-            "orderdate": text.timestamp("orderdate"),
-            "customer_id": F.upper(F.concat_ws("|", "customername", "city", "country")),
-        }
-    )
-    return lines.withColumn("unfit", any_of(broken for _, _, broken in star_rules()))
+def _with_amounts(records: DataFrame) -> DataFrame:
+    values = {name: _in_star_type(name, field.type) for name, field in NUMERIC_FIELDS.items()}
+    values |= {f"written_{name}": text.number(name) for name in NUMERIC_FIELDS}
+    values["suspect"] = " OR ".join(map(text.may_reach_a_billion, NUMERIC_FIELDS))
+    typed = derive(with_trimmed(records, *NUMERIC_FIELDS), values)
+    return _flag_unfit(typed, _any_broken(PAIR), NUMERIC_FIELDS)
 
 
-def _in_star_type(name: str) -> Column:
-    star_type = NUMERIC_FIELDS[name].type
-    if star_type == "int":
-        stored = F.expr(f"try_cast(bigint(written_{name}) AS INT)")
-    else:
-        stored = text.cents(name, star_type)
-    return F.coalesce(
-        F.when(F.isnotnull(f"written_{name}"), stored), F.when(~text.is_numeric(name), 0)
-    )
+def _in_star_type(name: str, star_type: str) -> str:
+    is_whole = star_type == "int"
+    value = f"try_cast({text.number(name)} AS INT)" if is_whole else text.cents(name, star_type)
+    return f"coalesce({value}, IF({text.is_numeric(name)}, NULL, 0))"
 
 
-def star_rules() -> list[tuple[str, str, Column]]:
-    """(column, rule, whether it is broken) for all that can make a line `with_values` unfit."""
-    return (
-        [(name, "not_null", F.isnull(name)) for name in PAIR]
-        + [(name, "range", F.isnull(name)) for name in NUMERIC_FIELDS]
-        + [(name, "length", too_long(name, field)) for name, field in TEXT_FIELDS.items()]
+def _with_texts(records: DataFrame) -> DataFrame:
+    values = {
+        name: f"IF({text.present(name)} IS NULL, '{UNKNOWN}', {text.trimmed(name)})"
+        for name in TEXT_FIELDS
+    }
+    values["suspect"] = " OR ".join(
+        f"octet_length({name}) > {field.max_length}" for name, field in TEXT_FIELDS.items()
     )
+    return _flag_unfit(derive(records, values), "unfit", TEXT_FIELDS)
 
 
-def clean_lines(records: DataFrame, order: str = "row_id", within: Sequence[str] = ()) -> DataFrame:
-    """The clean lines. Copies go first, so a first record without a date hides a good later one."""
-    lines = with_values(first_records(records, order, within))
-    return where_computed(lines, F.isnotnull("orderdate"))
+def _flag_unfit(records: DataFrame, already_unfit: str, columns: Sequence[str]) -> DataFrame:
+    """Rules are tested on `suspect` records only, so a column that no step uses is seldom read."""
+    unfit = f"{already_unfit} OR suspect IS TRUE AND ({_any_broken(columns)})"
+    return derive(records, {"unfit": unfit}).drop("suspect")
+
+
+def _any_broken(columns: Sequence[str]) -> str:
+    return " OR ".join(STAR_RULES[name].broken for name in columns)
+
+
+def first_records(
+    records: DataFrame, order: str = "row_id", within: Sequence[str] = ()
+) -> DataFrame:
+    """The first of each pair's `typed_records`, null keys being equal, with its `customer_id`.
 
+    `within` names the columns that tell separate inputs apart.
+    """
+    first = first_per_key(typed_records(records), [*PAIR, *within], [order])
+    customer_id = "upper(concat_ws('|', customername, city, country))"
+    return first.selectExpr("*", f"{customer_id} AS customer_id")
 
-def only_loadable(lines: DataFrame) -> DataFrame:
-    """Of lines `with_values`, those that have a date and aren't unfit."""
-    return where_computed(lines, F.expr("orderdate IS NOT NULL AND NOT unfit"))
+
+def clean_lines(records: DataFrame, order: str = "row_id", within: Sequence[str] = ()) -> DataFrame:
+    """The clean lines. Copies go first, so a first record without a date hides a good later one."""
+    return first_records(records, order, within).where("orderdate IS NOT NULL")
 
 
 def loadable_lines(records: DataFrame) -> DataFrame:
     """The clean lines that the star can store."""
-    return only_loadable(with_values(first_records(records)))
+    return clean_lines(records).where("NOT unfit")
+
+
+def star_values(lines: DataFrame, *others: str) -> DataFrame:
+    """Clean lines narrowed to what a load stores, and some `others` of their columns."""
+    return lines.selectExpr(*others, *REQUIRED_COLUMNS, "customer_id")
 
 
-def clean_copy(lines: DataFrame, *origin: str) -> DataFrame:
-    """Clean lines as they are exported: the `origin` columns, then the values, unrounded."""
-    written = {name: or_zero(f"written_{name}") for name in NUMERIC_FIELDS}
-    written["quantityordered"] = written["quantityordered"].cast("bigint")
-    return lines.withColumns(written).select(*origin, *REQUIRED_COLUMNS, "customer_id")
+def clean_copy(lines: DataFrame, *others: str) -> DataFrame:
+    """Clean lines as they are exported: like `star_values`, but with the numbers unrounded."""
+    written = {name: f"coalesce(written_{name}, 0)" for name in NUMERIC_FIELDS}
+    written["quantityordered"] = f"bigint({written['quantityordered']})"
+    return star_values(derive(lines, written), *others)

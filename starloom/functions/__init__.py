@@ -1 +1,5 @@
-"""Column expressions: what the feeds' text means, calendar attributes and report measures."""
+"""Expressions: what the feeds' text means, calendar attributes and report measures.
+
+The readers of text take and return SQL. They are applied to dozens of columns at once, and a SQL
+expression reaches the JVM in one call where the same `Column` would take hundreds.
+"""

@@ -1,4 +1,4 @@
-"""The syntax of delivered CSV files, as expressions over the names of text columns.
+"""The syntax of delivered CSV files.
 
 A field that starts with a quote is quoted and may hold commas, line ends and doubled quotes; a
 quote anywhere else is ordinary text. Lines end in LF or CRLF. All quantifiers are possessive,
@@ -7,9 +7,6 @@ so matching takes linear time and no stack however long a field is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from starloom.functions.export_text import WHITE_SPACE
 
 CHARSETS = ("utf-8", "latin-1")
@@ -21,60 +18,63 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}")?+[^,\n]*+'
 _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
 
 
-def decoded(content: str, charset: str) -> Column:
+def decoded(content: str, charset: str) -> str:
     """Bytes as text, or null if the charset is unknown or they don't decode in it."""
-    return F.expr(f"""
-        CASE {charset} WHEN 'utf-8' THEN try_validate_utf8(string({content}))
-                       WHEN 'latin-1' THEN decode({content}, 'ISO-8859-1') END
-    """)
+    return f"""CASE {charset}
+        WHEN 'utf-8' THEN try_validate_utf8(string({content}))
+        WHEN 'latin-1' THEN decode({content}, 'ISO-8859-1')
+    END"""
 
 
-def without_byte_order_mark(text: str) -> Column:
+def without_byte_order_mark(text: str) -> str:
     """The text without a leading U+FEFF."""
-    return F.expr(f"IF(startswith({text}, '\ufeff'), substring({text}, 2), {text})")
+    return f"IF(startswith({text}, '\ufeff'), substring({text}, 2), {text})"
 
 
-def records(text: str) -> Column:
+def records(text: str) -> str:
     """The records of a text as an array, without line ends and empty lines."""
-    return F.expr(f"regexp_extract_all({text}, r'{_RECORD}', 0)")
+    return f"regexp_extract_all({text}, r'{_RECORD}', 0)"
 
 
-def ends_in_quotes(text: str) -> Column:
+def ends_in_quotes(text: str) -> str:
     """Whether a text stops in the middle of a quoted field."""
-    return F.expr(f"{text} NOT RLIKE r'{_CLOSED}'")
+    return f"({text} NOT RLIKE r'{_CLOSED}')"
 
 
-def has_long_record(text: str, width: str) -> Column:
+def has_long_record(text: str, width: str) -> str:
     """Whether some record of a text has more than `width` fields."""
     start, end = rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,", r"}+(?:\n|\z))*+\z"
-    return F.expr(f"{text} NOT RLIKE concat(r'{start}', {width} - 1, r'{end}')")
+    return f"({text} NOT RLIKE concat(r'{start}', {width} - 1, r'{end}'))"
+
+
+def fields(record: str) -> str:
+    """The fields of a record as an array, still with their quoting."""
+    around_quotes = f"regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1)"
+    return f"""IF(contains({record}, '"'), {around_quotes}, split({record}, ','))"""
+
+
+def unquoted(field: str) -> str:
+    """The text of a field without its quoting."""
+    inside, after = (f"regexp_extract({field}, r'{_QUOTED_FIELD}', {group})" for group in (1, 2))
+    return f"""IF(startswith({field}, '"'), replace({inside}, '""', '"') || {after}, {field})"""
 
 
-def fields(record: str) -> Column:
-    """The fields of a record as an array, without their quoting."""
-    inside, after = (f"regexp_extract(field, r'{_QUOTED_FIELD}', {group})" for group in (1, 2))
-    return F.expr(f"""
-        IF(contains({record}, '"'),
-           transform(
-               regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1),
-               field -> IF(startswith(field, '"'), replace({inside}, '""', '"') || {after}, field)),
-           split({record}, ','))
-    """)
+def values(record: str) -> str:
+    """The `unquoted` fields of a record as an array."""
+    return f"transform({fields(record)}, field -> {unquoted('field')})"
 
 
-def column_names(header_fields: str) -> Column:
-    """The fields of a header, trimmed and in lower case."""
-    return F.expr(f"transform({header_fields}, name -> lower(btrim(name, '{WHITE_SPACE}')))")
+def column_names(header: str) -> str:
+    """The values of a header record, trimmed and in lower case."""
+    return f"transform({values(header)}, name -> lower(btrim(name, '{WHITE_SPACE}')))"
 
 
-def first_problem(
-    undecodable: Column, open_quote: Column, long_record: Column, header: str = "header"
-) -> Column:
+def first_problem(header: str, undecodable: str, open_quote: str, long_record: str) -> str:
     """The first reason why a file cannot be read, or null if it can."""
-    return (
-        F.when(undecodable, "charset")
-        .when(F.isnull(header), "no_header")
-        .when(open_quote, "open_quote")
-        .when(F.expr(f"size(array_distinct({header})) < size({header})"), "repeated_name")
-        .when(long_record, "long_record")
-    )
+    return f"""CASE
+        WHEN {undecodable} THEN 'charset'
+        WHEN {header} IS NULL THEN 'no_header'
+        WHEN {open_quote} THEN 'open_quote'
+        WHEN size(array_distinct({header})) < size({header}) THEN 'repeated_name'
+        WHEN {long_record} THEN 'long_record'
+    END"""

@@ -1,14 +1,7 @@
-"""What the text of a sales export means. Unreadable text gives null and never fails a job.
-
-Each reader takes the name of a text column. They are written as SQL because they are applied
-to dozens of columns at once, and one SQL expression costs a single call to the JVM to build.
-"""
+"""What the text of a sales export means. Unreadable text gives null and never fails a job."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The texts that stand for a missing value in an export.
 MISSING_MARKERS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -22,7 +15,9 @@ WHITE_SPACE = (
 )
 
 # Spark's casts accept more than the feeds allow ("5d", "2024-1"), so patterns guard them.
-NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_DIGITS = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+_PLAIN_NUMBER = rf"\A{_DIGITS}\z"
+_NUMBER = rf"\A{_DIGITS}(?:[eE][+-]?\d++)?\z"
 _INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
 _KEY = r"\A[+-]?\d{1,18}(?:\.0+)?\z"
 _SLASH_DATE = r"\A(\d\d?)/(\d\d?)/((?:19|20|21)\d\d)( \d\d?:\d\d)?\z"
@@ -31,75 +26,79 @@ _ISO_DATE = r"\A(?:19|20|21)\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
 _MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 
 
-def present(text: str) -> Column:
+def present(text: str) -> str:
     """The text as written, or null where it stands for a missing value."""
-    return F.expr(f"IF({text} IN ({_MARKER_LIST}), NULL, {text})")
-
+    return f"IF({text} IN ({_MARKER_LIST}), NULL, {text})"
 
-def each_present(texts: str) -> Column:
-    """`present` for every element of an array."""
-    return F.expr(f"transform({texts}, text -> IF(text IN ({_MARKER_LIST}), NULL, text))")
 
-
-def trimmed(text: str) -> Column:
+def trimmed(text: str) -> str:
     """The text without Unicode white space at either end.
 
     Most values start and end in visible ASCII, which is far cheaper to see than to trim.
     """
-    return F.expr(f"""
-        IF({text} BETWEEN '!' AND '~' AND substring({text}, -1) BETWEEN '!' AND '~',
-           {text}, btrim({text}, '{WHITE_SPACE}'))
-    """)
+    last_byte = f"string(substring(binary({text}), -1))"
+    is_bare = f"{text} >= '!' AND {text} < '~' AND {last_byte} >= '!' AND {last_byte} < '~'"
+    return f"IF({is_bare}, {text}, btrim({text}, '{WHITE_SPACE}'))"
 
 
-def key(text: str) -> Column:
+def key(text: str) -> str:
     """Trimmed text as an order or line number. Spreadsheets write 7 as "007" or "7.0" too."""
-    return F.expr(f"IF({text} RLIKE r'{_KEY}', bigint(substring_index({text}, '.', 1)), NULL)")
+    return f"IF({text} RLIKE r'{_KEY}', bigint(substring_index({text}, '.', 1)), NULL)"
 
 
-def number(text: str) -> Column:
+def number(text: str) -> str:
     """Trimmed text as a double, or null if it is no number or its magnitude reaches 10^15.
 
     A double cannot tell that limit from the numbers just below it, but their first digit can.
     """
     value = f"try_cast({text} AS DOUBLE)"
-    return F.expr(f"""
-        CASE WHEN {text} NOT RLIKE r'{NUMBER}' THEN NULL
-             WHEN abs({value}) < 1e15 THEN {value}
-             WHEN abs({value}) = 1e15 AND {text} RLIKE '^[+-]?[0.]*9' THEN {value}
-        END
-    """)
+    return f"""CASE
+        WHEN {text} NOT RLIKE r'{_NUMBER}' THEN NULL
+        WHEN abs({value}) < 1e15 OR abs({value}) = 1e15 AND {text} RLIKE '^[+-]?[0.]*9' THEN {value}
+    END"""
+
 
+def is_numeric(text: str) -> str:
+    """Whether trimmed text is written as a number of any size, infinity included. Never null."""
+    return f"(({text} RLIKE r'{_NUMBER}|{_INFINITY}') IS TRUE)"
 
-def is_numeric(text: str) -> Column:
-    """Whether trimmed text is written as a number of any size, infinity included."""
-    return F.expr(f"{text} IS NOT NULL AND {text} RLIKE r'{NUMBER}|{_INFINITY}'")
 
+def may_reach_a_billion(text: str) -> str:
+    """A cheap test that spares parsing: a billion takes ten digits, an exponent or "inf"."""
+    return f"(octet_length({text}) > 9 OR {text} LIKE ANY ('%e%', '%E%', '%f%', '%F%'))"
 
-def cents(text: str, money_type: str) -> Column:
-    """Text known to be a number as money, or null if it doesn't fit `money_type`.
 
-    The written digits are rounded, not a double, so that 1.005 gives 1.01. Tiny values skip the
-    decimal cast, which would expand an exponent such as 1e-999999999 digit by digit.
+def cents(text: str, money_type: str) -> str:
+    """Trimmed text as money, or null if it is no number or doesn't fit `money_type`.
+
+    The written digits are rounded, not a double, so that 1.005 gives 1.01. Extreme exponents
+    skip the decimal cast, which would expand 1e-999999999 digit by digit.
     """
-    return F.expr(f"""
-        IF(abs(try_cast({text} AS DOUBLE)) < 1e-3,
-           CAST(0 AS {money_type}), try_cast({text} AS {money_type}))
-    """)
+    magnitude = f"abs(try_cast({text} AS DOUBLE))"
+    return f"""try_cast(CASE
+        WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {text}
+        WHEN {text} NOT RLIKE r'{_NUMBER}' THEN NULL
+        WHEN {magnitude} < 1e-3 THEN '0'
+        WHEN {magnitude} < 1e15 THEN {text}
+    END AS {money_type})"""
 
 
-def slash_timestamp(text: str) -> Column:
+def slash_timestamp(text: str) -> str:
     """M/D/YYYY with an optional H:MM, of the years 1900 to 2199, as a time without zone."""
-    iso = f"regexp_replace({text}, r'{_SLASH_DATE}', '$3-$1-$2$4')"
-    return F.expr(f"IF({text} RLIKE r'{_SLASH_DATE}', try_cast({iso} AS TIMESTAMP_NTZ), NULL)")
+    return f"try_cast({_slashes_as_iso(text)} AS TIMESTAMP_NTZ)"
 
 
-def timestamp(text: str) -> Column:
+def timestamp(text: str) -> str:
     """Trimmed text as an order date: a `slash_timestamp`, or ISO with optional HH:MM:SS."""
-    iso = F.expr(f"IF({text} RLIKE r'{_ISO_DATE}', try_cast({text} AS TIMESTAMP_NTZ), NULL)")
-    return F.coalesce(slash_timestamp(text), iso)
+    iso = f"IF({text} RLIKE r'{_ISO_DATE}', {text}, NULL)"
+    return f"try_cast(coalesce({_slashes_as_iso(text)}, {iso}) AS TIMESTAMP_NTZ)"
+
+
+def _slashes_as_iso(text: str) -> str:
+    iso = f"regexp_replace({text}, r'{_SLASH_DATE}', '$3-$1-$2$4')"
+    return f"IF({text} RLIKE r'{_SLASH_DATE}', {iso}, NULL)"
 
 
-def fingerprint(texts: Column | str) -> Column:
+def fingerprint(texts: str) -> str:
     """The SHA-256 digest of an array of texts, to compare wide rows by shuffling 32 bytes."""
-    return F.unhex(F.sha2(F.to_json(texts), 256))
+    return f"unhex(sha2(to_json({texts}), 256))"

@@ -5,39 +5,43 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int
 ) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in `place`. Nulls group together.
 
-    For a `count` of up to 1,000 Spark applies the limit before the shuffle as well, so a huge
-    group sends only `count` rows from each input partition.
+    `order` has SQL sort items such as "sales DESC". For a `count` of up to 1,000 Spark applies the
+    limit before the shuffle as well, so a huge group sends only `count` rows from each task.
     """
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+    window = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"
+    ranked = rows.selectExpr("*", f"row_number() OVER ({window}) AS place")
+    return ranked.where(f"place <= {count:d}")
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key in `order`, which `dropDuplicates` would not guarantee."""
     return top_per_group(rows, key, order, 1).drop("place")
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that more than one row holds."""
-    return rows.groupBy(*key).count().where("count > 1").drop("count")
+def first_description(
+    rows: DataFrame, key: str, attributes: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Each key with the `attributes` of its first row, for keys that have many rows each.
 
+    Equal descriptions are merged by hashing first, so only the few different ones are sorted.
+    """
+    *coarse, finest = order
+    versions = rows.groupBy(key, *attributes, *coarse).agg(F.expr(f"min({finest}) AS {finest}"))
+    return first_per_key(versions, [key], order).selectExpr(key, *attributes)
 
-def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
-    """`rows.where(condition)` for a condition on columns that are costly to compute.
 
-    Spark moves a plain filter below the projections that it depends on, and so parses the same
-    text once for every mention. A filter on a generated column stays where it is.
-    """
-    return rows.withColumn("_kept", F.explode(F.array(condition))).where("_kept").drop("_kept")
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that more than one row holds."""
+    return rows.groupBy(*key).count().where("count > 1").drop("count")
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -53,9 +57,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def one_row(spark: SparkSession, **values: object) -> DataFrame:
     """A row of constants, such as a default member or the total of an empty report."""
-    return spark.range(1, numPartitions=1).select(
-        *(F.lit(value).alias(name) for name, value in values.items())
-    )
+    return spark.sql("SELECT " + ", ".join(f":{name} AS {name}" for name in values), values)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

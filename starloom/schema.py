@@ -64,6 +64,10 @@ class Field:
     max_length: int | None = None
     between: tuple[int, int] | None = None
 
+    def too_long(self, text: str) -> str:
+        """SQL for whether `text` has more code points than this column can store."""
+        return f"length({text}) > {self.max_length}"
+
 
 @dataclass(frozen=True)
 class Table:
