@@ -20,13 +20,13 @@ def enrich_lines(lines: DataFrame, customer_list: DataFrame, country_list: DataF
     countries = first_per_key(
         sound(typed_countries(country_list)).withColumn("_country", F.upper("country_normalized")),
         ["_country"],
-        [F.desc("batch_no"), *map(F.asc_nulls_last, looked_up)],
+        ["batch_no DESC", *(f"{name} NULLS LAST" for name in looked_up)],
     )
     customers = sound(typed_customers(customer_list)).dropna(subset=["ciudad", "pais"])
     customers = first_per_key(
         customers.withColumn("_customer", _match_key("nombre", "ciudad", "pais")),
         ["_customer"],
-        [F.desc("batch_no"), F.col("cliente_id").cast("bigint")],
+        ["batch_no DESC", "bigint(cliente_id)"],
     )
     return (
         lines.withColumn("_country", F.upper("country"))

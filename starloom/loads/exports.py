@@ -6,9 +6,8 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starloom.cleaning.exports import clean_copy, clean_lines, loadable_lines, star_rules
+from starloom.cleaning.exports import STAR_RULES, clean_copy, clean_lines, loadable_lines
 from starloom.loads.members import export_members, insert_facts
 from starloom.operators.joins import as_lookup
 from starloom.operators.rows import first_per_key, no_rows
@@ -48,8 +47,8 @@ def load_lines(warehouse: Warehouse, lines: DataFrame) -> None:
 def backfill(warehouse: Warehouse, records: DataFrame) -> None:
     """Load landed records as one input. Unfit lines go to the quarantine and stop nothing."""
     lines = checkpoint(clean_lines(records.select("row_id", "source_file", *REQUIRED_COLUMNS)))
-    broken = F.concat_ws(",", *(F.when(broken, name) for name, _, broken in star_rules()))
-    unfit = lines.where("unfit").withColumn("unfit_columns", broken)
+    broken = ", ".join(f"IF({rule.broken}, '{name}', NULL)" for name, rule in STAR_RULES.items())
+    unfit = lines.where("unfit").selectExpr("*", f"concat_ws(',', {broken}) AS unfit_columns")
     unfit = clean_copy(unfit, "row_id", "source_file", "unfit_columns")
     run_together(
         warehouse.spark,

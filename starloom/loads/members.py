@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import calendar_columns, date_key
 from starloom.operators.joins import as_lookup
-from starloom.operators.rows import first_per_key
+from starloom.operators.rows import first_description
 from starloom.schema import COUNTRIES, CUSTOMERS, DATES, FACTS, PRODUCTS, UNKNOWN, Table
 from starloom.session import run_together
 from starloom.storage.warehouse import Load
@@ -33,7 +33,7 @@ def order_days(lines: DataFrame) -> DataFrame:
 
 def first_products(lines: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each product code as its first line describes it."""
-    return first_per_key(lines, ["productcode"], order).select("productcode", *PRODUCTS.attributes)
+    return first_description(lines, "productcode", PRODUCTS.attributes, order)
 
 
 def placeholder_countries(names: DataFrame) -> DataFrame:
@@ -43,9 +43,7 @@ def placeholder_countries(names: DataFrame) -> DataFrame:
 
 def export_members(lines: DataFrame, order: Sequence[str]) -> dict[Table, DataFrame]:
     """The members of each dimension that loadable export lines name; the first line wins."""
-    customers = first_per_key(lines, ["customer_id"], order).select(
-        "customer_id", "customername", "city", "country"
-    )
+    customers = first_description(lines, "customer_id", ["customername", "city", "country"], order)
     countries = lines.selectExpr("country AS country_normalized").distinct()
     return {
         DATES: order_days(lines),

@@ -25,7 +25,7 @@ def merge_batches(
     key = list(dimension.natural_key)
     rows, batch_key = checkpoint(rows), ["batch_no", *key]
     ambiguous = as_lookup(repeated_keys(rows, batch_key))
-    latest = first_per_key(rows.join(ambiguous, batch_key, "anti"), key, [F.desc("batch_no")])
+    latest = first_per_key(rows.join(ambiguous, batch_key, "anti"), key, ["batch_no DESC"])
     aside = rows.join(ambiguous, batch_key, "semi").withColumn("reason", F.lit("repeated_key"))
     if faulty_rows is not None:
         aside = union_all([faulty_rows, aside])

@@ -58,7 +58,7 @@ def recommend(star: Star, count: int = 5) -> DataFrame:
         .agg(F.rint(score * 1e12).alias("score"))
         .join(owned, _CHOICE, "anti")
     )
-    chosen = top_per_group(candidates, ["cliente_id"], [F.desc("score"), "producto_key"], count)
+    chosen = top_per_group(candidates, ["cliente_id"], ["score DESC", "producto_key"], count)
     later = facts.where(F.col("anio") == last_year).groupBy(_CHOICE).count()
     return chosen.join(later, _CHOICE, "left").selectExpr(
         "cliente_id", "place", "producto_key", "count IS NOT NULL AS bought_later"
@@ -89,6 +89,6 @@ def _companions(history: DataFrame) -> DataFrame:
         .groupBy("bought", "producto_key")
         .count()
     )
-    closest = top_per_group(meetings, ["bought"], [F.desc("count"), "producto_key"], COMPANIONS)
+    closest = top_per_group(meetings, ["bought"], ["count DESC", "producto_key"], COMPANIONS)
     overall = F.sum("count").over(Window.partitionBy("bought")) + PRIOR_MEETINGS
     return closest.select("bought", "producto_key", (F.col("count") / overall).alias("weight"))

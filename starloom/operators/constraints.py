@@ -11,11 +11,6 @@ from starloom.functions.measures import or_zero
 from starloom.schema import Field, Table
 
 
-def too_long(column: str, field: Field) -> Column:
-    """Whether the text in `column` has more code points than `field` can store."""
-    return F.expr(f"length({column}) > {field.max_length}")
-
-
 def breaks_row_rules(table: Table) -> Column:
     """Whether a row has a forbidden null, overlong text or a number out of range."""
     broken = " OR ".join(rule for field in table.fields for rule in _violations(field))
@@ -26,7 +21,7 @@ def _violations(field: Field) -> Iterator[str]:
     if field.required:
         yield f"{field.name} IS NULL"
     if field.max_length:
-        yield f"length({field.name}) > {field.max_length}"
+        yield field.too_long(field.name)
     if field.between:
         yield f"{field.name} NOT BETWEEN {field.between[0]} AND {field.between[1]}"
 

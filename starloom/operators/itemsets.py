@@ -76,7 +76,7 @@ class _Deferred:
     def __init__(self, wide_contents: DataFrame, min_baskets: int):
         self._min_baskets = min_baskets
         self._wide_contents = checkpoint(wide_contents)
-        widest_first = [F.desc("width"), "basket"]
+        widest_first = ["width DESC", "basket"]
         count = min(min_baskets - 1, MOST_DEFERRED)
         self.contents = as_lookup(top_per_group(self._wide_contents, ["item"], widest_first, count))
         self._by_item = as_lookup(self.contents.groupBy("item").agg(F.collect_list("basket")))

@@ -7,30 +7,30 @@ from pyspark.sql import functions as F
 
 from starloom.cleaning.exports import (
     NUMERIC_FIELDS,
+    STAR_RULES,
     TEXT_FIELDS,
     clean_lines,
     first_records,
     loadable_lines,
-    star_rules,
-    with_keys,
-    with_trimmed,
-    with_values,
+    typed_records,
+    with_pair_and_date,
 )
 from starloom.functions import export_text as text
 from starloom.functions.dates import arrival_delay, year_and_month
 from starloom.functions.measures import how_many, order_lines
+from starloom.operators.columns import where_computed
 from starloom.operators.joins import as_lookup, join_with_nulls
-from starloom.operators.rows import repeated_keys, union_all, where_computed
+from starloom.operators.rows import repeated_keys, union_all
 from starloom.schema import EXPORT_COLUMNS, PAIR, REQUIRED_COLUMNS
 from starloom.storage.scratch import checkpoint
 
 
 def cleaning_funnel(records: DataFrame) -> DataFrame:
     """Per delivery, the rows that cleaning drops and the cells that it fills with defaults."""
-    unknown = how_many(F.isnull(text.present(name)) for name in TEXT_FIELDS)
+    unknown = how_many(F.isnull(F.expr(text.present(name))) for name in TEXT_FIELDS)
     zeroed = how_many(F.isnull(f"written_{name}") for name in NUMERIC_FIELDS)
     blank = how_many(F.expr(f"{name} = ''") for name in TEXT_FIELDS)
-    lines = with_values(first_records(records).withColumn("unknown", unknown))
+    lines = first_records(records.withColumn("unknown", unknown))
     dated = F.isnotnull("orderdate")
     kept = lines.groupBy("source_file").agg(
         F.count_if(~dated).alias("no_date"),
@@ -49,20 +49,17 @@ def cleaning_funnel(records: DataFrame) -> DataFrame:
 def gate_counts(records: DataFrame) -> DataFrame:
     """For each constraint of the star, the clean lines that would break it, and the first one."""
     rules = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(rule).alias("rule"),
-            F.count_if(broken).alias("violations"),
-            F.min(F.when(broken, F.col("row_id"))).alias("first_row_id"),
-        )
-        for name, rule, broken in star_rules()
+        f"""struct('{name}' AS column_name, '{kind}' AS rule, count_if({broken}) AS violations,
+                   min(row_id) FILTER (WHERE {broken}) AS first_row_id)"""
+        for name, (kind, broken) in STAR_RULES.items()
     )
-    return clean_lines(records).agg(F.array(*rules).alias("rules")).selectExpr("inline(rules)")
+    counts = clean_lines(records).selectExpr(f"array({', '.join(rules)}) AS rules")
+    return counts.selectExpr("inline(rules)")
 
 
 def rejected_records(records: DataFrame, facts: DataFrame) -> DataFrame:
     """The records that would give no new fact, with the first `reason` and their original text."""
-    keyed = with_keys(records.withColumn("original", F.struct(*EXPORT_COLUMNS)))
+    keyed = typed_records(records.withColumn("original", F.struct(*EXPORT_COLUMNS)))
     contested = (
         union_all([keyed.select(*PAIR, "row_id"), facts.select(*PAIR)])
         .groupBy(*PAIR)
@@ -77,8 +74,8 @@ def rejected_records(records: DataFrame, facts: DataFrame) -> DataFrame:
                      WHEN orderdate IS NULL THEN 'no_date'
                      WHEN unfit THEN 'unfit'
                      WHEN stored THEN 'already_stored' END"""
-    lines = join_with_nulls(with_values(keyed), as_lookup(contested), PAIR, "left")
-    return where_computed(lines.withColumn("reason", F.expr(reason)), F.isnotnull("reason")).select(
+    lines = join_with_nulls(keyed, as_lookup(contested), PAIR, "left")
+    return where_computed(lines.withColumn("reason", F.expr(reason)), "reason IS NOT NULL").select(
         "row_id", "source_file", "reason",
         F.expr("nullif(first_row_id, row_id) AS first_row_id"), "original.*",
     )
@@ -86,12 +83,12 @@ def rejected_records(records: DataFrame, facts: DataFrame) -> DataFrame:
 
 def duplicate_lines(records: DataFrame) -> DataFrame:
     """The pairs delivered more than once. One is `lost` if only a later copy has a date."""
-    keyed = with_keys(records)
+    others = (text.present(name) for name in REQUIRED_COLUMNS if name not in PAIR)
+    keyed = with_pair_and_date(records.selectExpr("*", f"array({', '.join(others)}) AS version"))
     repeated = as_lookup(repeated_keys(keyed, PAIR)).dropna()
-    version = F.array(*(text.present(name) for name in REQUIRED_COLUMNS if name not in PAIR))
-    copies = join_with_nulls(keyed, repeated, PAIR, "semi").withColumn("version", version)
-    dated_row = F.when(F.isnotnull(text.timestamp("orderdate")), F.col("row_id"))
-    return with_trimmed(copies, "orderdate").groupBy(*PAIR).agg(
+    copies = join_with_nulls(keyed, repeated, PAIR, "semi")
+    dated_row = F.when(F.isnotnull("orderdate"), F.col("row_id"))
+    return copies.groupBy(*PAIR).agg(
         F.count("*").alias("copies"),
         F.count_distinct("version").alias("versions"),
         F.count_distinct("source_file").alias("deliveries"),

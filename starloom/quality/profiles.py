@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.cleaning.exports import NUMERIC_FIELDS, with_numbers
 from starloom.functions import export_text as text
 from starloom.functions.measures import how_many, or_zero, order_lines, ratio
+from starloom.operators.columns import derive
 from starloom.operators.running import cumulative_counts, quantile
 from starloom.schema import EXPORT_COLUMNS
 from starloom.storage.scratch import checkpoint
@@ -20,9 +21,9 @@ CROWDED_COLUMNS = ("customername", "productcode", "city")
 
 def quality_summary(records: DataFrame) -> DataFrame:
     """One row: the records, their columns, missing cells, duplicate records and sales."""
-    cells = records.withColumns({name: text.present(name) for name in EXPORT_COLUMNS})
+    cells = derive(records, {name: text.present(name) for name in EXPORT_COLUMNS})
     rows = cells.select(
-        text.fingerprint(F.array(*EXPORT_COLUMNS)).alias("fingerprint"),
+        F.expr(text.fingerprint(f"array({', '.join(EXPORT_COLUMNS)})")).alias("fingerprint"),
         how_many(map(F.isnull, EXPORT_COLUMNS)).alias("missing"),
         "sales",
     )
@@ -38,7 +39,7 @@ def quality_summary(records: DataFrame) -> DataFrame:
 def _values(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One (column_name, value) row per cell; a missing value is null."""
     cells = records.unpivot([], list(columns), "column_name", "value")
-    return cells.withColumn("value", text.present("value"))
+    return derive(cells, {"value": text.present("value")})
 
 
 def _value_counts(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,7 +51,7 @@ def _value_counts(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def column_profile(records: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
     """Each column's missing, blank and padded values, cardinality, lengths and commonest value."""
-    counts = _value_counts(records, columns).withColumn("trimmed", text.trimmed("value"))
+    counts = derive(_value_counts(records, columns), {"trimmed": text.trimmed("value")})
     measures = [
         "sum(IF(value IS NULL, count, 0)) AS missing",
         "sum(IF(trimmed = '', count, 0)) AS blank",
@@ -123,7 +124,7 @@ def frequent_values(
         for name in columns
     )
     return (
-        records.withColumns({name: text.present(name) for name in columns})
+        derive(records, {name: text.present(name) for name in columns})
         .selectExpr(f"array({', '.join(sketches)}) AS sketches")
         .selectExpr("inline(sketches)")
         .selectExpr("column_name", "inline(top) AS (value, approx_lines)", "values_seen")

@@ -67,7 +67,7 @@ def top_productlines(star: Star, count: int = 5) -> DataFrame:
         .agg(total_sales("total_sales"))
         .withColumn("share", category_share("total_sales", "anio"))
     )
-    best_first = [F.desc("total_sales"), F.asc_nulls_last("productline")]
+    best_first = ["total_sales DESC", "productline NULLS LAST"]
     top = top_per_group(by_line, ["anio"], best_first, count)
     return top.select("anio", "place", "productline", "total_sales", "share")
 

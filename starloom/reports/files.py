@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.cleaning.exports import with_numbers
+from starloom.functions import csv_text
 from starloom.functions import export_text as text
 from starloom.functions.measures import or_zero, order_lines
 from starloom.operators.rows import union_all
 from starloom.schema import REQUIRED_COLUMNS, UNKNOWN
-from starloom.sources.deliveries import field
+from starloom.sources.deliveries import with_columns
 from starloom.storage.scratch import checkpoint
 
 
@@ -21,10 +22,8 @@ def country_as_written() -> Column:
 
 def totals_by_country(parsed: DataFrame) -> DataFrame:
     """Records, sales and unreadable amounts by country, and a row with `is_total` for all."""
-    records = parsed.where("record_no > 0").select(
-        field("country").alias("country"),
-        field("sales").alias("sales"),
-        (field("sales") != "").alias("has_amount"),
+    records = with_columns(parsed.where("record_no > 0"), "country", "sales").selectExpr(
+        "country", "sales", "sales != '' AS has_amount"
     )
     countries = checkpoint(
         with_numbers(records, "sales")
@@ -43,19 +42,16 @@ def totals_by_country(parsed: DataFrame) -> DataFrame:
 def sales_by_productline(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sales by product line as written, largest first, and the files that could not contribute."""
     has_both = "array_contains(header, 'productline') AND array_contains(header, 'sales')"
-    records = parsed.select(
-        F.expr(f"coalesce(problem, IF({has_both}, NULL, 'absent_column')) AS problem"),
-        "file_id",
-        field("productline").alias("productline"),
-        field("sales").alias("sales"),
-        "record_no",
+    records = with_columns(parsed, "productline", "sales").selectExpr(
+        f"coalesce(problem, IF({has_both}, NULL, 'absent_column')) AS problem",
+        "file_id", "record_no", "productline", "sales",
     )
     totals = checkpoint(
         with_numbers(records, "sales")
         .groupBy(
             "problem",
             F.expr("IF(problem IS NULL, NULL, file_id) AS file_id"),
-            F.when(F.isnull("problem"), text.present("productline")).alias("productline"),
+            F.expr(f"IF(problem IS NULL, {text.present('productline')}, NULL) AS productline"),
         )
         .agg(or_zero(F.sum("sales")).alias("total_sales"), F.max("record_no").alias("last"))
     )
@@ -67,14 +63,14 @@ def sales_by_productline(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quality_summary(parsed: DataFrame) -> DataFrame:
     """Each readable file's records, columns, missing cells, duplicate records and sales."""
     padded = "concat(fields, array_repeat(NULL, size(header) - size(fields)))"
-    records = parsed.withColumns({"cells": F.expr(padded), "sales": field("sales")}).withColumn(
-        "cells", F.when(F.col("record_no") > 0, text.each_present("cells"))
-    )
+    values = f"transform({padded}, field -> {csv_text.unquoted('field')})"
+    cells = f"IF(record_no > 0, transform({values}, value -> {text.present('value')}), NULL)"
+    records = with_columns(parsed, "sales").selectExpr("*", f"{cells} AS cells")
     files = with_numbers(records, "sales").groupBy("file_id").agg(
         F.count("cells").alias("rows"),
         F.expr("max(size(header)) FILTER (WHERE problem IS NULL) AS columns"),
         F.expr("nvl(sum(array_size(cells) - array_size(array_compact(cells))), 0) AS null_cells"),
-        (F.count("cells") - F.count_distinct(text.fingerprint("cells"))).alias("duplicate_rows"),
+        F.expr(f"count(cells) - count(DISTINCT {text.fingerprint('cells')}) AS duplicate_rows"),
         or_zero(F.sum("sales")).alias("sales_sum"),
     )
     return files.where("columns IS NOT NULL")

@@ -32,7 +32,7 @@ def top_products_per_country(star: Star, count: int = 10) -> DataFrame:
         .groupBy("country_normalized", "productcode")
         .agg(or_zero(F.sum("units")).alias("units"), total_sales("total_sales"))
     )
-    top = top_per_group(sold, ["country_normalized"], [F.desc("total_sales"), "productcode"], count)
+    top = top_per_group(sold, ["country_normalized"], ["total_sales DESC", "productcode"], count)
     return top.select("country_normalized", "place", "productcode", "units", "total_sales")
 
 

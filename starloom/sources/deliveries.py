@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import csv_text
 from starloom.functions.export_text import present
+from starloom.operators.columns import derive
 from starloom.operators.joins import as_lookup
 from starloom.schema import EXPORT_COLUMNS, REQUIRED_COLUMNS
 from starloom.sources.large_files import large_file_blocks
@@ -61,26 +62,30 @@ def parse_files(files: DataFrame) -> DataFrame:
     records = blocks.withColumn("places", F.expr(f"array({places})")).selectExpr(
         "* EXCEPT (records)", "posexplode(records) AS (offset, record)"
     )
-    return records.withColumns(
-        {"record_no": F.expr("first_record_no + offset"), "fields": csv_text.fields("record")}
-    ).drop("first_record_no", "offset", "record")
+    return records.selectExpr(
+        "* EXCEPT (first_record_no, offset, record)",
+        "first_record_no + offset AS record_no",
+        f"{csv_text.fields('record')} AS fields",
+    )
 
 
 def _small_file_blocks(files: DataFrame) -> DataFrame:
-    problem = csv_text.first_problem(
-        undecodable=F.isnull("text"),
-        open_quote=csv_text.ends_in_quotes("try_element_at(records, -1)"),
-        long_record=csv_text.has_long_record("text", "size(header)"),
-    )
-    checked = (
-        files.withColumn("text", csv_text.decoded("content", "charset"))
-        .withColumn("text", csv_text.without_byte_order_mark("text"))
-        .withColumn("records", csv_text.records("text"))
-        .withColumn("header", csv_text.fields("get(records, 0)"))
-        .withColumn("header", csv_text.column_names("header"))
-        .withColumn("problem", problem)
-        .withColumn("records", F.expr("IF(problem IS NULL, records, array(NULL))"))
-    )
+    steps = [
+        ("text", csv_text.decoded("content", "charset")),
+        ("text", csv_text.without_byte_order_mark("text")),
+        ("records", csv_text.records("text")),
+        ("header", csv_text.column_names("get(records, 0)")),
+        ("problem", csv_text.first_problem(
+            "header",
+            undecodable="text IS NULL",
+            open_quote=csv_text.ends_in_quotes("try_element_at(records, -1)"),
+            long_record=csv_text.has_long_record("text", "size(header)"),
+        )),
+        ("records", "IF(problem IS NULL, records, array(NULL))"),
+    ]
+    checked = files
+    for name, expression in steps:
+        checked = derive(checked, {name: expression})
     blocks = checked.selectExpr(
         "file_id", "run_id", "received_at", "problem", "header",
         f"""inline(transform(
@@ -93,18 +98,19 @@ def _small_file_blocks(files: DataFrame) -> DataFrame:
     return blocks.repartition(tasks, "file_id", "first_record_no")
 
 
-def field(name: str) -> Column:
-    """An export column of a parsed record, as written; null where the record has none."""
-    return F.expr(f"IF(record_no > 0, get(fields, places[{EXPORT_COLUMNS.index(name)}]), NULL)")
+def with_columns(parsed: DataFrame, *columns: str) -> DataFrame:
+    """Parsed rows with some export columns as written; null where the record has none."""
+    found = {
+        name: f"IF(record_no > 0, get(fields, places[{EXPORT_COLUMNS.index(name)}]), NULL)"
+        for name in columns
+    }
+    return derive(derive(parsed, found), {name: csv_text.unquoted(name) for name in columns})
 
 
 def extract(parsed: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Parsed rows with `columns` found by header name. Absent and missing values are null."""
-    return (
-        parsed.withColumns({name: field(name) for name in columns})
-        .withColumns({name: present(name) for name in columns})
-        .drop("header", "places", "fields")
-    )
+    values = derive(with_columns(parsed, *columns), {name: present(name) for name in columns})
+    return values.drop("header", "places", "fields")
 
 
 def landed_lines(files: DataFrame) -> DataFrame:
@@ -114,9 +120,9 @@ def landed_lines(files: DataFrame) -> DataFrame:
     """
     unreadable = "raise_error(concat(run_id, ' is unreadable: ', problem))"
     records = parse_files(files).where(f"IF(problem IS NULL, record_no > 0, {unreadable})")
-    return records.select(
-        F.expr("file_id * shiftleft(1L, 38) + record_no").alias("row_id"),
-        F.col("run_id").alias("source_file"),
+    return with_columns(records, *EXPORT_COLUMNS).selectExpr(
+        "file_id * shiftleft(1L, 38) + record_no AS row_id",
+        "run_id AS source_file",
         "received_at",
-        *(field(name).alias(name) for name in EXPORT_COLUMNS),
+        *EXPORT_COLUMNS,
     )

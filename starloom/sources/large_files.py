@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import csv_text
+from starloom.operators.columns import derive
 from starloom.operators.joins import as_lookup
 from starloom.storage.scratch import checkpoint
 
@@ -56,7 +57,7 @@ def _pieces(files: DataFrame, paths: list[str]) -> DataFrame:
     )
     return (
         lines.join(files, "path")
-        .withColumn("text", csv_text.decoded("content", "charset"))
+        .withColumn("text", F.expr(csv_text.decoded("content", "charset")))
         .groupBy("file_id", F.expr(f"struct(split, line div {PIECE_LINES} AS run)").alias("piece"))
         .agg(
             F.expr("array_join(sort_array(collect_list((line, text))).text, '\n') || '\n' AS text"),
@@ -71,11 +72,8 @@ def _quote_states(pieces: DataFrame) -> DataFrame:
     A piece either ends the same way however it starts, or keeps the state, or flips it. The
     state after it is therefore the last fixed one, flipped as often as pieces did since.
     """
-    ends = pieces.select(
-        "file_id", "piece", "undecodable",
-        csv_text.ends_in_quotes("text").alias("if_closed"),
-        csv_text.ends_in_quotes("""concat('"', text)""").alias("if_open"),
-    )
+    starts = {"if_closed": "text", "if_open": """concat('"', text)"""}
+    ends = derive(pieces, {case: csv_text.ends_in_quotes(text) for case, text in starts.items()})
     fixed = "IF(if_closed = if_open, int(if_closed) + flips, NULL)"
     return (
         ends.selectExpr("*", f"count_if(if_closed AND NOT if_open) {_SO_FAR} AS flips")
@@ -95,7 +93,7 @@ def _whole_record_blocks(pieces: DataFrame, states: DataFrame) -> DataFrame:
         pieces.join(states.where("closed"), ["file_id", "piece"])
         .groupBy("file_id", "block")
         .agg(F.expr("array_join(sort_array(collect_list((piece, text))).text, '') AS text"))
-        .select("file_id", F.col("block").alias("piece"), csv_text.records("text").alias("records"))
+        .selectExpr("file_id", "block AS piece", f"{csv_text.records('text')} AS records")
     )
 
 
@@ -110,17 +108,16 @@ def _verdicts(
     """Each file with its `header` and its `problem`."""
     headers = as_lookup(
         blocks.join(starts.where("first_record_no = 0"), ["file_id", "piece"])
-        .withColumn("header", csv_text.fields("get(records, 0)"))
-        .select("file_id", csv_text.column_names("header").alias("header"))
+        .selectExpr("file_id", f"{csv_text.column_names('get(records, 0)')} AS header")
     )
     long_record = csv_text.has_long_record("array_join(records, '\n')", "size(header)")
     widths = blocks.join(headers, "file_id").groupBy("file_id", "header").agg(
-        F.bool_or(long_record).alias("long_record")
+        F.bool_or(F.expr(long_record)).alias("long_record")
     )
     syntax = states.groupBy("file_id").agg(
         F.expr("bool_or(undecodable) AS undecodable"), F.expr("bool_or(NOT closed) AS open_quote")
     )
-    problem = csv_text.first_problem(*map(F.col, ("undecodable", "open_quote", "long_record")))
+    problem = csv_text.first_problem("header", "undecodable", "open_quote", "long_record")
     return (
         files.join(syntax, "file_id", "left")
         .join(widths, "file_id", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.cleaning.exports import first_records, only_loadable, with_values
+from starloom.cleaning.exports import first_records
 from starloom.functions.dates import arrival_delay
 from starloom.functions.measures import MONEY_TOTAL, money_sum
 from starloom.operators.joins import absent_from
@@ -38,7 +38,7 @@ def _unseen_lines(batch: DataFrame, tables: Draft) -> DataFrame:
     if tables.number:
         unseen = checkpoint(absent_from(unseen, tables.read("seen_pairs", _PAIRS), PAIR))
     tables.append("seen_pairs", unseen.select(*PAIR))
-    return only_loadable(with_values(unseen))
+    return unseen.where("orderdate IS NOT NULL AND NOT unfit")
 
 
 def write_clean_lines(records: DataFrame, location: str) -> DataStreamWriter:

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.cleaning.exports import with_keys, with_numbers, with_trimmed
-from starloom.functions.export_text import timestamp
+from starloom.cleaning.exports import with_numbers, with_pair_and_date
 from starloom.functions.measures import or_zero, order_lines
 from starloom.reports.files import country_as_written
 from starloom.storage.versions import Draft, Version
@@ -47,11 +46,11 @@ def write_quality_rates(records: DataFrame, location: str, days: int = 7) -> Dat
     """
     flags = {
         "bad_keys": F.expr("ordernumber IS NULL OR orderlinenumber IS NULL"),
-        "bad_dates": F.isnull(timestamp("orderdate")),
+        "bad_dates": F.isnull("orderdate"),
         "bad_amounts": F.isnull("sales"),
     }
     daily = (
-        with_trimmed(with_numbers(with_keys(records), "sales"), "orderdate")
+        with_numbers(with_pair_and_date(records), "sales")
         .withColumns(flags)
         .groupBy(F.expr("date(received_at) AS day"))
         .agg(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.cleaning.staging import sound, typed_customers
@@ -35,7 +34,7 @@ def write_customer_changes(changes: DataFrame, warehouse: Warehouse) -> DataStre
 def _merge_customers(warehouse: Warehouse, rows: DataFrame) -> None:
     """Each customer's winning change is kept beside the star, for late arrivals to lose against."""
     changes = checkpoint(sound(typed_customers(rows)))
-    greatest_first = [F.desc_nulls_last(name) for name in ("batch_no", *CUSTOMERS.attributes)]
+    greatest_first = [f"{name} DESC" for name in ("batch_no", *CUSTOMERS.attributes)]
     with warehouse.begin() as load:
         rivals = load.draft.read(_WINNERS, _WINNER_SCHEMA).unionByName(changes)
         load.draft.replace(_WINNERS, first_per_key(rivals, ["cliente_id"], greatest_first))
