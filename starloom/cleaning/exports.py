@@ -76,16 +76,15 @@ def typed_records(records: DataFrame) -> DataFrame:
     A numeric column has its star type, and is null only if the value is too large for that;
     `written_<name>` is the unrounded number, null where the text is none.
     """
-    typed = fence(with_pair_and_date(records))
-    return _with_texts(fence(_with_amounts(typed)))
+    typed = with_trimmed(with_pair_and_date(records), *NUMERIC_FIELDS)
+    suspect = " OR ".join(map(text.may_reach_a_billion, NUMERIC_FIELDS))
+    return _with_texts(fence(_with_amounts(fence(derive(typed, {"suspect": suspect})))))
 
 
 def _with_amounts(records: DataFrame) -> DataFrame:
     values = {name: _in_star_type(name, field.type) for name, field in NUMERIC_FIELDS.items()}
     values |= {f"written_{name}": text.number(name) for name in NUMERIC_FIELDS}
-    values["suspect"] = " OR ".join(map(text.may_reach_a_billion, NUMERIC_FIELDS))
-    typed = derive(with_trimmed(records, *NUMERIC_FIELDS), values)
-    return _flag_unfit(typed, _any_broken(PAIR), NUMERIC_FIELDS)
+    return _flag_unfit(derive(records, values), _any_broken(PAIR), NUMERIC_FIELDS)
 
 
 def _in_star_type(name: str, star_type: str) -> str:

@@ -54,9 +54,13 @@ def fields(record: str) -> str:
 
 
 def unquoted(field: str) -> str:
-    """The text of a field without its quoting."""
+    """The text of a field without its quoting. Only a third quote calls for a pattern."""
     inside, after = (f"regexp_extract({field}, r'{_QUOTED_FIELD}', {group})" for group in (1, 2))
-    return f"""IF(startswith({field}, '"'), replace({inside}, '""', '"') || {after}, {field})"""
+    return f"""CASE
+        WHEN NOT startswith({field}, '"') THEN {field}
+        WHEN substring_index({field}, '"', 3) = {field} THEN replace({field}, '"', '')
+        ELSE replace({inside}, '""', '"') || {after}
+    END"""
 
 
 def values(record: str) -> str:

@@ -11,11 +11,6 @@ def date_key(day: Column | str) -> Column:
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("bigint")
 
 
-def month_key(day_key: Column) -> Column:
-    """The yyyymm part of a `date_key`."""
-    return F.floor(day_key / 100)
-
-
 def year_and_month(day: Column | str) -> list[Column]:
     """The columns anio and mes of a day or timestamp."""
     return [F.year(day).alias("anio"), F.month(day).alias("mes")]

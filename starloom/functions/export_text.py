@@ -15,12 +15,11 @@ WHITE_SPACE = (
 )
 
 # Spark's casts accept more than the feeds allow ("5d", "2024-1"), so patterns guard them.
-_DIGITS = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-_PLAIN_NUMBER = rf"\A{_DIGITS}\z"
-_NUMBER = rf"\A{_DIGITS}(?:[eE][+-]?\d++)?\z"
+_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_EVERYDAY_NUMBER = r"\A-?+\d{1,9}+\.?+\d{0,6}+\z"
 _INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
 _KEY = r"\A[+-]?\d{1,18}(?:\.0+)?\z"
-_SLASH_DATE = r"\A(\d\d?)/(\d\d?)/((?:19|20|21)\d\d)( \d\d?:\d\d)?\z"
+_SLASH_DATE = r"\A\d\d?/\d\d?/(?:19|20|21)\d\d(?: \d\d?:\d\d)?\z"
 _ISO_DATE = r"\A(?:19|20|21)\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
 
 _MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
@@ -51,11 +50,12 @@ def number(text: str) -> str:
 
     A double cannot tell that limit from the numbers just below it, but their first digit can.
     """
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"""CASE
+    magnitude = f"abs(try_cast({text} AS DOUBLE))"
+    return f"""try_cast(CASE
+        WHEN {text} RLIKE r'{_EVERYDAY_NUMBER}' THEN {text}
         WHEN {text} NOT RLIKE r'{_NUMBER}' THEN NULL
-        WHEN abs({value}) < 1e15 OR abs({value}) = 1e15 AND {text} RLIKE '^[+-]?[0.]*9' THEN {value}
-    END"""
+        WHEN {magnitude} < 1e15 OR {magnitude} = 1e15 AND {text} RLIKE '^[+-]?[0.]*9' THEN {text}
+    END AS DOUBLE)"""
 
 
 def is_numeric(text: str) -> str:
@@ -76,7 +76,7 @@ def cents(text: str, money_type: str) -> str:
     """
     magnitude = f"abs(try_cast({text} AS DOUBLE))"
     return f"""try_cast(CASE
-        WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {text}
+        WHEN {text} RLIKE r'{_EVERYDAY_NUMBER}' THEN {text}
         WHEN {text} NOT RLIKE r'{_NUMBER}' THEN NULL
         WHEN {magnitude} < 1e-3 THEN '0'
         WHEN {magnitude} < 1e15 THEN {text}
@@ -95,7 +95,8 @@ def timestamp(text: str) -> str:
 
 
 def _slashes_as_iso(text: str) -> str:
-    iso = f"regexp_replace({text}, r'{_SLASH_DATE}', '$3-$1-$2$4')"
+    month_and_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
+    iso = f"overlay(substring_index({text}, '/', -1), '-' || {month_and_day}, 5, 0)"
     return f"IF({text} RLIKE r'{_SLASH_DATE}', {iso}, NULL)"
 
 

@@ -7,14 +7,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starloom.cleaning.exports import STAR_RULES, clean_copy, clean_lines, loadable_lines
+from starloom.cleaning.exports import (
+    STAR_RULES,
+    clean_lines,
+    first_records,
+    loadable_lines,
+    star_values,
+)
 from starloom.loads.members import export_members, insert_facts
+from starloom.operators.columns import fence
 from starloom.operators.joins import as_lookup
-from starloom.operators.rows import first_per_key, no_rows
-from starloom.schema import FACTS, PAIR, REQUIRED_COLUMNS, Table
+from starloom.operators.rows import no_rows
+from starloom.schema import FACTS, Table
 from starloom.session import run_together
 from starloom.sources.deliveries import extract, parse_files
-from starloom.storage.scratch import checkpoint
+from starloom.storage.scratch import written_table
 from starloom.storage.warehouse import Load, Warehouse
 
 ROW_ORDER = ("row_id",)
@@ -36,7 +43,7 @@ def extend_dimension(warehouse: Warehouse, dimension: Table, records: DataFrame)
 
 
 def load_lines(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Load the checkpointed loadable lines of one input. Without lines nothing is written."""
+    """Load the saved loadable lines of one input. Without lines nothing is written."""
     if lines.isEmpty():
         return
     with warehouse.begin() as load:
@@ -46,13 +53,12 @@ def load_lines(warehouse: Warehouse, lines: DataFrame) -> None:
 
 def backfill(warehouse: Warehouse, records: DataFrame) -> None:
     """Load landed records as one input. Unfit lines go to the quarantine and stop nothing."""
-    lines = checkpoint(clean_lines(records.select("row_id", "source_file", *REQUIRED_COLUMNS)))
+    lines = written_table(star_values(clean_lines(records), "row_id", "source_file", "unfit"))
     broken = ", ".join(f"IF({rule.broken}, '{name}', NULL)" for name, rule in STAR_RULES.items())
     unfit = lines.where("unfit").selectExpr("*", f"concat_ws(',', {broken}) AS unfit_columns")
-    unfit = clean_copy(unfit, "row_id", "source_file", "unfit_columns")
     run_together(
         warehouse.spark,
-        lambda: warehouse.set_aside("unfit_lines", unfit),
+        lambda: warehouse.set_aside("unfit_lines", unfit.drop("unfit")),
         lambda: load_lines(warehouse, lines.where("NOT unfit")),
     )
 
@@ -60,7 +66,7 @@ def backfill(warehouse: Warehouse, records: DataFrame) -> None:
 def clean_file_lines(extracted: DataFrame) -> DataFrame:
     """The clean lines of extracted files, each file being an input of its own."""
     records = extracted.where("record_no > 0").drop("run_id", "received_at", "problem")
-    return clean_lines(records, "record_no", within=["file_id"])
+    return clean_lines(fence(records), "record_no", within=["file_id"])
 
 
 def insert_file_lines(load: Load, lines: DataFrame) -> DataFrame:
@@ -70,10 +76,9 @@ def insert_file_lines(load: Load, lines: DataFrame) -> DataFrame:
     one. One pass over all files therefore leaves the star that loading them one by one would.
     """
     if lines.isEmpty():
-        return no_rows(lines.sparkSession, f"{FACTS.schema}, file_id bigint")
+        return no_rows(lines.sparkSession, f"{FACTS.schema}, file_id bigint, record_no bigint")
     insert_members(load, lines, FILE_ORDER)
-    first = first_per_key(lines, PAIR, FILE_ORDER)
-    return insert_facts(load, first.withColumnsRenamed(_STAR_NAMES), origin=["file_id"])
+    return insert_facts(load, lines.withColumnsRenamed(_STAR_NAMES), FILE_ORDER)
 
 
 def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -81,11 +86,18 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     A file that is unreadable or has an unfit line changes nothing and is listed in the quarantine.
     """
-    extracted = checkpoint(extract(parse_files(files)).drop("run_id", "received_at"))
-    lines = checkpoint(clean_file_lines(extracted))
-    unreadable = extracted.where("problem IS NOT NULL").select("file_id", "problem")
-    unfit = lines.where("unfit").selectExpr("file_id", "'unfit_line' AS problem").distinct()
-    refused = as_lookup(unreadable.union(unfit))
-    warehouse.set_aside("refused_files", files.select("file_id", "run_id").join(refused, "file_id"))
+    # An unreadable file passes through the cleaning as one row that has only its problem.
+    records = extract(parse_files(files)).where("record_no > 0 OR problem IS NOT NULL")
+    first = first_records(fence(records), "record_no", within=["file_id"])
+    kept = first.where("orderdate IS NOT NULL OR problem IS NOT NULL")
+    lines = written_table(star_values(kept, *FILE_ORDER, "problem", "unfit"))
+    problems = lines.where("unfit").selectExpr("file_id", "nvl(problem, 'unfit_line') AS problem")
+    refused = as_lookup(problems.distinct())
+    refused_runs = files.select("file_id", "run_id").join(refused, "file_id")
     with warehouse.begin() as load:
-        return insert_file_lines(load, lines.join(refused, "file_id", "anti"))
+        added, _ = run_together(
+            warehouse.spark,
+            lambda: insert_file_lines(load, lines.join(refused, "file_id", "anti")),
+            lambda: warehouse.set_aside("refused_files", refused_runs),
+        )
+    return added

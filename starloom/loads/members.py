@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import calendar_columns, date_key
-from starloom.operators.joins import as_lookup
-from starloom.operators.rows import first_description
-from starloom.schema import COUNTRIES, CUSTOMERS, DATES, FACTS, PRODUCTS, UNKNOWN, Table
+from starloom.operators.joins import as_lookup, stored_keys
+from starloom.operators.rows import first_description, first_per_key
+from starloom.schema import COUNTRIES, CUSTOMERS, DATES, FACTS, PAIR, PRODUCTS, UNKNOWN, Table
 from starloom.session import run_together
 from starloom.storage.warehouse import Load
 
@@ -53,22 +53,30 @@ def export_members(lines: DataFrame, order: Sequence[str]) -> dict[Table, DataFr
     }
 
 
-def insert_facts(load: Load, lines: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
+def insert_facts(
+    load: Load, lines: DataFrame, order: Sequence[str] = (), default_country: int | None = None
+) -> DataFrame:
     """Insert the lines whose pair is new, pointing them at the dimensions as the load has them.
 
-    `lines` has each pair once, with orderdate, productcode, cliente_id and country_normalized.
-    Returns the new facts with their `origin` columns. A line whose product or country is absent
-    gets a null key, for which the load is refused.
+    `lines` have orderdate, productcode, cliente_id and country_normalized. If a pair can occur
+    twice, `order` says which line is first; the new facts are returned with those columns.
+    A line whose product is absent, or whose country is and has no default key, gets a null key,
+    for which the load is refused.
     """
-    products, countries = run_together(
+    stored, products, countries, _ = run_together(
         lines.sparkSession,
+        lambda: stored_keys(load[FACTS], PAIR, sought=lines),
         lambda: as_lookup(load.key_lookup(PRODUCTS)),
         lambda: as_lookup(load.key_lookup(COUNTRIES)),
+        lambda: load.highest_key(FACTS),
     )
     facts = (
-        lines.join(products, "productcode", "left")
+        (first_per_key(lines, PAIR, order) if order else lines)
+        .join(stored, list(PAIR), "anti")
+        .join(products, "productcode", "left")
         .join(countries, "country_normalized", "left")
         .withColumn("fecha_key", date_key("orderdate"))
+        .withColumn("pais_key", F.coalesce("pais_key", F.lit(default_country)))
     )
     columns = [name for name in facts.columns if name in FACTS.columns]
-    return load.insert(FACTS, facts.select(*columns, *origin))
+    return load.append(FACTS, facts.selectExpr(*columns, *order))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.cleaning.exports import loadable_lines
+from starloom.cleaning.exports import loadable_lines, star_values
 from starloom.loads.exports import insert_members, load_lines
 from starloom.operators.rows import union_all
-from starloom.schema import REQUIRED_COLUMNS, STAR_TABLES
+from starloom.schema import STAR_TABLES
 from starloom.star import Star
-from starloom.storage.scratch import checkpoint
+from starloom.storage.scratch import written_table
 from starloom.storage.warehouse import Warehouse
 
 
@@ -20,7 +20,7 @@ def rehearse_recovery(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     The first attempt is abandoned with its dimensions written, as a killed job would leave it.
     The second has to finish over those remains, and the third has to add nothing.
     """
-    lines = checkpoint(loadable_lines(records.select("row_id", *REQUIRED_COLUMNS)))
+    lines = written_table(star_values(loadable_lines(records), "row_id"))
     insert_members(warehouse.begin(), lines)
     seen = [_count_rows(warehouse.star(), attempt=1)]
     for attempt in (2, 3):

@@ -2,19 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import or_zero
+from starloom.operators.rows import union_all
 from starloom.schema import Field, Table
 
 
-def breaks_row_rules(table: Table) -> Column:
-    """Whether a row has a forbidden null, overlong text or a number out of range."""
-    broken = " OR ".join(rule for field in table.fields for rule in _violations(field))
-    return F.expr(f"({broken}) IS TRUE")
+def check_rows(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """For each `tabla` with rows: its `filas`, `repeated_keys`, `bad_rows` and `highest_key`.
+
+    A row is bad if it has a forbidden null, overlong text or a number out of range.
+    """
+    keys = [name for table in tables for name in table.natural_key]
+    entries = union_all(
+        rows.selectExpr(
+            f"'{table.name}' AS tabla",
+            *table.natural_key,
+            f"{_breaks_row_rules(table)} AS bad",
+            f"bigint({table.key if table.has_surrogate_key else 'NULL'}) AS surrogate",
+        )
+        for table, rows in tables.items()
+    )
+    by_key = ["count(*) AS copies", "count_if(bad) AS bad", "max(surrogate) AS surrogate"]
+    by_table = [
+        "sum(copies) AS filas",
+        "sum(copies - 1) AS repeated_keys",
+        "sum(bad) AS bad_rows",
+        "max(surrogate) AS highest_key",
+    ]
+    copies = entries.groupBy("tabla", *keys).agg(*map(F.expr, by_key))
+    return copies.groupBy("tabla").agg(*map(F.expr, by_table))
+
+
+def _breaks_row_rules(table: Table) -> str:
+    return " OR ".join(rule for field in table.fields for rule in _violations(field))
 
 
 def _violations(field: Field) -> Iterator[str]:
@@ -26,26 +50,23 @@ def _violations(field: Field) -> Iterator[str]:
         yield f"{field.name} NOT BETWEEN {field.between[0]} AND {field.between[1]}"
 
 
-def check_rows(rows: DataFrame, table: Table) -> DataFrame:
-    """One row: `tabla`, its `filas`, `repeated_keys` and `bad_rows`, and its `highest_key`."""
-    surrogate = F.col(table.key) if table.has_surrogate_key else F.lit(None).cast("bigint")
-    by_key = rows.groupBy(*table.natural_key).agg(
-        F.count("*").alias("copies"),
-        F.count_if(breaks_row_rules(table)).alias("bad"),
-        F.max(surrogate).alias("surrogate"),
-    )
-    return by_key.agg(
-        F.lit(table.name).alias("tabla"),
-        or_zero(F.sum("copies")).alias("filas"),
-        or_zero(F.sum("copies") - F.count("*")).alias("repeated_keys"),
-        or_zero(F.sum("bad")).alias("bad_rows"),
-        F.max("surrogate").alias("highest_key"),
-    )
+def check_references(facts: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
+    """For each dimension as `tabla`: its `orphan_facts`, `unused_rows` and `default_facts`.
 
-
-def count_unknown_keys(facts: DataFrame, members: DataFrame, dimension: Table) -> DataFrame:
-    """One row: the dimension as `tabla`, and the `unknown_keys` to which facts point in vain."""
-    used = facts.select(dimension.key).distinct()
-    return used.join(members, dimension.key, "anti").agg(
-        F.lit(dimension.name).alias("tabla"), F.count("*").alias("unknown_keys")
-    )
+    Facts and members meet in one aggregation instead of a join for each dimension, so a key
+    that most facts hold is one row per task. `default_facts` is null without a default member.
+    """
+    entries = []
+    for table, members in dimensions.items():
+        key = (f"'{table.name}' AS tabla", table.key)
+        default = table.default_member
+        is_default = f"{table.natural_key[0]} <=> '{default}'" if default else "false"
+        entries += [facts.selectExpr(*key), members.selectExpr(*key, f"{is_default} AS is_default")]
+    by_key = ["count_if(is_default IS NULL) AS facts", "bool_or(is_default) AS is_default"]
+    by_table = [
+        "sum(IF(is_default IS NULL, facts, 0)) AS orphan_facts",
+        "count_if(facts = 0) AS unused_rows",
+        "sum(facts) FILTER (WHERE is_default) AS default_facts",
+    ]
+    usage = union_all(entries).groupBy("tabla", *(table.key for table in dimensions))
+    return usage.agg(*map(F.expr, by_key)).groupBy("tabla").agg(*map(F.expr, by_table))

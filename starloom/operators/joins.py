@@ -26,17 +26,16 @@ def as_lookup(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if size <= _broadcast_limit(table) else table.hint("merge")
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose `key`, made of integers, is not in a table that may be far larger.
+def stored_keys(stored: DataFrame, key: Sequence[str], sought: DataFrame) -> DataFrame:
+    """The integer keys of a table that may be far larger than the rows `sought` in it.
 
     An anti join would shuffle all stored keys even for ten new rows. If the new keys are few
     enough to broadcast, the stored table is only scanned for them.
     """
-    key = list(key)
-    wanted = rows.select(key)
-    if wanted.count() * 8 * (len(key) + 1) <= _broadcast_limit(rows):
-        stored = stored.join(F.broadcast(wanted), key, "semi")
-    return rows.join(stored, key, "anti")
+    stored, sought = stored.selectExpr(*key), sought.selectExpr(*key)
+    if sought.count() * 16 * (len(key) + 2) <= _broadcast_limit(sought):
+        return stored.join(F.broadcast(sought), list(key), "semi")
+    return stored.hint("merge")
 
 
 def _broadcast_limit(rows: DataFrame) -> int:

@@ -4,24 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LANES = 1 << 16
 
+def fill_surrogate_keys(rows: DataFrame, name: str, order: Sequence[str], above: int) -> DataFrame:
+    """Replace the nulls of column `name` with unique numbers greater than `above`.
 
-def with_surrogate_key(
-    rows: DataFrame, name: str, natural_key: Sequence[str], above: int
-) -> DataFrame:
-    """Give rows with distinct natural keys unique numbers greater than `above`.
+    Each task numbers its rows along `order` from a range of its own. That takes no shuffle, and
+    a task that is run again hands out the same numbers. A bigint has a billion such ranges.
 
-    Rows are hashed into lanes and each lane hands out every `LANES`-th number. The keys depend
-    on the rows alone, so a repeated task or load assigns the same ones, and the gaps are small:
-    a load uses about as many numbers as it has rows, and a few times `LANES` at least.
+    The numbers depend on how rows are divided among tasks, so this must be the last step before
+    a write, and whatever uses the keys must read them from the written table.
     """
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*natural_key)).cast("bigint")
-    return (
-        rows.withColumn("_lane", F.pmod(F.xxhash64(*natural_key), LANES))
-        .withColumn(name, (turn - 1) * LANES + F.col("_lane") + (above + 1))
-        .drop("_lane")
-    )
+    fresh = F.monotonically_increasing_id() + (above + 1)
+    return rows.sortWithinPartitions(*order).withColumn(name, F.coalesce(name, fresh))

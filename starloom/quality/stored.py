@@ -6,43 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import order_lines, ratio
-from starloom.operators.constraints import check_rows
+from starloom.operators.constraints import check_references, check_rows
 from starloom.operators.joins import as_lookup
-from starloom.operators.rows import union_all
 from starloom.operators.running import cumulative_counts, value_at
 from starloom.operators.sampling import stratified_sample
-from starloom.schema import (
-    COUNTRIES,
-    CUSTOMERS,
-    DEFAULT_COUNTRY,
-    DEFAULT_CUSTOMER,
-    DIMENSIONS,
-    PAIR,
-    STAR_TABLES,
-    Table,
-)
+from starloom.schema import DIMENSIONS, FACTS, PAIR, STAR_TABLES
 from starloom.star import Star
 
-_DEFAULT_MEMBERS = {CUSTOMERS: DEFAULT_CUSTOMER, COUNTRIES: DEFAULT_COUNTRY}
-
 
 def constraint_audit(star: Star) -> DataFrame:
     """Per table: rows, broken constraints, orphan facts, unused members and default facts."""
-    checks = union_all(check_rows(star[table], table) for table in STAR_TABLES)
-    usage = union_all(_usage(star, dimension) for dimension in DIMENSIONS)
-    return checks.drop("highest_key").join(usage, "tabla", "left")
-
-
-def _usage(star: Star, dimension: Table) -> DataFrame:
-    default = _DEFAULT_MEMBERS.get(dimension)
-    is_default = F.col(dimension.natural_key[0]).eqNullSafe(default) if default else F.lit(False)
-    members = star[dimension].select(dimension.key, is_default.alias("is_default"))
-    used = star.facts.groupBy(dimension.key).agg(F.count("*").alias("facts"))
-    return members.join(used, dimension.key, "full").selectExpr(
-        f"'{dimension.name}' AS tabla",
-        "nvl(sum(facts) FILTER (WHERE is_default IS NULL), 0) AS orphan_facts",
-        "count_if(facts IS NULL) AS unused_rows",
-        "sum(nvl(facts, 0)) FILTER (WHERE is_default) AS default_facts",
+    names = ", ".join(f"'{table.name}'" for table in STAR_TABLES)
+    usage = check_references(star.facts, {table: star[table] for table in DIMENSIONS})
+    return (
+        star.facts.sparkSession.sql(f"SELECT explode(array({names})) AS tabla")
+        .join(check_rows({table: star[table] for table in STAR_TABLES}), "tabla", "left")
+        .join(usage, "tabla", "left")
+        .selectExpr(
+            "tabla",
+            *(f"nvl({name}, 0) AS {name}" for name in ("filas", "repeated_keys", "bad_rows")),
+            *(
+                f"IF(tabla = '{FACTS.name}', NULL, nvl({name}, 0)) AS {name}"
+                for name in ("orphan_facts", "unused_rows")
+            ),
+            "default_facts",
+        )
     )
 
 

@@ -77,6 +77,7 @@ class Table:
     natural_key: tuple[str, ...]
     fields: tuple[Field, ...]
     has_surrogate_key: bool = False
+    default_member: str | None = None
 
     def __getitem__(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
@@ -130,6 +131,7 @@ PRODUCTS = Table(
 CUSTOMERS = Table(
     "dim_cliente",
     natural_key=("cliente_id",),
+    default_member=DEFAULT_CUSTOMER,
     fields=(
         Field("cliente_id", required=True),
         Field("nombre", required=True, max_length=200),
@@ -142,6 +144,7 @@ COUNTRIES = Table(
     "dim_pais_region",
     natural_key=("country_normalized",),
     has_surrogate_key=True,
+    default_member=DEFAULT_COUNTRY,
     fields=(
         Field("pais_key", "bigint", required=True),
         Field("country_normalized", required=True, max_length=120),

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from starloom.operators.rows import union_all
 from starloom.schema import COUNTRIES, CUSTOMERS, DATES, FACTS, PRODUCTS, STAR_TABLES, Table
 
-# The yyyymm column by which a warehouse lays its facts out in folders.
-PERIOD = "periodo"
+# The year of `fecha_key`, by which a warehouse lays its facts out in folders.
+ORDER_YEAR = "order_year"
 
 
 class Star:
@@ -23,7 +23,7 @@ class Star:
         self._read = cache(read)
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return self._read(table).drop(PERIOD)
+        return self._read(table).drop(ORDER_YEAR)
 
     @property
     def facts(self) -> DataFrame:
@@ -92,7 +92,7 @@ def _facts_on(facts: DataFrame, days: DataFrame) -> DataFrame:
     low, high = days.agg(F.min("fecha_key"), F.max("fecha_key")).first()
     if low is None:
         return facts.limit(0)
-    if PERIOD in facts.columns:
-        facts = facts.where(F.col(PERIOD).between(low // 100, high // 100))
+    if ORDER_YEAR in facts.columns:
+        facts = facts.where(F.col(ORDER_YEAR).between(low // 10_000, high // 10_000))
     in_range = facts.where(F.col("fecha_key").between(low, high))
     return in_range.join(days, "fecha_key", "semi").select(facts.columns)

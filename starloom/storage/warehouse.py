@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import month_key
-from starloom.operators.constraints import check_rows, count_unknown_keys
-from starloom.operators.joins import absent_from
-from starloom.operators.keys import with_surrogate_key
+from starloom.operators.constraints import check_references, check_rows
+from starloom.operators.keys import fill_surrogate_keys
 from starloom.operators.rows import no_rows, union_all
-from starloom.schema import DIMENSIONS, FACTS, STAR_TABLES, Table
-from starloom.star import PERIOD, Star
+from starloom.schema import DIMENSIONS, FACTS, PAIR, STAR_TABLES, Table
+from starloom.session import run_together
+from starloom.star import ORDER_YEAR, Star
 from starloom.storage import files
 from starloom.storage.outputs import Outputs
-from starloom.storage.scratch import checkpoint
 from starloom.storage.versions import Draft, Version
 
 log = logging.getLogger(__name__)
@@ -49,14 +48,14 @@ class Warehouse:
         before, after = earlier.folders.get(table.name, []), later.folders.get(table.name, [])
         if after[: len(before)] != before:
             return None
-        return _read(later, table, after[len(before) :]).drop(PERIOD)
+        return _read(later, table, after[len(before) :]).drop(ORDER_YEAR)
 
     def flag_new_rows(self, table: Table, since: Version) -> DataFrame:
         """A published table that was only inserted into `since` a version, with `is_new`."""
         added = self.added_between(table, since, self.version())
         if added is None:
             raise ValueError(f"{table.name} was rewritten after version {since.number}")
-        stored = _read(since, table).drop(PERIOD).withColumn("is_new", F.lit(False))
+        stored = _read(since, table).drop(ORDER_YEAR).withColumn("is_new", F.lit(False))
         return stored.unionByName(added.withColumn("is_new", F.lit(True)))
 
     def start_from(self, tables: Mapping[Table, str]) -> None:
@@ -72,10 +71,8 @@ class Warehouse:
         draft.publish()
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
-        """Write the rows that a load leaves out, if any, as a new edition in the quarantine."""
-        rows = checkpoint(rows.hint("rebalance"))
-        if not rows.isEmpty():
-            self.quarantine.overwrite_table(name, rows)
+        """Write the rows that a load leaves out as a new edition in the quarantine."""
+        self.quarantine.overwrite_table(name, rows.hint("rebalance"))
 
     def begin(self) -> Load:
         """Start a load. In a `with` block it is published at the end, or dropped on an error."""
@@ -103,97 +100,102 @@ class Load:
 
     def __getitem__(self, table: Table) -> DataFrame:
         """A table with the changes of this load."""
-        return _read(self.draft, table).drop(PERIOD)
+        return _read(self.draft, table).drop(ORDER_YEAR)
 
-    def insert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add the rows whose key the table lacks, and return them as written.
+    def insert(self, dimension: Table, rows: DataFrame) -> None:
+        """Add the members that a dimension lacks; stored ones stay as they are."""
+        rows = rows.join(self[dimension], list(dimension.natural_key), "anti")
+        if not dimension.has_surrogate_key and dimension.key not in dimension.natural_key:
+            rows = rows.join(self[dimension], dimension.key, "anti")
+        self.append(dimension, rows)
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows that the table is known to lack, and return them as written.
 
         Columns that the table doesn't have, such as a row's origin, are written and returned
         too, but are no part of the star.
         """
-        stored = self._unchanged(table)
-        if table is FACTS:
-            rows = absent_from(rows, stored, table.natural_key)
-        else:
-            rows = rows.join(stored, list(table.natural_key), "anti")
-        if table.has_surrogate_key:
-            rows = self._with_new_keys(table, rows)
-        elif table.key not in table.natural_key:
-            rows = rows.join(stored, table.key, "anti")
-        extra = [f"{name} {kind}" for name, kind in rows.dtypes if name not in table.columns]
-        rows = _in_star_types(rows, table)
-        if table is FACTS:
-            folder = self.draft.write(table.name, _by_period(rows), [PERIOD])
-        else:
-            folder = self.draft.write(table.name, rows)
-        schema = ", ".join([table.schema, *extra])
-        written = self.draft.read(table.name, schema, [folder]).drop(PERIOD)
-        if written.isEmpty():
-            return no_rows(self.draft.spark, schema)
-        self.draft.folders.setdefault(table.name, []).append(folder)
-        self._incoming[table] = written
+        folder, written = self._write(table, rows)
+        if folder:
+            self.draft.folders.setdefault(table.name, []).append(folder)
         return written
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
+    def upsert(self, dimension: Table, rows: DataFrame) -> None:
         """Insert rows into a dimension or replace their attributes, keeping surrogate keys."""
-        stored, natural_key = self._unchanged(table), list(table.natural_key)
-        rows = rows.select(*natural_key, *table.attributes)
-        if table.has_surrogate_key:
-            rows = checkpoint(rows.join(self.key_lookup(table), natural_key, "left"))
-            new = self._with_new_keys(table, rows.where(F.isnull(table.key)))
-            rows = rows.where(F.isnotnull(table.key)).unionByName(new)
-        rows = checkpoint(_in_star_types(rows, table))
-        if not rows.isEmpty():
-            merged = rows.unionByName(stored.join(rows, table.key, "anti"))
-            self.draft.replace(table.name, merged.hint("rebalance"))
-            self._incoming[table] = rows
+        rows = rows.selectExpr(*dimension.natural_key, *dimension.attributes)
+        if dimension.has_surrogate_key:
+            rows = rows.join(self.key_lookup(dimension), list(dimension.natural_key), "left")
+        folder, written = self._write(dimension, rows)
+        if folder:
+            self.draft.replace(dimension.name, self[dimension].join(written, dimension.key, "anti"))
+            self.draft.folders[dimension.name].append(folder)
 
     def key_lookup(self, dimension: Table) -> DataFrame:
         """The surrogate key of each natural key, once, so that a join multiplies no line."""
         members = self[dimension].groupBy(*dimension.natural_key)
         return members.agg(F.min(dimension.key).alias(dimension.key))
 
+    def highest_key(self, table: Table) -> int:
+        """The highest surrogate key so far, which only a warehouse's first load has to scan for."""
+        if table.key not in self.draft.marks:
+            # A key that only an orphan fact holds must not be given to a new member either.
+            holders = (_read(self._base, holder).selectExpr(table.key) for holder in {table, FACTS})
+            highest = union_all(holders).selectExpr(f"max({table.key})").first()[0]
+            self.draft.marks[table.key] = highest or 0
+        return self.draft.marks[table.key]
+
     def publish(self) -> None:
         """Validate the new rows and publish them. A load that changes nothing adds no version."""
-        for table, check in self._validate().items():
+        highest = {figures.tabla: figures.highest_key for figures in self._validate()}
+        for table in self._incoming:
             if table.has_surrogate_key:
-                self.draft.marks[table.key] = max(self.draft.marks[table.key], check.highest_key)
+                self.draft.marks[table.key] = max(self.highest_key(table), highest[table.name])
         if self.draft.folders != self._base.folders:
             for table in STAR_TABLES:
                 self.draft.folders.setdefault(table.name, [])
             self.draft.publish()
             log.info("Published version %d of %s", self.draft.number, self.draft.location)
 
-    def _validate(self) -> dict[Table, Row]:
-        """Check all incoming rows in one query, and return the figures of each table."""
-        checks = [check_rows(rows, table) for table, rows in self._incoming.items()]
+    def _validate(self) -> list[Row]:
+        """Check the rows as they were written, and return the `check_rows` of each table."""
+        if not self._incoming:
+            return []
+        checks = [check_rows(self._incoming)]
         if FACTS in self._incoming:
-            facts = self._incoming[FACTS]
-            checks += [count_unknown_keys(facts, self[table], table) for table in DIMENSIONS]
-        results = union_all(checks).collect() if checks else []
+            dimensions = {table: self[table] for table in DIMENSIONS}
+            checks.append(check_references(self._incoming[FACTS], dimensions))
+        results = run_together(self.draft.spark, *(check.collect for check in checks))
         problems = [
-            f"{result.tabla}: {result[kind]} {kind}"
-            for result in results
-            for kind in ("bad_rows", "repeated_keys", "unknown_keys")
-            if result.asDict().get(kind)
+            f"{figures.tabla}: {figures[kind]} {kind}"
+            for figures in chain(*results)
+            for kind in ("bad_rows", "repeated_keys", "orphan_facts")
+            if kind in figures and figures[kind]
         ]
         if problems:
-            raise LoadRefused("; ".join(problems))
-        figures = {result.tabla: result for result in results if result.filas is not None}
-        return {table: figures[table.name] for table in self._incoming}
+            raise LoadRefused("; ".join(sorted(problems)))
+        return results[0]
 
-    def _unchanged(self, table: Table) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame) -> tuple[str | None, DataFrame]:
+        """Write incoming rows with their keys; returns their folder, if any, and them as read."""
         if table in self._incoming:
             raise ValueError(f"This load has already changed {table.name}")
-        return self[table]
-
-    def _with_new_keys(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Number rows above the highest key so far, which only the first load has to scan for."""
-        if table.key not in self.draft.marks:
-            # A key that only an orphan fact holds must not be given to a new member either.
-            holders = (_read(self._base, holder).select(table.key) for holder in {table, FACTS})
-            self.draft.marks[table.key] = union_all(holders).agg(F.max(table.key)).first()[0] or 0
-        return with_surrogate_key(rows, table.key, table.natural_key, self.draft.marks[table.key])
+        rows = _in_star_types(rows, table)
+        schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+        folders, order = [], table.natural_key
+        if table is FACTS:
+            # A folder per year, in which each file has few months and is sorted by day. Folders
+            # per month would turn the late lines of every small load into dozens of tiny files.
+            rows = _with_year(rows).withColumn("month", F.expr("fecha_key div 100"))
+            rows = rows.hint("rebalance", "month").drop("month")
+            folders, order = [ORDER_YEAR], (ORDER_YEAR, "fecha_key", *PAIR)
+        if table.has_surrogate_key:
+            rows = fill_surrogate_keys(rows, table.key, order, self.highest_key(table))
+        folder = self.draft.write(table.name, rows, folders)
+        written = self.draft.read(table.name, schema, [folder]).drop(ORDER_YEAR)
+        if written.isEmpty():
+            return None, no_rows(self.draft.spark, schema)
+        self._incoming[table] = written
+        return folder, written
 
 
 def _read(version: Version, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
@@ -204,9 +206,9 @@ def _read(version: Version, table: Table, folders: Sequence[str] | None = None)
     parts = []
     if outside:
         rows = version.spark.read.schema(table.schema).parquet(*outside)
-        parts.append(_with_period(rows) if table is FACTS else rows)
+        parts.append(_with_year(rows) if table is FACTS else rows)
     if own or not outside:
-        schema = f"{table.schema}, {PERIOD} bigint" if table is FACTS else table.schema
+        schema = f"{table.schema}, {ORDER_YEAR} bigint" if table is FACTS else table.schema
         parts.append(version.read(table.name, schema, own))
     return union_all(parts)
 
@@ -222,10 +224,5 @@ def _in_star_types(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _with_period(facts: DataFrame) -> DataFrame:
-    return facts.withColumn(PERIOD, month_key(F.col("fecha_key")))
-
-
-def _by_period(facts: DataFrame) -> DataFrame:
-    """Facts arranged for even-sized files per month, sorted by day. A large month is split."""
-    return _with_period(facts).hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, "fecha_key")
+def _with_year(facts: DataFrame) -> DataFrame:
+    return facts.selectExpr("*", f"fecha_key div 10000 AS {ORDER_YEAR}")

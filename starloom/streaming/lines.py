@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.cleaning.exports import first_records
+from starloom.cleaning.exports import first_records, with_pair_and_date
 from starloom.functions.dates import arrival_delay
 from starloom.functions.measures import MONEY_TOTAL, money_sum
-from starloom.operators.joins import absent_from
-from starloom.schema import PAIR, REQUIRED_COLUMNS
+from starloom.operators.joins import stored_keys
+from starloom.schema import PAIR
 from starloom.storage.scratch import checkpoint
 from starloom.storage.versions import Draft, Version
 from starloom.streaming.runner import into_tables
@@ -31,22 +31,24 @@ _DAYS = (
 )
 
 
-def _unseen_lines(batch: DataFrame, tables: Draft) -> DataFrame:
+def _unseen_lines(batch: DataFrame, tables: Draft, *columns: str) -> DataFrame:
     """The loadable lines of pairs that no earlier batch had. Bad first rows are remembered too."""
-    first = checkpoint(first_records(batch.select("row_id", "received_at", *REQUIRED_COLUMNS)))
-    unseen = first.dropna(subset=list(PAIR))
+    loadable = "orderdate IS NOT NULL AND NOT unfit AS loadable"
+    unseen = first_records(batch).selectExpr(*PAIR, *columns, loadable)
     if tables.number:
-        unseen = checkpoint(absent_from(unseen, tables.read("seen_pairs", _PAIRS), PAIR))
-    tables.append("seen_pairs", unseen.select(*PAIR))
-    return unseen.where("orderdate IS NOT NULL AND NOT unfit")
+        seen = stored_keys(tables.read("seen_pairs", _PAIRS), PAIR, with_pair_and_date(batch))
+        unseen = unseen.join(seen, list(PAIR), "anti")
+    unseen = checkpoint(unseen)
+    tables.append("seen_pairs", unseen.select(*PAIR).dropna())
+    return unseen.where("loadable").drop("loadable")
 
 
 def write_clean_lines(records: DataFrame, location: str) -> DataStreamWriter:
     """Append each loadable line to a clean table, once."""
 
     def append(batch: DataFrame, tables: Draft) -> None:
-        columns = tables.read("lines", _LINES, []).columns
-        tables.append("lines", _unseen_lines(batch, tables).select(columns))
+        columns = tables.read("lines", _LINES, []).drop(*PAIR).columns
+        tables.append("lines", _unseen_lines(batch, tables, *columns))
 
     return into_tables(records, location, append)
 
@@ -60,8 +62,8 @@ def write_daily_sales(records: DataFrame, location: str, open_days: int = 7) ->
     """Keep sales by order day and product line. What comes after `open_days` is counted apart."""
 
     def add(batch: DataFrame, tables: Draft) -> None:
-        lines = _unseen_lines(batch, tables).withColumn("late", arrival_delay() > open_days)
-        gained = lines.selectExpr(
+        lines = _unseen_lines(batch, tables, "received_at", "orderdate", "productline", "sales")
+        gained = lines.withColumn("late", arrival_delay() > open_days).selectExpr(
             "date(orderdate) AS fecha",
             "productline",
             "bigint(NOT late) AS order_lines",
