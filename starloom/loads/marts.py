@@ -60,13 +60,13 @@ class MonthlySummary:
             shown = warehouse.version(summary.marks.get("star_version", 0))
             if shown.number == latest.number:
                 return
+            added = warehouse.added_between(FACTS, shown, latest) if shown.number else None
             # An upsert may have moved products to other lines, which affects any month.
-            if not shown.number or warehouse.added_between(PRODUCTS, shown, latest) is None:
+            if added is None or warehouse.added_between(PRODUCTS, shown, latest) is None:
                 months = _summarise(star.facts, star).withColumn("added_lines", F.expr("0L"))
                 summary.replace("months", months.withColumns(stamp))
             else:
-                gained = _summarise(warehouse.added_between(FACTS, shown, latest), star)
-                months = _add(_current_months(summary), checkpoint(gained))
+                months = _add(_current_months(summary), checkpoint(_summarise(added, star)))
                 summary.append("months", months.withColumns(stamp))
             summary.marks["star_version"] = latest.number
             summary.publish()

@@ -44,10 +44,11 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).count().where("count > 1").drop("count")
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """A scan's rows over all cores. An input with enough splits of its own is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    splits = rows.select().rdd.getNumPartitions()
+    return rows.repartition(cores, *unique_key) if 3 * splits <= cores else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

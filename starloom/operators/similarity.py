@@ -37,7 +37,7 @@ def similar_pairs(
     close = _close_texts(own.join(crowded, "signature", "anti"), sought, max_edits)
     if not crowded.isEmpty():
         in_crowds = sought.join(crowded, "signature", "semi").select("block", "text").distinct()
-        variants = _deletion_variants(spread(checkpoint(in_crowds)), max_edits)
+        variants = _deletion_variants(spread(checkpoint(in_crowds), "block", "text"), max_edits)
         close = close.union(_close_texts(variants, variants, max_edits))
 
     matches = close.distinct().union(texts.selectExpr("block", "text", "text", "0"))

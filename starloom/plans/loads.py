@@ -21,6 +21,7 @@ from starloom.sources.inputs import (
     read_staging,
 )
 from starloom.storage.outputs import Outputs
+from starloom.storage.warehouse import Warehouse
 
 _MEASURES = ("quantityordered", "priceeach", "sales", "status", "dealsize")
 _TASKS = ("extract", "transform", "load")
@@ -175,3 +176,11 @@ def upsert_products(spark: SparkSession, location: str, warehouse: str | None =
     target = open_warehouse(spark, warehouse, location)
     merged = merge_batches(target, PRODUCTS, staging.product_descriptions(sales))
     return _natural_key_first(merged.drop("last_batch"), PRODUCTS)
+
+
+def compact_star(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
+    """Rewrite the many small files that loads leave into few sorted ones; returns row counts."""
+    is_warehouse = Warehouse(spark, location).version().number > 0
+    target = open_warehouse(spark, location if is_warehouse else warehouse, location)
+    target.compact()
+    return target.star().row_counts()

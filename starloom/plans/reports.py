@@ -82,10 +82,13 @@ def export_wide_sales(spark: SparkSession, location: str, output: str | None = N
 
 
 def adhoc_star_query(
-    spark: SparkSession, location: str, sql: str = QUARTERLY_SALES_BY_REGION
+    spark: SparkSession,
+    location: str,
+    sql: str = QUARTERLY_SALES_BY_REGION,
+    version: int | None = None,
 ) -> DataFrame:
     """Run an analyst's own SQL over one consistent version of the five tables."""
-    return read_star(spark, location).sql(sql)
+    return read_star(spark, location, version).sql(sql)
 
 
 def star_row_counts(spark: SparkSession, location: str) -> DataFrame:

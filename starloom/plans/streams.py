@@ -6,12 +6,15 @@ same `output` or `warehouse` again, it resumes where it stopped.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import order_lines, total_sales
 from starloom.schema import FACTS
-from starloom.sources.inputs import open_warehouse
+from starloom.sources.inputs import export_charset, has_table, open_warehouse
+from starloom.sources.listing import arriving_csv_files
 from starloom.storage.scratch import new_folder
 from starloom.streaming import lines, monitors, star_loads
 from starloom.streaming.runner import read_stream, run
@@ -61,10 +64,14 @@ def stream_file_loads(
     spark: SparkSession, location: str, warehouse: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Load files into the star as they arrive; returns each day's facts and how many are new."""
-    files = read_stream(spark, location, "csv_files")
+    if has_table(spark, location, "csv_files"):
+        write = partial(star_loads.write_file_loads, read_stream(spark, location, "csv_files"))
+    else:
+        arrivals = arriving_csv_files(spark, location)
+        write = partial(star_loads.write_csv_loads, arrivals, charset=export_charset(spark))
     target = open_warehouse(spark, warehouse, location)
     before = target.version()
-    run(star_loads.write_file_loads(files, target), every)
+    run(write(target), every)
     days = target.flag_new_rows(FACTS, since=before).groupBy("fecha_key")
     return days.agg(order_lines(), F.count_if("is_new").alias("added_lines"), total_sales())
 

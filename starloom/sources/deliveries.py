@@ -9,40 +9,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import csv_text
 from starloom.functions.export_text import present
 from starloom.operators.columns import derive
 from starloom.operators.joins import as_lookup
+from starloom.operators.rows import union_all
 from starloom.schema import EXPORT_COLUMNS, REQUIRED_COLUMNS
 from starloom.sources.large_files import large_file_blocks
-from starloom.sources.listing import csv_files, numbered
+from starloom.sources.listing import numbered
 
 BLOCK_RECORDS = 1000
 LARGE_FILE_BYTES = 32 << 20
 
 
-def read_delivered_files(
-    spark: SparkSession, location: str, charset: str = "utf-8", large: int = LARGE_FILE_BYTES
-) -> DataFrame:
-    """The CSV file or folder at `location` in the form of `csv_files`, oldest first.
+def as_deliveries(found: DataFrame, charset: str, large: int = LARGE_FILE_BYTES) -> DataFrame:
+    """Listed CSV files in the form of the table `csv_files`, oldest first.
 
+    A run is named by its file and that file's time, so a file that is replaced is a new run.
     A file of more than `large` bytes has a `path` to be read in splits instead of a `content`.
     """
     if charset not in csv_text.CHARSETS:
         raise ValueError(f"charset must be one of {csv_text.CHARSETS}, not {charset!r}")
-    found = csv_files(spark, location)
     listing = as_lookup(numbered(found, ["modificationTime", "path"], "file_id"))
     small = found.where(F.col("length") <= large).select("path", "content").join(listing, "path")
-    return small.unionByName(listing.where(F.col("length") > large), True).select(
+    return union_all([small, listing.where(F.col("length") > large)]).selectExpr(
         "file_id",
-        F.substring_index("path", "/", -1).alias("run_id"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.lit(charset).alias("charset"),
+        "concat(substring_index(path, '/', -1), '@', unix_millis(modificationTime)) AS run_id",
+        "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at",
+        f"'{charset}' AS charset",
         "content",
-        F.when(F.col("length") > large, F.col("path")).alias("path"),
+        f"IF(length > {large:d}, path, NULL) AS path",
     )
 
 
@@ -114,7 +113,7 @@ def extract(parsed: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> Dat
 
 
 def landed_lines(files: DataFrame) -> DataFrame:
-    """The records of `read_delivered_files` in the form of `raw_ventas`.
+    """The records of delivered files in the form of `raw_ventas`.
 
     An unreadable file fails the job here, because landed lines have no place to report it.
     """

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.cleaning.staging import Staging
+from starloom.operators.rows import spread
 from starloom.schema import LANDING_SCHEMAS, STAR_TABLES
-from starloom.sources.deliveries import landed_lines, read_delivered_files
+from starloom.sources.deliveries import as_deliveries, landed_lines
+from starloom.sources.listing import csv_files
 from starloom.sources.staging_csv import read_staging_csv, with_input_order
 from starloom.star import Star
 from starloom.storage import files
@@ -39,26 +41,32 @@ def _read_table(spark: SparkSession, location: str, table: str, schema: str) ->
     return spark.read.schema(schema).parquet(table_location(location, table))
 
 
+def export_charset(spark: SparkSession) -> str:
+    """The charset in which this session reads export CSV files."""
+    return spark.conf.get(CHARSET_SETTING, "utf-8")
+
+
 def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
     """The delivered export files, one row each."""
     if has_table(spark, location, "csv_files"):
         return _read_table(spark, location, "csv_files", LANDING_SCHEMAS["csv_files"])
-    return read_delivered_files(spark, location, spark.conf.get(CHARSET_SETTING, "utf-8"))
+    return as_deliveries(csv_files(spark, location), export_charset(spark))
 
 
 def read_exports(spark: SparkSession, location: str) -> DataFrame:
     """The exported order lines as text, one row per record."""
     if has_table(spark, location, "raw_ventas"):
-        return _read_table(spark, location, "raw_ventas", LANDING_SCHEMAS["raw_ventas"])
-    charset = spark.conf.get(CHARSET_SETTING, "utf-8")
-    return landed_lines(read_delivered_files(spark, location, charset))
+        records = _read_table(spark, location, "raw_ventas", LANDING_SCHEMAS["raw_ventas"])
+        return spread(records, "row_id")
+    return landed_lines(as_deliveries(csv_files(spark, location), export_charset(spark)))
 
 
 def read_staged(spark: SparkSession, location: str, table: str) -> DataFrame:
     """One of the three staging tables, as text."""
     as_csv = f"{location.rstrip('/')}/{table}.csv"
     if has_table(spark, location, table) or not files.exists(spark, as_csv):
-        return _read_table(spark, location, table, LANDING_SCHEMAS[table])
+        rows = _read_table(spark, location, table, LANDING_SCHEMAS[table])
+        return spread(rows, "row_id") if table == "stg_ventas" else rows
     quoted_newlines = spark.conf.get(QUOTED_NEWLINES_SETTING, "true").lower() == "true"
     rows = read_staging_csv(spark, as_csv, table, quoted_newlines)
     return with_input_order(rows, as_csv) if table == "stg_ventas" else rows
@@ -73,11 +81,14 @@ def read_staging(spark: SparkSession, location: str) -> Staging:
     )
 
 
-def read_star(spark: SparkSession, location: str) -> Star:
-    """The latest version of the warehouse at `location`, or the star's tables that lie there."""
+def read_star(spark: SparkSession, location: str, version: int | None = None) -> Star:
+    """The warehouse at `location`, by default its latest version, or the star's tables there."""
     warehouse = Warehouse(spark, location)
-    if latest := warehouse.version().number:
-        return warehouse.star(latest)
+    latest = warehouse.version().number
+    if version is not None and not 1 <= version <= latest:
+        raise FileNotFoundError(f"The warehouse {location} has no version {version}")
+    if latest:
+        return warehouse.star(version or latest)
     return Star(lambda table: _read_table(spark, location, table.name, table.schema))
 
 

@@ -8,15 +8,13 @@ one before it, and what results are blocks of whole records.
 
 from __future__ import annotations
 
-import re
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import csv_text
 from starloom.operators.columns import derive
 from starloom.operators.joins import as_lookup
+from starloom.sources.listing import literal_paths
 from starloom.storage.scratch import checkpoint
 
 PIECE_LINES = 20_000
@@ -29,7 +27,7 @@ _SO_FAR = "OVER (PARTITION BY file_id ORDER BY piece)"
 def large_file_blocks(files: DataFrame) -> DataFrame | None:
     """The blocks of records of the files at `path`, or None if there are no such files."""
     files = as_lookup(files.drop("content"))
-    paths = [re.sub(r"([][*?{}\\])", r"\\\1", unquote(file.path)) for file in files.collect()]
+    paths = literal_paths(files)
     if not paths:
         return None
     pieces = checkpoint(_pieces(files, paths))

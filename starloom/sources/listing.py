@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +14,42 @@ from starloom.storage import files
 
 CSV_NAMES = "*.[cC][sS][vV]"
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ALL_CSV_FILES = {"pathGlobFilter": CSV_NAMES, "recursiveFileLookup": True}
+_PATH = "_metadata.file_path AS path"
+
 
 def csv_files(spark: SparkSession, location: str) -> DataFrame:
-    """The path, modificationTime, length and content of each CSV file at or below `location`."""
+    """The `read_files` of each CSV file at or below `location`. Spark lists no 0-byte files."""
+    _require(spark, location)
+    found = read_files(spark, [location])
+    if found.isEmpty():
+        raise FileNotFoundError(f"The input {location} holds neither a landed table nor CSV files")
+    return found
+
+
+def read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The path, modificationTime, length and content of CSV files."""
+    found = spark.read.format("binaryFile").options(**_ALL_CSV_FILES).load(paths)
+    return found.selectExpr(_PATH, "modificationTime", "length", "content")
+
+
+def arriving_csv_files(spark: SparkSession, location: str) -> DataFrame:
+    """A stream with the `path` of each CSV file that is below `location` or lands there."""
+    _require(spark, location)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_ALL_CSV_FILES)
+    return reader.load(location).selectExpr(_PATH)
+
+
+def _require(spark: SparkSession, location: str) -> None:
     if not files.exists(spark, location):
         raise FileNotFoundError(f"The input {location} does not exist")
-    reader = spark.read.options(pathGlobFilter=CSV_NAMES, recursiveFileLookup=True)
-    found = reader.format("binaryFile").load(location)
-    if not found.select("path").take(1):
-        raise FileNotFoundError(f"The input {location} holds neither a landed table nor CSV files")
-    return found.selectExpr("_metadata.file_path AS path", "modificationTime", "length", "content")
+
+
+def literal_paths(listing: DataFrame) -> list[str]:
+    """The paths of a listing as readers take them. Spark holds the same list to plan any scan."""
+    paths = (unquote(file.path) for file in listing.select("path").collect())
+    return [re.sub(r"([][*?{}\\])", r"\\\1", path) for path in paths]
 
 
 def numbered(found: DataFrame, order: Sequence[str], name: str) -> DataFrame:

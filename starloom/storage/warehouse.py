@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -74,6 +75,21 @@ class Warehouse:
         """Write the rows that a load leaves out as a new edition in the quarantine."""
         self.quarantine.overwrite_table(name, rows.hint("rebalance"))
 
+    def compact(self) -> None:
+        """Publish the same rows and keys in one folder per table, for fewer and larger files."""
+        with Draft(self.spark, self.location) as draft:
+
+            def rewrite(table: Table) -> None:
+                stored = _read(draft, table).drop(ORDER_YEAR)
+                rows, order, partition_by = _laid_out(stored, table)
+                rows = rows if partition_by else rows.hint("rebalance")
+                folder = draft.write(table.name, rows.sortWithinPartitions(*order), partition_by)
+                draft.folders[table.name] = [folder]
+
+            if draft.number:
+                run_together(self.spark, *(partial(rewrite, table) for table in STAR_TABLES))
+                draft.publish()
+
     def begin(self) -> Load:
         """Start a load. In a `with` block it is published at the end, or dropped on an error."""
         return Load(Draft(self.spark, self.location))
@@ -181,16 +197,10 @@ class Load:
             raise ValueError(f"This load has already changed {table.name}")
         rows = _in_star_types(rows, table)
         schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-        folders, order = [], table.natural_key
-        if table is FACTS:
-            # A folder per year, in which each file has few months and is sorted by day. Folders
-            # per month would turn the late lines of every small load into dozens of tiny files.
-            rows = _with_year(rows).withColumn("month", F.expr("fecha_key div 100"))
-            rows = rows.hint("rebalance", "month").drop("month")
-            folders, order = [ORDER_YEAR], (ORDER_YEAR, "fecha_key", *PAIR)
+        rows, order, partition_by = _laid_out(rows, table)
         if table.has_surrogate_key:
             rows = fill_surrogate_keys(rows, table.key, order, self.highest_key(table))
-        folder = self.draft.write(table.name, rows, folders)
+        folder = self.draft.write(table.name, rows, partition_by)
         written = self.draft.read(table.name, schema, [folder]).drop(ORDER_YEAR)
         if written.isEmpty():
             return None, no_rows(self.draft.spark, schema)
@@ -224,5 +234,18 @@ def _in_star_types(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def _laid_out(rows: DataFrame, table: Table) -> tuple[DataFrame, Sequence[str], Sequence[str]]:
+    """Rows dealt out for writing, with the columns that order each file and name its folder.
+
+    Facts get a folder per year, in which each file has few months and is sorted by day. Folders
+    per month would turn the late lines of every small load into dozens of tiny files.
+    """
+    if table is not FACTS:
+        return rows, table.natural_key, ()
+    months = _with_year(rows).selectExpr("*", "fecha_key div 100 AS month")
+    by_month = months.hint("rebalance", "month").drop("month")
+    return by_month, (ORDER_YEAR, "fecha_key", *PAIR), (ORDER_YEAR,)
+
+
 def _with_year(facts: DataFrame) -> DataFrame:
     return facts.selectExpr("*", f"fecha_key div 10000 AS {ORDER_YEAR}")

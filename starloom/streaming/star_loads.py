@@ -11,6 +11,8 @@ from starloom.cleaning.staging import sound, typed_customers
 from starloom.loads.exports import load_files
 from starloom.operators.rows import first_per_key
 from starloom.schema import CUSTOMERS
+from starloom.sources.deliveries import as_deliveries
+from starloom.sources.listing import literal_paths, read_files
 from starloom.storage.scratch import checkpoint
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.runner import for_each_batch
@@ -25,6 +27,16 @@ def write_file_loads(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     return for_each_batch(files, progress, partial(load_files, warehouse))
 
 
+def write_csv_loads(arrivals: DataFrame, warehouse: Warehouse, charset: str) -> DataStreamWriter:
+    """The same for a stream that has only the `path` of each new CSV file."""
+
+    def load(batch: DataFrame) -> None:
+        if paths := literal_paths(batch):
+            load_files(warehouse, as_deliveries(read_files(warehouse.spark, paths), charset))
+
+    return for_each_batch(arrivals, f"{warehouse.location}/_progress/csv", load)
+
+
 def write_customer_changes(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Merge staged customer rows into the dimension. The highest batch wins, whenever it comes."""
     progress = f"{warehouse.location}/_progress/customers"
