@@ -48,12 +48,13 @@ def has_long_record(text: str, width: str) -> str:
 
 
 def fields(record: str) -> str:
-    """The fields of a record as an array, still with their quoting."""
-    around_quotes = f"regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1)"
-    return f"""IF(contains({record}, '"'), {around_quotes}, split({record}, ','))"""
+    """The fields of a record as an array, without their quoting."""
+    written = f"regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1)"
+    with_quotes = f"transform({written}, field -> {_unquoted('field')})"
+    return f"""IF(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
 
 
-def unquoted(field: str) -> str:
+def _unquoted(field: str) -> str:
     """The text of a field without its quoting. Only a third quote calls for a pattern."""
     inside, after = (f"regexp_extract({field}, r'{_QUOTED_FIELD}', {group})" for group in (1, 2))
     return f"""CASE
@@ -63,14 +64,9 @@ def unquoted(field: str) -> str:
     END"""
 
 
-def values(record: str) -> str:
-    """The `unquoted` fields of a record as an array."""
-    return f"transform({fields(record)}, field -> {unquoted('field')})"
-
-
 def column_names(header: str) -> str:
     """The values of a header record, trimmed and in lower case."""
-    return f"transform({values(header)}, name -> lower(btrim(name, '{WHITE_SPACE}')))"
+    return f"transform({fields(header)}, name -> lower(btrim(name, '{WHITE_SPACE}')))"
 
 
 def first_problem(header: str, undecodable: str, open_quote: str, long_record: str) -> str:

@@ -101,5 +101,8 @@ def _slashes_as_iso(text: str) -> str:
 
 
 def fingerprint(texts: str) -> str:
-    """The SHA-256 digest of an array of texts, to compare wide rows by shuffling 32 bytes."""
-    return f"unhex(sha2(to_json({texts}), 256))"
+    """The SHA-256 digest of an array of `present` texts, to compare wide rows by 32 bytes.
+
+    The texts are joined by a byte that UTF-8 never uses.
+    """
+    return f"unhex(sha2(array_join({texts}, string(X'FF'), ''), 256))"

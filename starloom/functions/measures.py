@@ -48,14 +48,9 @@ def category_share(measure: str, *within: str) -> Column:
     return ratio(measure, F.sum(measure).over(Window.partitionBy(*within)))
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """Whether at least one condition holds. Never null."""
-    return F.greatest(F.lit(False), *conditions)
-
-
-def how_many(conditions: Iterable[Column]) -> Column:
-    """The number of conditions that hold in a row. None of them may be null."""
-    return sum((condition.cast("int") for condition in conditions), F.lit(0))
+def how_many(conditions: Iterable[str]) -> str:
+    """SQL for the number of conditions that hold in a row. None of them may be null."""
+    return " + ".join(["0", *(f"int({condition})" for condition in conditions)])
 
 
 def order_lines() -> Column:

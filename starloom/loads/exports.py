@@ -16,7 +16,7 @@ from starloom.cleaning.exports import (
 )
 from starloom.loads.members import export_members, insert_facts
 from starloom.operators.columns import fence
-from starloom.operators.joins import as_lookup
+from starloom.operators.joins import without_keys
 from starloom.operators.rows import no_rows
 from starloom.schema import FACTS, Table
 from starloom.session import run_together
@@ -91,13 +91,13 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     first = first_records(fence(records), "record_no", within=["file_id"])
     kept = first.where("orderdate IS NOT NULL OR problem IS NOT NULL")
     lines = written_table(star_values(kept, *FILE_ORDER, "problem", "unfit"))
-    problems = lines.where("unfit").selectExpr("file_id", "nvl(problem, 'unfit_line') AS problem")
-    refused = as_lookup(problems.distinct())
-    refused_runs = files.select("file_id", "run_id").join(refused, "file_id")
+    refused = lines.where("unfit").selectExpr("file_id", "nvl(problem, 'unfit_line') AS problem")
+    refused_runs = refused.distinct().join(files.select("file_id", "run_id"), "file_id")
+    accepted = without_keys(lines, refused.select("file_id").distinct())
     with warehouse.begin() as load:
         added, _ = run_together(
             warehouse.spark,
-            lambda: insert_file_lines(load, lines.join(refused, "file_id", "anti")),
+            lambda: insert_file_lines(load, accepted),
             lambda: warehouse.set_aside("refused_files", refused_runs),
         )
     return added

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.cleaning.exports import clean_copy
 from starloom.functions.measures import or_zero
 from starloom.loads.exports import clean_file_lines, insert_file_lines
-from starloom.operators.joins import as_lookup
+from starloom.operators.joins import as_lookup, without_keys
 from starloom.operators.rows import no_rows
 from starloom.schema import REQUIRED_COLUMNS, text_schema
 from starloom.sources import deliveries
@@ -73,7 +73,8 @@ class LoadTasks:
                 if number <= hand_offs.marks.get("finished", 0):
                     continue
                 runs = hand_offs.read("outcomes", _OUTCOMES, [outcomes])
-                lines = self._clean(clean).join(runs.where("outcome = 'loaded'"), "file_id", "semi")
+                refused = runs.where("outcome = 'refused'").select("file_id")
+                lines = without_keys(self._clean(clean), refused)
                 self._publish(number, runs, lines)
                 if not lines.isEmpty():
                     outputs.overwrite_csv("sales_data_clean", clean_copy(lines))

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.storage.scratch import checkpoint
+from starloom.storage.scratch import checkpoint, written_table
 
 # Nothing larger is broadcast, and nothing at all in a session that has turned broadcasts off.
 BROADCAST_BYTES = 32 << 20
+_ROW_OVERHEAD = 32
 
 
 def as_lookup(table: DataFrame) -> DataFrame:
@@ -22,22 +23,39 @@ def as_lookup(table: DataFrame) -> DataFrame:
     for the join itself, which a side that was just grouped by that key is not.
     """
     table = checkpoint(table)
-    size = table.selectExpr("sum(octet_length(string(struct(*))) + 16)").first()[0] or 0
-    return F.broadcast(table) if size <= _broadcast_limit(table) else table.hint("merge")
+    return F.broadcast(table) if _is_small(table) else table.hint("merge")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match none of `keys`, for several steps to read.
+
+    Few keys are broadcast to each of those steps. Many take a shuffle, whose result is saved.
+    """
+    keys = checkpoint(keys)
+    if _is_small(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "anti")
+    return written_table(rows.join(keys.hint("merge"), keys.columns, "anti"))
 
 
 def stored_keys(stored: DataFrame, key: Sequence[str], sought: DataFrame) -> DataFrame:
     """The integer keys of a table that may be far larger than the rows `sought` in it.
 
-    An anti join would shuffle all stored keys even for ten new rows. If the new keys are few
-    enough to broadcast, the stored table is only scanned for them.
+    An anti join would shuffle all stored keys even for ten new rows. Here the scan skips what
+    lies outside their range, and keeps only the keys sought if those are few enough to broadcast.
     """
-    stored, sought = stored.selectExpr(*key), sought.selectExpr(*key)
-    if sought.count() * 16 * (len(key) + 2) <= _broadcast_limit(sought):
+    sought = sought.selectExpr(*key)
+    count, low, high = sought.selectExpr("count(*)", f"min({key[0]})", f"max({key[0]})").first()
+    stored = stored.selectExpr(*key).where(F.col(key[0]).between(low, high))
+    if count * (8 * len(key) + _ROW_OVERHEAD) <= _broadcast_limit(sought):
         return stored.join(F.broadcast(sought), list(key), "semi")
     return stored.hint("merge")
 
 
+def _is_small(table: DataFrame) -> bool:
+    size = table.selectExpr(f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD})").first()[0]
+    return (size or 0) <= _broadcast_limit(table)
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     return -1 if threshold.startswith("-") else BROADCAST_BYTES

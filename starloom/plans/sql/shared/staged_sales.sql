@@ -32,7 +32,8 @@ staged AS MATERIALIZED (
                    [text.priceeach, text.sales, text.msrp],
                    lambda x: NOT regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
                || [
-                   NOT regexp_full_match(text.orderdate, '\d\d?/\d\d?/(19|20|21)\d\d( \d\d?:\d\d)?'),
+                   NOT regexp_full_match(
+                       text.orderdate, '\d\d?/\d\d?/(19|20|21)\d\d( \d\d?:\d\d)?'),
                    text.orderdate IS NOT NULL AND orderdate IS NULL,
                    list_count([text.quantityordered, text.qtr_id, text.month_id, text.year_id])
                        > list_count([quantityordered, qtr_id, month_id, year_id]),

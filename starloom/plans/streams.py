@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import order_lines, total_sales
-from starloom.schema import FACTS
 from starloom.sources.inputs import export_charset, has_table, open_warehouse
 from starloom.sources.listing import arriving_csv_files
 from starloom.storage.scratch import new_folder
@@ -70,10 +69,10 @@ def stream_file_loads(
         arrivals = arriving_csv_files(spark, location)
         write = partial(star_loads.write_csv_loads, arrivals, charset=export_charset(spark))
     target = open_warehouse(spark, warehouse, location)
-    before = target.version()
+    stored_up_to = star_loads.key_before_stream(target)
     run(write(target), every)
-    days = target.flag_new_rows(FACTS, since=before).groupBy("fecha_key")
-    return days.agg(order_lines(), F.count_if("is_new").alias("added_lines"), total_sales())
+    added = F.count_if(F.col("venta_key") > stored_up_to).alias("added_lines")
+    return target.star().facts.groupBy("fecha_key").agg(order_lines(), added, total_sales())
 
 
 def stream_upsert_customers(

@@ -10,7 +10,6 @@ from starloom.cleaning.exports import (
     STAR_RULES,
     TEXT_FIELDS,
     clean_lines,
-    first_records,
     loadable_lines,
     typed_records,
     with_pair_and_date,
@@ -18,28 +17,35 @@ from starloom.cleaning.exports import (
 from starloom.functions import export_text as text
 from starloom.functions.dates import arrival_delay, year_and_month
 from starloom.functions.measures import how_many, order_lines
-from starloom.operators.columns import where_computed
+from starloom.operators.columns import derive, fence, where_computed
 from starloom.operators.joins import as_lookup, join_with_nulls
-from starloom.operators.rows import repeated_keys, union_all
+from starloom.operators.rows import first_per_key, repeated_keys, union_all
 from starloom.schema import EXPORT_COLUMNS, PAIR, REQUIRED_COLUMNS
 from starloom.storage.scratch import checkpoint
 
 
+def _of_first_records(typed: DataFrame, *findings: str) -> DataFrame:
+    """Whether each pair's first record is `dated`, with `findings`, which alone are shuffled."""
+    judged = fence(typed).selectExpr(*PAIR, "row_id", "orderdate IS NOT NULL AS dated", *findings)
+    return first_per_key(judged, PAIR, ["row_id"])
+
+
 def cleaning_funnel(records: DataFrame) -> DataFrame:
     """Per delivery, the rows that cleaning drops and the cells that it fills with defaults."""
-    unknown = how_many(F.isnull(F.expr(text.present(name))) for name in TEXT_FIELDS)
-    zeroed = how_many(F.isnull(f"written_{name}") for name in NUMERIC_FIELDS)
-    blank = how_many(F.expr(f"{name} = ''") for name in TEXT_FIELDS)
-    lines = first_records(records.withColumn("unknown", unknown))
-    dated = F.isnotnull("orderdate")
-    kept = lines.groupBy("source_file").agg(
-        F.count_if(~dated).alias("no_date"),
-        F.count_if(dated).alias("clean_lines"),
-        F.count_if(dated & F.col("unfit")).alias("unfit_lines"),
-        F.sum(F.when(dated, zeroed)).alias("zeroed_cells"),
-        F.sum(F.when(dated, F.col("unknown"))).alias("unknown_cells"),
-        F.sum(F.when(dated, blank)).alias("blank_cells"),
+    unknown = how_many(f"{text.present(name)} IS NULL" for name in TEXT_FIELDS)
+    zeroed = how_many(f"written_{name} IS NULL" for name in NUMERIC_FIELDS)
+    blank = how_many(f"{name} = ''" for name in TEXT_FIELDS)
+    typed = typed_records(derive(records, {"unknown": unknown}))
+    findings = _of_first_records(
+        typed, "source_file", "unfit", "unknown", f"{zeroed} AS zeroed", f"{blank} AS blank"
     )
+    measures = [
+        "count_if(NOT dated) AS no_date",
+        "count_if(dated) AS clean_lines",
+        "count_if(dated AND unfit) AS unfit_lines",
+        *(f"sum(IF(dated, {kind}, 0)) AS {kind}_cells" for kind in ("zeroed", "unknown", "blank")),
+    ]
+    kept = findings.groupBy("source_file").agg(*map(F.expr, measures))
     landed = records.groupBy("source_file").agg(F.count("*").alias("rows_in"))
     return landed.join(kept, "source_file", "left").fillna(0).selectExpr(
         "source_file", "rows_in", "rows_in - no_date - clean_lines AS repeated", *kept.columns[1:]
@@ -49,11 +55,15 @@ def cleaning_funnel(records: DataFrame) -> DataFrame:
 def gate_counts(records: DataFrame) -> DataFrame:
     """For each constraint of the star, the clean lines that would break it, and the first one."""
     rules = (
-        f"""struct('{name}' AS column_name, '{kind}' AS rule, count_if({broken}) AS violations,
-                   min(row_id) FILTER (WHERE {broken}) AS first_row_id)"""
-        for name, (kind, broken) in STAR_RULES.items()
+        f"""struct('{name}' AS column_name, '{rule.kind}' AS rule,
+                   count_if(broken[{place}]) AS violations,
+                   min(row_id) FILTER (WHERE broken[{place}]) AS first_row_id)"""
+        for place, (name, rule) in enumerate(STAR_RULES.items())
     )
-    counts = clean_lines(records).selectExpr(f"array({', '.join(rules)}) AS rules")
+    flags = ", ".join(rule.broken for rule in STAR_RULES.values())
+    lines = _of_first_records(typed_records(records), f"IF(unfit, array({flags}), NULL) AS broken")
+    unfit = lines.where("dated AND broken IS NOT NULL")
+    counts = unfit.selectExpr(f"array({', '.join(rules)}) AS rules")
     return counts.selectExpr("inline(rules)")
 
 

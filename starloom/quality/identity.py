@@ -22,8 +22,8 @@ def similar_names(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     """Pairs of customers in one city whose names, in lower case, are at most `max_edits` apart."""
     compared = ("nombre", "ciudad", "pais")
     known = customers.where(" AND ".join(f"{name} NOT IN ('', '{UNKNOWN}')" for name in compared))
-    names = known.select("cliente_id", *map(F.lower, compared)).toDF("id", "text", "city", "country")
-    pairs = similar_pairs(names, ["city", "country"], max_edits)
+    names = known.select("cliente_id", *map(F.lower, compared)).toDF("id", "text", "ciudad", "pais")
+    pairs = similar_pairs(names, ["ciudad", "pais"], max_edits)
     return pairs.toDF("cliente_a", "cliente_b", "edits")
 
 

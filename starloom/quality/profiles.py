@@ -22,11 +22,9 @@ CROWDED_COLUMNS = ("customername", "productcode", "city")
 def quality_summary(records: DataFrame) -> DataFrame:
     """One row: the records, their columns, missing cells, duplicate records and sales."""
     cells = derive(records, {name: text.present(name) for name in EXPORT_COLUMNS})
-    rows = cells.select(
-        F.expr(text.fingerprint(f"array({', '.join(EXPORT_COLUMNS)})")).alias("fingerprint"),
-        how_many(map(F.isnull, EXPORT_COLUMNS)).alias("missing"),
-        "sales",
-    )
+    fingerprint = text.fingerprint(f"array({', '.join(EXPORT_COLUMNS)})")
+    missing = how_many(f"{name} IS NULL" for name in EXPORT_COLUMNS)
+    rows = derive(cells, {"fingerprint": fingerprint, "missing": missing})
     return with_numbers(rows, "sales").agg(
         F.count("*").alias("rows"),
         F.lit(len(EXPORT_COLUMNS)).alias("columns"),

@@ -44,7 +44,7 @@ def ignored_changes(lines: DataFrame, star: Star) -> DataFrame:
     differing = (f"IF(new.{name} <=> stored.{name}, NULL, '{name}')" for name in COMPARED_COLUMNS)
     return (
         sent.select(*PAIR, "row_id", values.alias("new"))
-        .join(star.facts.select(*PAIR, values.alias("stored")), list(PAIR))
+        .join(star.facts.select(*PAIR, values.alias("stored")).hint("merge"), list(PAIR))
         .where("new != stored")
         .select(
             *PAIR,

@@ -38,16 +38,19 @@ def inconsistent_orders(star: Star) -> DataFrame:
     """Orders with lost lines, lines that disagree about the order, or amounts that don't add up."""
     numbered = "count(DISTINCT IF(orderlinenumber > 0, orderlinenumber, NULL))"
     mismatch = "abs(sales - quantityordered * priceeach) > 0.01"
-    audited = star.facts.groupBy("ordernumber").agg(
+    lines = star.facts.groupBy("ordernumber").agg(
         order_lines(),
         F.expr(f"greatest(max(orderlinenumber), 0) - {numbered} AS missing_lines"),
-        F.count_distinct("fecha_key").alias("days"),
-        F.count_distinct("cliente_id").alias("customers"),
-        F.count_distinct("pais_key").alias("countries"),
         F.expr(f"count_if({mismatch}) AS amount_mismatches"),
     )
-    return audited.where(
-        "missing_lines > 0 OR amount_mismatches > 0 OR greatest(days, customers, countries) > 1"
+    # Several distinct counts multiply their input, so they get about one row per order.
+    shared = {"days": "fecha_key", "customers": "cliente_id", "countries": "pais_key"}
+    versions = star.facts.select("ordernumber", *shared.values()).distinct().groupBy("ordernumber")
+    counts = versions.agg(*(F.count_distinct(key).alias(name) for name, key in shared.items()))
+    return (
+        lines.join(counts.hint("merge"), "ordernumber")
+        .where("missing_lines > 0 OR amount_mismatches > 0 OR days + customers + countries > 3")
+        .select("ordernumber", "order_lines", "missing_lines", *shared, "amount_mismatches")
     )
 
 

@@ -55,8 +55,8 @@ def value_summary(star: Star) -> DataFrame:
     counts = cumulative_counts(values.groupBy("score", "value").count(), ["score"])
     cut_offs = {score: row for score, *row in counts.groupBy("score").agg(*cuts).collect()}
     scores = {
-        score: 1 + how_many(value > F.lit(cut) for cut in cut_offs.get(score, []))
-        for score, value in rated.items()
+        score: 1 + F.expr(how_many(f"{measure} > {cut}" for cut in cut_offs.get(score, [])))
+        for score, measure in _RATED.items()
     }
     measures = customers.select("cliente_id", "nombre", "recency_days", "orders", "total_sales")
     return measures.withColumns(scores)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import (
+    MONEY_TOTAL,
     category_share,
     or_zero,
     order_lines,
@@ -16,7 +17,6 @@ from starloom.functions.measures import (
 from starloom.operators.rows import one_row, top_per_group, union_all
 from starloom.star import Star
 
-CUBE_FILTERS = ("anio", "status", "country_normalized", "productline")
 GEOGRAPHY = ("region", "subregion", "country_normalized")
 
 
@@ -125,28 +125,36 @@ def filter_cube(star: Star) -> DataFrame:
 
     `rolled_up` has a bit set for each filter that is not applied, the year's being the highest.
 
-    `cube` with a distinct count would shuffle every order sixteen times. Here an order is first
-    reduced to its cells and brought to one task, which counts it once in each coarser cell.
+    A plain cube with a distinct count would shuffle every order sixteen times. But nearly all
+    orders have one year, status and country, and over those their counts simply add up. Only the
+    orders that are split between such cells enter the cube one by one.
     """
-    cells = (
-        _sliceable_facts(star)
-        .groupBy("ordernumber", *CUBE_FILTERS)
-        .agg(order_lines(), total_sales())
-        .repartition("ordernumber")
-    )
-    applied = {
-        name: F.expr(f"IF(getbit(rolled_up, {bit}) = 0, {name}, NULL)")
-        for bit, name in enumerate(reversed(CUBE_FILTERS))
-    }
-    lines = F.sum("order_lines").alias("order_lines")
-    return (
-        cells.selectExpr("*", f"explode(sequence(0, {2 ** len(CUBE_FILTERS) - 1})) AS rolled_up")
-        .withColumns(applied)
-        .groupBy("ordernumber", "rolled_up", *CUBE_FILTERS)
-        .agg(lines, total_sales("total_sales"))
-        .groupBy("rolled_up", *CUBE_FILTERS)
-        .agg(lines, F.count("*").alias("orders"), total_sales("total_sales"))
-    )
+    query = f"""
+        WITH by_order AS (
+            SELECT ordernumber, anio, status, country_normalized, productline,
+                   grouping(productline) AS all_lines, count(*) AS lines, sum(sales) AS sales
+            FROM {{facts}}
+            GROUP BY ordernumber, anio, status, country_normalized, ROLLUP (productline)
+        ), flagged AS (
+            SELECT *, count(*) OVER (PARTITION BY ordernumber, productline, all_lines) AS cells
+            FROM by_order
+        ), merged AS (
+            SELECT IF(cells > 1, ordernumber, NULL) AS split_order,
+                   anio, status, country_normalized, productline, all_lines,
+                   count_if(cells = 1) AS whole_orders, sum(lines) AS lines, sum(sales) AS sales
+            FROM flagged
+            GROUP BY ALL
+        )
+        SELECT 8 * grouping(anio) + 4 * grouping(status) + 2 * grouping(country_normalized)
+                   + all_lines AS rolled_up,
+               anio, status, country_normalized, productline,
+               sum(lines) AS order_lines,
+               sum(whole_orders) + count(DISTINCT split_order) AS orders,
+               CAST(nvl(sum(sales), 0) AS {MONEY_TOTAL}) AS total_sales
+        FROM merged
+        GROUP BY productline, all_lines, CUBE (anio, status, country_normalized)
+    """
+    return star.facts.sparkSession.sql(query, facts=_sliceable_facts(star))
 
 
 def geography_rollup(star: Star) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.cleaning.exports import with_numbers
-from starloom.functions import csv_text
 from starloom.functions import export_text as text
 from starloom.functions.measures import or_zero, order_lines
 from starloom.operators.rows import union_all
@@ -63,8 +62,7 @@ def sales_by_productline(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quality_summary(parsed: DataFrame) -> DataFrame:
     """Each readable file's records, columns, missing cells, duplicate records and sales."""
     padded = "concat(fields, array_repeat(NULL, size(header) - size(fields)))"
-    values = f"transform({padded}, field -> {csv_text.unquoted('field')})"
-    cells = f"IF(record_no > 0, transform({values}, value -> {text.present('value')}), NULL)"
+    cells = f"IF(record_no > 0, transform({padded}, value -> {text.present('value')}), NULL)"
     records = with_columns(parsed, "sales").selectExpr("*", f"{cells} AS cells")
     files = with_numbers(records, "sales").groupBy("file_id").agg(
         F.count("cells").alias("rows"),

@@ -103,7 +103,7 @@ def with_columns(parsed: DataFrame, *columns: str) -> DataFrame:
         name: f"IF(record_no > 0, get(fields, places[{EXPORT_COLUMNS.index(name)}]), NULL)"
         for name in columns
     }
-    return derive(derive(parsed, found), {name: csv_text.unquoted(name) for name in columns})
+    return derive(parsed, found)
 
 
 def extract(parsed: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:

@@ -119,5 +119,5 @@ def _verdicts(
     return (
         files.join(syntax, "file_id", "left")
         .join(widths, "file_id", "left")
-        .select("file_id", "run_id", "received_at", problem.alias("problem"), "header")
+        .selectExpr("file_id", "run_id", "received_at", f"{problem} AS problem", "header")
     )

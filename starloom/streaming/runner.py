@@ -11,15 +11,16 @@ from starloom.schema import LANDING_SCHEMAS
 from starloom.sources.inputs import has_table
 from starloom.storage.versions import Draft
 
+# The most files in one micro-batch. Without this setting a batch takes all that have landed.
+FILES_PER_BATCH_SETTING = "spark.starloom.stream.filesPerBatch"
 
-def read_stream(
-    spark: SparkSession, location: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
+
+def read_stream(spark: SparkSession, location: str, table: str) -> DataFrame:
     """The files of a landed table, oldest first, and those that land later, in a fixed schema."""
     if not has_table(spark, location, table):
         raise FileNotFoundError(f"The input {location} has no table {table}")
     reader = spark.readStream.schema(LANDING_SCHEMAS[table])
-    if files_per_batch:
+    if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A pattern, because the file source accepts a table that is a single file in no other way.
     return reader.parquet(f"{location.rstrip('/')}/{{{table}.parquet}}")

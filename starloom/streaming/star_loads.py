@@ -10,9 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from starloom.cleaning.staging import sound, typed_customers
 from starloom.loads.exports import load_files
 from starloom.operators.rows import first_per_key
-from starloom.schema import CUSTOMERS
+from starloom.schema import CUSTOMERS, FACTS
 from starloom.sources.deliveries import as_deliveries
 from starloom.sources.listing import literal_paths, read_files
+from starloom.storage import files
 from starloom.storage.scratch import checkpoint
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.runner import for_each_batch
@@ -21,10 +22,10 @@ _WINNERS = "customer_changes"
 _WINNER_SCHEMA = f"{CUSTOMERS.schema}, batch_no int"
 
 
-def write_file_loads(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def write_file_loads(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Load delivered files into the star as they arrive."""
     progress = f"{warehouse.location}/_progress/files"
-    return for_each_batch(files, progress, partial(load_files, warehouse))
+    return for_each_batch(deliveries, progress, partial(load_files, warehouse))
 
 
 def write_csv_loads(arrivals: DataFrame, warehouse: Warehouse, charset: str) -> DataStreamWriter:
@@ -37,6 +38,14 @@ def write_csv_loads(arrivals: DataFrame, warehouse: Warehouse, charset: str) ->
     return for_each_batch(arrivals, f"{warehouse.location}/_progress/csv", load)
 
 
+def key_before_stream(warehouse: Warehouse) -> int:
+    """The highest fact key when the file stream first started; it stays so over restarts."""
+    note = f"{warehouse.location}/_progress/key_before_stream"
+    if not files.exists(warehouse.spark, note):
+        files.create_text(warehouse.spark, note, str(warehouse.begin().highest_key(FACTS)))
+    return int(files.read_text(warehouse.spark, note))
+
+
 def write_customer_changes(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Merge staged customer rows into the dimension. The highest batch wins, whenever it comes."""
     progress = f"{warehouse.location}/_progress/customers"

@@ -1,14 +1,69 @@
-"""Comparing results, with each other and with DuckDB."""
+"""Writing small tables, and comparing results with each other and with DuckDB."""
 
 from __future__ import annotations
 
+import csv
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sized
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from starloom.schema import LANDING_SCHEMAS, STAR_TABLES
+from starloom.star import Star
+
+SCHEMAS = LANDING_SCHEMAS | {table.name: table.schema for table in STAR_TABLES}
+
+_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "decimal(12,2)": pa.decimal128(12, 2),
+    "decimal(14,2)": pa.decimal128(14, 2),
+}
+
+
+def _arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
+    types = {name: _TYPES[kind] for name, kind in map(str.split, schema.split(", "))}
+    named = [row if isinstance(row, Mapping) else dict(zip(types, row)) for row in rows]
+    return pa.Table.from_pylist(named, pa.schema(types))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
+    """Rows in a schema, which may be the name of a table. What a row lacks is null."""
+    schema = SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
+def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
+    """Land one more file in each of the named tables, and return the input location."""
+    for name, rows in tables.items():
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        part = len(list(table.iterdir()))
+        pq.write_table(_arrow_table(SCHEMAS[name], rows), table / f"part-{part}.parquet")
+    return str(folder)
+
+
+def read_tables(folder: str) -> dict[str, list[dict]]:
+    """The rows of all input tables at a location."""
+    return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in SCHEMAS}
+
+
+def csv_rows(folder: str) -> list[dict]:
+    """The records of a folder of UTF-8 CSV files, in the order of their names."""
+    rows = []
+    for part in sorted(Path(folder).glob("*.csv")):
+        with part.open(encoding="utf-8", newline="") as lines:
+            rows += csv.DictReader(lines)
+    return rows
 
 
 def sample_tables(size: str) -> str:
@@ -32,9 +87,9 @@ def dicts(rows: DataFrame | Iterable[Row | Mapping]) -> list[dict]:
     return [row.asDict() if isinstance(row, Row) else dict(row) for row in rows]
 
 
-def values(frame: DataFrame, *columns: str) -> list:
+def values(result: DataFrame, *columns: str) -> list:
     """Some columns of a frame as sorted tuples, or one column as sorted values."""
-    rows = sorted(map(tuple, frame.select(*columns).collect()), key=_sortable)
+    rows = sorted(map(tuple, result.select(*columns).collect()), key=_sortable)
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
@@ -55,6 +110,12 @@ def assert_same_rows(actual, expected) -> None:
         assert all(map(_same, got, wanted)), f"{dict(zip(columns, got))} should be {wanted}"
 
 
+def assert_same_sizes(star: Star, tables: Mapping[str, Sized]) -> None:
+    """Each table of the star has as many rows as the one of its name in `tables`."""
+    sizes = dict(values(star.row_counts(), "tabla", "filas"))
+    assert sizes == {name: len(rows) for name, rows in tables.items()}
+
+
 def _sortable(row: tuple) -> list:
     return [(value is None, 0 if value is None else value) for value in row]
 
