@@ -100,9 +100,9 @@ def _slashes_as_iso(text: str) -> str:
     return f"IF({text} RLIKE r'{_SLASH_DATE}', {iso}, NULL)"
 
 
-def fingerprint(texts: str) -> str:
-    """The SHA-256 digest of an array of `present` texts, to compare wide rows by 32 bytes.
+def fingerprint(*texts: str) -> str:
+    """The SHA-256 digest of texts or arrays of texts, to compare wide rows by 32 bytes.
 
-    The texts are joined by a byte that UTF-8 never uses.
+    The texts, none of which may be null, are joined by a byte that UTF-8 never uses.
     """
-    return f"unhex(sha2(array_join({texts}, string(X'FF'), ''), 256))"
+    return f"unhex(sha2(concat_ws(string(X'FF'), {', '.join(texts)}), 256))"

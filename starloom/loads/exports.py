@@ -21,7 +21,7 @@ from starloom.operators.rows import no_rows
 from starloom.schema import FACTS, Table
 from starloom.session import run_together
 from starloom.sources.deliveries import extract, parse_files
-from starloom.storage.scratch import written_table
+from starloom.storage.scratch import Scratch
 from starloom.storage.warehouse import Load, Warehouse
 
 ROW_ORDER = ("row_id",)
@@ -53,14 +53,15 @@ def load_lines(warehouse: Warehouse, lines: DataFrame) -> None:
 
 def backfill(warehouse: Warehouse, records: DataFrame) -> None:
     """Load landed records as one input. Unfit lines go to the quarantine and stop nothing."""
-    lines = written_table(star_values(clean_lines(records), "row_id", "source_file", "unfit"))
     broken = ", ".join(f"IF({rule.broken}, '{name}', NULL)" for name, rule in STAR_RULES.items())
-    unfit = lines.where("unfit").selectExpr("*", f"concat_ws(',', {broken}) AS unfit_columns")
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.set_aside("unfit_lines", unfit.drop("unfit")),
-        lambda: load_lines(warehouse, lines.where("NOT unfit")),
-    )
+    with Scratch(warehouse.spark) as scratch:
+        lines = scratch.table(star_values(clean_lines(records), "row_id", "source_file", "unfit"))
+        unfit = lines.where("unfit").selectExpr("*", f"concat_ws(',', {broken}) AS unfit_columns")
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.set_aside("unfit_lines", unfit.drop("unfit")),
+            lambda: load_lines(warehouse, lines.where("NOT unfit")),
+        )
 
 
 def clean_file_lines(extracted: DataFrame) -> DataFrame:
@@ -90,14 +91,13 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     records = extract(parse_files(files)).where("record_no > 0 OR problem IS NOT NULL")
     first = first_records(fence(records), "record_no", within=["file_id"])
     kept = first.where("orderdate IS NOT NULL OR problem IS NOT NULL")
-    lines = written_table(star_values(kept, *FILE_ORDER, "problem", "unfit"))
-    refused = lines.where("unfit").selectExpr("file_id", "nvl(problem, 'unfit_line') AS problem")
-    refused_runs = refused.distinct().join(files.select("file_id", "run_id"), "file_id")
-    accepted = without_keys(lines, refused.select("file_id").distinct())
-    with warehouse.begin() as load:
+    with Scratch(warehouse.spark) as scratch, warehouse.begin() as load:
+        lines = scratch.table(star_values(kept, *FILE_ORDER, "problem", "unfit"))
+        refused = lines.where("unfit").select("file_id", "problem").fillna("unfit_line").distinct()
+        refused_runs = files.select("file_id", "run_id").join(refused, "file_id")
         added, _ = run_together(
             warehouse.spark,
-            lambda: insert_file_lines(load, accepted),
+            lambda: insert_file_lines(load, without_keys(lines, refused.select("file_id"))),
             lambda: warehouse.set_aside("refused_files", refused_runs),
         )
     return added

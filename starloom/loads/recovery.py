@@ -10,7 +10,7 @@ from starloom.loads.exports import insert_members, load_lines
 from starloom.operators.rows import union_all
 from starloom.schema import STAR_TABLES
 from starloom.star import Star
-from starloom.storage.scratch import written_table
+from starloom.storage.scratch import Scratch
 from starloom.storage.warehouse import Warehouse
 
 
@@ -20,12 +20,13 @@ def rehearse_recovery(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     The first attempt is abandoned with its dimensions written, as a killed job would leave it.
     The second has to finish over those remains, and the third has to add nothing.
     """
-    lines = written_table(star_values(loadable_lines(records), "row_id"))
-    insert_members(warehouse.begin(), lines)
-    seen = [_count_rows(warehouse.star(), attempt=1)]
-    for attempt in (2, 3):
-        load_lines(warehouse, lines)
-        seen.append(_count_rows(warehouse.star(), attempt))
+    with Scratch(warehouse.spark) as scratch:
+        lines = scratch.table(star_values(loadable_lines(records), "row_id"))
+        insert_members(warehouse.begin(), lines)
+        seen = [_count_rows(warehouse.star(), attempt=1)]
+        for attempt in (2, 3):
+            load_lines(warehouse, lines)
+            seen.append(_count_rows(warehouse.star(), attempt))
     before = F.lag("filas", default=0).over(Window.partitionBy("tabla").orderBy("attempt"))
     return union_all(seen).withColumn("added", F.col("filas") - before)
 

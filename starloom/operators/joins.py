@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.storage.scratch import checkpoint, written_table
+from starloom.storage.scratch import checkpoint
 
 # Nothing larger is broadcast, and nothing at all in a session that has turned broadcasts off.
 BROADCAST_BYTES = 32 << 20
@@ -34,7 +34,7 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     keys = checkpoint(keys)
     if _is_small(keys):
         return rows.join(F.broadcast(keys), keys.columns, "anti")
-    return written_table(rows.join(keys.hint("merge"), keys.columns, "anti"))
+    return checkpoint(rows.join(keys.hint("merge"), keys.columns, "anti"))
 
 
 def stored_keys(stored: DataFrame, key: Sequence[str], sought: DataFrame) -> DataFrame:

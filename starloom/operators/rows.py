@@ -45,10 +45,9 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """A scan's rows over all cores. An input with enough splits of its own is not shuffled."""
+    """Stored rows over all cores. Rows that have enough partitions already are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = rows.select().rdd.getNumPartitions()
-    return rows.repartition(cores, *unique_key) if 3 * splits <= cores else rows
+    return rows.repartition(cores, *unique_key) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -22,7 +22,7 @@ CROWDED_COLUMNS = ("customername", "productcode", "city")
 def quality_summary(records: DataFrame) -> DataFrame:
     """One row: the records, their columns, missing cells, duplicate records and sales."""
     cells = derive(records, {name: text.present(name) for name in EXPORT_COLUMNS})
-    fingerprint = text.fingerprint(f"array({', '.join(EXPORT_COLUMNS)})")
+    fingerprint = text.fingerprint(*(f"nvl({name}, '')" for name in EXPORT_COLUMNS))
     missing = how_many(f"{name} IS NULL" for name in EXPORT_COLUMNS)
     rows = derive(cells, {"fingerprint": fingerprint, "missing": missing})
     return with_numbers(rows, "sales").agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.cleaning.exports import with_numbers
 from starloom.functions import export_text as text
 from starloom.functions.measures import or_zero, order_lines
+from starloom.operators.columns import derive
 from starloom.operators.rows import union_all
 from starloom.schema import REQUIRED_COLUMNS, UNKNOWN
 from starloom.sources.deliveries import with_columns
@@ -61,16 +62,18 @@ def sales_by_productline(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def quality_summary(parsed: DataFrame) -> DataFrame:
     """Each readable file's records, columns, missing cells, duplicate records and sales."""
-    padded = "concat(fields, array_repeat(NULL, size(header) - size(fields)))"
-    cells = f"IF(record_no > 0, transform({padded}, value -> {text.present('value')}), NULL)"
-    records = with_columns(parsed, "sales").selectExpr("*", f"{cells} AS cells")
-    files = with_numbers(records, "sales").groupBy("file_id").agg(
-        F.count("cells").alias("rows"),
-        F.expr("max(size(header)) FILTER (WHERE problem IS NULL) AS columns"),
-        F.expr("nvl(sum(array_size(cells) - array_size(array_compact(cells))), 0) AS null_cells"),
-        F.expr(f"count(cells) - count(DISTINCT {text.fingerprint('cells')}) AS duplicate_rows"),
-        or_zero(F.sum("sales")).alias("sales_sum"),
-    )
+    blanked = f"transform(fields, field -> nvl({text.present('field')}, ''))"
+    cells = f"concat({blanked}, array_repeat('', size(header) - size(fields)))"
+    records = derive(with_columns(parsed, "sales"), {"cells": cells})
+    measures = [
+        "max(record_no) AS rows",
+        "max(size(header)) FILTER (WHERE problem IS NULL) AS columns",
+        "sum(IF(record_no > 0, size(header) - size(array_remove(cells, '')), 0)) AS null_cells",
+        f"""max(record_no) - count(DISTINCT IF(record_no > 0, {text.fingerprint('cells')}, NULL))
+            AS duplicate_rows""",
+        "nvl(sum(sales), 0) AS sales_sum",
+    ]
+    files = with_numbers(records, "sales").groupBy("file_id").agg(*map(F.expr, measures))
     return files.where("columns IS NOT NULL")
 
 

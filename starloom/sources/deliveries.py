@@ -92,9 +92,7 @@ def _small_file_blocks(files: DataFrame) -> DataFrame:
             start -> struct(bigint(start), slice(records, start + 1, {BLOCK_RECORDS}))
         )) AS (first_record_no, records)""",
     )
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, files.rdd.getNumPartitions())
-    return blocks.repartition(tasks, "file_id", "first_record_no")
+    return blocks.hint("rebalance", "file_id", "first_record_no")
 
 
 def with_columns(parsed: DataFrame, *columns: str) -> DataFrame:

@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.storage.files import OwnFolders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,8 +42,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_table(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Like `checkpoint`, but as a Parquet table of which later steps can read a part alone."""
-    folder = new_folder(rows.sparkSession, "table")
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+class Scratch:
+    """Parquet tables in the shared folder, which are removed at the end of a `with` block."""
+
+    def __init__(self, spark: SparkSession):
+        self._prefix = f"{application_folder(spark)}/table-"
+        self._folders = OwnFolders(spark)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._folders.remove()
+
+    def table(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Like `checkpoint`, for wide rows of which each later step reads only a part."""
+        folder = self._folders.new(self._prefix)
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -75,9 +75,9 @@ class Draft(Version):
         rows.write.partitionBy(*partition_by).parquet(folder)
         return folder.rpartition("/")[2]
 
-    def append(self, table: str, rows: DataFrame) -> str:
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Add rows to a table, and return the name of their folder."""
-        folder = self.write(table, rows)
+        folder = self.write(table, rows, partition_by)
         self.folders.setdefault(table, []).append(folder)
         return folder
 

@@ -1,12 +1,14 @@
 """Streams of de-duplicated order lines.
 
 A copy may come years after its line, so no watermark could ever drop a pair from streaming
-state. The pairs seen so far are kept in a two-column table instead, which is published together
-with each result. Within a micro-batch the lowest `row_id` wins, and across them the earlier one.
+state. Each pair's first record is kept in a table instead, which is published together with each
+result. Within a micro-batch the lowest `row_id` wins, and across them the earlier one.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,7 +18,6 @@ from starloom.functions.dates import arrival_delay
 from starloom.functions.measures import MONEY_TOTAL, money_sum
 from starloom.operators.joins import stored_keys
 from starloom.schema import PAIR
-from starloom.storage.scratch import checkpoint
 from starloom.storage.versions import Draft, Version
 from starloom.streaming.runner import into_tables
 
@@ -25,44 +26,50 @@ _LINES = (
     f"{_PAIRS}, row_id bigint, orderdate timestamp_ntz, productcode string, customer_id string, "
     "quantityordered int, sales decimal(14,2), status string"
 )
+_ARRIVALS = (
+    f"{_PAIRS}, received_at timestamp_ntz, orderdate timestamp_ntz, productline string, "
+    "sales decimal(14,2)"
+)
 _DAYS = (
     f"fecha date, productline string, order_lines bigint, total_sales {MONEY_TOTAL}, "
     f"late_lines bigint, late_sales {MONEY_TOTAL}"
 )
 
 
-def _unseen_lines(batch: DataFrame, tables: Draft, *columns: str) -> DataFrame:
-    """The loadable lines of pairs that no earlier batch had. Bad first rows are remembered too."""
-    loadable = "orderdate IS NOT NULL AND NOT unfit AS loadable"
-    unseen = first_records(batch).selectExpr(*PAIR, *columns, loadable)
+def _append_unseen(batch: DataFrame, tables: Draft, schema: str) -> DataFrame:
+    """Store the first records of pairs that no earlier batch had, and return the loadable lines.
+
+    Those that aren't loadable lie in a folder apart, where they only keep later copies out.
+    """
+    seen = tables.read("lines", schema)
+    columns = [name for name in seen.columns if name != "loadable"]
+    loadable = "int(orderdate IS NOT NULL AND NOT unfit) AS loadable"
+    unseen = first_records(batch).selectExpr(*columns, loadable)
     if tables.number:
-        seen = stored_keys(tables.read("seen_pairs", _PAIRS), PAIR, with_pair_and_date(batch))
-        unseen = unseen.join(seen, list(PAIR), "anti")
-    unseen = checkpoint(unseen)
-    tables.append("seen_pairs", unseen.select(*PAIR).dropna())
-    return unseen.where("loadable").drop("loadable")
+        unseen = unseen.join(stored_keys(seen, PAIR, with_pair_and_date(batch)), list(PAIR), "anti")
+    return _loadable(tables, schema, [tables.append("lines", unseen, ["loadable"])])
 
 
-def write_clean_lines(records: DataFrame, location: str) -> DataStreamWriter:
-    """Append each loadable line to a clean table, once."""
+def _loadable(tables: Version, schema: str, folders: list[str] | None = None) -> DataFrame:
+    first = tables.read("lines", f"{schema}, loadable int", folders)
+    return first.where("loadable = 1").drop("loadable")
 
-    def append(batch: DataFrame, tables: Draft) -> None:
-        columns = tables.read("lines", _LINES, []).drop(*PAIR).columns
-        tables.append("lines", _unseen_lines(batch, tables, *columns))
 
-    return into_tables(records, location, append)
+def write_clean_lines(records: DataFrame, location: str) -> DataStreamWriter:
+    """Append each loadable line to a clean table, once."""
+    return into_tables(records, location, partial(_append_unseen, schema=_LINES))
 
 
 def read_clean_lines(spark: SparkSession, location: str) -> DataFrame:
     """The table that `write_clean_lines` keeps."""
-    return Version(spark, location).read("lines", _LINES)
+    return _loadable(Version(spark, location), _LINES)
 
 
 def write_daily_sales(records: DataFrame, location: str, open_days: int = 7) -> DataStreamWriter:
     """Keep sales by order day and product line. What comes after `open_days` is counted apart."""
 
     def add(batch: DataFrame, tables: Draft) -> None:
-        lines = _unseen_lines(batch, tables, "received_at", "orderdate", "productline", "sales")
+        lines = _append_unseen(batch, tables, _ARRIVALS)
         gained = lines.withColumn("late", arrival_delay() > open_days).selectExpr(
             "date(orderdate) AS fecha",
             "productline",

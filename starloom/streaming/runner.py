@@ -35,7 +35,7 @@ def for_each_batch(
 
 
 def into_tables(
-    rows: DataFrame, location: str, apply: Callable[[DataFrame, Draft], None]
+    rows: DataFrame, location: str, apply: Callable[[DataFrame, Draft], object]
 ) -> DataStreamWriter:
     """A writer that has `apply` change the tables at `location` exactly once per micro-batch.
 

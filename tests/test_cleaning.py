@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from random import Random
 
 from starloom.cleaning import staging
 from starloom.cleaning.exports import clean_lines, typed_records
 from starloom.plans.intake import clean_order_lines, staged_typed_lines
+from starloom.sources.frames import as_landed_lines
 from starloom.storage.outputs import Outputs
 from tests import plain
 from tests.odd_rows import export_record, landed, staged_line
@@ -101,6 +102,18 @@ def test_the_first_record_of_a_pair_decides_even_without_a_date(spark):
     ]
 
 
+def test_any_frame_of_order_lines_can_be_cleaned(spark):
+    rows = [(7, 1, date(2025, 2, 24), sales, "dropped") for sales in (31.5, 99.0)]
+    names = [" OrderNumber", "ORDERLINENUMBER", "OrderDate", "Sales", "x"]
+    given = spark.createDataFrame(rows, names)
+    lines = clean_lines(as_landed_lines(given, "erp"))
+    assert values(lines, "ordernumber", "orderdate", "sales", "msrp", "status", "source_file") == [
+        (7, datetime(2025, 2, 24), Decimal("31.50"), 0, "UNKNOWN", "erp")
+    ]
+    with pytest.raises(ValueError, match="sales"):
+        as_landed_lines(given.withColumnRenamed("x", "SALES "), "erp")
+
+
 def test_the_clean_copy_keeps_awkward_text_and_is_replaced_by_the_next_run(spark, tmp_path):
     name = 'Zoë "Z", \\ and\nsons 😀'
     location = write_tables(tmp_path, raw_ventas=landed([export_record(customername=name)]))

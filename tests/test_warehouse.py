@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from starloom.schema import COUNTRIES, CUSTOMERS, DATES, FACTS, PRODUCTS, STAR_TABLES
 from starloom.sources.inputs import open_warehouse, read_star
 from starloom.storage.outputs import Outputs
-from starloom.storage.scratch import SHARED_FOLDER_SETTING, written_table
+from starloom.storage.scratch import SHARED_FOLDER_SETTING, Scratch
 from starloom.storage.versions import ConcurrentChange
 from starloom.storage.warehouse import LoadRefused
 from tests.odd_rows import date_row
@@ -129,6 +130,9 @@ def test_an_output_is_its_last_complete_edition(spark, tmp_path):
     assert csv_rows(outputs.current("report")) == [{"id": "0"}]
 
 
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    shared = spark.conf.get(SHARED_FOLDER_SETTING)
-    assert all(shared in path for path in written_table(spark.range(3)).inputFiles())
+def test_scratch_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
+    with Scratch(spark) as scratch:
+        paths = [Path(urlparse(file).path) for file in scratch.table(spark.range(3)).inputFiles()]
+        assert paths and all(path.exists() for path in paths)
+    assert all(path.is_relative_to(spark.conf.get(SHARED_FOLDER_SETTING)) for path in paths)
+    assert not any(path.exists() for path in paths)
