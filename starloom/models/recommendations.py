@@ -1,8 +1,8 @@
 """Product recommendations from what is ordered side by side.
 
-Each product keeps a short list of companions, and a customer's candidates are the companions of
-what they bought plus the best sellers. The work grows with the purchases, not with customers
-times products.
+The model is a set of association rules: a product's companions are all those that are ordered
+next to it often enough. A customer's candidates are the companions of what they bought plus the
+best sellers, so the work grows with the purchases, not with customers times products.
 """
 
 from __future__ import annotations
@@ -17,14 +17,17 @@ from starloom.reports.customers import purchases
 from starloom.star import Star
 from starloom.storage.scratch import checkpoint
 
-NEARBY_LINES = 4
-COMPANIONS = 20
+# Two products meet when an order has them this many lines apart or fewer.
+NEARBY_LINES = 2
+# A companion has met a product this often, and on this share of the product's lines.
+MIN_MEETINGS = 3
+MIN_CONFIDENCE = 0.03
 # A long order is read in pages of this many line numbers, so that it needn't fit one task.
 ORDER_PAGE = 256
 # Damps the companions of products that have seldom been seen.
 PRIOR_MEETINGS = 30
 # General popularity counts as much as this many of the customer's own purchases.
-POPULARITY_WEIGHT = 3
+POPULARITY_WEIGHT = 10
 
 _CHOICE = ["cliente_id", "producto_key"]
 
@@ -77,7 +80,7 @@ def _popularity(owned: DataFrame) -> DataFrame:
 
 
 def _companions(history: DataFrame) -> DataFrame:
-    """For each product `bought`, those most often within a few lines of it, with a `weight`."""
+    """For each product `bought`, its companions with a `weight`."""
     page = Window.partitionBy("ordernumber", F.expr(f"orderlinenumber div {ORDER_PAGE}"))
     page = page.orderBy("orderlinenumber", "producto_key")
     following = (F.lead("producto_key", step + 1).over(page) for step in range(NEARBY_LINES))
@@ -85,10 +88,12 @@ def _companions(history: DataFrame) -> DataFrame:
         history.select(F.col("producto_key").alias("a"), F.array(*following).alias("following"))
         .selectExpr("a", "explode(following) AS b")
         .where("a != b")
-        .selectExpr("stack(2, a, b, b, a) AS (bought, producto_key)")
-        .groupBy("bought", "producto_key")
-        .count()
+        .groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+        .agg(F.count("*").alias("meetings"))
+        .where(F.col("meetings") >= MIN_MEETINGS)
+        .selectExpr("stack(2, low, high, high, low) AS (bought, producto_key)", "meetings")
     )
-    closest = top_per_group(meetings, ["bought"], ["count DESC", "producto_key"], COMPANIONS)
-    overall = F.sum("count").over(Window.partitionBy("bought")) + PRIOR_MEETINGS
-    return closest.select("bought", "producto_key", (F.col("count") / overall).alias("weight"))
+    lines = as_lookup(history.groupBy(F.col("producto_key").alias("bought")).count())
+    rules = meetings.join(lines, "bought").where(f"meetings >= {MIN_CONFIDENCE} * count")
+    overall = F.sum("meetings").over(Window.partitionBy("bought")) + PRIOR_MEETINGS
+    return rules.select("bought", "producto_key", (F.col("meetings") / overall).alias("weight"))

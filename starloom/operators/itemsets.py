@@ -32,14 +32,15 @@ def frequent_sets(
     """
     singles = contents.groupBy("item").agg(F.count("*").alias("baskets"))
     singles = as_lookup(singles.where(F.col("baskets") >= min_baskets))
-    contents = contents.join(singles, "item", "semi")
 
     widths = contents.groupBy("basket").agg(F.count("*").alias("width"))
     wide = as_lookup(widths.where(F.col("width") > wide_basket))
     if wide.isEmpty():
         deferred, combined = None, contents.withColumn("salts", F.lit(1))
     else:
-        deferred = _Deferred(contents.join(wide, "basket"), min_baskets)
+        deferred = _Deferred(
+            contents.join(wide, "basket").join(singles, "item", "semi"), min_baskets
+        )
         combined = (
             contents.join(deferred.contents, ["basket", "item"], "anti")
             .join(wide, "basket", "left")
@@ -47,7 +48,7 @@ def frequent_sets(
         )
 
     found = {1: singles.withColumnRenamed("item", "item_1")}
-    occurrences = combined.withColumnRenamed("item", "item_1")
+    occurrences = combined.join(singles, "item", "semi").withColumnRenamed("item", "item_1")
     for size in range(2, max_size + 1):
         items = [f"item_{place}" for place in range(1, size + 1)]
         candidates = _grow(checkpoint(occurrences), items)

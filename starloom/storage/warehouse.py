@@ -86,9 +86,10 @@ class Warehouse:
                 folder = draft.write(table.name, rows.sortWithinPartitions(*order), partition_by)
                 draft.folders[table.name] = [folder]
 
-            if draft.number:
-                run_together(self.spark, *(partial(rewrite, table) for table in STAR_TABLES))
-                draft.publish()
+            if not draft.number:
+                raise FileNotFoundError(f"{self.location} holds no star")
+            run_together(self.spark, *(partial(rewrite, table) for table in STAR_TABLES))
+            draft.publish()
 
     def begin(self) -> Load:
         """Start a load. In a `with` block it is published at the end, or dropped on an error."""

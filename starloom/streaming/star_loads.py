@@ -60,7 +60,7 @@ def _merge_customers(warehouse: Warehouse, rows: DataFrame) -> None:
         rivals = load.draft.read(_WINNERS, _WINNER_SCHEMA).unionByName(changes)
         load.draft.replace(_WINNERS, first_per_key(rivals, ["cliente_id"], greatest_first))
         winners = load.draft.read(_WINNERS, _WINNER_SCHEMA)
-        load.upsert(CUSTOMERS, winners.join(changes, "cliente_id", "semi"))
+        load.upsert(CUSTOMERS, winners.join(changes.select("cliente_id").distinct(), "cliente_id"))
 
 
 def read_customers(warehouse: Warehouse) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from datetime import date
 from decimal import Decimal
 from itertools import islice
+from random import Random
 from statistics import mean
 
 import numpy as np
@@ -13,11 +15,43 @@ import pytest
 
 from starloom.models.dealsize import DEAL_SIZES
 from starloom.plans import models
+from tests.odd_rows import date_row
 from tests.support import assert_same_rows, sample_tables, sql_rows, write_tables
 
 DATED = "fact_ventas JOIN dim_fecha USING (fecha_key)"
 
 
+@pytest.fixture(scope="module")
+def planted_folder(tmp_path_factory):
+    """A star with something for each model to find, and some nulls and orphans in between.
+
+    Sales grow and peak in December, the amount decides the deal size, one country loses half
+    of its orders, and each customer keeps to a family of thirty products.
+    """
+    dice, facts = Random(0), []
+    days = [date_row(date(2021 + month // 12, month % 12 + 1, 15)) for month in range(48)]
+    weights = [(day["anio"] - 2019) * (3 if day["mes"] == 12 else 1) for day in days]
+    for order, day in enumerate(dice.choices(days, weights, k=8000)):
+        customer, country = int(1500 * dice.random() ** 2), dice.randrange(4)
+        status = "Cancelled" if dice.random() < (0.05 if country else 0.5) else "Delivered"
+        for line, product in enumerate(dice.sample(range(30), 3)):
+            quantity = dice.randrange(60)
+            sales = None if dice.random() < 0.02 else Decimal(10 * quantity)
+            facts.append((
+                len(facts), order, line, day["fecha_key"], customer % 10 * 30 + product,
+                str(customer), country, quantity, Decimal(10), sales, status,
+                DEAL_SIZES[quantity // 20],
+            ))
+    products = [(key, f"P{key}", ["Trains", "Ships", None][key % 3]) for key in range(1, 300)]
+    folder = tmp_path_factory.mktemp("planted")
+    return write_tables(folder, fact_ventas=facts, dim_fecha=days, dim_producto=products)
+
+
+@pytest.fixture
+def folder(size, planted_folder):
+    return planted_folder if size == "planted" else sample_tables(size)
+
+
 @pytest.fixture
 def with_another_last_year(odd, tmp_path):
     """Writes the odd tables with some values changed in the facts of 2024."""
@@ -30,9 +64,8 @@ def with_another_last_year(odd, tmp_path):
     return write
 
 
-@pytest.mark.parametrize(("size", "allowed"), [("sf0.01", 1.4), ("sf0.1", 0.75)])
-def test_the_backtest_against_forecasting_each_lines_mean(spark, size, allowed):
-    folder = sample_tables(size)
+@pytest.mark.parametrize(("size", "allowed"), [("planted", 0.4), ("sf0.01", 1.4), ("sf0.1", 0.75)])
+def test_the_backtest_against_forecasting_each_lines_mean(spark, folder, allowed):
     query = f"""SELECT productline, sum(sales) / 36 AS mean
                 FROM {DATED} JOIN dim_producto USING (producto_key) WHERE anio < 2024 GROUP BY 1"""
     means = {row["productline"]: row["mean"] for row in sql_rows(query, folder)}
@@ -51,9 +84,8 @@ def test_the_backtest_does_not_see_its_months(spark, odd_folder, with_another_la
     assert all(0 <= row.forecast_sales < math.inf for row in rows)
 
 
-@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
-def test_deal_sizes_of_the_last_year_are_mostly_right(spark, size):
-    folder = sample_tables(size)
+@pytest.mark.parametrize("size", ["planted", "sf0.01", "sf0.1"])
+def test_deal_sizes_of_the_last_year_are_mostly_right(spark, folder):
     priced = spark.read.parquet(f"{folder}/fact_ventas.parquet").where("sales IS NOT NULL")
     rows = models.impute_dealsize(spark, folder).join(priced, "venta_key", "semi").collect()
     right = mean(row.predicted == row.dealsize for row in rows if row.dealsize in DEAL_SIZES)
@@ -67,9 +99,9 @@ def test_a_deal_size_is_predicted_without_its_label(spark, odd_folder, with_anot
     assert_same_rows(models.impute_dealsize(spark, changed), predicted)
 
 
-@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
-def test_segments_are_compact(spark, size):
-    rows = models.segment_customers(spark, sample_tables(size)).collect()
+@pytest.mark.parametrize("size", ["planted", "sf0.01", "sf0.1"])
+def test_segments_are_compact(spark, folder):
+    rows = models.segment_customers(spark, folder).collect()
     points = np.log1p(np.array([row[1:4] for row in rows], dtype=float).clip(0))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     own = np.array([row.segment for row in rows]) - 1
@@ -88,9 +120,9 @@ def test_odd_customers_all_get_a_segment(spark, odd_folder):
     assert_same_rows(segments, sql_rows(query, odd_folder))
 
 
-@pytest.mark.parametrize(("size", "needed"), [("sf0.01", 0.57), ("sf0.1", 0.65)])
-def test_lost_orders_get_higher_risks(spark, size, needed):
-    rows = models.order_loss_risk(spark, sample_tables(size)).collect()
+@pytest.mark.parametrize(("size", "needed"), [("planted", 0.7), ("sf0.01", 0.57), ("sf0.1", 0.65)])
+def test_lost_orders_get_higher_risks(spark, folder, needed):
+    rows = models.order_loss_risk(spark, folder).collect()
     lost, kept = (np.array([r.risk for r in rows if r.lost is side]) for side in (True, False))
     assert (np.sign(lost[:, None] - kept).mean() + 1) / 2 >= needed
 
@@ -116,9 +148,9 @@ def purchases(folder):
     return earlier, later
 
 
-@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
-def test_recommendations_beat_the_best_sellers(spark, size):
-    earlier, later = purchases(sample_tables(size))
+@pytest.mark.parametrize("size", ["planted", "sf0.01", "sf0.1"])
+def test_recommendations_beat_the_best_sellers(spark, folder):
+    earlier, later = purchases(folder)
     buyers = Counter(product for owned in earlier.values() for product in owned)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
     baseline = sum(
@@ -126,7 +158,7 @@ def test_recommendations_beat_the_best_sellers(spark, size):
         for customer, owned in earlier.items()
         for product in islice((product for product in popular if product not in owned), 5)
     )
-    hits = models.recommend_products(spark, sample_tables(size)).where("bought_later").count()
+    hits = models.recommend_products(spark, folder).where("bought_later").count()
     assert hits >= 1.1 * baseline
 
 
