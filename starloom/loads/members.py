@@ -54,18 +54,23 @@ def export_members(lines: DataFrame, order: Sequence[str]) -> dict[Table, DataFr
 
 
 def insert_facts(
-    load: Load, lines: DataFrame, order: Sequence[str] = (), default_country: int | None = None
+    load: Load,
+    lines: DataFrame,
+    order: Sequence[str] = (),
+    default_country: int | None = None,
+    rivals: DataFrame | None = None,
 ) -> DataFrame:
     """Insert the lines whose pair is new, pointing them at the dimensions as the load has them.
 
     `lines` have orderdate, productcode, cliente_id and country_normalized. If a pair can occur
     twice, `order` says which line is first; the new facts are returned with those columns.
     A line whose product is absent, or whose country is and has no default key, gets a null key,
-    for which the load is refused.
+    for which the load is refused. `rivals` are the stored facts whose pair a line may have, if
+    that is known to be fewer than all.
     """
     stored, products, countries, _ = run_together(
         lines.sparkSession,
-        lambda: stored_keys(load[FACTS], PAIR, sought=lines),
+        lambda: stored_keys(load[FACTS] if rivals is None else rivals, PAIR, sought=lines),
         lambda: as_lookup(load.key_lookup(PRODUCTS)),
         lambda: as_lookup(load.key_lookup(COUNTRIES)),
         lambda: load.highest_key(FACTS),

@@ -46,7 +46,7 @@ def stream_country_totals(
 ) -> DataFrame:
     """Keep running record counts and sales by country."""
     folder = _folder(spark, output, "country_totals")
-    run(monitors.write_country_totals(read_stream(spark, location, "raw_ventas"), folder), every)
+    run(monitors.write_country_totals(monitors.read_records(spark, location), folder), every)
     return monitors.read_country_totals(spark, folder)
 
 
@@ -55,7 +55,7 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Watch the rate of bad keys, dates and amounts over sliding seven-day periods."""
     folder = _folder(spark, output, "quality_rates")
-    run(monitors.write_quality_rates(read_stream(spark, location, "raw_ventas"), folder), every)
+    run(monitors.write_quality_rates(monitors.read_records(spark, location), folder), every)
     return monitors.read_quality_rates(spark, folder)
 
 

@@ -29,6 +29,15 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like `spark` but for some settings. The caller's session stays as it is."""
+    session = spark.newSession()
+    changed_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in (changed_since_start | settings).items():
+        session.conf.set(name, value)
+    return session
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that don't depend on each other at the same time, and return their results.
 

@@ -17,7 +17,8 @@ from starloom.operators.joins import as_lookup
 from starloom.sources.listing import literal_paths
 from starloom.storage.scratch import checkpoint
 
-PIECE_LINES = 20_000
+# A prime, so that records of equally many lines cannot make every piece start inside quotes.
+PIECE_LINES = 9_973
 
 # The windows below run over a few flags per piece, which is megabytes for terabytes of text.
 _WHOLE_FILE = "OVER (PARTITION BY file_id)"

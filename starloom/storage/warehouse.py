@@ -163,15 +163,17 @@ class Load:
 
     def publish(self) -> None:
         """Validate the new rows and publish them. A load that changes nothing adds no version."""
-        highest = {figures.tabla: figures.highest_key for figures in self._validate()}
+        figures = {row.tabla: row for row in self._validate()}
         for table in self._incoming:
             if table.has_surrogate_key:
-                self.draft.marks[table.key] = max(self.highest_key(table), highest[table.name])
+                highest = max(self.highest_key(table), figures[table.name].highest_key)
+                self.draft.marks[table.key] = highest
         if self.draft.folders != self._base.folders:
             for table in STAR_TABLES:
                 self.draft.folders.setdefault(table.name, [])
             self.draft.publish()
-            log.info("Published version %d of %s", self.draft.number, self.draft.location)
+            rows = {name: row.filas for name, row in figures.items()}
+            log.info("Published version %d of %s: %s", self.draft.number, self.draft.location, rows)
 
     def _validate(self) -> list[Row]:
         """Check the rows as they were written, and return the `check_rows` of each table."""

@@ -12,8 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from starloom.cleaning.exports import with_numbers, with_pair_and_date
 from starloom.functions.measures import or_zero, order_lines
 from starloom.reports.files import country_as_written
+from starloom.session import with_settings
 from starloom.storage.versions import Draft, Version
-from starloom.streaming.runner import into_tables
+from starloom.streaming.runner import into_tables, read_stream
+
+STATE_STORES = 4
 
 _COUNTRIES = "country string, order_lines bigint, total_sales double, last_received timestamp_ntz"
 _PERIODS = (
@@ -22,6 +25,16 @@ _PERIODS = (
 )
 
 
+def read_records(spark: SparkSession, location: str) -> DataFrame:
+    """The landed records as a stream that keeps its state in few stores.
+
+    Spark would open and save one store per shuffle partition in every micro-batch. The scan, which
+    does nearly all the summing, still runs on all cores.
+    """
+    session = with_settings(spark, {"spark.sql.shuffle.partitions": str(STATE_STORES)})
+    return read_stream(session, location, "raw_ventas")
+
+
 def write_country_totals(records: DataFrame, location: str) -> DataStreamWriter:
     """Keep the records, sales and latest arrival of each country as it is written."""
     totals = with_numbers(records, "sales").groupBy(country_as_written()).agg(

@@ -13,6 +13,7 @@ from starloom.loads.exports import clean_file_lines
 from starloom.operators import joins
 from starloom.plans.definitions import keyless_definitions, sql_definitions
 from starloom.quality.exports import cleaning_funnel, gate_counts
+from starloom.session import with_settings
 from starloom.sources.deliveries import extract, parse_files
 from starloom.sources.inputs import open_warehouse, read_deliveries
 from tests.support import assert_same_rows, sql_rows
@@ -64,6 +65,13 @@ def test_parsing_stays_within_what_the_jvm_compiles(spark, odd_folder, plan_of,
         assert sizes and all(0 < int(size) < 8000 for size in sizes), sizes
 
 
+def test_a_stream_gets_its_own_settings_without_changing_the_callers(spark, configure):
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    session = with_settings(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert session.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert [s.conf.get("spark.sql.shuffle.partitions") for s in (session, spark)] == ["3", "8"]
+
+
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, plan_of, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     small, large = (spark.range(5).join(joins.as_lookup(spark.range(n)), "id") for n in (10, 100))
