@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from starloom.functions import export_text as text
-from starloom.operators.columns import derive, fence
+from starloom.operators.columns import derive, fence, in_steps
 from starloom.operators.rows import first_per_key
 from starloom.schema import COUNTRIES, CUSTOMERS, FACTS, PAIR, PRODUCTS, REQUIRED_COLUMNS, UNKNOWN
 
@@ -37,6 +37,7 @@ TEXT_FIELDS = {
     "country": COUNTRIES["country_normalized"],
     "dealsize": FACTS["dealsize"],
 }
+SPELLING = ("customername", "city", "country")
 
 
 class Rule(NamedTuple):
@@ -76,15 +77,16 @@ def typed_records(records: DataFrame) -> DataFrame:
     A numeric column has its star type, and is null only if the value is too large for that;
     `written_<name>` is the unrounded number, null where the text is none.
     """
-    typed = with_trimmed(with_pair_and_date(records), *NUMERIC_FIELDS)
-    suspect = " OR ".join(map(text.may_reach_a_billion, NUMERIC_FIELDS))
-    return _with_texts(fence(_with_amounts(fence(derive(typed, {"suspect": suspect})))))
+    typed = derive(with_pair_and_date(fence(records)), {"unfit": _any_broken(PAIR)})
+    typed = in_steps(typed, _with_amounts, NUMERIC_FIELDS, at_a_time=2)
+    return in_steps(typed, _with_texts, TEXT_FIELDS, at_a_time=3)
 
 
-def _with_amounts(records: DataFrame) -> DataFrame:
-    values = {name: _in_star_type(name, field.type) for name, field in NUMERIC_FIELDS.items()}
-    values |= {f"written_{name}": text.number(name) for name in NUMERIC_FIELDS}
-    return _flag_unfit(derive(records, values), _any_broken(PAIR), NUMERIC_FIELDS)
+def _with_amounts(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    values = {name: _in_star_type(name, NUMERIC_FIELDS[name].type) for name in names}
+    values |= {f"written_{name}": text.number(name) for name in names}
+    values["suspect"] = " OR ".join(map(text.may_reach_a_billion, names))
+    return _flag_unfit(derive(with_trimmed(records, *names), values), names)
 
 
 def _in_star_type(name: str, star_type: str) -> str:
@@ -93,21 +95,16 @@ def _in_star_type(name: str, star_type: str) -> str:
     return f"coalesce({value}, IF({text.is_numeric(name)}, NULL, 0))"
 
 
-def _with_texts(records: DataFrame) -> DataFrame:
-    values = {
-        name: f"IF({text.present(name)} IS NULL, '{UNKNOWN}', {text.trimmed(name)})"
-        for name in TEXT_FIELDS
-    }
-    values["suspect"] = " OR ".join(
-        f"octet_length({name}) > {field.max_length}" for name, field in TEXT_FIELDS.items()
-    )
-    return _flag_unfit(derive(records, values), "unfit", TEXT_FIELDS)
+def _with_texts(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    values = {n: f"IF({text.is_present(n)}, {text.trimmed(n)}, '{UNKNOWN}')" for n in names}
+    sizes = (f"octet_length({name}) > {TEXT_FIELDS[name].max_length}" for name in names)
+    return _flag_unfit(derive(records, values | {"suspect": " OR ".join(sizes)}), names)
 
 
-def _flag_unfit(records: DataFrame, already_unfit: str, columns: Sequence[str]) -> DataFrame:
+def _flag_unfit(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Rules are tested on `suspect` records only, so a column that no step uses is seldom read."""
-    unfit = f"{already_unfit} OR suspect IS TRUE AND ({_any_broken(columns)})"
-    return derive(records, {"unfit": unfit}).drop("suspect")
+    unfit = f"unfit OR suspect IS TRUE AND ({_any_broken(names)}) AS unfit"
+    return records.selectExpr("* EXCEPT (unfit, suspect)", unfit)
 
 
 def _any_broken(columns: Sequence[str]) -> str:
@@ -121,9 +118,12 @@ def first_records(
 
     `within` names the columns that tell separate inputs apart.
     """
-    first = first_per_key(typed_records(records), [*PAIR, *within], [order])
-    customer_id = "upper(concat_ws('|', customername, city, country))"
-    return first.selectExpr("*", f"{customer_id} AS customer_id")
+    return with_customer_id(first_per_key(typed_records(records), [*PAIR, *within], [order]))
+
+
+def with_customer_id(rows: DataFrame) -> DataFrame:
+    """Exports number no customers, so one is known by its `SPELLING` in upper case."""
+    return rows.selectExpr("*", f"upper(concat_ws('|', {', '.join(SPELLING)})) AS customer_id")
 
 
 def clean_lines(records: DataFrame, order: str = "row_id", within: Sequence[str] = ()) -> DataFrame:

@@ -25,9 +25,14 @@ _ISO_DATE = r"\A(?:19|20|21)\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
 _MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 
 
+def is_present(text: str) -> str:
+    """True if the text is a value. It is false for a missing-value marker and null for null."""
+    return f"{text} NOT IN ({_MARKER_LIST})"
+
+
 def present(text: str) -> str:
     """The text as written, or null where it stands for a missing value."""
-    return f"IF({text} IN ({_MARKER_LIST}), NULL, {text})"
+    return f"IF({is_present(text)}, {text}, NULL)"
 
 
 def trimmed(text: str) -> str:

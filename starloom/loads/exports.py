@@ -15,7 +15,6 @@ from starloom.cleaning.exports import (
     star_values,
 )
 from starloom.loads.members import export_members, insert_facts
-from starloom.operators.columns import fence
 from starloom.operators.joins import without_keys
 from starloom.operators.rows import no_rows
 from starloom.schema import FACTS, Table
@@ -67,7 +66,7 @@ def backfill(warehouse: Warehouse, records: DataFrame) -> None:
 def clean_file_lines(extracted: DataFrame) -> DataFrame:
     """The clean lines of extracted files, each file being an input of its own."""
     records = extracted.where("record_no > 0").drop("run_id", "received_at", "problem")
-    return clean_lines(fence(records), "record_no", within=["file_id"])
+    return clean_lines(records, "record_no", within=["file_id"])
 
 
 def insert_file_lines(load: Load, lines: DataFrame) -> DataFrame:
@@ -89,7 +88,7 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """
     # An unreadable file passes through the cleaning as one row that has only its problem.
     records = extract(parse_files(files)).where("record_no > 0 OR problem IS NOT NULL")
-    first = first_records(fence(records), "record_no", within=["file_id"])
+    first = first_records(records, "record_no", within=["file_id"])
     kept = first.where("orderdate IS NOT NULL OR problem IS NOT NULL")
     with Scratch(warehouse.spark) as scratch, warehouse.begin() as load:
         lines = scratch.table(star_values(kept, *FILE_ORDER, "problem", "unfit"))

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.cleaning.exports import SPELLING, with_customer_id
 from starloom.functions.dates import calendar_columns, date_key
 from starloom.operators.joins import as_lookup, stored_keys
-from starloom.operators.rows import first_description, first_per_key
+from starloom.operators.rows import first_per_key, without_later_repeats
 from starloom.schema import COUNTRIES, CUSTOMERS, DATES, FACTS, PAIR, PRODUCTS, UNKNOWN, Table
 from starloom.session import run_together
 from starloom.storage.warehouse import Load
@@ -33,7 +34,15 @@ def order_days(lines: DataFrame) -> DataFrame:
 
 def first_products(lines: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each product code as its first line describes it."""
-    return first_description(lines, "productcode", PRODUCTS.attributes, order)
+    descriptions = without_later_repeats(lines, ["productcode", *PRODUCTS.attributes], order)
+    return first_per_key(descriptions, ["productcode"], order).drop(*order)
+
+
+def first_customers(lines: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each customer of export lines as its first line spells it."""
+    spellings = with_customer_id(without_later_repeats(lines, SPELLING, order))
+    first = first_per_key(spellings, ["customer_id"], order)
+    return first.selectExpr("customer_id", *SPELLING).toDF(*CUSTOMERS.columns)
 
 
 def placeholder_countries(names: DataFrame) -> DataFrame:
@@ -43,12 +52,11 @@ def placeholder_countries(names: DataFrame) -> DataFrame:
 
 def export_members(lines: DataFrame, order: Sequence[str]) -> dict[Table, DataFrame]:
     """The members of each dimension that loadable export lines name; the first line wins."""
-    customers = first_description(lines, "customer_id", ["customername", "city", "country"], order)
     countries = lines.selectExpr("country AS country_normalized").distinct()
     return {
         DATES: order_days(lines),
         PRODUCTS: first_products(lines, order),
-        CUSTOMERS: customers.toDF(*CUSTOMERS.columns),
+        CUSTOMERS: first_customers(lines, order),
         COUNTRIES: placeholder_countries(countries),
     }
 

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
 
 def derive(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """`withColumns` for SQL expressions. All of them see the columns as they were before."""
-    expressions = {name: name for name in rows.columns} | {
-        name: f"{expression} AS {name}" for name, expression in columns.items()
-    }
-    return rows.selectExpr(*expressions.values())
+    """Add or replace columns by SQL expressions, which all see the columns as they were before."""
+    replaced = ", ".join(name for name in rows.columns if name in columns)
+    kept = f"* EXCEPT ({replaced})" if replaced else "*"
+    return rows.selectExpr(kept, *(f"{value} AS {name}" for name, value in columns.items()))
 
 
 def where_computed(rows: DataFrame, condition: str) -> DataFrame:
@@ -28,7 +27,21 @@ def where_computed(rows: DataFrame, condition: str) -> DataFrame:
 def fence(rows: DataFrame) -> DataFrame:
     """The same rows, with the projections before and after compiled into separate methods.
 
-    Spark fuses adjacent projections into one method, and the JVM only interprets a method of
-    more than 8,000 bytes. Parsing a whole record exceeds that and would run several times slower.
+    Spark fuses adjacent projections into one method. The JVM takes seconds to compile a large
+    one, does so again whenever a rare value takes a new branch, and beyond 8,000 bytes only
+    interprets it. Parsing a whole record in one method runs two to three times slower.
     """
     return rows.selectExpr("*", "explode(array(true)) AS _fence").drop("_fence")
+
+
+def in_steps(
+    rows: DataFrame,
+    step: Callable[[DataFrame, list[str]], DataFrame],
+    columns: Iterable[str],
+    at_a_time: int,
+) -> DataFrame:
+    """Apply `step` to a few of the columns at a time, each time behind a `fence`."""
+    names = list(columns)
+    for start in range(0, len(names), at_a_time):
+        rows = step(fence(rows), names[start : start + at_a_time])
+    return rows

@@ -27,16 +27,15 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return top_per_group(rows, key, order, 1).drop("place")
 
 
-def first_description(
-    rows: DataFrame, key: str, attributes: Sequence[str], order: Sequence[str]
+def without_later_repeats(
+    rows: DataFrame, columns: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Each key with the `attributes` of its first row, for keys that have many rows each.
+    """`columns` and `order`, thinned out so that each combination keeps at least its first row.
 
-    Equal descriptions are merged by hashing first, so only the few different ones are sorted.
+    Hashing does this, so a `first_per_key` afterwards has few rows left to sort.
     """
     *coarse, finest = order
-    versions = rows.groupBy(key, *attributes, *coarse).agg(F.expr(f"min({finest}) AS {finest}"))
-    return first_per_key(versions, [key], order).selectExpr(key, *attributes)
+    return rows.groupBy(*columns, *coarse).agg(F.expr(f"min({finest}) AS {finest}"))
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -67,14 +67,13 @@ def _segments(
     texts: DataFrame, max_edits: int, places: Iterable[tuple[int, int, int]]
 ) -> DataFrame:
     """A `signature` for each text and (shorter_by, part, shift) of `places`."""
-    signatures = []
-    for shorter_by, part, shift in places:
-        size = f"(size - {shorter_by})"
-        start, end = (f"int({size} * {edge} div {max_edits + 1})" for edge in (part, part + 1))
-        segment = f"substring(text, {start} + {shift + 1}, {end} - {start})"
-        signatures.append(f"xxhash64(block, {size}, {part}, {segment})")
-    return texts.withColumn("size", F.length("text")).selectExpr(
-        "block", "text", f"explode(array({', '.join(signatures)})) AS signature"
+    start, end = (f"int(size * {edge} div {max_edits + 1})" for edge in ("part", "(part + 1)"))
+    segment = f"substring(text, {start} + shift + 1, {end} - {start})"
+    listed = ", ".join(map(str, places))
+    return (
+        texts.selectExpr("*", f"inline(array({listed})) AS (shorter_by, part, shift)")
+        .selectExpr("*", "length(text) - shorter_by AS size")
+        .selectExpr("block", "text", f"xxhash64(block, size, part, {segment}) AS signature")
     )
 
 

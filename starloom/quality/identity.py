@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.cleaning.exports import SPELLING, with_customer_id
 from starloom.operators.components import connected_members
 from starloom.operators.joins import as_lookup
 from starloom.operators.similarity import similar_pairs
@@ -33,11 +34,11 @@ def phone_groups(lines: DataFrame) -> DataFrame:
     Phones compare by their digits. Short ones and all zeros are placeholders and link nobody.
     """
     is_real = f"length(digits) >= {MIN_PHONE_DIGITS} AND digits RLIKE '[1-9]'"
+    named = f"customername NOT IN ('', '{UNKNOWN}') AS named"
     phones = checkpoint(
-        lines.selectExpr("customer_id", f"customername NOT IN ('', '{UNKNOWN}') AS named", "phone")
-        .distinct()
+        with_customer_id(lines.select(*SPELLING, "phone").distinct())
         .withColumn("digits", F.regexp_replace("phone", "[^0-9]+", ""))
-        .selectExpr("customer_id", "named", f"IF({is_real}, digits, NULL) AS phone")
+        .selectExpr("customer_id", named, f"IF({is_real}, digits, NULL) AS phone")
     ).where("named")
     roots = connected_members(phones.where("phone IS NOT NULL"), "customer_id", "phone")
     sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("size"))

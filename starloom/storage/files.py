@@ -6,8 +6,8 @@ reaches, with the same credentials.
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Callable, Collection
+import re
+from collections.abc import Collection
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -30,16 +30,13 @@ def absolute(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
-def last_number(spark: SparkSession, location_of: Callable[[int], str]) -> int:
-    """The highest of the consecutive numbers from 1 whose location exists, or 0."""
-
-    def is_absent(number: int) -> bool:
-        return not exists(spark, location_of(number))
-
-    beyond = 1
-    while not is_absent(beyond):
-        beyond *= 2
-    return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_absent)
+def numbers(spark: SparkSession, folder: str, prefix: str = "", suffix: str = "") -> list[int]:
+    """In ascending order, each n for which the folder has an entry named <prefix><n><suffix>."""
+    system, path = _locate(spark, folder)
+    entries = system.listStatus(path) if system.exists(path) else []
+    pattern = re.compile(rf"{re.escape(prefix)}(\d+){re.escape(suffix)}")
+    matches = (pattern.fullmatch(entry.getPath().getName()) for entry in entries)
+    return sorted(int(match[1]) for match in matches if match)
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -51,7 +51,7 @@ class Outputs:
 
     def current(self, name: str) -> str:
         """The folder with the present content of an output."""
-        for number in range(self._last_number(name), 0, -1):
+        for number in reversed(self._numbers(name)):
             if files.exists(self.spark, f"{self._edition(name, number)}/_SUCCESS"):
                 return self._edition(name, number)
         raise FileNotFoundError(f"{self.location} has no output named {name}")
@@ -59,10 +59,10 @@ class Outputs:
     def _edition(self, name: str, number: int) -> str:
         return f"{self.location}/{name}/edition-{number:06d}"
 
-    def _last_number(self, name: str) -> int:
-        return files.last_number(self.spark, lambda number: self._edition(name, number))
+    def _numbers(self, name: str) -> list[int]:
+        return files.numbers(self.spark, f"{self.location}/{name}", "edition-")
 
     def _next_edition(self, name: str) -> str:
-        folder = self._edition(name, self._last_number(name) + 1)
+        folder = self._edition(name, max(self._numbers(name), default=0) + 1)
         log.info("Writing %s", folder)
         return folder

@@ -30,7 +30,9 @@ class Version:
     def __init__(self, spark: SparkSession, location: str, number: int | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
-        self.number = files.last_number(spark, self._listing) if number is None else number
+        if number is None:
+            number = max(files.numbers(spark, f"{self.location}/_versions", "", ".json"), default=0)
+        self.number = number
         self.folders: dict[str, list[str]] = {}
         self.marks: dict[str, int] = {}
         if self.number:

@@ -148,7 +148,11 @@ class Load:
             self.draft.folders[dimension.name].append(folder)
 
     def key_lookup(self, dimension: Table) -> DataFrame:
-        """The surrogate key of each natural key, once, so that a join multiplies no line."""
+        """The surrogate key of each natural key.
+
+        Tables that a warehouse started from may repeat a natural key. Loads then use and update
+        the member with the lowest surrogate key, so that a join multiplies no line.
+        """
         members = self[dimension].groupBy(*dimension.natural_key)
         return members.agg(F.min(dimension.key).alias(dimension.key))
 

@@ -16,7 +16,7 @@ from starloom.session import with_settings
 from starloom.storage.versions import Draft, Version
 from starloom.streaming.runner import into_tables, read_stream
 
-STATE_STORES = 4
+MAX_STATE_STORES = 8
 
 _COUNTRIES = "country string, order_lines bigint, total_sales double, last_received timestamp_ntz"
 _PERIODS = (
@@ -31,8 +31,9 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
     Spark would open and save one store per shuffle partition in every micro-batch. The scan, which
     does nearly all the summing, still runs on all cores.
     """
-    session = with_settings(spark, {"spark.sql.shuffle.partitions": str(STATE_STORES)})
-    return read_stream(session, location, "raw_ventas")
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) > MAX_STATE_STORES:
+        spark = with_settings(spark, {"spark.sql.shuffle.partitions": str(MAX_STATE_STORES)})
+    return read_stream(spark, location, "raw_ventas")
 
 
 def write_country_totals(records: DataFrame, location: str) -> DataStreamWriter:

@@ -6,6 +6,8 @@ from datetime import date, datetime
 from decimal import Decimal
 from random import Random
 
+import pytest
+
 from starloom.cleaning import staging
 from starloom.cleaning.exports import clean_lines, typed_records
 from starloom.plans.intake import clean_order_lines, staged_typed_lines

@@ -130,6 +130,17 @@ def test_an_output_is_its_last_complete_edition(spark, tmp_path):
     assert csv_rows(outputs.current("report")) == [{"id": "0"}]
 
 
+def test_numbering_goes_on_when_the_oldest_editions_and_versions_are_gone(spark, warehouse):
+    insert(warehouse, CUSTOMERS, ("1", "Ana"))
+    insert(warehouse, CUSTOMERS, ("2", "Bo"))
+    Path(warehouse.location, "_versions", "00000001.json").unlink()
+    assert values(warehouse.star().customers, "nombre") == ["Ana", "Bo"]
+
+    Path(warehouse.quarantine.location, "rows", "edition-000041").mkdir(parents=True)
+    warehouse.set_aside("rows", spark.range(1))
+    assert warehouse.quarantine.current("rows").endswith("edition-000042")
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
     with Scratch(spark) as scratch:
         paths = [Path(urlparse(file).path) for file in scratch.table(spark.range(3)).inputFiles()]
