@@ -86,7 +86,7 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     A file that is unreadable or has an unfit line changes nothing and is listed in the quarantine.
     """
-    # An unreadable file passes through the cleaning as one row that has only its problem.
+    # An unreadable file passes through the cleaning as one unfit row that has its problem.
     records = extract(parse_files(files)).where("record_no > 0 OR problem IS NOT NULL")
     first = first_records(records, "record_no", within=["file_id"])
     kept = first.where("orderdate IS NOT NULL OR problem IS NOT NULL")

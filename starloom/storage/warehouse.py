@@ -122,6 +122,7 @@ class Load:
     def insert(self, dimension: Table, rows: DataFrame) -> None:
         """Add the members that a dimension lacks; stored ones stay as they are."""
         rows = rows.join(self[dimension], list(dimension.natural_key), "anti")
+        # The dates have a second unique column that rows bring along.
         if not dimension.has_surrogate_key and dimension.key not in dimension.natural_key:
             rows = rows.join(self[dimension], dimension.key, "anti")
         self.append(dimension, rows)

@@ -17,7 +17,7 @@ from starloom.cleaning.exports import first_records, with_pair_and_date
 from starloom.functions.dates import arrival_delay
 from starloom.functions.measures import MONEY_TOTAL, money_sum
 from starloom.operators.joins import stored_keys
-from starloom.schema import PAIR
+from starloom.schema import PAIR, REQUIRED_COLUMNS
 from starloom.storage.versions import Draft, Version
 from starloom.streaming.runner import into_tables
 
@@ -36,6 +36,11 @@ _DAYS = (
 )
 
 
+def _narrowed(records: DataFrame) -> DataFrame:
+    """A micro-batch is read before Spark learns which of its columns will be used."""
+    return records.selectExpr("row_id", "received_at", *REQUIRED_COLUMNS)
+
+
 def _append_unseen(batch: DataFrame, tables: Draft, schema: str) -> DataFrame:
     """Store the first records of pairs that no earlier batch had, and return the loadable lines.
 
@@ -57,7 +62,7 @@ def _loadable(tables: Version, schema: str, folders: list[str] | None = None) ->
 
 def write_clean_lines(records: DataFrame, location: str) -> DataStreamWriter:
     """Append each loadable line to a clean table, once."""
-    return into_tables(records, location, partial(_append_unseen, schema=_LINES))
+    return into_tables(_narrowed(records), location, partial(_append_unseen, schema=_LINES))
 
 
 def read_clean_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -84,7 +89,7 @@ def write_daily_sales(records: DataFrame, location: str, open_days: int = 7) ->
         )
         tables.replace("days", days)
 
-    return into_tables(records, location, add)
+    return into_tables(_narrowed(records), location, add)
 
 
 def read_daily_sales(spark: SparkSession, location: str) -> DataFrame:

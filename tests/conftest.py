@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from starloom.cli import jobs
 from starloom.session import build_session
 from starloom.storage.warehouse import Warehouse
 from tests.odd_rows import odd_tables
@@ -29,6 +33,36 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def background():
+    """A pool of threads, and by test case the job that was started in it."""
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def job_rows(spark, request, background, tmp_path):
+    """Gives the result of the test's job `name` on an input location.
+
+    One tiny job leaves most cores idle, so the first case of a test starts those of all its cases.
+    """
+    pool, started = background
+
+    def run(name, folder):
+        job = jobs()[name]
+        writes = "output" in inspect.signature(job).parameters
+        return job(spark, folder, **{"output": str(tmp_path / name)} if writes else {}).collect()
+
+    def rows(folder):
+        for case in request.session.items:
+            if case.function is request.function and case not in started:
+                started[case] = pool.submit(run, case.callspec.params["name"], folder)
+        return started[request.node].result()
+
+    return rows
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-from starloom.cli import jobs
 from starloom.plans.definitions import keyless_definitions, sql_definitions
 from tests.support import assert_same_rows, sample_tables, sql_rows
 
@@ -12,13 +11,13 @@ DEFINITIONS = sql_definitions() | keyless_definitions()
 
 
 @pytest.mark.parametrize("name", sorted(DEFINITIONS))
-def test_on_odd_rows(spark, odd_folder, name):
+def test_on_odd_rows(job_rows, odd_folder, name):
     expected = sql_rows(DEFINITIONS[name], odd_folder)
     assert expected
-    assert_same_rows(jobs()[name](spark, odd_folder), expected)
+    assert_same_rows(job_rows(odd_folder), expected)
 
 
 @pytest.mark.parametrize("name", sorted(DEFINITIONS))
-def test_on_sample_tables(spark, name):
+def test_on_sample_tables(job_rows, name):
     folder = sample_tables("sf0.01")
-    assert_same_rows(jobs()[name](spark, folder), sql_rows(DEFINITIONS[name], folder))
+    assert_same_rows(job_rows(folder), sql_rows(DEFINITIONS[name], folder))

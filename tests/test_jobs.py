@@ -18,8 +18,8 @@ def empty_folder(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", jobs())
-def test_on_empty_tables(spark, empty_folder, name):
-    rows = jobs()[name](spark, empty_folder).collect()
+def test_on_empty_tables(job_rows, empty_folder, name):
+    rows = job_rows(empty_folder)
     if name in DEFINITIONS:
         assert_same_rows(rows, sql_rows(DEFINITIONS[name], empty_folder))
 

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from starloom.cleaning import staging
-from starloom.cleaning.exports import clean_lines
+from starloom.cleaning.exports import clean_lines, first_records
 from starloom.cli import jobs
-from starloom.loads.exports import clean_file_lines
+from starloom.loads.exports import backfill, clean_file_lines
 from starloom.operators import joins
 from starloom.plans.definitions import keyless_definitions, sql_definitions
 from starloom.quality.exports import cleaning_funnel, gate_counts
+from starloom.schema import PAIR
 from starloom.session import with_settings
 from starloom.sources.deliveries import extract, parse_files
-from starloom.sources.inputs import open_warehouse, read_deliveries
+from starloom.sources.inputs import open_warehouse, read_deliveries, read_star
 from tests.support import assert_same_rows, sql_rows
 
 
@@ -51,6 +53,28 @@ def test_copies_are_dropped_before_the_one_shuffle_of_cleaning(spark, odd_folder
     assert "customername" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize("few_lines", [True, False])
+def test_copies_are_dropped_before_they_meet_the_stored_pairs(
+    spark, odd_folder, plan_of, configure, monkeypatch, few_lines
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10**9 * few_lines)
+    lines = first_records(spark.read.parquet(f"{odd_folder}/raw_ventas.parquet"))
+    stored = joins.stored_keys(read_star(spark, odd_folder).facts, PAIR, sought=lines)
+    plan = plan_of(lines.join(stored, list(PAIR), "anti"))
+    on_the_way_up = plan[: plan.index("FileScan")]
+    assert "WindowGroupLimit" in on_the_way_up.rpartition("Exchange")[2]
+
+
+def test_loads_and_compaction_write_facts_sorted_by_day(spark, odd_folder, tmp_path):
+    warehouse = open_warehouse(spark, str(tmp_path), odd_folder)
+    backfill(warehouse, spark.read.parquet(f"{odd_folder}/raw_ventas.parquet"))
+    warehouse.compact()
+    files = list((tmp_path / "fact_ventas").rglob("*.parquet"))
+    days = [pq.ParquetFile(file).read()["fecha_key"].to_pylist() for file in files]
+    assert len(files) > 2 and all(keys == sorted(keys) for keys in days)
+
+
 def test_parsing_stays_within_what_the_jvm_compiles(spark, odd_folder, plan_of, configure):
     configure("spark.sql.adaptive.enabled", False)
     records = spark.read.parquet(f"{odd_folder}/raw_ventas.parquet")
