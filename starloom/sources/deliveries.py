@@ -20,6 +20,7 @@ from starloom.operators.rows import union_all
 from starloom.schema import EXPORT_COLUMNS, REQUIRED_COLUMNS
 from starloom.sources.large_files import large_file_blocks
 from starloom.sources.listing import numbered
+from starloom.storage.scratch import checkpoint
 
 BLOCK_RECORDS = 1000
 LARGE_FILE_BYTES = 32 << 20
@@ -33,8 +34,9 @@ def as_deliveries(found: DataFrame, charset: str, large: int = LARGE_FILE_BYTES)
     """
     if charset not in csv_text.CHARSETS:
         raise ValueError(f"charset must be one of {csv_text.CHARSETS}, not {charset!r}")
-    listing = as_lookup(numbered(found, ["modificationTime", "path"], "file_id"))
-    small = found.where(F.col("length") <= large).select("path", "content").join(listing, "path")
+    listing = checkpoint(numbered(found, ["modificationTime", "path"], "file_id"))
+    contents = found.where(F.col("length") <= large).select("path", "content")
+    small = contents.join(as_lookup(listing), "path")
     return union_all([small, listing.where(F.col("length") > large)]).selectExpr(
         "file_id",
         "concat(substring_index(path, '/', -1), '@', unix_millis(modificationTime)) AS run_id",
