@@ -52,12 +52,16 @@ class Reference:
 
 @dataclass(frozen=True)
 class Limits:
-    """The largest distances that pass, and the lengths below which a histogram is not judged."""
+    """The largest distances that pass, and the lengths below which a histogram is not judged.
 
-    character_distance: float = 0.27
+    Short texts get more room: for `stray_characters` of any kind, such as one long number.
+    """
+
+    character_distance: float = 0.15
     word_distance: float = 0.3
     min_characters: int = 200
     min_words: int = 80
+    stray_characters: int = 40
 
 
 def apply_rules(
@@ -129,13 +133,14 @@ def measure(docs: DataFrame, common_words: Sequence[str] = COMMON_WORDS) -> Data
     word_counts = F.transform(
         F.lit(list(common_words)), lambda word: F.coalesce(F.col("occurrences")[word], F.lit(0))
     )
+    symbols = F.col("classes")[list(CHARACTER_CLASSES).index("symbol") + 1]
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return fence(rows).select(
         "doc_id",
         "lang",
         "n_words",
         "word_chars",
-        F.col("classes")[list(CHARACTER_CLASSES).index("symbol") + 1].cast("long").alias("n_symbols"),
+        symbols.cast("long").alias("n_symbols"),
         "n_dup_lines",
         "n_repeat_words",
         ((F.col("n_words") < MIN_WORDS) | too_repetitive).alias("base_failed"),
@@ -145,20 +150,23 @@ def measure(docs: DataFrame, common_words: Sequence[str] = COMMON_WORDS) -> Data
 
 
 def fit_references(measures: DataFrame, max_languages: int = 200) -> list[Reference]:
-    """The pooled histograms of each language, over all its documents that pass the base rules.
+    """The usual histograms of each language, over all its documents that pass the base rules.
 
-    Every document has the same weight. More tags than `max_languages` are refused: such a column
-    does not name languages, and each reference is compared with every document.
+    A character class gets its median share, so that junk does not become part of the reference.
+    A word, which many good texts lack, gets its mean share. More tags than `max_languages` are
+    refused: such a column does not name languages, and every document meets every reference.
     """
-    bins = measures.where("NOT base_failed").selectExpr(
-        "lang", "explode(map('characters', character_counts, 'words', word_counts)) AS (kind, counts)"
+    both = "map('characters', character_counts, 'words', word_counts)"
+    bins = (
+        measures.where("NOT base_failed")
+        .selectExpr("lang", f"explode({both}) AS (kind, counts)")
+        .select("lang", "kind", "counts", _total(F.col("counts")).alias("total"))
+        .select("lang", "kind", "total", F.posexplode("counts"))
     )
-    bins = bins.withColumn("total", _total(F.col("counts")))
-    # Whole millionths add up to the same sum in any order, so reruns agree.
-    sums = (
-        bins.select("lang", "kind", "total", F.posexplode("counts"))
-        .groupBy("lang", "kind", "pos")
-        .agg(F.expr("sum(col * 1000000L DIV total) AS share"))
+    # In whole ten-thousandths, a median has few values to count and a sum is exact in any order.
+    share = "col * 10000L DIV total"
+    sums = bins.groupBy("lang", "kind", "pos").agg(
+        F.expr(f"IF(kind = 'words', sum({share}), median({share})) AS share")
     )
     histograms = [
         F.expr(f"sort_array(collect_list(struct(pos, share)) FILTER (WHERE kind = '{kind}')).share")
@@ -195,11 +203,13 @@ def _compare(reference: Reference, limits: Limits) -> Column:
     # Twice that is allowed on top of the limit.
     bins = sum(share > 0.001 for share in reference.words)
     word_limit = F.sqrt(limits.word_distance**2 + bins / (4 * math.log(2)) / n_words)
+    # A share s in a bin that the reference leaves empty adds about s / 2 to the divergence.
+    character_limit = F.sqrt(limits.character_distance**2 + limits.stray_characters / 2 / length)
 
     def judged(distance: Column) -> Column:
         excess = F.greatest(
             F.lit(-1.0),
-            F.when(length >= limits.min_characters, distance.characters - limits.character_distance),
+            F.when(length >= max(limits.min_characters, 1), distance.characters - character_limit),
             F.when(n_words >= max(limits.min_words, 1), distance.words - word_limit),
         )
         return F.struct(
@@ -265,5 +275,5 @@ def _total(counts: Column) -> Column:
 
 
 def _shares(counts: Sequence[int]) -> list[float]:
-    total = sum(counts)
+    total = sum(counts) or 1
     return [count / total for count in counts]
