@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.llm.corpus import whole_text
+from starloom.llm.fingerprints import chunks
 
 # Cuts a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -166,24 +167,26 @@ class Tokenizer:
 
         return decode_ids(ids)
 
-    def round_trip(self, docs: DataFrame) -> DataFrame:
-        """Encode and decode every text, and return digests in place of the bulky ids and bytes.
+    def round_trip(self, docs: DataFrame, keep_ids: bool = False) -> DataFrame:
+        """Encode every text and decode its ids again, in one step.
 
-        Gives `doc_id`, `n_tokens`, `ids_sha256` and `decoded_sha256`, one row per input row.
+        Gives `doc_id`, `n_tokens`, `ids_sha256` and `decoded_sha256` for each row, and on request
+        the packed `ids`.
         """
+        schema = _ROUND_TRIP.append(pa.field("ids", pa.binary())) if keep_ids else _ROUND_TRIP
 
         def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codec, splitter = self._codec(), regex.compile(self.pattern)
-            for batch in batches:
+            for batch in chunks(batches):
                 rows = []
-                for doc_id, text in zip(*batch.columns):
-                    ids = codec.encode(text.as_py(), splitter)
+                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                    ids = codec.encode(text, splitter)
                     hashes = [hashlib.sha256(data).hexdigest() for data in (ids, codec.decode(ids))]
-                    rows.append((doc_id.as_py(), len(ids) // 4, *hashes))
-                yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_ROUND_TRIP)))
+                    rows.append((doc_id, len(ids) // 4, *hashes, ids)[: len(schema)])
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
         texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
-        return texts.mapInArrow(digests, from_arrow_schema(_ROUND_TRIP))
+        return texts.mapInArrow(digests, from_arrow_schema(schema))
 
     def _codec(self) -> _Codec:
         if self.checksum not in _codecs:

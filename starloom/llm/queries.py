@@ -5,12 +5,26 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from starloom.llm import licences, mixing, quality_rules, sharding
+from pyspark.sql import functions as F
+
+from starloom.llm import (
+    jaccard,
+    licences,
+    mixing,
+    neighbours,
+    quality_classifier,
+    quality_rules,
+    repeats,
+    sharding,
+)
+from starloom.llm.additive_model import AdditiveModel
 from starloom.llm.bpe import Tokenizer
 from starloom.llm.corpus import read_table
 
+QUERY_EVERY = 50
 SHARDS = 16
+# The fifth of the documents whose labels are never learnt from.
+HELD_OUT = "crc32(binary(string(doc_id))) % 5 <=> 0"
 RECIPE = mixing.Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
@@ -21,6 +35,24 @@ def load_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
     return Tokenizer.from_file(spark, os.path.join(folder, VOCABULARY_FILE))
 
 
+def quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> AdditiveModel:
+    """The quality classifier, fitted to those of `docs` that are labelled and not held out."""
+    labels = read_table(spark, sf_dir, "labels").where(f"NOT ({HELD_OUT})")
+    return quality_classifier.train(docs, labels)
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest vectors of each vector whose id is divisible by 50."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    found = neighbours.nearest_neighbours(vectors, vectors.where(f"vec_id % {QUERY_EVERY} = 0"))
+    return found.rows.orderBy("query_id", "rank")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.75 on five-word shingles."""
+    return jaccard.similarity_groups(read_table(spark, sf_dir, "documents")).drop("text_key")
+
+
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of each document among 16 shards of near equal bytes."""
     manifest = sharding.assign_shards(read_table(spark, sf_dir, "documents"), SHARDS)
@@ -41,6 +73,14 @@ def token_round_trip(
     return load_tokenizer(spark, tokenizer_dir).round_trip(read_table(spark, sf_dir, "documents"))
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being of good quality, and the verdict that follows from it."""
+    docs = read_table(spark, sf_dir, "documents")
+    score = quality_classifier.score(quality_model(spark, docs, sf_dir))
+    scored = docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), score.alias("score"))
+    return scored.selectExpr("*", f"int(score >= {quality_classifier.MIN_SCORE}D) AS predicted")
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document is long enough, not repetitive, and made up like some language."""
     return quality_rules.apply_rules(read_table(spark, sf_dir, "documents"))
@@ -49,3 +89,15 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words taken from each document by a mix of 150% of the corpus, in at most two epochs."""
     return mixing.plan_mix(read_table(spark, sf_dir, "documents"), RECIPE).usage()
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of what remains."""
+    marked = repeats.mark_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return marked.select(
+        "row.doc_id",
+        F.expr("coalesce(octet_length(row.text), 0L) AS n_bytes"),
+        F.expr("aggregate(spans, 0L, (bytes, span) -> bytes + span.end - span.start) AS n_removed"),
+        F.expr("bigint(size(spans)) AS n_spans"),
+        F.sha2(repeats.kept_bytes(F.col("row.text"), F.col("spans")), 256).alias("kept_sha256"),
+    )
