@@ -90,8 +90,7 @@ def _with_amounts(records: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _in_star_type(name: str, star_type: str) -> str:
-    is_whole = star_type == "int"
-    value = f"try_cast({text.number(name)} AS INT)" if is_whole else text.cents(name, star_type)
+    value = (text.whole_part if star_type == "int" else text.cents)(name, star_type)
     return f"coalesce({value}, IF({text.is_numeric(name)}, NULL, 0))"
 
 
@@ -144,5 +143,5 @@ def star_values(lines: DataFrame, *others: str) -> DataFrame:
 def clean_copy(lines: DataFrame, *others: str) -> DataFrame:
     """Clean lines as they are exported: like `star_values`, but with the numbers unrounded."""
     written = {name: f"coalesce(written_{name}, 0)" for name in NUMERIC_FIELDS}
-    written["quantityordered"] = f"bigint({written['quantityordered']})"
+    written["quantityordered"] = f"nvl(quantityordered, bigint({written['quantityordered']}))"
     return star_values(derive(lines, written), *others)

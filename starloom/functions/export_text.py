@@ -17,6 +17,7 @@ WHITE_SPACE = (
 # Spark's casts accept more than the feeds allow ("5d", "2024-1"), so patterns guard them.
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _EVERYDAY_NUMBER = r"\A-?+\d{1,9}+\.?+\d{0,6}+\z"
+_EVERYDAY_INTEGER = r"\A-?+\d{1,9}+\z"
 _INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
 _KEY = r"\A[+-]?\d{1,18}(?:\.0+)?\z"
 _SLASH_DATE = r"\A\d\d?/\d\d?/(?:19|20|21)\d\d(?: \d\d?:\d\d)?\z"
@@ -88,6 +89,23 @@ def cents(text: str, money_type: str) -> str:
     END AS {money_type})"""
 
 
+def whole_part(text: str, integer_type: str) -> str:
+    """Trimmed text cut toward zero, or null if it is no number or doesn't fit `integer_type`.
+
+    The written digits are cut, not a double, so that 2.99999999999999999 gives 2.
+    """
+    magnitude = f"abs(try_cast({text} AS DOUBLE))"
+    digits = f"regexp_replace({text}, '[.]|[eE].*', '')"
+    exponent = f"nvl(try_cast(regexp_extract({text}, '[eE](.*)') AS INT), 0)"
+    point = f"regexp_instr({text} || '.', '[.eE]') - 1 + {exponent}"
+    return f"""try_cast(CASE
+        WHEN {text} RLIKE r'{_EVERYDAY_INTEGER}' THEN {text}
+        WHEN {text} NOT RLIKE r'{_NUMBER}' THEN NULL
+        WHEN {magnitude} < 1 THEN '0'
+        WHEN {magnitude} <= 1e15 THEN regexp_replace(rpad({digits}, {point}, '0'), '^[+-]?$', '0')
+    END AS {integer_type})"""
+
+
 def slash_timestamp(text: str) -> str:
     """M/D/YYYY with an optional H:MM, of the years 1900 to 2199, as a time without zone."""
     return f"try_cast({_slashes_as_iso(text)} AS TIMESTAMP_NTZ)"

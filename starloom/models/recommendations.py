@@ -1,8 +1,8 @@
-"""Product recommendations from what is ordered side by side.
+"""Product recommendations from what is ordered together.
 
-The model is a set of association rules: a product's companions are all those that are ordered
-next to it often enough. A customer's candidates are the companions of what they bought plus the
-best sellers, so the work grows with the purchases, not with customers times products.
+The model is a set of association rules: a product's companions are all those that share enough of
+its orders. A customer's candidates are the companions of what they bought plus the best sellers,
+so the work grows with the purchases, not with customers times products.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.itemsets import frequent_sets
 from starloom.operators.joins import as_lookup
 from starloom.operators.rows import top_per_group
 from starloom.operators.running import running_totals
@@ -17,19 +18,16 @@ from starloom.reports.customers import purchases
 from starloom.star import Star
 from starloom.storage.scratch import checkpoint
 
-# Two products meet when an order has them this many lines apart or fewer.
-NEARBY_LINES = 2
-# A companion has met a product this often, and on this share of the product's lines.
+# A companion is in this many of a product's orders, and in this share of them.
 MIN_MEETINGS = 3
 MIN_CONFIDENCE = 0.03
-# A long order is read in pages of this many line numbers, so that it needn't fit one task.
-ORDER_PAGE = 256
 # Damps the companions of products that have seldom been seen.
 PRIOR_MEETINGS = 30
 # General popularity counts as much as this many of the customer's own purchases.
 POPULARITY_WEIGHT = 10
 
 _CHOICE = ["cliente_id", "producto_key"]
+_RANKS_PER_ROW = 1024
 
 
 def recommend(star: Star, count: int = 5) -> DataFrame:
@@ -48,8 +46,12 @@ def recommend(star: Star, count: int = 5) -> DataFrame:
     # Going as far down the best sellers as a customer owns products leaves `count` new ones.
     best_sellers = (
         owned.groupBy("cliente_id")
-        .count()
-        .selectExpr("cliente_id", f"explode(sequence(1L, count + {count:d})) AS rank")
+        .agg((F.count("*") + count).alias("last"))
+        .selectExpr("*", f"explode(sequence(1L, last, {_RANKS_PER_ROW})) AS first")
+        .selectExpr(
+            "cliente_id",
+            f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))) AS rank",
+        )
         .join(popular, "rank")
         .withColumn("weight", F.lit(0.0))
     )
@@ -80,20 +82,13 @@ def _popularity(owned: DataFrame) -> DataFrame:
 
 
 def _companions(history: DataFrame) -> DataFrame:
-    """For each product `bought`, its companions with a `weight`."""
-    page = Window.partitionBy("ordernumber", F.expr(f"orderlinenumber div {ORDER_PAGE}"))
-    page = page.orderBy("orderlinenumber", "producto_key")
-    following = (F.lead("producto_key", step + 1).over(page) for step in range(NEARBY_LINES))
-    meetings = (
-        history.select(F.col("producto_key").alias("a"), F.array(*following).alias("following"))
-        .selectExpr("a", "explode(following) AS b")
-        .where("a != b")
-        .groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
-        .agg(F.count("*").alias("meetings"))
-        .where(F.col("meetings") >= MIN_MEETINGS)
-        .selectExpr("stack(2, low, high, high, low) AS (bought, producto_key)", "meetings")
+    """For each product `bought`, its companions with a `weight`, counted over whole orders."""
+    contents = history.selectExpr("ordernumber AS basket", "producto_key AS item").distinct()
+    sets = frequent_sets(checkpoint(contents), MIN_MEETINGS, max_size=2)
+    meetings = sets[2].selectExpr(
+        "stack(2, item_1, item_2, item_2, item_1) AS (bought, producto_key)", "baskets AS meetings"
     )
-    lines = as_lookup(history.groupBy(F.col("producto_key").alias("bought")).count())
-    rules = meetings.join(lines, "bought").where(f"meetings >= {MIN_CONFIDENCE} * count")
+    rules = meetings.join(sets[1].toDF("bought", "orders"), "bought")
+    rules = rules.where(f"meetings >= {MIN_CONFIDENCE} * orders")
     overall = F.sum("meetings").over(Window.partitionBy("bought")) + PRIOR_MEETINGS
     return rules.select("bought", "producto_key", (F.col("meetings") / overall).alias("weight"))

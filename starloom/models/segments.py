@@ -12,14 +12,13 @@ from starloom.star import Star
 from starloom.storage.scratch import checkpoint
 
 MEASURES = ("recency_days", "orders", "total_sales")
-CELLS_PER_DEVIATION = 16
 
 
 def segment_customers(star: Star, segments: int = 5) -> DataFrame:
     """Each customer's `segment`, from k-means on the standardised logarithms of the measures.
 
-    The centres are fitted to the weighted cells of a fine grid, so the iterations cost about the
-    same for any number of customers. Every customer then goes to the nearest centre.
+    The centres are fitted to all distinct points, each weighted by its customers. Every customer
+    then goes to the nearest centre.
     """
     customers = with_recency(buying_totals(star)).select("cliente_id", *MEASURES)
     logs = {f"{name}_axis": F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES}
@@ -33,11 +32,9 @@ def segment_customers(star: Star, segments: int = 5) -> DataFrame:
         return customers.withColumn("segment", F.lit(1))
 
     points, features = customers.withColumns(axes), {"features": array_to_vector(F.array(*axes))}
-    cells = points.groupBy(*(F.floor(F.col(axis) * CELLS_PER_DEVIATION) for axis in axes)).agg(
-        F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in axes)
-    )
+    distinct = points.groupBy(*axes).agg(F.count("*").alias("weight"))
     k_means = KMeans(k=segments, weightCol="weight", maxIter=100, tol=0.005, seed=0)
-    model = k_means.fit(checkpoint(cells.withColumns(features)))
+    model = k_means.fit(checkpoint(distinct.withColumns(features)))
     return model.transform(points.withColumns(features)).select(
         *customers.columns, (F.col("prediction") + 1).alias("segment")
     )

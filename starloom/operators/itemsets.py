@@ -52,6 +52,10 @@ def frequent_sets(
     for size in range(2, max_size + 1):
         items = [f"item_{place}" for place in range(1, size + 1)]
         candidates = _grow(checkpoint(occurrences), items)
+        if size > 2:
+            candidates = _with_frequent_subsets(candidates, found[size - 1], items)
+        if size < max_size:
+            candidates = checkpoint(candidates)
         counts = candidates.groupBy(*items).agg(F.count("*").alias("baskets"))
         if deferred:
             counts = deferred.add_to(counts, items)
@@ -71,6 +75,14 @@ def _grow(occurrences: DataFrame, items: list[str]) -> DataFrame:
     return united.where(F.col(last) < F.col(added)).drop("salt")
 
 
+def _with_frequent_subsets(candidates: DataFrame, smaller: DataFrame, items: list[str]) -> DataFrame:
+    """The candidates all of whose subsets are frequent. `_grow` vouches for two of those."""
+    for left_out in items[:-2]:
+        subset = [item for item in items if item != left_out]
+        candidates = candidates.join(smaller.drop("baskets").toDF(*subset), subset, "semi")
+    return candidates
+
+
 class _Deferred:
     """The widest baskets of each item, which are searched for sets instead of yielding them."""
 

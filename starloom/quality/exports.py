@@ -95,8 +95,8 @@ def duplicate_lines(records: DataFrame) -> DataFrame:
     """The pairs delivered more than once. One is `lost` if only a later copy has a date."""
     others = (text.present(name) for name in REQUIRED_COLUMNS if name not in PAIR)
     keyed = with_pair_and_date(records.selectExpr("*", f"array({', '.join(others)}) AS version"))
-    repeated = as_lookup(repeated_keys(keyed, PAIR)).dropna()
-    copies = join_with_nulls(keyed, repeated, PAIR, "semi")
+    keyed = where_computed(keyed, " AND ".join(f"{name} IS NOT NULL" for name in PAIR))
+    copies = keyed.join(as_lookup(repeated_keys(keyed, PAIR)), list(PAIR), "semi")
     dated_row = F.when(F.isnotnull("orderdate"), F.col("row_id"))
     return copies.groupBy(*PAIR).agg(
         F.count("*").alias("copies"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.operators.rows import union_all
 from starloom.quality.exports import cleaning_funnel
 from starloom.reports import dashboard, trends
-from starloom.schema import LOST_STATUSES, UNKNOWN
+from starloom.schema import DEFAULT_COUNTRY, DEFAULT_CUSTOMER, LOST_STATUSES, UNKNOWN
 from starloom.session import run_together
 from starloom.star import Star
 from starloom.storage.scratch import checkpoint
@@ -85,44 +85,66 @@ def _cleaning_losses(records: DataFrame) -> DataFrame:
 
 
 def _growth_and_season(star: Star) -> DataFrame:
-    last_24 = trends.monthly_sales(star).orderBy(F.desc("anio"), F.desc("mes")).limit(24)
-    aged = last_24.selectExpr("sort_array(collect_list((anio, mes, total_sales)), false) AS months")
-    years = aged.selectExpr("posexplode(months) AS (age, month)").selectExpr(
-        "sum(month.total_sales) FILTER (WHERE age < 12) AS latest",
-        "IF(count(*) = 24, sum(month.total_sales) FILTER (WHERE age >= 12), NULL) AS before",
-        "max_by(month.mes, month.total_sales) FILTER (WHERE age < 12) AS peak",
+    """The latest months against as many before them, and the best month of an average year.
+
+    The span compared is a year, or half of a history of less than two.
+    """
+    history = trends.monthly_sales(star).selectExpr(
+        "sort_array(collect_list((anio, mes, total_sales)), false) AS months"
+    )
+    months = history.selectExpr("least(12, size(months) DIV 2) AS span", "posexplode(months)")
+    sums = {"latest": "pos < span", "before": "pos >= span AND pos < 2 * span"}
+    seasons = months.groupBy("span", "col.mes").agg(
+        F.expr("avg(col.total_sales) AS usual"),
+        *(F.expr(f"sum(col.total_sales) FILTER (WHERE {sums[name]}) AS {name}") for name in sums),
+    )
+    figures = seasons.selectExpr(
+        "max(span) AS span",
+        "try_divide(double(sum(latest) - sum(before)), abs(sum(before))) AS growth",
+        "date_format(make_date(2000, max((usual, mes)).mes, 15), 'MMMM') AS peak",
     )
+    trend = """IF(growth IS NULL, 'There are no earlier sales to compare with', format_string(
+        'Sales changed by %+.1f%% in the last %d month(s)', growth * 100, span))"""
     return _point(
-        years.withColumn("peak", F.expr("date_format(make_date(2000, peak, 15), 'MMMM')")),
-        "try_divide(latest - before, before)",
-        "'The last twelve months changed sales by %+.1f%% and peaked in %s.', figure * 100, peak",
+        figures.where("peak IS NOT NULL"),
+        "coalesce(growth, 0)",
+        f"'%s; the strongest month is %s.', {trend}, peak",
         "format_string('Build up stock and staff ahead of %s.', peak)",
     )
 
 
 def _leading_productline(star: Star) -> DataFrame:
-    lines = dashboard.sales_by_productline(star).withColumnRenamed("productline", "name")
-    return _leader(lines, "product line", "'Secure the supply of %s first.'")
+    sales = dashboard.sales_by_productline(star).selectExpr(
+        "productline AS name", f"productline != '{UNKNOWN}' AS is_real", "total_sales"
+    )
+    return _leader(sales, "product line", "'Secure the supply of %s first.'")
 
 
 def _leading_country(star: Star) -> DataFrame:
     countries = star.facts.join(star.countries, "pais_key").groupBy("country_normalized")
     sales = countries.agg(F.sum("sales")).toDF("name", "total_sales")
+    sales = sales.withColumn("is_real", F.col("name") != DEFAULT_COUNTRY)
     return _leader(sales, "country", "'Defend %s, and grow other markets to depend less on it.'")
 
 
 def _leading_customer(star: Star) -> DataFrame:
     by_customer = star.facts.groupBy("cliente_id").agg(F.sum("sales").alias("total_sales"))
-    sales = by_customer.join(star.customers, "cliente_id").withColumnRenamed("nombre", "name")
+    is_real = f"cliente_id != '{DEFAULT_CUSTOMER}' AND nombre != '{UNKNOWN}'"
+    sales = by_customer.join(star.customers, "cliente_id").selectExpr(
+        "nombre AS name", f"{is_real} AS is_real", "total_sales"
+    )
     return _leader(sales, "customer", "'Give %s an account manager of their own.'")
 
 
 def _leader(sales: DataFrame, kind: str, decision: str) -> DataFrame:
-    """The `name` with the highest `total_sales`, and its share."""
-    best = sales.selectExpr("max((total_sales, name)) AS best", "sum(total_sales) AS overall")
+    """The `name` with the highest `total_sales` that `is_real`, and its share of all sales."""
+    best = sales.selectExpr(
+        "max((total_sales, name)) FILTER (WHERE is_real AND name != '') AS best",
+        "sum(total_sales) AS overall",
+    )
     return _point(
-        best.withColumn("name", F.coalesce("best.name", F.lit(UNKNOWN))),
-        "try_divide(best.total_sales, overall)",
-        f"'The largest {kind} is %s, with %.1f%% of sales.', name, figure * 100",
-        f"format_string({decision}, name)",
+        best,
+        "try_divide(double(best.total_sales), overall)",
+        f"'The largest {kind} is %s, with %.1f%% of sales.', best.name, figure * 100",
+        f"format_string({decision}, best.name)",
     )

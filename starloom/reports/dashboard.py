@@ -42,12 +42,12 @@ def kpis(star: Star) -> DataFrame:
 
 def sales_by_country(star: Star) -> DataFrame:
     """Each country's orders, customers, sales, average ticket and share of all sales."""
-    regions = star.countries.groupBy("country_normalized").agg(F.min("region").alias("region"))
+    customers = F.count_distinct("cliente_id").alias("customers")
     return (
         star.facts.join(star.countries, "pais_key")
         .groupBy("country_normalized")
-        .agg(orders(), F.count_distinct("cliente_id").alias("customers"), total_sales())
-        .join(regions, "country_normalized")
+        .agg(orders(), customers, total_sales())
+        .join(_regions_with_facts(star), "country_normalized")
         .select(
             "country_normalized", "region", "orders", "customers", "total_sales",
             ratio("total_sales", "orders").alias("average_ticket"),
@@ -56,6 +56,12 @@ def sales_by_country(star: Star) -> DataFrame:
     )
 
 
+def _regions_with_facts(star: Star) -> DataFrame:
+    """For each country name, the least region among those of its rows that have facts."""
+    used = star.countries.join(star.facts.select("pais_key").distinct(), "pais_key")
+    return used.groupBy("country_normalized").agg(F.min("region").alias("region"))
+
+
 def top_productlines(star: Star, count: int = 5) -> DataFrame:
     """The best-selling product lines of each year, with their share of the year's sales."""
     by_line = (

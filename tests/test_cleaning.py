@@ -29,6 +29,8 @@ def test_quantities_are_cut_toward_zero_and_default_to_zero(spark):
     expected = {" 5 ": 5, "1e3": 1000, "+7": 7, ".5": 0, "2.9": 2, "-2.9": -2, "\u00a08\t": 8}
     expected |= dict.fromkeys(["1,234", "$5", "5d", "5f", "0x10", "1_000", "", "NaN", "٣", None], 0)
     expected |= {"2147483647.9": 2**31 - 1, "-2147483648.9": -(2**31), "2147483648": None}
+    expected |= {"2.99999999999999999": 2, "-.299999999999999999e1": -2, "12500E-2": 125}
+    expected |= {"-.99999999999999999999": 0, "1e-999999999": 0, "1e999999999": None}
     assert readings(spark, "quantityordered", expected) == expected
 
 

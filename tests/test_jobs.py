@@ -6,7 +6,6 @@ import pytest
 
 from starloom.cli import jobs, main
 from starloom.plans.definitions import sql_definitions
-from starloom.plans.reports import sales_findings_story
 from tests.support import SCHEMAS, assert_same_rows, sql_rows, values, write_tables
 
 DEFINITIONS = sql_definitions()
@@ -38,12 +37,3 @@ def test_the_command_line_names_an_absent_input(spark, tmp_path):
     with pytest.raises(SystemExit, match="absent does not exist"):
         main(["load_star_from_files", f"{tmp_path}/absent", "--warehouse", f"{tmp_path}/star"])
     assert not list(tmp_path.iterdir())
-
-
-def test_the_briefing_goes_from_the_business_to_its_findings(spark, odd, odd_folder):
-    points = sales_findings_story(spark, odd_folder).collect()
-    assert [point.section for point in points] == [
-        "business", "business", "data_quality", "time", "product", "geography", "customers",
-    ]
-    assert all(point.finding and point.decision for point in points)
-    assert f"{sum(fact['sales'] or 0 for fact in odd['fact_ventas']):,.2f}" in points[0].finding

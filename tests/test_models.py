@@ -172,3 +172,22 @@ def test_every_customer_gets_five_new_products_or_all_that_are_left(spark, odd_f
         assert [row.place for row in own] == list(range(1, min(5, len(eligible)) + 1))
         assert len({row.producto_key for row in own} & eligible) == len(own)
         assert all(row.bought_later == (row.producto_key in later[customer]) for row in own)
+
+
+def test_recommendations_do_not_depend_on_how_lines_are_numbered(spark, odd, odd_folder, tmp_path):
+    numbers = Random(0).sample(range(100_000), len(odd["fact_ventas"]))
+    facts = [fact | {"orderlinenumber": n} for fact, n in zip(odd["fact_ventas"], numbers)]
+    renumbered = write_tables(tmp_path, **odd | {"fact_ventas": facts})
+    expected = models.recommend_products(spark, odd_folder)
+    assert_same_rows(models.recommend_products(spark, renumbered), expected)
+
+
+def test_customers_that_lie_close_together_still_fill_all_segments(spark, tmp_path):
+    day = date_row(date(2024, 1, 1))
+    amounts = [Decimal(100_000 + step) for step in range(600)] + [Decimal(0)] * 50
+    facts = [
+        {"ordernumber": n, "cliente_id": str(n), "fecha_key": day["fecha_key"], "sales": sales}
+        for n, sales in enumerate(amounts)
+    ]
+    folder = write_tables(tmp_path, fact_ventas=facts, dim_fecha=[day])
+    assert {row.segment for row in models.segment_customers(spark, folder).collect()} == {1, 2, 3, 4, 5}

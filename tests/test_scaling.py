@@ -11,14 +11,14 @@ from starloom.cleaning import staging
 from starloom.cleaning.exports import clean_lines, first_records
 from starloom.cli import jobs
 from starloom.loads.exports import backfill, clean_file_lines
-from starloom.operators import joins
+from starloom.operators import itemsets, joins
 from starloom.plans.definitions import keyless_definitions, sql_definitions
 from starloom.quality.exports import cleaning_funnel, gate_counts
 from starloom.schema import PAIR
 from starloom.session import with_settings
 from starloom.sources.deliveries import extract, parse_files
 from starloom.sources.inputs import open_warehouse, read_deliveries, read_star
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, frame, sql_rows, values
 
 
 @pytest.fixture
@@ -66,6 +66,30 @@ def test_copies_are_dropped_before_they_meet_the_stored_pairs(
     assert "WindowGroupLimit" in on_the_way_up.rpartition("Exchange")[2]
 
 
+def test_the_duplicate_audit_shuffles_no_record_without_a_pair(
+    spark, odd_folder, plan_of, configure
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(jobs()["duplicate_line_audit"](spark, odd_folder))
+    before_the_shuffle = plan[: plan.index("FileScan")].rpartition("Exchange")[2]
+    assert re.search(r"Filter \(*_kept", before_the_shuffle)
+    assert "isnotnull(ordernumber" in before_the_shuffle and "coalesce(ordernumber" not in plan
+
+
+def test_a_set_with_a_rare_subset_is_dropped_before_it_is_counted(spark, monkeypatch):
+    counted, prune = [], itemsets._with_frequent_subsets
+
+    def watched(candidates, smaller, items):
+        counted.append(prune(candidates, smaller, items))
+        return counted[-1]
+
+    monkeypatch.setattr(itemsets, "_with_frequent_subsets", watched)
+    baskets = ["abc", "ab", "ac", "xyz", "xyz"]
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    itemsets.frequent_sets(frame(spark, "basket int, item string", rows), 2, max_size=3)
+    assert values(counted[0], "item_1", "item_2", "item_3") == [("x", "y", "z")] * 2
+
+
 def test_loads_and_compaction_write_facts_sorted_by_day(spark, odd_folder, tmp_path):
     warehouse = open_warehouse(spark, str(tmp_path), odd_folder)
     backfill(warehouse, spark.read.parquet(f"{odd_folder}/raw_ventas.parquet"))
