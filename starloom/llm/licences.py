@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import math
 import re
-import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -24,8 +23,10 @@ from starloom.llm.corpus import whole_text
 from starloom.llm.licence_templates import MARKS, NOTICES, Template
 from starloom.operators.columns import fence
 
-# Digits, small letters and everything beyond ASCII.
-LICENCE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of digits, letters and anything beyond ASCII. The other characters are listed one
+# by one, which Java turns into a table; ranges it would test in turn.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+LICENCE_WORD = f"[^{_SEPARATORS}]+"
 POSTINGS_PER_TEMPLATE = 3
 # Further key phrases may stand this many words outside the stretch that the notice would fill.
 SLACK_WORDS = 12
@@ -162,12 +163,11 @@ def _match(template: Column, start: Column) -> Column:
 
 
 def _words() -> Column:
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(LICENCE_WORD), 0)
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(LICENCE_WORD), 0)
 
 
 def _split(text: str) -> list[str]:
-    return re.findall(LICENCE_WORD, text.encode().lower().decode())
+    return re.findall(LICENCE_WORD, text.lower())
 
 
 def _literal(value: object, data_type: str) -> Column:
