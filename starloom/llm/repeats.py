@@ -13,13 +13,14 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import bwt
 from starloom.llm.corpus import text_bytes, workspace
 from starloom.llm.fingerprints import offsets_of, run_heads
 from starloom.llm.passages import PAGE, PLACE, route_passages
+from starloom.operators.columns import fence
 from starloom.operators.joins import as_lookup
 from starloom.operators.rows import first_per_key, union_all
 from starloom.storage.scratch import Scratch
@@ -34,7 +35,8 @@ CROWDED_BYTES = 1 << 20
 _DOCUMENT = ["id", "variant"]
 _SHARD = """bucket long, last binary, samples binary,
     id array<long>, variant array<int>, start array<int>, length array<int>"""
-_SPAN = "id long, variant int, start int, end int"
+# Until they are united, spans are single numbers: the start above 32 bits of end.
+_SPANS = "id long, variant int, spans array<long>"
 
 
 def mark_repeats(
@@ -105,19 +107,14 @@ def kept_bytes(text: Column, spans: Column, whole_characters: bool = False) -> C
 def _repeats(
     pieces: DataFrame, window: int, anchor: int, crowded_bytes: int, scratch: Scratch
 ) -> DataFrame:
-    """Spans, which may overlap, that cover the repeated windows of the pieces."""
+    """Rows of a document and `spans`, which may overlap, that cover the repeated windows."""
     passages = route_passages(pieces, window, anchor, scratch)
     # Equal passages are reduced to the earliest before they are shuffled; the others repeat it.
     distinct = scratch.table(first_per_key(passages, ["home", "text"], PLACE))
-    copies = (
-        passages.selectExpr(*PLACE, "home", "start + length(text) AS end")
-        .join(distinct.select(*PLACE, "home"), [*PLACE, "home"], "anti")
-        .drop("home")
-    )
     volumes = scratch.table(distinct.groupBy("home").agg(F.sum(F.length("text")).alias("bytes")))
     total, largest = volumes.agg(F.sum("bytes"), F.max("bytes")).first()
 
-    found = [copies]
+    found = [_later_copies(passages, distinct)]
     if anchor < window and (largest or 0) > crowded_bytes:
         # A very common anchor stands in many different passages. With whole windows as anchors,
         # only equal windows share a home, and those are reduced to one.
@@ -133,8 +130,20 @@ def _repeats(
         .groupBy("bucket", "shard")
         .applyInArrow(lambda rows: _transform_shard(rows), _SHARD)
     )
-    merged = transforms.groupBy("bucket").applyInArrow(lambda rows: _merge_shards(rows, window), _SPAN)
-    return union_all([*found, merged])
+    by_bucket = transforms.groupBy("bucket")
+    found.append(by_bucket.applyInArrow(lambda rows: _merge_shards(rows, window), _SPANS))
+    return union_all(found)
+
+
+def _later_copies(passages: DataFrame, distinct: DataFrame) -> DataFrame:
+    """By document, the spans of the passages that are not the earliest of their kind."""
+    span = "shiftleft(bigint(start), 32) + start + length(text)"
+    listed = [
+        passages.selectExpr(*_DOCUMENT, f"{span} AS passage"),
+        distinct.selectExpr(*_DOCUMENT, f"{span} AS earliest"),
+    ]
+    later = F.array_except(F.collect_set("passage"), F.collect_set("earliest"))
+    return union_all(listed).groupBy(*_DOCUMENT).agg(later.alias("spans"))
 
 
 def _transform_shard(passages: pa.Table) -> pa.Table:
@@ -177,26 +186,38 @@ def _merge_shards(shards: pa.Table, window: int) -> pa.Table:
 
     first = later[np.diff(later, prepend=-window - 1) > window]
     last = later[np.diff(later, append=np.iinfo(np.int64).max) > window]
+    spans = first << 32 | (last + window) & 0xFFFFFFFF
+    heads = np.flatnonzero(run_heads(first >> 32))
+    owners = documents[first[heads] >> 32]
     return pa.table(
         {
-            "id": documents[first >> 32, 0],
-            "variant": documents[first >> 32, 1].astype(np.int32),
-            "start": first.astype(np.int32),
-            "end": (last + window).astype(np.int32),
+            "id": owners[:, 0],
+            "variant": owners[:, 1].astype(np.int32),
+            "spans": pa.ListArray.from_arrays(np.append(heads, len(spans)), spans),
         }
     )
 
 
-def _maximal_spans(spans: DataFrame) -> DataFrame:
-    """Unite the spans of each document that overlap or touch, into one ascending array."""
-    ordered = Window.partitionBy(*_DOCUMENT).orderBy("start", "end")
-    reached = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.distinct()
-        .withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
-        .withColumn("run", F.count_if("opens").over(ordered))
-        .groupBy(*_DOCUMENT, "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+def _maximal_spans(found: DataFrame) -> DataFrame:
+    """Unite the spans of each document that overlap or touch, into one ascending array.
+
+    With starts and ends sorted separately, a gap is where a start lies beyond the end before it.
+    """
+    bounds = (
+        found.groupBy(*_DOCUMENT)
+        .agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        .where("size(spans) > 0")
+        .selectExpr(
+            *_DOCUMENT,
+            "sort_array(transform(spans, span -> int(shiftright(span, 32)))) AS starts",
+            "sort_array(transform(spans, span -> int(span & 4294967295))) AS ends",
+        )
+    )
+    return fence(bounds).selectExpr(
+        *_DOCUMENT,
+        """zip_with(
+            filter(starts, (start, i) -> nvl(start > get(ends, i - 1), true)),
+            filter(ends, (end, i) -> nvl(get(starts, i + 1) > end, true)),
+            (start, end) -> struct(start, end)
+        ) AS spans""",
     )
