@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 import starloom
 from starloom.functions.csv_text import CHARSETS
+from starloom.loads.tasks import UnknownRun
 from starloom.plans import intake, loads, models, quality, reports, streams
 from starloom.session import build_session
 from starloom.sources.inputs import CHARSET_SETTING
@@ -57,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session({CHARSET_SETTING: charset} if charset else None)
     try:
         result = jobs()[job](spark, **options)
-    except (FileNotFoundError, LoadRefused, ConcurrentChange) as error:
+    except (FileNotFoundError, LoadRefused, ConcurrentChange, UnknownRun) as error:
         raise SystemExit(f"{job}: {error}") from error
     if save:
         result.write.parquet(save)

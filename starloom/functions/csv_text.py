@@ -26,9 +26,9 @@ def decoded(content: str, charset: str) -> str:
     END"""
 
 
-def without_byte_order_mark(text: str) -> str:
-    """The text without a leading U+FEFF."""
-    return f"IF(startswith({text}, '\ufeff'), substring({text}, 2), {text})"
+def without_byte_order_mark(content: str) -> str:
+    """Bytes without the three that some programs put first, whichever charset they then write."""
+    return f"IF(substring({content}, 1, 3) = X'EFBBBF', substring({content}, 4), {content})"
 
 
 def records(text: str) -> str:
@@ -47,11 +47,17 @@ def has_long_record(text: str, width: str) -> str:
     return f"({text} NOT RLIKE concat(r'{start}', {width} - 1, r'{end}'))"
 
 
-def fields(record: str) -> str:
-    """The fields of a record as an array, without their quoting."""
+def fields(record: str, with_nulls: bool = False) -> str:
+    """The fields of a record as an array, without their quoting.
+
+    `with_nulls`, an empty field is null unless it is quoted.
+    """
     written = f"regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1)"
-    with_quotes = f"transform({written}, field -> {_unquoted('field')})"
-    return f"""IF(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
+    plain, value = f"split({record}, ',')", _unquoted("field")
+    if with_nulls:
+        plain = f"transform({plain}, field -> IF(field = '', NULL, field))"
+        value = f"IF(field = '', NULL, {value})"
+    return f"""IF(contains({record}, '"'), transform({written}, field -> {value}), {plain})"""
 
 
 def _unquoted(field: str) -> str:
@@ -69,12 +75,13 @@ def column_names(header: str) -> str:
     return f"transform({fields(header)}, name -> lower(btrim(name, '{WHITE_SPACE}')))"
 
 
-def first_problem(header: str, undecodable: str, open_quote: str, long_record: str) -> str:
-    """The first reason why a file cannot be read, or null if it can."""
-    return f"""CASE
-        WHEN {undecodable} THEN 'charset'
-        WHEN {header} IS NULL THEN 'no_header'
-        WHEN {open_quote} THEN 'open_quote'
-        WHEN size(array_distinct({header})) < size({header}) THEN 'repeated_name'
-        WHEN {long_record} THEN 'long_record'
-    END"""
+def header_faults(header: str, long_record: str) -> dict[str, str]:
+    """By name, the conditions under which a file's fields cannot be found by its header."""
+    repeated_name = f"size(array_distinct({header})) < size({header})"
+    return {"repeated_name": repeated_name, "long_record": long_record}
+
+
+def first_problem(**conditions: str) -> str:
+    """The name of the first condition that holds, or null if a file can be read."""
+    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in conditions.items())
+    return f"CASE {cases} END"

@@ -19,14 +19,14 @@ from starloom.operators.joins import without_keys
 from starloom.operators.rows import no_rows
 from starloom.schema import FACTS, Table
 from starloom.session import run_together
-from starloom.sources.deliveries import extract, parse_files
+from starloom.sources.deliveries import extract, parse_files, with_origin
 from starloom.storage.scratch import Scratch
 from starloom.storage.warehouse import Load, Warehouse
 
 ROW_ORDER = ("row_id",)
 FILE_ORDER = ("file_id", "record_no")
 
-_STAR_NAMES = {"customer_id": "cliente_id", "country": "country_normalized"}
+STAR_NAMES = {"customer_id": "cliente_id", "country": "country_normalized"}
 
 
 def insert_members(load: Load, lines: DataFrame, order: Sequence[str] = ROW_ORDER) -> None:
@@ -47,7 +47,7 @@ def load_lines(warehouse: Warehouse, lines: DataFrame) -> None:
         return
     with warehouse.begin() as load:
         insert_members(load, lines)
-        insert_facts(load, lines.withColumnsRenamed(_STAR_NAMES))
+        insert_facts(load, lines.withColumnsRenamed(STAR_NAMES))
 
 
 def backfill(warehouse: Warehouse, records: DataFrame) -> None:
@@ -78,13 +78,14 @@ def insert_file_lines(load: Load, lines: DataFrame) -> DataFrame:
     if lines.isEmpty():
         return no_rows(lines.sparkSession, f"{FACTS.schema}, file_id bigint, record_no bigint")
     insert_members(load, lines, FILE_ORDER)
-    return insert_facts(load, lines.withColumnsRenamed(_STAR_NAMES), FILE_ORDER)
+    return insert_facts(load, lines.withColumnsRenamed(STAR_NAMES), FILE_ORDER)
 
 
 def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Load delivered files, each wholly or not at all; returns the new facts with their `file_id`.
 
-    A file that is unreadable or has an unfit line changes nothing and is listed in the quarantine.
+    A file that is unreadable or has an unfit line changes nothing. It is added to the list in
+    the quarantine, which so holds the refusals of all loads.
     """
     # An unreadable file passes through the cleaning as one unfit row that has its problem.
     records = extract(parse_files(files)).where("record_no > 0 OR problem IS NOT NULL")
@@ -93,10 +94,11 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     with Scratch(warehouse.spark) as scratch, warehouse.begin() as load:
         lines = scratch.table(star_values(kept, *FILE_ORDER, "problem", "unfit"))
         refused = lines.where("unfit").select("file_id", "problem").fillna("unfit_line").distinct()
-        refused_runs = files.select("file_id", "run_id").join(refused, "file_id")
+        runs = with_origin(files).select("file_id", "run_id", "origin")
+        refused_runs = runs.join(refused, "file_id")
         added, _ = run_together(
             warehouse.spark,
             lambda: insert_file_lines(load, without_keys(lines, refused.select("file_id"))),
-            lambda: warehouse.set_aside("refused_files", refused_runs),
+            lambda: warehouse.quarantine.extend_table("refused_files", refused_runs, ["origin"]),
         )
     return added

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import MONEY_TOTAL, money_sum
+from starloom.operators.joins import as_lookup
+from starloom.operators.rows import union_all
 from starloom.schema import DIMENSIONS, FACTS, PRODUCTS, Table
 from starloom.star import Star
 from starloom.storage.scratch import checkpoint
@@ -18,6 +20,10 @@ WIDE_COLUMNS = (
     "quantityordered", "priceeach", "sales", "status", "dealsize",
 )
 
+# A table beside the star: the days on which a version changed stored facts.
+CORRECTED_DAYS = "corrected_days"
+
+_CORRECTED = "fecha_key bigint, star_version int"
 _MONTH = ["anio", "mes"]
 _SUMMARY = (
     "anio int, mes int, productline string, order_lines bigint, "
@@ -40,8 +46,9 @@ def wide_sales(star: Star) -> DataFrame:
 class MonthlySummary:
     """Lines and sales by month and product line, stored at `location` and kept up with a star.
 
-    The summary remembers the version of the star that it shows. A refresh reads only the facts
-    published since, and writes only the months that they fall in.
+    The summary remembers the version of the star that it shows, and its highest fact key. A
+    refresh adds the facts above that key to their months. It counts a month anew only if its
+    stored facts were corrected, got their date row, or had their product moved to another line.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -54,43 +61,76 @@ class MonthlySummary:
 
     def refresh(self, warehouse: Warehouse) -> None:
         """Catch up with the warehouse. Without a new version there is nothing to do."""
-        latest = warehouse.version()
-        star, stamp = warehouse.star(latest.number), {"star_version": F.lit(latest.number)}
+        load = warehouse.begin()
+        latest, star = load.draft.number, warehouse.star(load.draft.number)
         with Draft(self._spark, self._location) as summary:
-            shown = warehouse.version(summary.marks.get("star_version", 0))
-            if shown.number == latest.number:
+            marks = summary.marks
+            if marks.get("star_version", 0) == latest:
                 return
-            added = warehouse.added_between(FACTS, shown, latest) if shown.number else None
-            # An upsert may have moved products to other lines, which affects any month.
-            if added is None or warehouse.added_between(PRODUCTS, shown, latest) is None:
-                months = _summarise(star.facts, star).withColumn("added_lines", F.expr("0L"))
-                summary.replace("months", months.withColumns(stamp))
+            highest, stamp = load.highest_key(FACTS), {"star_version": F.lit(latest)}
+            if "built_up_to" in marks:
+                changed = _changed_months(warehouse, latest, summary)
+                summary.append("months", changed.withColumns(stamp))
             else:
-                months = _add(_current_months(summary), checkpoint(_summarise(added, star)))
-                summary.append("months", months.withColumns(stamp))
-            summary.marks["star_version"] = latest.number
+                summary.replace("months", _summarise(star.facts, star, highest).withColumns(stamp))
+                marks["built_up_to"] = highest
+            marks |= {"star_version": latest, "shown_up_to": highest}
             summary.publish()
 
 
-def _summarise(facts: DataFrame, star: Star) -> DataFrame:
+def _changed_months(warehouse: Warehouse, latest: int, summary: Version) -> DataFrame:
+    """The new figures of every month in which something changed since the summary's version."""
+    star, marks = warehouse.star(latest), summary.marks
+    shown_facts = star.facts.where(F.col(FACTS.key) <= marks["shown_up_to"])
+    stale = _stale_days(warehouse, marks["star_version"], latest, shown_facts)
+    stale_months = checkpoint(star.dates.join(stale, "fecha_key", "semi").select(_MONTH).distinct())
+    recounted = _on_days(shown_facts, star.dates.join(stale_months, _MONTH))
+    new_facts = star.facts.where(F.col(FACTS.key) > marks["shown_up_to"])
+    gained = checkpoint(_summarise(new_facts.union(recounted), star, marks["built_up_to"]))
     return (
-        facts.join(star.dates, "fecha_key")
-        .join(star.products, "producto_key")
+        _current_months(summary)
+        .join(gained, _MONTH, "semi")
+        .join(stale_months, _MONTH, "anti")
+        .unionByName(gained)
         .groupBy(*_MONTH, "productline")
-        .agg(F.count("*").alias("order_lines"), money_sum("sales").alias("total_sales"))
+        .agg(
+            F.sum("order_lines").alias("order_lines"),
+            money_sum("total_sales").alias("total_sales"),
+            F.sum("added_lines").alias("added_lines"),
+        )
     )
 
 
-def _add(months: DataFrame, gained: DataFrame) -> DataFrame:
-    """The new figures of the months that gained lines."""
+def _stale_days(warehouse: Warehouse, shown: int, latest: int, facts: DataFrame) -> DataFrame:
+    """The days on which some of the facts count differently now than in the version shown."""
+    before, after = warehouse.star(shown), warehouse.star(latest)
+    version = warehouse.version(latest)
+    affected = [
+        _on_days(facts, after.dates.join(before.dates, "fecha_key", "anti")),
+        version.read(CORRECTED_DAYS, _CORRECTED).where(F.col("star_version") > shown),
+    ]
+    if warehouse.added_between(PRODUCTS, warehouse.version(shown), version) is None:
+        old, new = (star.products.select("producto_key", "productline") for star in (before, after))
+        if not (moved := as_lookup(old.subtract(new))).isEmpty():
+            affected.append(facts.join(moved, "producto_key", "semi"))
+    return union_all(rows.select("fecha_key") for rows in affected).distinct()
+
+
+def _on_days(facts: DataFrame, days: DataFrame) -> DataFrame:
+    """The facts of some days. Days are few, and as a list they let the scan skip all others."""
+    keys = [day.fecha_key for day in days.select("fecha_key").collect()]
+    return facts.where(F.col("fecha_key").isin(keys))
+
+
+def _summarise(facts: DataFrame, star: Star, built_up_to: int) -> DataFrame:
     return (
-        months.join(gained, _MONTH, "semi")
-        .unionByName(gained.withColumn("added_lines", F.col("order_lines")))
+        facts.join(star.dates, "fecha_key")
+        .join(star.products, "producto_key")
         .groupBy(*_MONTH, "productline")
         .agg(
-            F.sum("order_lines").alias("order_lines"),
-            money_sum("total_sales").alias("total_sales"),
-            F.sum("added_lines").alias("added_lines"),
+            F.count("*").alias("order_lines"),
+            money_sum("sales").alias("total_sales"),
+            F.count_if(F.col(FACTS.key) > built_up_to).alias("added_lines"),
         )
     )
 

@@ -61,32 +61,41 @@ def export_members(lines: DataFrame, order: Sequence[str]) -> dict[Table, DataFr
     }
 
 
+def unstored(
+    facts: DataFrame, lines: DataFrame, order: Sequence[str] = (), *apart: str
+) -> DataFrame:
+    """The lines whose pair no fact has.
+
+    If a pair can occur twice, `order` says which line is first. Only that one is kept, or one for
+    each value of the columns `apart`.
+    """
+    firsts = first_per_key(lines, [*PAIR, *apart], order) if order else lines
+    return firsts.join(stored_keys(facts, PAIR, sought=lines), list(PAIR), "anti")
+
+
 def insert_facts(
     load: Load,
     lines: DataFrame,
     order: Sequence[str] = (),
     default_country: int | None = None,
-    rivals: DataFrame | None = None,
+    are_new: bool = False,
 ) -> DataFrame:
-    """Insert the lines whose pair is new, pointing them at the dimensions as the load has them.
+    """Insert the `unstored` lines, pointing them at the dimensions as the load has them.
 
-    `lines` have orderdate, productcode, cliente_id and country_normalized. If a pair can occur
-    twice, `order` says which line is first; the new facts are returned with those columns.
-    A line whose product is absent, or whose country is and has no default key, gets a null key,
-    for which the load is refused. `rivals` are the stored facts whose pair a line may have, if
-    that is known to be fewer than all.
+    `lines` have orderdate, productcode, cliente_id and country_normalized. The new facts are
+    returned with the columns `order`. A line whose product is absent, or whose country is and has
+    no default key, gets a null key, for which the load is refused. For lines that `are_new`, one
+    for each pair, the stored facts are not searched again.
     """
-    stored, products, countries, _ = run_together(
+    new, products, countries, _ = run_together(
         lines.sparkSession,
-        lambda: stored_keys(load[FACTS] if rivals is None else rivals, PAIR, sought=lines),
+        lambda: lines if are_new else unstored(load[FACTS], lines, order),
         lambda: as_lookup(load.key_lookup(PRODUCTS)),
         lambda: as_lookup(load.key_lookup(COUNTRIES)),
         lambda: load.highest_key(FACTS),
     )
     facts = (
-        (first_per_key(lines, PAIR, order) if order else lines)
-        .join(stored, list(PAIR), "anti")
-        .join(products, "productcode", "left")
+        new.join(products, "productcode", "left")
         .join(countries, "country_normalized", "left")
         .withColumn("fecha_key", date_key("orderdate"))
         .withColumn("pais_key", F.coalesce("pais_key", F.lit(default_country)))

@@ -1,9 +1,10 @@
 """Extract, transform and load as three tasks that an orchestrator starts and retries one by one.
 
-Each delivered file is a run. A task takes all the runs that wait for it in one pass and publishes
-its hand-off together with its progress, so it either has happened or has not. Hand-offs are
-Parquet, which keeps types, empty text and accents. Their rows are scoped by `run_folder`; runs
-share physical files, because a folder for each of millions of small runs would choke the storage.
+Each delivered file is a run. A task takes all the runs that wait for it, or one named run, in one
+pass, and then publishes a row per run, so it either has happened or has not. Hand-offs are
+Parquet, which keeps types, empty text and accents. Their rows are scoped by `run_folder`. Runs
+share physical folders, because one for each of millions of small runs would choke the storage;
+a run's row says which folder is its own.
 """
 
 from __future__ import annotations
@@ -12,20 +13,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.cleaning.exports import clean_copy
-from starloom.functions.measures import or_zero
+from starloom.functions.measures import MONEY_TOTAL, as_total, or_zero
 from starloom.loads.exports import clean_file_lines, insert_file_lines
-from starloom.operators.joins import as_lookup, without_keys
-from starloom.operators.rows import no_rows
+from starloom.operators.joins import as_lookup
+from starloom.operators.rows import no_rows, union_all
 from starloom.schema import REQUIRED_COLUMNS, text_schema
 from starloom.sources import deliveries
-from starloom.storage.outputs import Outputs
+from starloom.storage.files import OwnFolders
+from starloom.storage.outputs import CSV_FORMAT, Outputs
 from starloom.storage.versions import Draft, Version
 from starloom.storage.warehouse import Warehouse
 
-_RUN = "file_id bigint, run_folder string"
-_RAW = f"{_RUN}, problem string, record_no bigint, {text_schema(REQUIRED_COLUMNS)}"
-_OUTCOMES = f"{_RUN}, outcome string, extracted bigint, cleaned bigint"
-_LOG = f"{_OUTCOMES}, facts_added bigint"
+CLEAN_COPY = "sales_data_clean"
+
+_SCOPE = "file_id bigint, run_folder string"
+_RUN = f"{_SCOPE}, run_id string"
+_RAW = f"{_SCOPE}, problem string, record_no bigint, {text_schema(REQUIRED_COLUMNS)}"
+_OUTCOME = "outcome string, extracted bigint, cleaned bigint"
+_LOG = f"{_SCOPE}, {_OUTCOME}, facts_added bigint, sales_added {MONEY_TOTAL}"
+# By task, the row that it publishes for each run that it has done.
+_DONE = {
+    "extracted": f"{_RUN}, origin string, hand_off string",
+    "transformed": f"{_RUN}, {_OUTCOME}, hand_off string",
+    "finished": _RUN,
+}
+
+
+class UnknownRun(LookupError):
+    """A task was started for a run that was never extracted."""
 
 
 def run_folder(run_id: Column | str) -> Column:
@@ -40,70 +55,150 @@ class LoadTasks:
         self._warehouse = warehouse
         self._spark = warehouse.spark
         self._location = f"{warehouse.location}/tmp"
+        self._own_hand_offs: dict[str, OwnFolders] = {}
 
     def extract(self, files: DataFrame) -> None:
-        """Write the raw hand-off of the runs that have none yet."""
-        with Draft(self._spark, self._location) as hand_offs:
-            if hand_offs.number:
-                done = hand_offs.read("raw", _RAW).where("record_no = 0")
-                run = ["file_id", "run_folder"]
-                files = files.withColumn("run_folder", run_folder("run_id"))
-                files = files.join(as_lookup(done.select(run)), run, "anti")
-            if not files.isEmpty():
-                raw = deliveries.extract(deliveries.parse_files(files))
-                raw = raw.withColumn("run_folder", run_folder("run_id"))
-                hand_offs.append("raw", raw.drop("run_id", "received_at"))
-                hand_offs.publish()
-
-    def transform(self) -> None:
-        """Clean the runs that were extracted since the last time, and settle their outcomes."""
-        with Draft(self._spark, self._location) as hand_offs:
-            done = len(hand_offs.folders.get("clean", []))
-            for folder in hand_offs.folders.get("raw", [])[done:]:
-                raw = hand_offs.read("raw", _RAW, [folder])
-                clean = hand_offs.append("clean", clean_file_lines(raw))
-                hand_offs.append("outcomes", _outcomes(raw, self._clean(clean)))
-                hand_offs.publish()
-
-    def load(self, outputs: Outputs) -> None:
-        """Load the runs cleaned since the last time, then overwrite the CSV copy of their lines."""
-        with Draft(self._spark, self._location) as hand_offs:
-            waiting = zip(*(hand_offs.folders.get(name, []) for name in ("clean", "outcomes")))
-            for number, (clean, outcomes) in enumerate(waiting, start=1):
-                if number <= hand_offs.marks.get("finished", 0):
-                    continue
-                runs = hand_offs.read("outcomes", _OUTCOMES, [outcomes])
-                refused = runs.where("outcome = 'refused'").select("file_id")
-                lines = without_keys(self._clean(clean), refused)
-                self._publish(number, runs, lines)
-                if not lines.isEmpty():
-                    outputs.overwrite_csv("sales_data_clean", clean_copy(lines))
-                hand_offs.marks["finished"] = number
-                hand_offs.publish()
+        """Write the raw hand-off of the runs that were never extracted."""
+        with Draft(self._spark, self._location) as state:
+            files = deliveries.unknown_deliveries(files, _done(state, "extracted"))
+            if files is not None:
+                scoped = {"run_folder": run_folder("run_id")}
+                raw = deliveries.extract(deliveries.parse_files(files)).withColumns(scoped)
+                hand_off = self._hand_off("raw", raw.drop("run_id", "received_at"))
+                runs = files.select("file_id", "run_id", "origin").withColumns(scoped)
+                state.append("extracted", runs.withColumn("hand_off", F.lit(hand_off)))
+                state.publish()
+
+    def transform(self, run_id: str | None = None) -> None:
+        """Clean the extracted runs that wait, or those named `run_id`, and settle each outcome."""
+        with Draft(self._spark, self._location) as state:
+            runs, folders = _waiting(state, "extracted", "transformed", run_id)
+            if folders:
+                raw = self._read(folders, _RAW).join(runs, "file_id", "semi")
+                hand_off = self._hand_off("clean", clean_file_lines(raw))
+                outcomes = _outcomes(raw, self._read([hand_off]))
+                named = outcomes.join(runs.select("file_id", "run_id"), "file_id")
+                state.append("transformed", named.withColumn("hand_off", F.lit(hand_off)))
+                state.publish()
+
+    def load(self, outputs: Outputs, run_id: str | None = None, copy_all: bool = True) -> None:
+        """Load the cleaned runs that wait, or those named `run_id`, and overwrite the clean copy.
+
+        The copy gets the lines of all these runs, or else those of the last that wasn't rejected.
+        """
+        with Draft(self._spark, self._location) as state:
+            runs, folders = _waiting(state, "transformed", "finished", run_id)
+            if not folders:
+                return
+            lines = self._read(folders).join(runs.where("outcome = 'loaded'"), "file_id", "semi")
+            self._publish(runs, lines)
+            last = runs.where("outcome IN ('loaded', 'empty')").agg(F.max("file_id")).first()[0]
+            if last is not None:
+                copied = lines if copy_all else lines.where(F.col("file_id") == last)
+                outputs.overwrite_csv(CLEAN_COPY, clean_copy(copied))
+                state.marks["last_copied"] = last
+            state.append("finished", runs.select("file_id", "run_id", "run_folder"))
+            state.publish()
+        self._retire(state)
 
     def log(self) -> DataFrame:
         """What each finished run did."""
         return self._warehouse.version().read("run_log", _LOG)
 
+    def states(self, outputs: Outputs) -> DataFrame:
+        """Every run's `state`, what it added, and its lines in a clean copy of the last run."""
+        state = Version(self._spark, self._location)
+        unfinished, folders = _waiting(state, "extracted", "finished")
+        files = self._read(folders, _RAW).where("problem IS NOT NULL")
+        unreadable = files.join(unfinished, "file_id", "semi").select("file_id", "problem")
+        copy_lines = F.lit(0)
+        if "last_copied" in state.marks:
+            reader = self._spark.read.options(**CSV_FORMAT, multiLine=True)
+            count = reader.csv(outputs.folder(CLEAN_COPY)).count()
+            copy_lines = or_zero(F.when(F.col("file_id") == state.marks["last_copied"], count))
+        runs = _done(state, "extracted").join(unreadable, "file_id", "left")
+        return runs.join(self.log(), "file_id", "left").select(
+            "file_id",
+            "run_id",
+            F.expr("nvl(outcome, IF(problem IS NULL, 'waiting', 'unreadable')) AS state"),
+            or_zero("facts_added").alias("facts_added"),
+            as_total("sales_added").alias("sales_added"),
+            copy_lines.cast("bigint").alias("copy_lines"),
+        )
+
+    def locate(self, run_id: str) -> tuple[list[str], list[str]]:
+        """The folders that hold the raw and the clean hand-off of a run that is not yet loaded."""
+        state = Version(self._spark, self._location)
+        raw, clean = (
+            [f"{self._location}/{name}" for name in _waiting(state, task, "finished", run_id)[1]]
+            for task in ("extracted", "transformed")
+        )
+        return raw, clean
+
     def hand_offs(self, run_id: str) -> tuple[DataFrame, DataFrame]:
-        """The raw records and the clean lines of one run, as far as they are written."""
-        version = Version(self._spark, self._location)
-        raw = version.read("raw", _RAW).where("record_no > 0").drop("problem")
-        folders = version.folders.get("clean")
-        clean = self._clean(*folders) if folders else clean_file_lines(no_rows(self._spark, _RAW))
-        own = F.col("run_folder") == run_folder(F.lit(run_id))
-        return raw.where(own), clean_copy(clean.where(own), "record_no")
-
-    def _clean(self, *folders: str) -> DataFrame:
-        return self._spark.read.parquet(*(f"{self._location}/clean/{name}" for name in folders))
-
-    def _publish(self, number: int, runs: DataFrame, lines: DataFrame) -> None:
+        """The raw records and the clean lines of such a run, as far as they are written."""
+        raw, clean = self.locate(run_id)
+        nothing, own = no_rows(self._spark, _RAW), F.col("run_folder") == run_folder(F.lit(run_id))
+        records = self._spark.read.parquet(*raw) if raw else nothing
+        lines = self._spark.read.parquet(*clean) if clean else clean_file_lines(nothing)
+        records = records.where(own).where("record_no > 0").drop("problem")
+        return records, clean_copy(lines.where(own), "record_no")
+
+    def _hand_off(self, kind: str, rows: DataFrame) -> str:
+        """Write rows to a new folder, and return its name below the tasks' location."""
+        own = OwnFolders(self._spark)
+        rows.write.parquet(folder := own.new(f"{self._location}/{kind}-"))
+        self._own_hand_offs[name := folder.rpartition("/")[2]] = own
+        return name
+
+    def _read(self, folders: list[str], schema: str | None = None) -> DataFrame:
+        if not folders:
+            return no_rows(self._spark, schema)
+        reader = self._spark.read.schema(schema) if schema else self._spark.read
+        return reader.parquet(*(f"{self._location}/{name}" for name in folders))
+
+    def _publish(self, runs: DataFrame, lines: DataFrame) -> None:
         """The log goes out with the star, so a retry cannot log a loaded run as adding nothing."""
         with self._warehouse.begin() as load:
-            if len(load.draft.folders.get("run_log", [])) < number:
-                added = insert_file_lines(load, lines).groupBy("file_id").count()
-                log = runs.join(added, "file_id", "left")
-                load.draft.append("run_log", log.withColumn("facts_added", or_zero("count")))
+            if "run_log" in load.draft.folders:
+                runs = as_lookup(runs.join(load.draft.read("run_log", _LOG), "file_id", "anti"))
+                lines = lines.join(runs, "file_id", "semi")
+                if runs.isEmpty():
+                    return
+            added = insert_file_lines(load, lines).groupBy("file_id")
+            added = added.agg(F.expr("count(*) AS facts_added"), F.sum("sales").alias("sales"))
+            totals = {"facts_added": or_zero("facts_added"), "sales_added": as_total("sales")}
+            log = runs.join(added, "file_id", "left").withColumns(totals)
+            load.draft.append("run_log", log.drop("sales", "hand_off"))
+
+    def _retire(self, state: Version) -> None:
+        """Remove the hand-offs that this object wrote itself and no unfinished run needs."""
+        if self._own_hand_offs:
+            written = union_all([_done(state, "extracted"), _done(state, "transformed")])
+            needed = written.join(_done(state, "finished"), "file_id", "anti")
+            for name in self._own_hand_offs.keys() - _folders(needed):
+                self._own_hand_offs.pop(name).remove()
+
+
+def _done(state: Version, task: str) -> DataFrame:
+    return state.read(task, _DONE[task])
+
+
+def _folders(runs: DataFrame) -> list[str]:
+    return [run.hand_off for run in runs.select("hand_off").distinct().collect()]
+
+
+def _waiting(
+    state: Version, done: str, to_do: str, run_id: str | None = None
+) -> tuple[DataFrame, list[str]]:
+    """The runs that one task has done and a later one has not, and their hand-offs."""
+    runs = _done(state, done)
+    if run_id is not None:
+        if _done(state, "extracted").where(F.col("run_id") == run_id).isEmpty():
+            raise UnknownRun(f"No run named {run_id!r} was extracted")
+        runs = runs.where(F.col("run_id") == run_id)
+    runs = as_lookup(runs.join(_done(state, to_do), "file_id", "anti"))
+    return runs, _folders(runs)
 
 
 def _outcomes(raw: DataFrame, clean: DataFrame) -> DataFrame:

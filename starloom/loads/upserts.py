@@ -34,7 +34,7 @@ def merge_batches(
         run_together(
             warehouse.spark,
             lambda: warehouse.set_aside(dimension.name, aside),
-            lambda: load.upsert(dimension, latest),
+            lambda: load.upsert(dimension, latest.drop("batch_no")),
         )
     merged = _with_change(dimension, before, warehouse.star()[dimension])
     return merged.join(latest.selectExpr(*key, "batch_no AS last_batch"), key, "left")

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import as_lookup
 from starloom.operators.rows import union_all
 from starloom.schema import Field, Table
 
@@ -70,3 +71,20 @@ def check_references(facts: DataFrame, dimensions: Mapping[Table, DataFrame]) ->
     ]
     usage = union_all(entries).groupBy("tabla", *(table.key for table in dimensions))
     return usage.agg(*map(F.expr, by_key)).groupBy("tabla").agg(*map(F.expr, by_table))
+
+
+def orphan_facts(facts: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
+    """The `orphan_facts` of `check_references` alone, for few facts and large dimensions.
+
+    The dimensions are searched for the distinct keys of the facts instead of being shuffled.
+    """
+    key = ["tabla", "key"]
+    pairs = ", ".join(f"'{table.name}', string({table.key})" for table in dimensions)
+    used = facts.selectExpr(f"explode(map({pairs})) AS (tabla, key)").groupBy(key).count()
+    used = as_lookup(used)
+    members = union_all(
+        rows.selectExpr(f"'{table.name}' AS tabla", f"string({table.key}) AS key", "0L AS count")
+        for table, rows in dimensions.items()
+    )
+    unmatched = members.join(used, key, "semi").union(used).groupBy(key).agg(F.min("count"))
+    return unmatched.groupBy("tabla").agg(F.sum("min(count)").alias("orphan_facts"))

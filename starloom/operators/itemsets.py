@@ -75,7 +75,9 @@ def _grow(occurrences: DataFrame, items: list[str]) -> DataFrame:
     return united.where(F.col(last) < F.col(added)).drop("salt")
 
 
-def _with_frequent_subsets(candidates: DataFrame, smaller: DataFrame, items: list[str]) -> DataFrame:
+def _with_frequent_subsets(
+    candidates: DataFrame, smaller: DataFrame, items: list[str]
+) -> DataFrame:
     """The candidates all of whose subsets are frequent. `_grow` vouches for two of those."""
     for left_out in items[:-2]:
         subset = [item for item in items if item != left_out]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,10 @@ from starloom.storage.scratch import checkpoint
 
 # Nothing larger is broadcast, and nothing at all in a session that has turned broadcasts off.
 BROADCAST_BYTES = 32 << 20
+# A scan is given at most so many ranges of keys to look for.
+MOST_RANGES = 32
+
+_MOST_CELLS = 4096
 _ROW_OVERHEAD = 32
 
 
@@ -37,23 +42,50 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return checkpoint(rows.join(keys.hint("merge"), keys.columns, "anti"))
 
 
-def stored_keys(stored: DataFrame, key: Sequence[str], sought: DataFrame) -> DataFrame:
-    """The integer keys of a table that may be far larger than the rows `sought` in it.
+def stored_rows(stored: DataFrame, key: Sequence[str], sought: DataFrame) -> DataFrame:
+    """The rows of a huge table that may have the integer key of one of the rows `sought`.
 
-    An anti join would shuffle all stored keys even for ten new rows. Here the scan skips what
-    lies outside their range, and keeps only the keys sought if those are few enough to broadcast.
+    A join would shuffle all stored keys even for ten new rows. Here the scan skips what lies
+    outside the ranges that they occupy, and keeps only the keys sought if those are few enough
+    to broadcast.
     """
     sought = sought.selectExpr(*key)
-    count, low, high = sought.selectExpr("count(*)", f"min({key[0]})", f"max({key[0]})").first()
-    stored = stored.selectExpr(*key).where(F.col(key[0]).between(low, high))
+    ranges, count = _occupied_ranges(sought, key[0])
+    within = " OR ".join(f"{key[0]} BETWEEN {low}L AND {high}L" for low, high in ranges)
+    stored = stored.where(within or "false")
     if count * (8 * len(key) + _ROW_OVERHEAD) <= _broadcast_limit(sought):
         return stored.join(F.broadcast(sought), list(key), "semi")
     return stored.hint("merge")
 
 
+def stored_keys(stored: DataFrame, key: Sequence[str], sought: DataFrame) -> DataFrame:
+    """The keys of `stored_rows`."""
+    return stored_rows(stored.selectExpr(*key), key, sought)
+
+
+def _occupied_ranges(rows: DataFrame, column: str) -> tuple[list[tuple[int, int]], int]:
+    """A few ranges that cover a column and leave out its widest gaps, and its number of values.
+
+    One resent line from years ago thus adds a range of its own instead of widening the only one.
+    """
+    values = rows.where(F.col(column).isNotNull())
+    for shift in range(8, 64, 6):
+        grouped = values.groupBy(F.shiftright(column, shift).alias("cell"))
+        extents = grouped.agg(F.min(column).alias("low"), F.max(column).alias("high"), F.count("*"))
+        if len(cells := extents.orderBy("cell").take(_MOST_CELLS)) < _MOST_CELLS:
+            break
+    by_gap = sorted(range(1, len(cells)), key=lambda at: cells[at - 1].high - cells[at].low)
+    cuts = sorted({0, *by_gap[: MOST_RANGES - 1], len(cells)})
+    ranges = [(cells[first].low, cells[end - 1].high) for first, end in pairwise(cuts)]
+    return ranges, sum(cell[-1] for cell in cells)
+
+
 def _is_small(table: DataFrame) -> bool:
-    size = table.selectExpr(f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD})").first()[0]
-    return (size or 0) <= _broadcast_limit(table)
+    """One task adds up row sizes, and stops at the row that would be too many in any case."""
+    limit = _broadcast_limit(table)
+    sizes = table.selectExpr(f"octet_length(string(struct(*))) + {_ROW_OVERHEAD} AS size")
+    measured = sizes.coalesce(1).limit(limit // _ROW_OVERHEAD + 1).agg(F.sum("size"))
+    return limit >= 0 and (measured.first()[0] or 0) <= limit
 
 
 def _broadcast_limit(rows: DataFrame) -> int:

@@ -8,9 +8,15 @@ WITH products AS (
     )
     ORDER BY turn, place
 ),
+days AS (
+    SELECT fecha_key, anio, mes FROM dim_fecha
+    UNION ALL
+    SELECT DISTINCT fecha_key, year(orderdate)::INT, month(orderdate)::INT
+    FROM loadable ANTI JOIN dim_fecha USING (fecha_key)
+),
 lines AS (
     SELECT anio, mes, productline, sales, false AS added
-    FROM fact_ventas JOIN dim_fecha USING (fecha_key) JOIN dim_producto USING (producto_key)
+    FROM fact_ventas JOIN days USING (fecha_key) JOIN dim_producto USING (producto_key)
     UNION ALL
     SELECT year(orderdate)::INT, month(orderdate)::INT, products.productline, sales, true
     FROM loadable

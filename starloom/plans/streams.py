@@ -6,14 +6,12 @@ same `output` or `warehouse` again, it resumes where it stopped.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import order_lines, total_sales
 from starloom.sources.inputs import export_charset, has_table, open_warehouse
-from starloom.sources.listing import arriving_csv_files
+from starloom.sources.listing import arrivals
 from starloom.storage.scratch import new_folder
 from starloom.streaming import lines, monitors, star_loads
 from starloom.streaming.runner import read_stream, run
@@ -63,14 +61,15 @@ def stream_file_loads(
     spark: SparkSession, location: str, warehouse: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Load files into the star as they arrive; returns each day's facts and how many are new."""
-    if has_table(spark, location, "csv_files"):
-        write = partial(star_loads.write_file_loads, read_stream(spark, location, "csv_files"))
-    else:
-        arrivals = arriving_csv_files(spark, location)
-        write = partial(star_loads.write_csv_loads, arrivals, charset=export_charset(spark))
+    is_table = has_table(spark, location, "csv_files")
+    arriving = read_stream(spark, location, "csv_files") if is_table else arrivals(spark, location)
     target = open_warehouse(spark, warehouse, location)
     stored_up_to = star_loads.key_before_stream(target)
-    run(write(target), every)
+    if is_table:
+        run(star_loads.write_file_loads(arriving, target, location), every)
+    else:
+        star_loads.load_folder(target, location, export_charset(spark))
+        run(star_loads.write_folder_loads(arriving, target, location, export_charset(spark)), every)
     added = F.count_if(F.col("venta_key") > stored_up_to).alias("added_lines")
     return target.star().facts.groupBy("fecha_key").agg(order_lines(), added, total_sales())
 

@@ -12,6 +12,9 @@ LOST_STATUSES = ("Cancelled", "Returned")
 # The two columns that identify an order line, in every feed and in the fact table.
 PAIR = ("ordernumber", "orderlinenumber")
 
+# What a fact says about its line, as opposed to the keys that place it.
+MEASURES = ("quantityordered", "priceeach", "sales", "status", "dealsize")
+
 # The columns that every sales export must supply, and those that some exports add.
 REQUIRED_COLUMNS = (
     "ordernumber", "orderlinenumber", "orderdate", "quantityordered", "priceeach", "sales",

@@ -9,56 +9,115 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import csv_text
 from starloom.functions.export_text import present
 from starloom.operators.columns import derive
-from starloom.operators.joins import as_lookup
 from starloom.operators.rows import union_all
 from starloom.schema import EXPORT_COLUMNS, REQUIRED_COLUMNS
+from starloom.sources import listing
 from starloom.sources.large_files import large_file_blocks
-from starloom.sources.listing import numbered
-from starloom.storage.scratch import checkpoint
+from starloom.storage.files import StoredFile
 
 BLOCK_RECORDS = 1000
 LARGE_FILE_BYTES = 32 << 20
+# A compressed file is taken to hold this many times its size.
+EXPANSION = 16
 
+_LISTING = pa.schema(
+    {"file_id": "int64", "path_key": "string", "is_large": "bool"}
+    | {"path": "string", "name": "string", "length": "int64", "modified": "int64"}
+)
 
-def as_deliveries(found: DataFrame, charset: str, large: int = LARGE_FILE_BYTES) -> DataFrame:
-    """Listed CSV files in the form of the table `csv_files`, oldest first.
 
-    A run is named by its file and that file's time, so a file that is replaced is a new run.
+def as_deliveries(
+    spark: SparkSession, found: Sequence[StoredFile], charset: str, large: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """Stored files in the form of the table `csv_files`, numbered from 1, with their `file_name`.
+
+    A file's `origin` is its full path and its time, so a file that is replaced is a new run.
     A file of more than `large` bytes has a `path` to be read in splits instead of a `content`.
     """
     if charset not in csv_text.CHARSETS:
         raise ValueError(f"charset must be one of {csv_text.CHARSETS}, not {charset!r}")
-    listing = checkpoint(numbered(found, ["modificationTime", "path"], "file_id"))
-    contents = found.where(F.col("length") <= large).select("path", "content")
-    small = contents.join(as_lookup(listing), "path")
-    return union_all([small, listing.where(F.col("length") > large)]).selectExpr(
+    rows, small_paths = [], {False: [], True: []}
+    for file_id, file in enumerate(found, start=1):
+        is_compressed = file.name.endswith(listing.COMPRESSED)
+        is_large = file.length * (EXPANSION if is_compressed else 1) > large
+        rows.append((file_id, listing.path_key(file.path), is_large, *file))
+        if file.length and not is_large:
+            small_paths[is_compressed].append(file.path)
+    listed = spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, pa.struct(_LISTING))))
+
+    unread = listed.where("is_large OR length = 0")
+    parts = [unread.withColumn("content", F.expr("IF(is_large, NULL, X'')"))]
+    for is_compressed, paths in small_paths.items():
+        if paths:
+            content = listing.decompressed(F.col("content")) if is_compressed else F.col("content")
+            read = listing.scan(spark.read.format("binaryFile"), paths)
+            contents = read.select(listing.scanned_key(), content.alias("content"))
+            parts.append(contents.join(listed, "path_key"))
+    return union_all(parts).selectExpr(
         "file_id",
-        "concat(substring_index(path, '/', -1), '@', unix_millis(modificationTime)) AS run_id",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at",
+        "concat(name, '@', modified) AS run_id",
+        "CAST(timestamp_millis(modified) AS TIMESTAMP_NTZ) AS received_at",
         f"'{charset}' AS charset",
         "content",
-        f"IF(length > {large:d}, path, NULL) AS path",
+        "IF(is_large, path, NULL) AS path",
+        "name AS file_name",
+        "length",
+        "concat(path, '@', modified) AS origin",
     )
 
 
+def with_origin(files: DataFrame) -> DataFrame:
+    """Deliveries with the `origin` by which a later job knows each again.
+
+    The `file_id` of a stored file is only its place in today's listing, so it can't serve.
+    """
+    if "origin" in files.columns:
+        return files
+    return files.selectExpr("*", "run_id AS file_name", "concat(file_id, ':', run_id) AS origin")
+
+
+def unknown_deliveries(
+    files: DataFrame, known: DataFrame, keep_ids: bool = False
+) -> DataFrame | None:
+    """The deliveries whose `origin` is not among the `known` ones, or None if there are none.
+
+    Stored files keep their order but are numbered above every known `file_id`, unless `keep_ids`.
+    """
+    new = with_origin(files).join(known.select("origin"), "origin", "anti")
+    numbers = union_all([new.selectExpr("file_id AS new"), known.selectExpr("file_id AS known")])
+    first, highest = numbers.agg(F.min("new"), F.max("known")).first()
+    if first is None:
+        return None
+    shift = (highest or 0) + 1 - first if "path" in files.columns and not keep_ids else 0
+    return new.withColumn("file_id", F.col("file_id") + shift)
+
+
+def record_blocks(files: DataFrame, by_position: bool = False) -> DataFrame:
+    """Runs of `records` from `first_record_no` on, with their file's `problem` and `header`.
+
+    Files that are read `by_position` have no problem for what their header says.
+    """
+    if "path" not in files.columns:
+        return _small_file_blocks(files, by_position)
+    blocks = _small_file_blocks(files.where("path IS NULL"), by_position)
+    large = large_file_blocks(files.where("path IS NOT NULL"), by_position)
+    return blocks if large is None else blocks.unionByName(large)
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per record of each readable file, and one with `record_no` 0 for every file.
 
     Rows have the file's `file_id`, `run_id`, `received_at`, `problem` (null if it is readable)
     and `header` (trimmed, lower-case names), and the record's `fields`.
     """
-    if "path" in files.columns:
-        blocks = _small_file_blocks(files.where("path IS NULL"))
-        large = large_file_blocks(files.where("path IS NOT NULL"))
-        blocks = blocks if large is None else blocks.unionByName(large)
-    else:
-        blocks = _small_file_blocks(files)
+    blocks = record_blocks(files)
     places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in EXPORT_COLUMNS)
     records = blocks.withColumn("places", F.expr(f"array({places})")).selectExpr(
         "* EXCEPT (records)", "posexplode(records) AS (offset, record)"
@@ -70,17 +129,19 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _small_file_blocks(files: DataFrame) -> DataFrame:
+def _small_file_blocks(files: DataFrame, by_position: bool) -> DataFrame:
+    long_record = csv_text.has_long_record("text", "size(header)")
+    header_faults = csv_text.header_faults("header", long_record)
     steps = [
+        ("content", csv_text.without_byte_order_mark("content")),
         ("text", csv_text.decoded("content", "charset")),
-        ("text", csv_text.without_byte_order_mark("text")),
         ("records", csv_text.records("text")),
         ("header", csv_text.column_names("get(records, 0)")),
         ("problem", csv_text.first_problem(
-            "header",
-            undecodable="text IS NULL",
+            charset="text IS NULL",
+            no_header="header IS NULL",
             open_quote=csv_text.ends_in_quotes("try_element_at(records, -1)"),
-            long_record=csv_text.has_long_record("text", "size(header)"),
+            **{} if by_position else header_faults,
         )),
         ("records", "IF(problem IS NULL, records, array(NULL))"),
     ]
@@ -115,10 +176,11 @@ def extract(parsed: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> Dat
 def landed_lines(files: DataFrame) -> DataFrame:
     """The records of delivered files in the form of `raw_ventas`.
 
-    An unreadable file fails the job here, because landed lines have no place to report it.
+    An unreadable file fails the job here, because landed lines have no place to report it. A file
+    without any line has nothing to lose, and gives no rows.
     """
     unreadable = "raise_error(concat(run_id, ' is unreadable: ', problem))"
-    records = parse_files(files).where(f"IF(problem IS NULL, record_no > 0, {unreadable})")
+    records = parse_files(files).where(f"IF(problem != 'no_header', {unreadable}, record_no > 0)")
     return with_columns(records, *EXPORT_COLUMNS).selectExpr(
         "file_id * shiftleft(1L, 38) + record_no AS row_id",
         "run_id AS source_file",

@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.cleaning.staging import Staging
 from starloom.schema import LANDING_SCHEMAS, STAR_TABLES
 from starloom.sources.deliveries import as_deliveries, landed_lines
-from starloom.sources.listing import csv_files
-from starloom.sources.staging_csv import read_staging_csv, with_input_order
+from starloom.sources.listing import delivered_files
+from starloom.sources.staging_csv import read_staging_csv
 from starloom.star import Star
 from starloom.storage import files
 from starloom.storage.scratch import new_folder
 from starloom.storage.warehouse import Warehouse
 
-# Session settings that describe CSV input; landed tables carry what they need.
+# The charset of export CSV files; a landed table names its own.
 CHARSET_SETTING = "spark.starloom.export.charset"
-QUOTED_NEWLINES_SETTING = "spark.starloom.staging.quotedNewlines"
 
 
 def table_location(location: str, table: str) -> str:
@@ -45,36 +44,50 @@ def export_charset(spark: SparkSession) -> str:
     return spark.conf.get(CHARSET_SETTING, "utf-8")
 
 
+def read_folder(spark: SparkSession, location: str) -> DataFrame:
+    """The export file at `location`, or all those below it, as deliveries."""
+    if not (found := delivered_files(spark, location)):
+        raise FileNotFoundError(f"The input {location} holds neither a landed table nor files")
+    return as_deliveries(spark, found, export_charset(spark))
+
+
 def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
     """The delivered export files, one row each."""
     if has_table(spark, location, "csv_files"):
         return _read_table(spark, location, "csv_files", LANDING_SCHEMAS["csv_files"])
-    return as_deliveries(csv_files(spark, location), export_charset(spark))
+    return read_folder(spark, location)
 
 
 def read_exports(spark: SparkSession, location: str) -> DataFrame:
     """The exported order lines as text, one row per record."""
     if has_table(spark, location, "raw_ventas"):
         return _read_table(spark, location, "raw_ventas", LANDING_SCHEMAS["raw_ventas"])
-    return landed_lines(as_deliveries(csv_files(spark, location), export_charset(spark)))
+    return landed_lines(read_folder(spark, location))
 
 
-def read_staged(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """One of the three staging tables, as text."""
+def read_staged(
+    spark: SparkSession, location: str, table: str, path: str | None = None
+) -> DataFrame:
+    """One of the three staging tables as text, from the location or a CSV `path` of its own."""
     as_csv = f"{location.rstrip('/')}/{table}.csv"
-    if has_table(spark, location, table) or not files.exists(spark, as_csv):
+    if not path and (has_table(spark, location, table) or not files.exists(spark, as_csv)):
         return _read_table(spark, location, table, LANDING_SCHEMAS[table])
-    quoted_newlines = spark.conf.get(QUOTED_NEWLINES_SETTING, "true").lower() == "true"
-    rows = read_staging_csv(spark, as_csv, table, quoted_newlines)
-    return with_input_order(rows, as_csv) if table == "stg_ventas" else rows
-
-
-def read_staging(spark: SparkSession, location: str) -> Staging:
-    """All three staging tables."""
+    rows = read_staging_csv(spark, path or as_csv, table)
+    return rows if table == "stg_ventas" else rows.drop("row_id")
+
+
+def read_staging(
+    spark: SparkSession,
+    location: str,
+    sales: str | None = None,
+    customers: str | None = None,
+    countries: str | None = None,
+) -> Staging:
+    """All three staging tables. Each may have a path of its own instead of lying at `location`."""
     return Staging(
-        sales=read_staged(spark, location, "stg_ventas"),
-        customers=read_staged(spark, location, "stg_clientes"),
-        countries=read_staged(spark, location, "stg_regiones"),
+        sales=read_staged(spark, location, "stg_ventas", sales),
+        customers=read_staged(spark, location, "stg_clientes", customers),
+        countries=read_staged(spark, location, "stg_regiones", countries),
     )
 
 

@@ -2,71 +2,110 @@
 
 A task that starts in the middle of a file cannot know whether it is inside quotes. So the lines
 are packed into pieces, and each piece notes how it would end in either case. Those two flags,
-followed through the file, show which pieces start inside quotes; such a piece is joined to the
-one before it, and what results are blocks of whole records.
+followed through the file, show which pieces start inside quotes. Records are then cut where they
+lie, and only the fragments of those that cross from one piece into the next are brought together.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import csv_text
 from starloom.operators.columns import derive
 from starloom.operators.joins import as_lookup
-from starloom.sources.listing import literal_paths
+from starloom.operators.rows import union_all
+from starloom.sources import listing
+from starloom.storage.files import scanned_path
 from starloom.storage.scratch import checkpoint
 
-# A prime, so that records of equally many lines cannot make every piece start inside quotes.
-PIECE_LINES = 9_973
+PIECE_LINES = 10_000
+# A record is one value in one task. A quote that stays open for longer counts as never closed.
+MAX_RECORD_BYTES = 256 << 20
 
-# The windows below run over a few flags per piece, which is megabytes for terabytes of text.
-_WHOLE_FILE = "OVER (PARTITION BY file_id)"
+# The windows below run over a few numbers per piece, which is megabytes for terabytes of text.
 _SO_FAR = "OVER (PARTITION BY file_id ORDER BY piece)"
+_PIECE = ["file_id", "piece"]
+_BLOCK = ["file_id", "first_record_no"]
 
 
-def large_file_blocks(files: DataFrame) -> DataFrame | None:
+def large_file_blocks(files: DataFrame, by_position: bool) -> DataFrame | None:
     """The blocks of records of the files at `path`, or None if there are no such files."""
-    paths = literal_paths(files)
+    paths = [file.path for file in files.select("path").collect()]
     if not paths:
         return None
-    files = as_lookup(files.drop("content"))
-    pieces = checkpoint(_pieces(files, paths))
+    files = as_lookup(files.drop("content").withColumn("path_key", F.sha2("path", 256)))
+    pieces = _saved_pieces(files, paths)
     states = as_lookup(_quote_states(pieces))
-    blocks = checkpoint(_whole_record_blocks(pieces, states))
-    starts = as_lookup(_record_starts(blocks))
-
-    verdicts = as_lookup(_verdicts(files, states, blocks, starts))
-    readable = blocks.join(starts, ["file_id", "piece"]).join(
-        verdicts.where("problem IS NULL"), "file_id"
-    )
+    edges = checkpoint(_cut(pieces, states).drop("records"))
+    numbered = f"sum(begun) {_SO_FAR} - begun AS first_record_no"
+    places = as_lookup(edges.selectExpr(*states.columns, numbered))
+    crossing = checkpoint(_crossing_records(edges, places))
+
+    in_place = _cut(pieces, places).selectExpr(*_BLOCK, "explode(array(records)) AS records")
+    blocks = in_place.union(crossing).where("size(records) > 0")
+    verdicts = as_lookup(_verdicts(files, states, crossing, blocks, by_position))
+    readable = blocks.join(verdicts.where("problem IS NULL"), "file_id")
     unreadable = verdicts.where("problem IS NOT NULL").selectExpr(
         "*", "0L AS first_record_no", "array(string(NULL)) AS records"
     )
     return unreadable.unionByName(readable.select(unreadable.columns))
 
 
-def _pieces(files: DataFrame, paths: list[str]) -> DataFrame:
+def _saved_pieces(files: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """The pieces of all files. A damaged compressed file is one empty piece that is undecodable."""
+    damaged: set[str] = set()
+    while True:
+        parts = [
+            files.where(F.col("path").isin(*damaged)).selectExpr(
+                "file_id",
+                "struct(0L AS split, 0L AS run) AS piece",
+                "'' AS text",
+                "true AS undecodable",
+            )
+        ]
+        if sound := [path for path in paths if path not in damaged]:
+            parts.append(_pieces(files, sound))
+        try:
+            return checkpoint(union_all(parts))
+        except Py4JJavaError as error:
+            if not (found := _damaged(sound, str(error))):
+                raise
+            damaged |= found
+
+
+def _damaged(paths: Sequence[str], error: str) -> set[str]:
+    """The compressed files that an error of Spark's blames for not inflating."""
+    if "hadoop.io.compress" not in error:
+        return set()
+    blamed = {scanned_path(uri) for uri in re.findall(r"while reading file (\S+?\.gz)\.\s", error)}
+    return {
+        path for path in paths for uri in blamed if path == uri or listing.path_key(path) in uri
+    }
+
+
+def _pieces(files: DataFrame, paths: Sequence[str]) -> DataFrame:
     """The decoded `text` of each run of lines, with the sortable `piece` that places it."""
-    lines = files.sparkSession.read.text(paths, lineSep="\n").selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split",
-        "binary(value) AS content",
-        "monotonically_increasing_id() AS line",
-    )
-    return (
-        lines.join(files, "path")
-        .withColumn("text", F.expr(csv_text.decoded("content", "charset")))
-        .groupBy("file_id", F.expr(f"struct(split, line div {PIECE_LINES} AS run)").alias("piece"))
-        .agg(
-            F.expr("array_join(sort_array(collect_list((line, text))).text, '\n') || '\n' AS text"),
-            F.expr("bool_or(text IS NULL) AS undecodable"),
-        )
+    reader = files.sparkSession.read.format("text").option("lineSep", "\n")
+    joined = "binary(array_join(sort_array(collect_list((line, value))).value, '\n') || '\n')"
+    pieces = (
+        listing.scan(reader, paths)
+        .withColumn("line", F.monotonically_increasing_id())
+        .groupBy("source", F.expr(f"struct(split, line div {PIECE_LINES} AS run)").alias("piece"))
+        .agg(F.expr(f"{joined} AS content"))
+        .select(listing.scanned_key(), "piece", "content")
+        .join(files, "path_key")
     )
+    decoded = pieces.selectExpr(*_PIECE, f"{csv_text.decoded('content', 'charset')} AS text")
+    return decoded.selectExpr(*_PIECE, "nvl(text, '') AS text", "text IS NULL AS undecodable")
 
 
 def _quote_states(pieces: DataFrame) -> DataFrame:
-    """For each piece the `block` that it belongs to, and whether that block is ever `closed`.
+    """Whether each piece `starts_open` and `ends_open`, that is, inside quotes.
 
     A piece either ends the same way however it starts, or keeps the state, or flips it. The
     state after it is therefore the last fixed one, flipped as often as pieces did since.
@@ -77,48 +116,72 @@ def _quote_states(pieces: DataFrame) -> DataFrame:
     return (
         ends.selectExpr("*", f"count_if(if_closed AND NOT if_open) {_SO_FAR} AS flips")
         .selectExpr("*", f"(nvl(last({fixed}, true) {_SO_FAR}, 0) + flips) % 2 = 1 AS ends_open")
-        .selectExpr("*", f"lag(ends_open, 1, false) {_SO_FAR} AS starts_open")
         .selectExpr(
-            "file_id", "piece", "undecodable",
-            f"max(IF(starts_open, NULL, piece)) {_SO_FAR} AS block",
-            f"(piece <= max(IF(ends_open, NULL, piece)) {_WHOLE_FILE}) IS TRUE AS closed",
+            *_PIECE, "undecodable", "ends_open",
+            f"lag(ends_open, 1, false) {_SO_FAR} AS starts_open",
         )
     )
 
 
-def _whole_record_blocks(pieces: DataFrame, states: DataFrame) -> DataFrame:
-    """The `records` of each block. What follows a quote that never closes is not gathered."""
+def _cut(pieces: DataFrame, states: DataFrame) -> DataFrame:
+    """Each piece's whole `records`, and the `head` and `tail` that belong to crossing ones.
+
+    `begun` counts the records that start in the piece.
+    """
+    parts = csv_text.records("""concat(IF(starts_open, '"', ''), text)""")
     return (
-        pieces.join(states.where("closed"), ["file_id", "piece"])
-        .groupBy("file_id", "block")
-        .agg(F.expr("array_join(sort_array(collect_list((piece, text))).text, '') AS text"))
-        .selectExpr("file_id", "block AS piece", f"{csv_text.records('text')} AS records")
+        pieces.select(*_PIECE, "text")
+        .join(states, _PIECE)
+        .selectExpr(*states.columns, f"{parts} AS parts")
+        .selectExpr("*", "size(parts) - int(starts_open) AS begun")
+        .selectExpr(
+            "* EXCEPT (parts)",
+            "IF(starts_open, substring(parts[0], 2), NULL) AS head",
+            "IF(ends_open AND begun > 0, element_at(parts, -1), NULL) AS tail",
+            "slice(parts, 1 + int(starts_open), greatest(begun - int(ends_open), 0)) AS records",
+        )
     )
 
 
-def _record_starts(blocks: DataFrame) -> DataFrame:
-    sizes = blocks.select("file_id", "piece", F.size("records").alias("size")).where("size > 0")
-    return sizes.selectExpr("file_id", "piece", f"sum(size) {_SO_FAR} - size AS first_record_no")
+def _crossing_records(edges: DataFrame, places: DataFrame) -> DataFrame:
+    """A block of one record for each that spans pieces; `records` is null if it does not close."""
+    sides = """2, first_record_no - 1, head, begun > 0 OR NOT ends_open,
+                  first_record_no + begun - 1, tail, false"""
+    fragments = (
+        edges.join(places.select(*_PIECE, "first_record_no"), _PIECE)
+        .selectExpr(*_PIECE, f"stack({sides}) AS (first_record_no, text, closes)")
+        .where("text IS NOT NULL")
+    )
+    closes = f"bool_or(closes) AND sum(octet_length(text)) <= {MAX_RECORD_BYTES} AS is_whole"
+    return (
+        fragments.join(as_lookup(fragments.groupBy(_BLOCK).agg(F.expr(closes))), _BLOCK)
+        .groupBy(*_BLOCK, "is_whole")
+        .agg(F.expr("sort_array(collect_list((piece, text)) FILTER (WHERE is_whole)) AS parts"))
+        .selectExpr(*_BLOCK, "IF(is_whole, array(array_join(parts.text, '')), NULL) AS records")
+    )
 
 
 def _verdicts(
-    files: DataFrame, states: DataFrame, blocks: DataFrame, starts: DataFrame
+    files: DataFrame, states: DataFrame, crossing: DataFrame, blocks: DataFrame, by_position: bool
 ) -> DataFrame:
     """Each file with its `header` and its `problem`."""
-    headers = as_lookup(
-        blocks.join(starts.where("first_record_no = 0"), ["file_id", "piece"])
-        .selectExpr("file_id", f"{csv_text.column_names('get(records, 0)')} AS header")
-    )
-    long_record = csv_text.has_long_record("array_join(records, '\n')", "size(header)")
-    widths = blocks.join(headers, "file_id").groupBy("file_id", "header").agg(
-        F.bool_or(F.expr(long_record)).alias("long_record")
-    )
-    syntax = states.groupBy("file_id").agg(
-        F.expr("bool_or(undecodable) AS undecodable"), F.expr("bool_or(NOT closed) AS open_quote")
-    )
-    problem = csv_text.first_problem("header", "undecodable", "open_quote", "long_record")
+    header = f"{csv_text.column_names('records[0]')} AS header"
+    headers = as_lookup(blocks.where("first_record_no = 0").selectExpr("file_id", header))
+    flags = [
+        states.select("file_id", "undecodable"),
+        crossing.selectExpr("file_id", "records IS NULL AS open_quote"),
+    ]
+    faults = {"charset": "undecodable", "open_quote": "open_quote", "no_header": "header IS NULL"}
+    if not by_position:
+        is_long = csv_text.has_long_record("array_join(records, '\n')", "size(header)")
+        flags.append(blocks.join(headers, "file_id").selectExpr("file_id", f"{is_long} AS is_long"))
+        faults |= csv_text.header_faults("header", "is_long")
+    found = union_all(flags)
+    any_flag = (F.bool_or(name).alias(name) for name in found.columns[1:])
+    found = found.groupBy("file_id").agg(*any_flag)
+    problem = f"{csv_text.first_problem(**faults)} AS problem"
     return (
-        files.join(syntax, "file_id", "left")
-        .join(widths, "file_id", "left")
-        .selectExpr("file_id", "run_id", "received_at", f"{problem} AS problem", "header")
+        files.join(found, "file_id", "left")
+        .join(headers, "file_id", "left")
+        .selectExpr("file_id", "run_id", "received_at", problem, "header")
     )

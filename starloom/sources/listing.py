@@ -1,58 +1,89 @@
-"""Finding and numbering the CSV files of an input location."""
+"""Finding the delivered files of an input location, and scanning them whatever they are named."""
 
 from __future__ import annotations
 
+import gzip
+import hashlib
 import re
+import zlib
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.running import running_totals
 from starloom.storage import files
+from starloom.storage.files import StoredFile
 
-CSV_NAMES = "*.[cC][sS][vV]"
+COMPRESSED = ".gz"
 
+# No deliveries: Parquet tables, the marker of a finished write, and unfinished writes.
+_OTHER_FILES = re.compile(r"\.parquet(/|$)|(^|/)(_SUCCESS$|_temporary/)|\._COPYING_$")
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_ALL_CSV_FILES = {"pathGlobFilter": CSV_NAMES, "recursiveFileLookup": True}
-_PATH = "_metadata.file_path AS path"
 
 
-def csv_files(spark: SparkSession, location: str) -> DataFrame:
-    """The `read_files` of each CSV file at or below `location`. Spark lists no 0-byte files."""
+def delivered_files(spark: SparkSession, location: str) -> list[StoredFile]:
+    """The file at `location` or the files below it, of any name and size, oldest first."""
     _require(spark, location)
-    found = read_files(spark, [location])
-    if found.isEmpty():
-        raise FileNotFoundError(f"The input {location} holds neither a landed table nor CSV files")
-    return found
+    found = (file for file in files.walk(spark, location) if not _OTHER_FILES.search(file.name))
+    return sorted(found, key=lambda file: (file.modified, file.name))
 
 
-def read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The path, modificationTime, length and content of CSV files."""
-    found = spark.read.format("binaryFile").options(**_ALL_CSV_FILES).load(paths)
-    return found.selectExpr(_PATH, "modificationTime", "length", "content")
+def arrivals(spark: SparkSession, location: str) -> DataFrame:
+    """A stream that has rows whenever files land below `location`. It reads none of them."""
+    _require(spark, location)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    return reader.option("recursiveFileLookup", True).load(location).select("path")
 
 
-def arriving_csv_files(spark: SparkSession, location: str) -> DataFrame:
-    """A stream with the `path` of each CSV file that is below `location` or lands there."""
-    _require(spark, location)
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_ALL_CSV_FILES)
-    return reader.load(location).selectExpr(_PATH)
+def path_key(path: str) -> str:
+    """What `scanned_key` gives for the rows that `scan` reads from a path."""
+    return hashlib.sha256(path.encode()).hexdigest()
 
 
-def _require(spark: SparkSession, location: str) -> None:
-    if not files.exists(spark, location):
-        raise FileNotFoundError(f"The input {location} does not exist")
+def scan(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """Read exactly these files; rows also have the `source` that `scanned_key` takes.
+
+    Spark passes over names that start with `_` or `.` even when it is given them. Such a file is
+    therefore mounted under its `path_key` in a view file system, which copies nothing.
+    """
+    hidden = {path for path in paths if files.is_hidden(path.rpartition("/")[2])}
+    view = f"delivered{path_key(' '.join(sorted(hidden)))[:32]}"
+    aliases = {path: path_key(path) + COMPRESSED * path.endswith(COMPRESSED) for path in hidden}
+    links = {
+        f"fs.viewfs.mounttable.{view}.link./{alias}": files.as_uri(path)
+        for path, alias in aliases.items()
+    }
+    addresses = [f"viewfs://{view}/{alias}" for alias in aliases.values()]
+    addresses += [files.literal(path) for path in paths if path not in hidden]
+    return reader.options(**links).load(addresses).selectExpr(
+        "*", "_metadata.file_path AS source", "_metadata.file_block_start AS split"
+    )
+
 
+def scanned_key() -> Column:
+    """The `path_key` of the file that a row's `source` names."""
+    alias = r"regexp_extract(source, r'^viewfs://delivered\w{32}/(\w{64})')"
+    path = r"regexp_replace(url_decode(replace(source, '+', '%2B')), r'^(\w+):///', '$1:/')"
+    return F.expr(f"coalesce(nullif({alias}, ''), sha2({path}, 256)) AS path_key")
 
-def literal_paths(listing: DataFrame) -> list[str]:
-    """The paths of a listing as readers take them. Spark holds the same list to plan any scan."""
-    paths = (unquote(file.path) for file in listing.select("path").collect())
-    return [re.sub(r"([][*?{}\\])", r"\\\1", path) for path in paths]
 
+def decompressed(content: Column) -> Column:
+    """The bytes in a gzip file, or null if it is damaged."""
 
-def numbered(found: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """`csv_files` without their content, numbered from 1 along `order` in the column `name`."""
-    listing = running_totals(found.drop("content"), [], order, {name: F.lit(1)})
-    return listing.drop(f"{name}_overall")
+    def inflate(data: bytes) -> bytes | None:
+        try:
+            return gzip.decompress(data)
+        except (gzip.BadGzipFile, EOFError, zlib.error):
+            return None
+
+    @F.arrow_udf("binary")
+    def gunzip(contents: pa.Array) -> pa.Array:
+        return pa.array([inflate(data.as_py()) for data in contents], pa.binary())
+
+    return gunzip(content)
+
+
+def _require(spark: SparkSession, location: str) -> None:
+    if not files.exists(spark, location):
+        raise FileNotFoundError(f"The input {location} does not exist")

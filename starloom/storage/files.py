@@ -7,12 +7,23 @@ reaches, with the same credentials.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class StoredFile(NamedTuple):
+    """A file's full `path`, its `name` below the folder that was searched, and its time in ms."""
+
+    path: str
+    name: str
+    length: int
+    modified: int
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -30,6 +41,64 @@ def absolute(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def scanned_path(file_path: str) -> str:
+    """A scan's `_metadata.file_path` in the form that `absolute` and `walk` give."""
+    return re.sub(r"^(\w+):///", r"\1:/", unquote(file_path))
+
+
+def as_uri(path: str) -> str:
+    """The inverse of `scanned_path`."""
+    return quote(path, safe="/:@")
+
+
+def literal(path: str) -> str:
+    """A path as Spark's readers must be given it, so that they see no pattern in it."""
+    return re.sub(r"([][*?{}\\])", r"\\\1", path)
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file, for its own name or that of a folder in `name`."""
+    return any(part.startswith(("_", ".")) for part in name.split("/"))
+
+
+def walk(spark: SparkSession, location: str) -> list[StoredFile]:
+    """The file at `location` or all files below it, including empty and hidden ones."""
+    system, root = _locate(spark, location)
+
+    def below(folder, prefix: str) -> Iterator[StoredFile]:
+        for entry in system.listStatus(folder):
+            path = entry.getPath().toString()
+            name = prefix + path.rpartition("/")[2]
+            if entry.isDirectory():
+                yield from below(entry.getPath(), f"{name}/")
+            else:
+                yield StoredFile(path, name, entry.getLen(), entry.getModificationTime())
+
+    return sorted(below(root, "")) if system.exists(root) else []
+
+
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, path = _locate(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
+def move_all(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
+    """Move files to names that are still free. If one move fails, the earlier ones are undone."""
+    done = []
+    try:
+        for source, target in moves:
+            (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+            system.mkdirs(new.getParent())
+            if system.exists(new) or not system.rename(old, new):
+                raise OSError(f"Cannot move {source} to {target}")
+            done.append((system, old, new))
+    except BaseException:
+        for system, old, new in reversed(done):
+            system.rename(new, old)
+        raise
+
+
 def numbers(spark: SparkSession, folder: str, prefix: str = "", suffix: str = "") -> list[int]:
     """In ascending order, each n for which the folder has an entry named <prefix><n><suffix>."""
     system, path = _locate(spark, folder)

@@ -1,19 +1,21 @@
-"""Reports and extracts that each run overwrites for its readers.
+"""Reports and extracts that each run overwrites at one fixed location.
 
-An overwrite writes the next numbered edition, such as `eda_summary/edition-000002`, and the
-highest complete edition is the output. Readers therefore never meet a missing or half-written
-report, and no job deletes anything in a folder that it was merely pointed at.
+An output such as `<location>/eda_summary` is a plain folder that any tool can read. A new edition
+is written beside it and moved in only once it is complete, so a failed run leaves the previous one.
+The files that it replaces, which are known from the record of each edition, are kept under
+`_editions`. Nothing is deleted, and files that the library did not write stay where they are.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.storage import files
-from starloom.storage.scratch import application_folder
+from starloom.storage.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -26,43 +28,69 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
+_COMPLETE = "_SUCCESS"
 
 
 class Outputs:
-    """The named outputs under `location`, by default in the cluster's shared folder."""
+    """The named outputs under `location`, by default a new folder in the cluster's shared one."""
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
-        self.location = (location or f"{application_folder(spark)}/outputs").rstrip("/")
+        self.location = (location or new_folder(spark, "outputs")).rstrip("/")
+
+    def folder(self, name: str) -> str:
+        """Where readers find an output, whichever run wrote it last."""
+        return f"{self.location}/{name}"
 
     def overwrite_csv(self, name: str, rows: DataFrame) -> None:
         """Overwrite an output as UTF-8 CSV with a header."""
-        rows.write.options(**CSV_FORMAT).csv(self._next_edition(name))
+        self._publish(name, rows.write.options(**CSV_FORMAT).csv)
 
     def overwrite_table(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Overwrite an output as Parquet, and return its rows as read back."""
-        folder = self._next_edition(name)
         # Rebalancing gives each folder few files, yet splits a folder that holds too much.
         placed = rows.hint("rebalance", *partition_by) if partition_by else rows
-        placed.write.partitionBy(*partition_by).parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
-
-    def current(self, name: str) -> str:
-        """The folder with the present content of an output."""
-        for number in reversed(self._numbers(name)):
-            if files.exists(self.spark, f"{self._edition(name, number)}/_SUCCESS"):
-                return self._edition(name, number)
-        raise FileNotFoundError(f"{self.location} has no output named {name}")
-
-    def _edition(self, name: str, number: int) -> str:
-        return f"{self.location}/{name}/edition-{number:06d}"
-
-    def _numbers(self, name: str) -> list[int]:
-        return files.numbers(self.spark, f"{self.location}/{name}", "edition-")
-
-    def _next_edition(self, name: str) -> str:
-        folder = self._edition(name, max(self._numbers(name), default=0) + 1)
-        log.info("Writing %s", folder)
-        return folder
+        self._publish(name, placed.write.partitionBy(*partition_by).parquet)
+        return self._read(name, rows)
+
+    def extend_table(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add to a Parquet output the rows whose key it does not have yet."""
+        if files.exists(self.spark, self.folder(name)):
+            rows = rows.join(self._read(name, rows), list(key), "anti")
+            if rows.isEmpty():
+                return
+        self._publish(name, rows.hint("rebalance").write.parquet, replace=False)
+
+    def _read(self, name: str, like: DataFrame) -> DataFrame:
+        reader = self.spark.read.schema(like.schema).option("pathGlobFilter", "part-*.parquet")
+        return reader.parquet(files.literal(self.folder(name))).select(like.columns)
+
+    def _publish(self, name: str, write: Callable[[str], None], replace: bool = True) -> None:
+        home, editions = self.folder(name), f"{self.location}/_editions/{name}"
+        staging = files.OwnFolders(self.spark)
+        try:
+            write(staged := staging.new(f"{editions}/staged-"))
+            last = max(files.numbers(self.spark, editions, "", ".json"), default=0)
+            record = files.read_text(self.spark, f"{editions}/{last}.json") if last else "[]"
+            present, incoming = self._names(home), self._names(staged)
+            own = present.intersection(json.loads(record))
+            outgoing = own if replace else set()
+            incoming -= present - outgoing
+            # The record comes first, so that the next run can finish the swap of a killed one.
+            record = json.dumps(sorted(own | incoming))
+            files.create_text(self.spark, f"{editions}/{last + 1}.json", record)
+
+            # The marker is absent from the first move to the last.
+            leaving = sorted(outgoing, key=lambda file: file != _COMPLETE)
+            arriving = sorted(incoming, key=lambda file: file == _COMPLETE)
+            moves = [(f"{home}/{file}", f"{editions}/{last}/{file}") for file in leaving]
+            moves += [(f"{staged}/{file}", f"{home}/{file}") for file in arriving]
+            files.move_all(self.spark, moves)
+            log.info("Wrote edition %d of %s", last + 1, home)
+        finally:
+            staging.remove()
+
+    def _names(self, folder: str) -> set[str]:
+        return {file.name for file in files.walk(self.spark, folder)}

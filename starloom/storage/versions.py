@@ -20,6 +20,16 @@ class ConcurrentChange(RuntimeError):
     """Another job published first. Running the job again builds on that job's result."""
 
 
+def is_outside(folder: str) -> bool:
+    """Whether a listed folder is one that a table started from, and that is never written to."""
+    return ":/" in folder
+
+
+def with_file(scan: DataFrame) -> DataFrame:
+    """Rows straight from a reader, with the `file` that each comes from."""
+    return scan.selectExpr("*", "_metadata.file_path AS file")
+
+
 class Version:
     """The tables under `location` as of version `number`, by default the latest.
 
@@ -42,17 +52,26 @@ class Version:
     def _listing(self, number: int) -> str:
         return f"{self.location}/_versions/{number:08d}.json"
 
-    def read(self, table: str, schema: str, folders: Sequence[str] | None = None) -> DataFrame:
-        """A table's rows, or those in some of its folders. An absent table is empty."""
+    def read(
+        self, table: str, schema: str, folders: Sequence[str] | None = None, located: bool = False
+    ) -> DataFrame:
+        """A table's rows, or those in some of its folders. An absent table is empty.
+
+        `located` rows also have the `file` that holds them, for `Draft.take_files`.
+        """
         folders = self.folders.get(table, []) if folders is None else folders
         if not folders:
-            return no_rows(self.spark, schema)
-        return (
+            return no_rows(self.spark, f"{schema}, file string" if located else schema)
+        rows = (
             self.spark.read.schema(f"{schema}, segment string")
             .option("basePath", f"{self.location}/{table}")
-            .parquet(*(f"{self.location}/{table}/{folder}" for folder in folders))
-            .drop("segment")
+            .parquet(*(self.path(table, folder) for folder in folders))
         )
+        return (with_file(rows) if located else rows).drop("segment")
+
+    def path(self, table: str, folder: str) -> str:
+        """Where a listed folder lies. One that is listed by a full URI lies outside the table."""
+        return folder if is_outside(folder) else f"{self.location}/{table}/{folder}"
 
 
 class Draft(Version):
@@ -87,6 +106,34 @@ class Draft(Version):
         """Make `rows`, which may be derived from the table itself, its whole content."""
         self.folders[table] = [self.write(table, rows)]
 
+    def take_files(self, table: str, located: DataFrame) -> list[str]:
+        """Take the files that hold some `located` rows off a table, and return them for `read`.
+
+        The caller writes back what is to stay of them. The other files of their folders are listed
+        one by one from now on, so a change costs the files that it touches and no more.
+        """
+        holders = located.select("file").dropna().distinct().collect()
+        wanted = {files.scanned_path(holder.file) for holder in holders}
+        kept, taken = [], []
+        for folder in self.folders.get(table, []) if wanted else []:
+            root = files.absolute(self.spark, self.path(table, folder))
+            if not any(path == root or path.startswith(f"{root}/") for path in wanted):
+                kept.append(folder)
+                continue
+            found = files.walk(self.spark, root)
+            parts = [part for part in found if not files.is_hidden(part.name)]
+            if is_outside(folder) and any("/" in part.name for part in parts):
+                # Its folder names may hold columns, which a single file would be read without.
+                taken.append(folder)
+                continue
+            for part in parts:
+                (taken if part.path in wanted else kept).append(folder + part.path[len(root) :])
+        if wanted and not taken:
+            raise ValueError(f"{table} does not hold {min(wanted)}")
+        if taken:
+            self.folders[table] = kept
+        return taken
+
     def publish(self) -> None:
         """Show all changes to readers at once."""
         listing = json.dumps({"folders": self.folders, "marks": self.marks}, indent=1)

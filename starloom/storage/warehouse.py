@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.constraints import check_references, check_rows
+from starloom.operators.constraints import check_rows, orphan_facts
+from starloom.operators.joins import as_lookup
 from starloom.operators.keys import fill_surrogate_keys
-from starloom.operators.rows import no_rows, union_all
+from starloom.operators.rows import first_per_key, no_rows, union_all
 from starloom.schema import DIMENSIONS, FACTS, PAIR, STAR_TABLES, Table
 from starloom.session import run_together
 from starloom.star import ORDER_YEAR, Star
 from starloom.storage import files
 from starloom.storage.outputs import Outputs
-from starloom.storage.versions import Draft, Version
+from starloom.storage.scratch import checkpoint
+from starloom.storage.versions import Draft, Version, is_outside, with_file
 
 log = logging.getLogger(__name__)
 
@@ -119,13 +121,13 @@ class Load:
         """A table with the changes of this load."""
         return _read(self.draft, table).drop(ORDER_YEAR)
 
-    def insert(self, dimension: Table, rows: DataFrame) -> None:
-        """Add the members that a dimension lacks; stored ones stay as they are."""
+    def insert(self, dimension: Table, rows: DataFrame) -> DataFrame:
+        """Add the members that a dimension lacks and return them; stored ones stay as they are."""
         rows = rows.join(self[dimension], list(dimension.natural_key), "anti")
         # The dates have a second unique column that rows bring along.
         if not dimension.has_surrogate_key and dimension.key not in dimension.natural_key:
             rows = rows.join(self[dimension], dimension.key, "anti")
-        self.append(dimension, rows)
+        return self.append(dimension, rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows that the table is known to lack, and return them as written.
@@ -138,15 +140,42 @@ class Load:
             self.draft.folders.setdefault(table.name, []).append(folder)
         return written
 
-    def upsert(self, dimension: Table, rows: DataFrame) -> None:
-        """Insert rows into a dimension or replace their attributes, keeping surrogate keys."""
-        rows = rows.selectExpr(*dimension.natural_key, *dimension.attributes)
-        if dimension.has_surrogate_key:
-            rows = rows.join(self.key_lookup(dimension), list(dimension.natural_key), "left")
-        folder, written = self._write(dimension, rows)
-        if folder:
-            self.draft.replace(dimension.name, self[dimension].join(written, dimension.key, "anti"))
-            self.draft.folders[dimension.name].append(folder)
+    def upsert(self, dimension: Table, rows: DataFrame) -> DataFrame:
+        """Insert rows into a dimension or replace their attributes, keeping surrogate keys.
+
+        Rows that change nothing are dropped, and only the files that hold an updated member are
+        rewritten. Returns the rows written, with `is_new`, as `append` does.
+        """
+        key, attributes = list(dimension.natural_key), F.struct(*dimension.attributes)
+        surrogate = [dimension.key] if dimension.has_surrogate_key else []
+        rows = as_lookup(_in_star_types(rows, dimension).drop(*surrogate))
+        stored = self.located(dimension).join(rows, key, "semi")
+        stored = first_per_key(stored, key, surrogate) if surrogate else stored
+        stored = stored.select(*key, *surrogate, "file", attributes.alias("stored"))
+        compared = rows.join(stored, key, "left").withColumn("is_new", F.isnull("file"))
+        changes = checkpoint(compared.where(~attributes.eqNullSafe(F.col("stored"))).drop("stored"))
+        self.remove(dimension, changes.where("NOT is_new"))
+        return self.append(dimension, changes.drop("file"))
+
+    def remove(self, table: Table, located: DataFrame) -> None:
+        """Take some `located` rows out of a table."""
+        self.rewrite(table, located, lambda rows: rows.join(located, table.key, "anti"))
+
+    def located(self, table: Table) -> DataFrame:
+        """A table with the changes of this load, and the `file` that holds each row."""
+        return _read(self.draft, table, located=True).drop(ORDER_YEAR)
+
+    def rewrite(
+        self, table: Table, located: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the files that hold some `located` rows by the `change` of all rows in them.
+
+        The changed rows are not validated; that is up to the caller.
+        """
+        if taken := self.draft.take_files(table.name, located):
+            changed = change(_read(self.draft, table, taken).drop(ORDER_YEAR)).select(table.columns)
+            rows, order, partition_by = _laid_out(changed, table)
+            self.draft.append(table.name, rows.sortWithinPartitions(*order), partition_by)
 
     def key_lookup(self, dimension: Table) -> DataFrame:
         """The surrogate key of each natural key.
@@ -184,11 +213,11 @@ class Load:
         """Check the rows as they were written, and return the `check_rows` of each table."""
         if not self._incoming:
             return []
-        checks = [check_rows(self._incoming)]
+        checks = [check_rows(self._incoming).collect]
         if FACTS in self._incoming:
             dimensions = {table: self[table] for table in DIMENSIONS}
-            checks.append(check_references(self._incoming[FACTS], dimensions))
-        results = run_together(self.draft.spark, *(check.collect for check in checks))
+            checks.append(lambda: orphan_facts(self._incoming[FACTS], dimensions).collect())
+        results = run_together(self.draft.spark, *checks)
         problems = [
             f"{figures.tabla}: {figures[kind]} {kind}"
             for figures in chain(*results)
@@ -216,18 +245,21 @@ class Load:
         return folder, written
 
 
-def _read(version: Version, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
+def _read(
+    version: Version, table: Table, folders: Sequence[str] | None = None, located: bool = False
+) -> DataFrame:
     """A star table: the rows in its own folders and in those that the warehouse started from."""
     folders = version.folders.get(table.name, []) if folders is None else folders
-    outside = [folder for folder in folders if ":/" in folder]
-    own = [folder for folder in folders if folder not in outside]
+    outside = [files.literal(folder) for folder in folders if is_outside(folder)]
+    own = [folder for folder in folders if not is_outside(folder)]
     parts = []
     if outside:
         rows = version.spark.read.schema(table.schema).parquet(*outside)
+        rows = with_file(rows) if located else rows
         parts.append(_with_year(rows) if table is FACTS else rows)
     if own or not outside:
         schema = f"{table.schema}, {ORDER_YEAR} bigint" if table is FACTS else table.schema
-        parts.append(version.read(table.name, schema, own))
+        parts.append(version.read(table.name, schema, own, located))
     return union_all(parts)
 
 

@@ -2,7 +2,7 @@
 
 A copy may come years after its line, so no watermark could ever drop a pair from streaming
 state. Each pair's first record is kept in a table instead, which is published together with each
-result. Within a micro-batch the lowest `row_id` wins, and across them the earlier one.
+result. The lowest `row_id` wins: if it comes after a higher one, it replaces that in every result.
 """
 
 from __future__ import annotations
@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.cleaning.exports import first_records, with_pair_and_date
+from starloom.cleaning.exports import first_records
 from starloom.functions.dates import arrival_delay
 from starloom.functions.measures import MONEY_TOTAL, money_sum
-from starloom.operators.joins import stored_keys
+from starloom.operators.joins import stored_rows
 from starloom.schema import PAIR, REQUIRED_COLUMNS
 from starloom.storage.versions import Draft, Version
 from starloom.streaming.runner import into_tables
+from starloom.streaming.winners import Winners
 
 _PAIRS = "ordernumber bigint, orderlinenumber bigint"
 _LINES = (
@@ -27,8 +28,8 @@ _LINES = (
     "quantityordered int, sales decimal(14,2), status string"
 )
 _ARRIVALS = (
-    f"{_PAIRS}, received_at timestamp_ntz, orderdate timestamp_ntz, productline string, "
-    "sales decimal(14,2)"
+    f"{_PAIRS}, row_id bigint, received_at timestamp_ntz, orderdate timestamp_ntz, "
+    "productline string, sales decimal(14,2)"
 )
 _DAYS = (
     f"fecha date, productline string, order_lines bigint, total_sales {MONEY_TOTAL}, "
@@ -41,53 +42,56 @@ def _narrowed(records: DataFrame) -> DataFrame:
     return records.selectExpr("row_id", "received_at", *REQUIRED_COLUMNS)
 
 
-def _append_unseen(batch: DataFrame, tables: Draft, schema: str) -> DataFrame:
-    """Store the first records of pairs that no earlier batch had, and return the loadable lines.
-
-    Those that aren't loadable lie in a folder apart, where they only keep later copies out.
-    """
-    seen = tables.read("lines", schema)
-    columns = [name for name in seen.columns if name != "loadable"]
-    loadable = "int(orderdate IS NOT NULL AND NOT unfit) AS loadable"
-    unseen = first_records(batch).selectExpr(*columns, loadable)
-    if tables.number:
-        unseen = unseen.join(stored_keys(seen, PAIR, with_pair_and_date(batch)), list(PAIR), "anti")
-    return _loadable(tables, schema, [tables.append("lines", unseen, ["loadable"])])
+def _firsts(schema: str) -> Winners:
+    """First records that aren't loadable lie in a folder apart, where they only keep copies out."""
+    return Winners(
+        "lines",
+        f"{schema}, loadable int",
+        PAIR,
+        merit="~row_id",
+        narrow=lambda stored, rows: stored_rows(stored, PAIR, rows),
+        partition_by=["loadable"],
+    )
 
 
-def _loadable(tables: Version, schema: str, folders: list[str] | None = None) -> DataFrame:
-    first = tables.read("lines", f"{schema}, loadable int", folders)
-    return first.where("loadable = 1").drop("loadable")
+def _keep_firsts(batch: DataFrame, tables: Draft, schema: str) -> DataFrame:
+    """Store first records; returns the loadable lines gained, with `sign` 1, and lost, with -1."""
+    firsts = _firsts(schema)
+    columns = [name for name in firsts.read(tables, []).columns if name != "loadable"]
+    loadable = "int(orderdate IS NOT NULL AND NOT unfit) AS loadable"
+    won, lost = firsts.challenge(tables, first_records(batch).selectExpr(*columns, loadable))
+    signed = won.withColumn("sign", F.lit(1)).unionByName(lost.withColumn("sign", F.lit(-1)))
+    return signed.where("loadable = 1")
 
 
 def write_clean_lines(records: DataFrame, location: str) -> DataStreamWriter:
     """Append each loadable line to a clean table, once."""
-    return into_tables(_narrowed(records), location, partial(_append_unseen, schema=_LINES))
+    return into_tables(_narrowed(records), location, partial(_keep_firsts, schema=_LINES))
 
 
 def read_clean_lines(spark: SparkSession, location: str) -> DataFrame:
     """The table that `write_clean_lines` keeps."""
-    return _loadable(Version(spark, location), _LINES)
+    return _firsts(_LINES).read(Version(spark, location)).where("loadable = 1").drop("loadable")
 
 
 def write_daily_sales(records: DataFrame, location: str, open_days: int = 7) -> DataStreamWriter:
     """Keep sales by order day and product line. What comes after `open_days` is counted apart."""
 
     def add(batch: DataFrame, tables: Draft) -> None:
-        lines = _append_unseen(batch, tables, _ARRIVALS)
+        lines = _keep_firsts(batch, tables, _ARRIVALS)
         gained = lines.withColumn("late", arrival_delay() > open_days).selectExpr(
             "date(orderdate) AS fecha",
             "productline",
-            "bigint(NOT late) AS order_lines",
-            "IF(late, 0, sales) AS total_sales",
-            "bigint(late) AS late_lines",
-            "IF(late, sales, 0) AS late_sales",
+            "IF(late, 0L, sign) AS order_lines",
+            "IF(late, 0, sign * sales) AS total_sales",
+            "IF(late, sign, 0L) AS late_lines",
+            "IF(late, sign * sales, 0) AS late_sales",
         )
         days = gained.unionByName(tables.read("days", _DAYS)).groupBy("fecha", "productline").agg(
             *(F.sum(name).alias(name) for name in ("order_lines", "late_lines")),
             *(money_sum(name).alias(name) for name in ("total_sales", "late_sales")),
         )
-        tables.replace("days", days)
+        tables.replace("days", days.where("order_lines + late_lines > 0"))
 
     return into_tables(_narrowed(records), location, add)
 

@@ -2,40 +2,89 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.cleaning.staging import sound, typed_customers
 from starloom.loads.exports import load_files
+from starloom.operators.joins import as_lookup
 from starloom.operators.rows import first_per_key
 from starloom.schema import CUSTOMERS, FACTS
-from starloom.sources.deliveries import as_deliveries
-from starloom.sources.listing import literal_paths, read_files
+from starloom.sources.deliveries import as_deliveries, unknown_deliveries
+from starloom.sources.inputs import read_deliveries
+from starloom.sources.listing import delivered_files
 from starloom.storage import files
-from starloom.storage.scratch import checkpoint
+from starloom.storage.versions import Draft
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.runner import for_each_batch
+from starloom.streaming.winners import Winners
 
-_WINNERS = "customer_changes"
-_WINNER_SCHEMA = f"{CUSTOMERS.schema}, batch_no int"
+log = logging.getLogger(__name__)
 
+_TAKEN = "file_id bigint, origin string"
+_CHANGE_ORDER = ("batch_no", *CUSTOMERS.attributes)
+_CUSTOMER_CHANGES = Winners(
+    "customer_changes",
+    f"{CUSTOMERS.schema}, batch_no int",
+    CUSTOMERS.natural_key,
+    merit=f"struct({', '.join(_CHANGE_ORDER)})",
+    narrow=lambda stored, rows: stored.join(as_lookup(rows.select("cliente_id")), "cliente_id"),
+)
 
-def write_file_loads(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Load delivered files into the star as they arrive."""
-    progress = f"{warehouse.location}/_progress/files"
-    return for_each_batch(deliveries, progress, partial(load_files, warehouse))
 
+def write_file_loads(arriving: DataFrame, warehouse: Warehouse, location: str) -> DataStreamWriter:
+    """Load the files of the landed table at `location` into the star as they arrive.
 
-def write_csv_loads(arrivals: DataFrame, warehouse: Warehouse, charset: str) -> DataStreamWriter:
-    """The same for a stream that has only the `path` of each new CSV file."""
+    A stream cuts a backlog by the times of its Parquet files, which need not follow `file_id`. So
+    a micro-batch also takes along every landed file with a lower id that still waits.
+    """
 
     def load(batch: DataFrame) -> None:
-        if paths := literal_paths(batch):
-            load_files(warehouse, as_deliveries(read_files(warehouse.spark, paths), charset))
+        up_to = batch.agg(F.max("file_id")).first()[0]
+        landed = read_deliveries(warehouse.spark, location)
+        _load_waiting(warehouse, landed.where(F.col("file_id") <= up_to))
 
-    return for_each_batch(arrivals, f"{warehouse.location}/_progress/csv", load)
+    return for_each_batch(arriving.select("file_id"), f"{warehouse.location}/_progress/files", load)
+
+
+def write_folder_loads(
+    arriving: DataFrame, warehouse: Warehouse, location: str, charset: str
+) -> DataStreamWriter:
+    """Run `load_folder` whenever something arrives."""
+    progress = f"{warehouse.location}/_progress/csv"
+    return for_each_batch(arriving, progress, lambda _: load_folder(warehouse, location, charset))
+
+
+def load_folder(warehouse: Warehouse, location: str, charset: str) -> None:
+    """Load the files below `location` that still wait, including those that Spark doesn't list."""
+    found = delivered_files(warehouse.spark, location)
+    _load_waiting(warehouse, as_deliveries(warehouse.spark, found, charset))
+
+
+def _load_waiting(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    """Load the deliveries that were not taken before, and then note them as taken.
+
+    Stored facts never change, so a file that lands after one with a higher id was loaded loses the
+    pairs that both have. It is listed in the quarantine as late.
+    """
+    with Draft(warehouse.spark, f"{warehouse.location}/_progress/taken") as progress:
+        waiting = unknown_deliveries(deliveries, progress.read("files", _TAKEN))
+        if waiting is None:
+            return
+        low, high = waiting.agg(F.min("file_id"), F.max("file_id")).first()
+        waiting = waiting.where(F.col("file_id") >= low)
+        if low < (reached := progress.marks.get("file_id", low)):
+            log.warning("File %d landed after file %d was loaded", low, reached)
+            late = waiting.where(F.col("file_id") < reached).select("file_id", "run_id", "origin")
+            warehouse.quarantine.extend_table("late_files", late, ["origin"])
+        load_files(warehouse, waiting)
+        progress.append("files", waiting.select("file_id", "origin"))
+        progress.marks["file_id"] = max(high, reached)
+        progress.publish()
 
 
 def key_before_stream(warehouse: Warehouse) -> int:
@@ -54,18 +103,15 @@ def write_customer_changes(changes: DataFrame, warehouse: Warehouse) -> DataStre
 
 def _merge_customers(warehouse: Warehouse, rows: DataFrame) -> None:
     """Each customer's winning change is kept beside the star, for late arrivals to lose against."""
-    changes = checkpoint(sound(typed_customers(rows)))
-    greatest_first = [f"{name} DESC" for name in ("batch_no", *CUSTOMERS.attributes)]
+    greatest_first = [f"{name} DESC" for name in _CHANGE_ORDER]
+    changes = first_per_key(sound(typed_customers(rows)), ["cliente_id"], greatest_first)
     with warehouse.begin() as load:
-        rivals = load.draft.read(_WINNERS, _WINNER_SCHEMA).unionByName(changes)
-        load.draft.replace(_WINNERS, first_per_key(rivals, ["cliente_id"], greatest_first))
-        winners = load.draft.read(_WINNERS, _WINNER_SCHEMA)
-        load.upsert(CUSTOMERS, winners.join(changes.select("cliente_id").distinct(), "cliente_id"))
+        won, _ = _CUSTOMER_CHANGES.challenge(load.draft, changes)
+        load.upsert(CUSTOMERS, won.drop("batch_no"))
 
 
 def read_customers(warehouse: Warehouse) -> DataFrame:
     """The customer dimension, with the `last_batch` that the stream applied to each row."""
     version = warehouse.version()
-    winners = version.read(_WINNERS, _WINNER_SCHEMA)
-    batches = winners.selectExpr("cliente_id", "batch_no AS last_batch")
+    batches = _CUSTOMER_CHANGES.read(version).selectExpr("cliente_id", "batch_no AS last_batch")
     return warehouse.star(version.number).customers.join(batches, "cliente_id", "left")

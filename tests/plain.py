@@ -6,6 +6,7 @@ Nothing here uses Spark, so the jobs can be compared with it.
 from __future__ import annotations
 
 import re
+from codecs import BOM_UTF8
 from copy import deepcopy
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
@@ -128,7 +129,7 @@ def read_file(delivery):
     if delivery["charset"] not in ("utf-8", "latin-1"):
         return File("charset")
     try:
-        rows = _split(delivery["content"].decode(delivery["charset"]).removeprefix("\ufeff"))
+        rows = _split(delivery["content"].removeprefix(BOM_UTF8).decode(delivery["charset"]))
     except UnicodeDecodeError:
         return File("charset")
     if not rows:

@@ -123,7 +123,7 @@ def test_the_clean_copy_keeps_awkward_text_and_is_replaced_by_the_next_run(spark
     location = write_tables(tmp_path, raw_ventas=landed([export_record(customername=name)]))
     for _ in range(2):
         clean_order_lines(spark, location, output=f"{tmp_path}/out")
-    [row] = csv_rows(Outputs(spark, f"{tmp_path}/out").current("sales_data_clean"))
+    [row] = csv_rows(Outputs(spark, f"{tmp_path}/out").folder("sales_data_clean"))
     assert (row["customername"], row["orderdate"]) == (name, "2025-02-24 00:00:00")
 
 
@@ -147,5 +147,5 @@ def test_faulty_staged_rows_are_quarantined_as_they_were_sent(spark, tmp_path):
     rows = [staged_line(1, 1, 1, sales="12.345"), staged_line(2, 1, 2, sales=" abc ")]
     lines = staged_typed_lines(spark, write_tables(tmp_path, stg_ventas=rows), f"{tmp_path}/out")
     assert values(lines, "row_id", "sales") == [(1, Decimal("12.35"))]
-    aside = spark.read.parquet(Outputs(spark, f"{tmp_path}/out").current("quarantine/stg_ventas"))
+    aside = spark.read.parquet(Outputs(spark, f"{tmp_path}/out").folder("quarantine/stg_ventas"))
     assert values(aside, "row_id", "reason", "sales") == [(2, "bad_sales", " abc ")]

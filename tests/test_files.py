@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import os
+from codecs import BOM_UTF8
 from collections import defaultdict
 from random import Random
 
@@ -12,7 +14,7 @@ from starloom.plans import intake
 from starloom.schema import REQUIRED_COLUMNS
 from starloom.sources import deliveries, large_files
 from starloom.sources.inputs import CHARSET_SETTING, read_exports
-from starloom.sources.listing import csv_files
+from starloom.sources.listing import delivered_files
 from starloom.storage.outputs import Outputs
 from tests import plain
 from tests.odd_rows import csv_text, delivery, export_record
@@ -53,6 +55,11 @@ def assert_parsed_like_plain(parsed, files):
     assert values(actual, *actual.columns) == expected
 
 
+def parse_folder(spark, folder, large, charset="utf-8"):
+    found = delivered_files(spark, str(folder))
+    return deliveries.parse_files(deliveries.as_deliveries(spark, found, charset, large))
+
+
 def test_scrambled_files(spark, monkeypatch):
     monkeypatch.setattr(deliveries, "BLOCK_RECORDS", 2)
     files = scrambled_files(1500, length=14)
@@ -70,8 +77,35 @@ def test_large_files_are_read_in_splits_with_the_same_result(
         path = tmp_path / f"sales [{file['file_id']}] 100%.CSV"
         path.write_bytes(file["content"])
         os.utime(path, (file["file_id"], file["file_id"]))
-    found = deliveries.as_deliveries(csv_files(spark, str(tmp_path)), "utf-8", large=3)
-    assert_parsed_like_plain(deliveries.parse_files(found), files)
+    assert_parsed_like_plain(parse_folder(spark, tmp_path, large=3), files)
+
+
+@pytest.mark.parametrize("large", [1, deliveries.LARGE_FILE_BYTES])
+@pytest.mark.parametrize("charset", ["utf-8", "latin-1"])
+def test_every_file_is_read_or_reported_whatever_its_name_and_size(spark, tmp_path, large, charset):
+    text = "ordernumber,city\n1,São Roque\n".encode(charset)
+    contents = {
+        "marked.csv": BOM_UTF8 + text, "empty.csv": b"", "_a b+c%.csv": text, ".hidden": text,
+        "notes.txt": text, "_old/sales 1+1": text, "packed.csv.gz": BOM_UTF8 + text, "_p.gz": text,
+        "nothing.gz": b"",
+    }
+    # Made-up damage: a compressed file that stops halfway reads like bytes of no charset.
+    stored = contents | {name: gzip.compress(contents[name]) for name in contents if ".gz" in name}
+    stored["torn.gz"] = gzip.compress(text)[:25]
+    files = [delivery(n, data, charset) for n, data in enumerate(contents.values(), start=1)]
+    files.append(delivery(len(stored), b"", "none"))
+    (tmp_path / "_old").mkdir()
+    for time, (name, data) in enumerate(stored.items(), start=1):
+        (tmp_path / name).write_bytes(data)
+        os.utime(tmp_path / name, (time, time))
+    assert_parsed_like_plain(parse_folder(spark, tmp_path, large, charset), files)
+
+
+def test_two_stray_quotes_far_apart_do_not_gather_a_file_in_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_files, "PIECE_LINES", 10)
+    monkeypatch.setattr(large_files, "MAX_RECORD_BYTES", 500)
+    (tmp_path / "sales.csv").write_text('a,b\n"stray\n' + "1,2\n" * 200 + 'stray"\n')
+    assert values(parse_folder(spark, tmp_path, large=1), "problem") == ["open_quote"]
 
 
 def test_a_very_long_field_is_read_whole(spark):
@@ -137,7 +171,7 @@ def test_quality_summary(spark, delivered, tmp_path):
                 "sales_sum": sales_sum(file.records),
             })
     assert_same_rows(intake.file_quality_summary(spark, folder, str(tmp_path)), expected)
-    assert len(csv_rows(Outputs(spark, str(tmp_path)).current("eda_summary"))) == len(expected)
+    assert len(csv_rows(Outputs(spark, str(tmp_path)).folder("eda_summary"))) == len(expected)
 
 
 def test_sales_by_productline(spark, delivered, tmp_path):
@@ -150,9 +184,9 @@ def test_sales_by_productline(spark, delivered, tmp_path):
     assert_same_rows(intake.file_sales_by_productline(spark, folder, str(tmp_path)), expected)
 
     outputs = Outputs(spark, str(tmp_path))
-    totals = [float(r["total_sales"]) for r in csv_rows(outputs.current("sales_by_productline"))]
+    totals = [float(r["total_sales"]) for r in csv_rows(outputs.folder("sales_by_productline"))]
     assert len(totals) == len(groups) and totals == sorted(totals, reverse=True)
-    skipped = csv_rows(outputs.current("sales_by_productline_skipped_files"))
+    skipped = csv_rows(outputs.folder("sales_by_productline_skipped_files"))
     assert {int(row["file_id"]) for row in skipped} == files.keys() - usable
 
 

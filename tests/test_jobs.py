@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from starloom.cli import jobs, main
+from starloom.plans import quality
 from starloom.plans.definitions import sql_definitions
-from tests.support import SCHEMAS, assert_same_rows, sql_rows, values, write_tables
+from starloom.schema import EXPORT_COLUMNS
+from tests.support import SCHEMAS, assert_same_rows, csv_rows, sql_rows, values, write_tables
 
 DEFINITIONS = sql_definitions()
 
@@ -37,3 +39,20 @@ def test_the_command_line_names_an_absent_input(spark, tmp_path):
     with pytest.raises(SystemExit, match="absent does not exist"):
         main(["load_star_from_files", f"{tmp_path}/absent", "--warehouse", f"{tmp_path}/star"])
     assert not list(tmp_path.iterdir())
+
+
+def test_rejected_lines_are_written_with_their_original_text(spark, odd, odd_folder, tmp_path):
+    rejected = values(quality.rejected_lines(spark, odd_folder, output=str(tmp_path)), "row_id")
+    expected = [
+        {name: record.get(name) for name in ("row_id", *EXPORT_COLUMNS)}
+        for record in odd["raw_ventas"]
+        if record["row_id"] in rejected
+    ]
+    assert expected
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rejected_lines"), expected)
+
+
+def test_the_raw_summary_is_written_as_it_is_returned(spark, odd_folder, tmp_path):
+    summary = quality.raw_quality_summary(spark, odd_folder, str(tmp_path)).first()
+    [written] = csv_rows(tmp_path / "raw_summary")
+    assert {name: float(text) for name, text in written.items()} == summary.asDict()

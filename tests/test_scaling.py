@@ -66,6 +66,23 @@ def test_copies_are_dropped_before_they_meet_the_stored_pairs(
     assert "WindowGroupLimit" in on_the_way_up.rpartition("Exchange")[2]
 
 
+def test_one_resent_line_does_not_make_a_load_read_all_stored_pairs(
+    spark, tmp_path, plan_of, configure
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    pairs = spark.range(100_000).selectExpr("id AS ordernumber", "1L AS orderlinenumber")
+    pairs.write.parquet(folder := str(tmp_path / "pairs"))
+    sought = pairs.where("ordernumber = 7 OR ordernumber >= 99990")
+    found = joins.stored_keys(spark.read.parquet(folder), PAIR, sought)
+    assert found.count() == 11
+    assert "LessThanOrEqual(ordernumber,7)" in plan_of(found)
+
+
+def test_scattered_keys_are_all_found_within_a_few_ranges(spark):
+    keys = spark.range(-6000, 6000).selectExpr("id * 999999999999L AS ordernumber")
+    assert joins.stored_keys(keys, ["ordernumber"], keys).count() == 12_000
+
+
 def test_the_duplicate_audit_shuffles_no_record_without_a_pair(
     spark, odd_folder, plan_of, configure
 ):

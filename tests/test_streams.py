@@ -13,9 +13,10 @@ from starloom.plans.definitions import sql_definitions
 from starloom.schema import STAR_TABLES
 from starloom.sources.inputs import read_star
 from starloom.storage.versions import Draft, Version
+from starloom.streaming import winners
 from starloom.streaming.runner import FILES_PER_BATCH_SETTING
 from tests import plain
-from tests.odd_rows import csv_text, export_record
+from tests.odd_rows import csv_text, delivery, export_record
 from tests.support import assert_same_rows, assert_same_sizes, sql_rows, values, write_tables
 
 
@@ -55,15 +56,45 @@ def test_landed_lines(in_two_parts, odd, odd_folder, job):
     assert_same_rows(in_two_parts(job, "raw_ventas", rows), expected)
 
 
-def test_a_backlog_may_be_cut_into_many_batches(spark, odd, odd_folder, tmp_path, configure):
+@pytest.fixture
+def land_backwards(tmp_path, configure):
+    """Lands rows in files whose times run against their order, to be taken one at a time."""
     configure(FILES_PER_BATCH_SETTING, 1)
-    rows = sorted(odd["raw_ventas"], key=lambda row: row["row_id"])
-    for part in range(3):
-        write_tables(tmp_path, raw_ventas=rows[150 * part : 150 * (part + 1)])
-        os.utime(tmp_path / "raw_ventas.parquet" / f"part-{part}.parquet", (part + 1, part + 1))
-    lines = streams.stream_clean_lines(spark, str(tmp_path), str(tmp_path))
-    assert_same_rows(lines, sql_rows(sql_definitions()["stream_clean_lines"], odd_folder))
-    assert Version(spark, f"{tmp_path}/clean_lines").number == 3
+
+    def land(table, rows, parts):
+        size = -(-len(rows) // parts)
+        for part in range(parts):
+            write_tables(tmp_path, **{table: rows[size * part : size * (part + 1)]})
+            os.utime(tmp_path / f"{table}.parquet" / f"part-{part}.parquet", (9 - part, 9 - part))
+        return str(tmp_path)
+
+    return land
+
+
+@pytest.mark.parametrize("table", ["clean_lines", "daily_sales"])
+def test_a_backlog_may_be_cut_against_its_order(
+    spark, odd, odd_folder, land_backwards, monkeypatch, table
+):
+    monkeypatch.setattr(winners, "MAX_FOLDERS", 2)
+    folder = land_backwards("raw_ventas", sorted(odd["raw_ventas"], key=lambda r: r["row_id"]), 3)
+    result = getattr(streams, f"stream_{table}")(spark, folder, folder)
+    assert_same_rows(result, sql_rows(sql_definitions()[f"stream_{table}"], odd_folder))
+    assert Version(spark, f"{folder}/{table}").number == 3
+
+
+def test_the_lowest_file_wins_however_a_backlog_is_cut_and_refusals_add_up(
+    spark, land_backwards, tmp_path, warehouse
+):
+    def sent(file_id, **changes):
+        return delivery(file_id, csv_text([export_record(status=f"file {file_id}", **changes)]))
+
+    folder = land_backwards("csv_files", [sent(2, sales="inf"), sent(3), sent(4)], 3)
+    streams.stream_file_loads(spark, folder, warehouse.location)
+    write_tables(tmp_path, csv_files=[sent(1), delivery(5, "")])
+    streams.stream_file_loads(spark, folder, warehouse.location)
+    assert values(warehouse.star().facts, "status") == ["file 3"]
+    for name, file_ids in {"refused_files": [2, 5], "late_files": [1]}.items():
+        assert values(spark.read.parquet(warehouse.quarantine.folder(name)), "file_id") == file_ids
 
 
 def test_customer_changes_may_come_in_reverse(in_two_parts, odd, odd_folder, tmp_path):
@@ -91,7 +122,7 @@ def test_delivered_files_are_loaded_once(spark, in_two_parts, odd, tmp_path):
 def test_csv_files_are_picked_up_from_a_folder(spark, tmp_path, warehouse):
     inbox = tmp_path / "in box"
     inbox.mkdir()
-    for name, orders in (("first [1].csv", [1]), ("second.csv", [1, 2])):
+    for name, orders in (("first [1].csv", [1]), ("_second.txt", [1, 2])):
         (inbox / name).write_text(csv_text([export_record(n, status=name) for n in orders]))
         streams.stream_file_loads(spark, str(inbox), warehouse.location)
-    assert values(warehouse.star().facts, "status") == ["first [1].csv", "second.csv"]
+    assert values(warehouse.star().facts, "status") == ["_second.txt", "first [1].csv"]

@@ -9,8 +9,10 @@ from urllib.parse import urlparse
 
 import pytest
 
+from starloom.plans.loads import compact_star
 from starloom.schema import COUNTRIES, CUSTOMERS, DATES, FACTS, PRODUCTS, STAR_TABLES
 from starloom.sources.inputs import open_warehouse, read_star
+from starloom.storage import files
 from starloom.storage.outputs import Outputs
 from starloom.storage.scratch import SHARED_FOLDER_SETTING, Scratch
 from starloom.storage.versions import ConcurrentChange
@@ -121,13 +123,27 @@ def test_own_sql_reads_one_version_and_cannot_write(spark, warehouse):
         star.sql("DROP TABLE dim_cliente")
 
 
-def test_an_output_is_its_last_complete_edition(spark, tmp_path):
-    outputs = Outputs(spark, str(tmp_path))
+def test_an_output_is_replaced_in_place_and_other_files_stay(spark, tmp_path):
+    outputs, notes = Outputs(spark, str(tmp_path)), tmp_path / "report" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("mine")
     outputs.overwrite_csv("report", spark.range(5))
     outputs.overwrite_csv("report", spark.range(1))
     with pytest.raises(Exception, match="stopped"):
         outputs.overwrite_csv("report", spark.range(1).selectExpr("string(raise_error('stopped'))"))
-    assert csv_rows(outputs.current("report")) == [{"id": "0"}]
+    assert csv_rows(tmp_path / "report") == [{"id": "0"}]
+    assert notes.read_text() == "mine"
+    assert len(csv_rows(tmp_path / "_editions" / "report" / "1")) == 5
+
+
+def test_a_swap_that_was_killed_halfway_is_mended_by_the_next_run(spark, tmp_path, monkeypatch):
+    outputs, move_all = Outputs(spark, str(tmp_path)), files.move_all
+    outputs.overwrite_csv("report", spark.range(8))
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "move_all", lambda session, moves: move_all(session, moves[::2]))
+        outputs.overwrite_csv("report", spark.range(8, 16))
+    outputs.overwrite_csv("report", spark.range(1))
+    assert csv_rows(tmp_path / "report") == [{"id": "0"}]
 
 
 def test_numbering_goes_on_when_the_oldest_editions_and_versions_are_gone(spark, warehouse):
@@ -136,9 +152,37 @@ def test_numbering_goes_on_when_the_oldest_editions_and_versions_are_gone(spark,
     Path(warehouse.location, "_versions", "00000001.json").unlink()
     assert values(warehouse.star().customers, "nombre") == ["Ana", "Bo"]
 
-    Path(warehouse.quarantine.location, "rows", "edition-000041").mkdir(parents=True)
+    for count in (3, 2):
+        warehouse.set_aside("rows", spark.range(count))
+    Path(warehouse.quarantine.location, "_editions", "rows", "1.json").unlink()
     warehouse.set_aside("rows", spark.range(1))
-    assert warehouse.quarantine.current("rows").endswith("edition-000042")
+    assert values(spark.read.parquet(warehouse.quarantine.folder("rows")), "id") == [0]
+
+
+def test_an_upsert_rewrites_only_the_files_of_members_that_change(spark, tmp_path):
+    members = [(str(number), "Ana") for number in range(40)]
+    for part in range(4):
+        seed = write_tables(tmp_path / "a [1] 100%", dim_cliente=members[part::4])
+    warehouse = open_warehouse(spark, str(tmp_path / "star"), seed)
+
+    def upsert(*rows):
+        with warehouse.begin() as load:
+            load.upsert(CUSTOMERS, frame(spark, CUSTOMERS.name, rows))
+        return set(warehouse.star().customers.inputFiles())
+
+    stored = upsert(*members)
+    assert warehouse.version().number == 1 and not data_files(warehouse)
+    assert len(stored & upsert(("5", "Bo"), *members[10:])) == 3
+    assert len(stored & upsert(("5", "Cy"), ("9", "Di"), ("new", "Ed"))) == 3
+    changed = dict(members) | {"5": "Cy", "9": "Di", "new": "Ed"}
+    assert values(warehouse.star().customers, "cliente_id", "nombre") == sorted(changed.items())
+    assert values(warehouse.star(1).customers, "cliente_id", "nombre") == sorted(members)
+
+
+def test_the_compaction_job_keeps_the_row_counts(spark, odd, odd_folder, warehouse):
+    counts = compact_star(spark, odd_folder, warehouse.location)
+    assert dict(values(counts, "tabla", "filas")) == {t.name: len(odd[t.name]) for t in STAR_TABLES}
+    assert all(warehouse.location in file for file in warehouse.star().facts.inputFiles())
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
