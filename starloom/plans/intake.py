@@ -8,6 +8,7 @@ from starloom.cleaning import staging
 from starloom.cleaning.enrichment import enrich_lines
 from starloom.cleaning.exports import clean_copy, clean_lines, loadable_lines
 from starloom.functions.dates import date_key
+from starloom.loads.landing import Landing
 from starloom.reports import files
 from starloom.schema import PAIR, REQUIRED_COLUMNS
 from starloom.sources.deliveries import extract, parse_files
@@ -27,6 +28,13 @@ def extract_csv_files(spark: SparkSession, location: str, output: str | None = N
     return Outputs(spark, output).overwrite_table("raw", raw)
 
 
+def land_deliveries(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Append the records of new files to `landing`, each content once; accounts for every file."""
+    landing = Landing(spark, Outputs(spark, output).folder("landing"))
+    landing.land(read_deliveries(spark, location))
+    return landing.account()
+
+
 def file_schema_check(spark: SparkSession, location: str) -> DataFrame:
     """Whether each file can be read, and how its header departs from the required columns."""
     return files.schema_check(_parsed(spark, location))

@@ -3,27 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.cleaning import staging
-from starloom.loads import exports
+from starloom.loads import corrections, exports, handover, history, routine
 from starloom.loads.marts import MonthlySummary, with_dimensions
 from starloom.loads.recovery import rehearse_recovery
 from starloom.loads.staged_batches import load_batches
 from starloom.loads.staged_facts import load_sound_lines
 from starloom.loads.tasks import LoadTasks
 from starloom.loads.upserts import merge_batches
-from starloom.schema import COUNTRIES, CUSTOMERS, DATES, FACTS, PAIR, PRODUCTS, Table
+from starloom.operators.rows import union_all
+from starloom.schema import COUNTRIES, CUSTOMERS, DATES, FACTS, MEASURES, PAIR, PRODUCTS, Table
 from starloom.sources.inputs import (
     open_warehouse,
     read_deliveries,
     read_exports,
     read_staged,
     read_staging,
+    read_star,
 )
 from starloom.storage.outputs import Outputs
+from starloom.storage.scratch import checkpoint
 from starloom.storage.warehouse import Warehouse
 
-_MEASURES = ("quantityordered", "priceeach", "sales", "status", "dealsize")
 _TASKS = ("extract", "transform", "load")
 
 
@@ -36,7 +39,7 @@ def load_star_from_files(
     added = exports.load_files(target, files)
     return with_dimensions(added, target.star(), PRODUCTS, CUSTOMERS, COUNTRIES).select(
         *PAIR, "venta_key", "file_id", "fecha_key", "productcode", "productline", "msrp",
-        "cliente_id", "nombre", "country_normalized", *_MEASURES,
+        "cliente_id", "nombre", "country_normalized", *MEASURES,
     )
 
 
@@ -46,18 +49,49 @@ def run_tasks_with_restart(
     warehouse: str | None = None,
     output: str | None = None,
     task: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Run extract, transform and load, or one `task` of them; returns the log of all runs."""
+    """Run extract, transform and load, or one `task`, for all runs or one; returns the log."""
     if task not in (None, *_TASKS):
         raise ValueError(f"task must be one of {_TASKS}, not {task!r}")
     tasks = LoadTasks(open_warehouse(spark, warehouse, location))
     if task in (None, "extract"):
         tasks.extract(read_deliveries(spark, location))
     if task in (None, "transform"):
-        tasks.transform()
+        tasks.transform(run_id)
     if task in (None, "load"):
-        tasks.load(Outputs(spark, output))
-    return tasks.log()
+        tasks.load(Outputs(spark, output), run_id)
+    return tasks.log().drop("sales_added")
+
+
+def load_named_run(
+    spark: SparkSession,
+    location: str,
+    warehouse: str | None = None,
+    output: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Load one run, by default the largest, and then the rest; returns all states after each."""
+    files, outputs = read_deliveries(spark, location), Outputs(spark, output)
+    tasks = LoadTasks(open_warehouse(spark, warehouse, location))
+    tasks.extract(files)
+    size = "length" if "length" in files.columns else "length(content)"
+    run_id = run_id or files.selectExpr(f"max_by(run_id, struct({size}, file_id))").first()[0]
+    states = []
+    for stage, taken in enumerate((run_id, None), start=1):
+        tasks.transform(taken)
+        tasks.load(outputs, taken, copy_all=False)
+        states.append(checkpoint(tasks.states(outputs).select(F.lit(stage).alias("stage"), "*")))
+    return union_all(states)
+
+
+def profile_load_and_report(
+    spark: SparkSession, location: str, warehouse: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Profile and load delivered files; explains by product line where their sales went."""
+    files = read_deliveries(spark, location)
+    target = open_warehouse(spark, warehouse, location)
+    return routine.profile_load_and_report(target, files, Outputs(spark, output))
 
 
 def backfill_star_from_raw(
@@ -71,7 +105,7 @@ def backfill_star_from_raw(
     facts = target.flag_new_rows(FACTS, since=before)
     return with_dimensions(facts, target.star(), PRODUCTS, COUNTRIES).select(
         *PAIR, "venta_key", "is_new", "fecha_key", "productcode", "cliente_id",
-        "country_normalized", *_MEASURES,
+        "country_normalized", *MEASURES,
     )
 
 
@@ -135,13 +169,44 @@ def insert_new_countries(
 
 
 def load_star_from_staging(
-    spark: SparkSession, location: str, warehouse: str | None = None
+    spark: SparkSession,
+    location: str,
+    warehouse: str | None = None,
+    sales: str | None = None,
+    customers: str | None = None,
+    countries: str | None = None,
 ) -> DataFrame:
-    """Load staged batches strictly, one transaction each; returns the row counts after each."""
-    tables = read_staging(spark, location)
+    """Load staged batches, each wholly or not at all; returns the row counts after each."""
+    tables = read_staging(spark, location, sales, customers, countries)
     return load_batches(open_warehouse(spark, warehouse, location), tables)
 
 
+def move_star_through_staging(
+    spark: SparkSession,
+    location: str,
+    warehouse: str | None = None,
+    output: str | None = None,
+    sales: str | None = None,
+    customers: str | None = None,
+    countries: str | None = None,
+) -> DataFrame:
+    """Unload the star as staging CSV and load that into a new warehouse; returns its facts."""
+    source, outputs = read_star(spark, location), Outputs(spark, output)
+    paths = handover.StagingPaths(
+        sales or outputs.folder("stg_ventas.csv"),
+        customers or outputs.folder("stg_clientes.csv"),
+        countries or outputs.folder("stg_regiones.csv"),
+    )
+    ids = outputs.overwrite_table("customer_ids", handover.staged_customer_ids(source.customers))
+    handover.unload(source, ids, paths)
+    handover.take_in(target := open_warehouse(spark, warehouse), paths)
+    star = target.star()
+    return with_dimensions(star.facts, star, PRODUCTS, CUSTOMERS, COUNTRIES).select(
+        *PAIR, "fecha_key", "cliente_id", *MEASURES, "productcode", "productline", "msrp",
+        "nombre", "ciudad", "country_normalized", "region",
+    )
+
+
 def insert_staged_facts(
     spark: SparkSession, location: str, warehouse: str | None = None
 ) -> DataFrame:
@@ -151,7 +216,7 @@ def insert_staged_facts(
     added = load_sound_lines(target, tables)
     return with_dimensions(added, target.star(), PRODUCTS, COUNTRIES).select(
         *PAIR, "batch_no", "fecha_key", "productcode", "cliente_id", "country_normalized",
-        *_MEASURES, *staging.PERIOD_COLUMNS,
+        *MEASURES, *staging.PERIOD_COLUMNS,
     )
 
 
@@ -178,9 +243,40 @@ def upsert_products(spark: SparkSession, location: str, warehouse: str | None =
     return _natural_key_first(merged.drop("last_batch"), PRODUCTS)
 
 
+def customer_version_history(
+    spark: SparkSession, location: str, output: str | None = None
+) -> DataFrame:
+    """Overwrite `customer_history`; returns its versions with the staged sales of their time."""
+    listed = staging.sound(staging.typed_customers(read_staged(spark, location, "stg_clientes")))
+    sales = staging.sound(staging.typed_sales(read_staged(spark, location, "stg_ventas")))
+    versions = history.customer_versions(read_star(spark, location).customers, listed)
+    written = Outputs(spark, output).overwrite_table("customer_history", versions)
+    return history.with_sales(written, sales)
+
+
+def merge_line_corrections(
+    spark: SparkSession, location: str, warehouse: str | None = None
+) -> DataFrame:
+    """Apply the latest version of every landed line to the facts; returns all with their change."""
+    records = read_exports(spark, location)
+    return corrections.merge_corrections(open_warehouse(spark, warehouse, location), records)
+
+
+def merge_duplicate_members(
+    spark: SparkSession, location: str, warehouse: str | None = None
+) -> DataFrame:
+    """Merge customers and countries that are stored twice; returns all facts with their members."""
+    return corrections.merge_duplicate_members(_warehouse_at(spark, location, warehouse))
+
+
+def _warehouse_at(spark: SparkSession, location: str, warehouse: str | None) -> Warehouse:
+    """The location itself if it is a warehouse, or else one that starts from its tables."""
+    is_warehouse = Warehouse(spark, location).version().number > 0
+    return open_warehouse(spark, location if is_warehouse else warehouse, location)
+
+
 def compact_star(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Rewrite the many small files that loads leave into few sorted ones; returns row counts."""
-    is_warehouse = Warehouse(spark, location).version().number > 0
-    target = open_warehouse(spark, location if is_warehouse else warehouse, location)
+    target = _warehouse_at(spark, location, warehouse)
     target.compact()
     return target.star().row_counts()

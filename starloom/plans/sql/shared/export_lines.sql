@@ -11,7 +11,7 @@ records AS MATERIALIZED (
                AS first_row_id
     FROM cells_by_row JOIN raw_ventas USING (row_id)
 ),
-clean AS MATERIALIZED (
+dated AS MATERIALIZED (
     SELECT *,
            strftime(orderdate, '%Y%m%d')::BIGINT AS fecha_key,
            try_cast(trunc(coalesce(c['quantityordered'].magnitude, 0)) AS INT) AS quantityordered,
@@ -35,6 +35,7 @@ clean AS MATERIALIZED (
                OR length(customername) > 200 OR length(city) > 120 OR length(country) > 120
                OR length(dealsize) > 30 AS unfit
     FROM records
-    WHERE row_id = first_row_id AND orderdate IS NOT NULL
+    WHERE orderdate IS NOT NULL
 ),
+clean AS (FROM dated WHERE row_id = first_row_id),
 loadable AS (SELECT * EXCLUDE (c) FROM clean WHERE NOT unfit)

@@ -11,7 +11,7 @@ from starloom.cli import jobs
 from starloom.session import build_session
 from starloom.storage.warehouse import Warehouse
 from tests.odd_rows import odd_tables
-from tests.support import write_tables
+from tests.support import Result, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -52,7 +52,7 @@ def job_rows(spark, request, background, tmp_path):
     def run(name, folder):
         job = jobs()[name]
         writes = "output" in inspect.signature(job).parameters
-        return job(spark, folder, **{"output": str(tmp_path / name)} if writes else {}).collect()
+        return Result(job(spark, folder, **{"output": str(tmp_path / name)} if writes else {}))
 
     def rows(folder):
         for case in request.session.items:

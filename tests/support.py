@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import math
 import os
+import re
 from collections.abc import Iterable, Mapping, Sized
 from pathlib import Path
 
@@ -30,6 +31,24 @@ _TYPES = {
 }
 
 
+class Result(list):
+    """The collected rows of a frame, with its `schema` as text."""
+
+    def __init__(self, rows: DataFrame):
+        super().__init__(rows.collect())
+        self.schema = ", ".join(map(" ".join, rows.dtypes))
+
+
+def result_shapes() -> dict[str, tuple[str, list[str]]]:
+    """By job, the schema of its result and the columns that identify a row, if any do."""
+    text = Path(__file__).with_name("result_shapes.txt").read_text()
+    shapes = {}
+    for name, body in re.findall(r"^(\w+):\n((?: .*\n)+)", text, re.MULTILINE):
+        schema, _, key = " ".join(body.split()).partition(" | ")
+        shapes[name] = schema, re.findall(r"\w+", key)
+    return shapes
+
+
 def _arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     types = {name: _TYPES[kind] for name, kind in map(str.split, schema.split(", "))}
     named = [row if isinstance(row, Mapping) else dict(zip(types, row)) for row in rows]

@@ -1,20 +1,27 @@
-"""Every job that has a SQL definition returns what that SQL does."""
+"""Every job returns its columns, with a unique key, and the rows of its SQL definition."""
 
 from __future__ import annotations
 
 import pytest
 
 from starloom.plans.definitions import keyless_definitions, sql_definitions
-from tests.support import assert_same_rows, sample_tables, sql_rows
+from tests.support import assert_same_rows, result_shapes, sample_tables, sql_rows
 
 DEFINITIONS = sql_definitions() | keyless_definitions()
+SHAPES = result_shapes()
 
 
-@pytest.mark.parametrize("name", sorted(DEFINITIONS))
+@pytest.mark.parametrize("name", sorted(DEFINITIONS | SHAPES))
 def test_on_odd_rows(job_rows, odd_folder, name):
-    expected = sql_rows(DEFINITIONS[name], odd_folder)
-    assert expected
-    assert_same_rows(job_rows(odd_folder), expected)
+    rows = job_rows(odd_folder)
+    if name in SHAPES:
+        schema, key = SHAPES[name]
+        assert rows.schema == schema
+        assert not key or len({tuple(row[column] for column in key) for row in rows}) == len(rows)
+    if name in DEFINITIONS:
+        expected = sql_rows(DEFINITIONS[name], odd_folder)
+        assert expected
+        assert_same_rows(rows, expected)
 
 
 @pytest.mark.parametrize("name", sorted(DEFINITIONS))

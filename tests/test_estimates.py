@@ -38,7 +38,7 @@ def test_distinct_counts_of_any_period_come_from_the_monthly_sketches(spark, fol
         assert_near(estimates.pop((exact["anio"], exact["mes"])), exact)
     assert not estimates
 
-    sketches = spark.read.parquet(Outputs(spark, str(tmp_path)).current("monthly_sketches"))
+    sketches = spark.read.parquet(Outputs(spark, str(tmp_path)).folder("monthly_sketches"))
     winter = f"SELECT {DISTINCT} FROM {DATED} WHERE fecha BETWEEN '2023-10-01' AND '2024-04-30'"
     assert_near(distinct_between(sketches, 202310, 202404).first(), *sql_rows(winter, folder))
 

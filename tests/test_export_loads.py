@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -10,9 +11,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from starloom.loads.corrections import merge_corrections
 from starloom.loads.exports import backfill, load_lines
 from starloom.loads.marts import MonthlySummary
-from starloom.loads.tasks import LoadTasks
+from starloom.loads.tasks import LoadTasks, UnknownRun
 from starloom.plans import loads, reports
 from starloom.schema import COUNTRIES, FACTS, PRODUCTS
 from starloom.sources.inputs import open_warehouse
@@ -73,7 +75,7 @@ def test_files_load_as_if_one_by_one_and_only_once(spark, odd_folder, warehouse,
     keys = {fact.venta_key for fact in added}
     assert len(keys) == len(added)
     assert min(keys) > max(fact["venta_key"] for fact in tables[FACTS.name])
-    refused = spark.read.parquet(warehouse.quarantine.current("refused_files"))
+    refused = spark.read.parquet(warehouse.quarantine.folder("refused_files"))
     assert values(refused, "file_id") == [
         run["file_id"] for run in runs if run["outcome"] in ("unreadable", "refused")
     ]
@@ -105,7 +107,7 @@ def test_a_backfill_sets_unfit_lines_aside_and_survives_failed_tasks(spark, ware
     facts = warehouse.star().facts
     assert values(facts, "ordernumber") == list(range(1, 200))
     assert len(set(values(facts, "venta_key"))) == 199
-    aside = spark.read.parquet(warehouse.quarantine.current("unfit_lines"))
+    aside = spark.read.parquet(warehouse.quarantine.folder("unfit_lines"))
     assert values(aside, "row_id", "unfit_columns") == [(1, "sales,city")]
 
 
@@ -132,8 +134,9 @@ def test_tasks_run_one_at_a_time_and_resume_after_a_stop(
     assert {run["outcome"] for run in runs} == {"unreadable", "empty", "refused", "loaded"}
     assert_same_rows(run(), runs)
     assert_same_sizes(warehouse.star(), expected.tables)
-    assert Version(spark, hand_offs.location).folders == hand_offs.folders
-    copy = csv_rows(Outputs(spark, str(tmp_path / "out")).current("sales_data_clean"))
+    later = Version(spark, hand_offs.location).folders
+    assert {task: later[task] for task in hand_offs.folders} == hand_offs.folders
+    copy = csv_rows(Outputs(spark, str(tmp_path / "out")).folder("sales_data_clean"))
     assert len(copy) == sum(run["cleaned"] for run in runs if run["outcome"] == "loaded")
 
 
@@ -153,7 +156,48 @@ def test_a_file_that_is_replaced_under_its_name_is_a_new_run(spark, tmp_path, wa
     for orders in ([1], [1, 2, 3]):
         path.write_text(csv_text([export_record(order) for order in orders]))
         log = loads.run_tasks_with_restart(spark, str(path), warehouse.location)
-    assert values(log, "extracted", "facts_added") == [(1, 1), (3, 2)]
+    assert values(log, "file_id", "extracted", "facts_added") == [(1, 1, 1), (2, 3, 2)]
+
+
+def test_adding_an_older_file_or_archiving_one_redoes_no_run(spark, tmp_path, warehouse):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for order, time in ((1, 20), (2, 30), (3, 10)):
+        (inbox / f"{order}.csv").write_text(csv_text([export_record(order)]))
+        os.utime(inbox / f"{order}.csv", (time, time))
+        if order > 1:
+            loads.run_tasks_with_restart(spark, str(inbox), warehouse.location)
+    (inbox / "1.csv").rename(tmp_path / "archived.csv")
+    log = loads.run_tasks_with_restart(spark, str(inbox), warehouse.location)
+    assert values(log, "file_id", "run_folder", "facts_added") == [
+        (1, "tmp/1.csv@20000", 1), (2, "tmp/2.csv@30000", 1), (3, "tmp/3.csv@10000", 1),
+    ]
+    assert not list(Path(warehouse.location, "tmp").glob("*-*"))
+
+
+def test_a_named_run_is_loaded_while_the_others_wait(spark, odd, odd_folder, tmp_path):
+    files = sorted(odd["csv_files"], key=lambda file: file["file_id"])
+    runs = plain.Star(odd).load_files(files)
+    named = [file for file, run in zip(files, runs) if run["outcome"] == "loaded"][-1]
+    star, done, copied, expected = plain.Star(odd), {}, None, []
+    for stage, taken in enumerate(([named], [file for file in files if file != named]), start=1):
+        for run in star.load_files(taken):
+            done[run["file_id"]] = run
+            copied = run if run["outcome"] in ("loaded", "empty") else copied
+        for file in files:
+            waiting = "unreadable" if plain.read_file(file).problem else "waiting"
+            run = done.get(file["file_id"], {"outcome": waiting})
+            added = [f["sales"] for f in star.new_facts() if f["file_id"] == file["file_id"]]
+            copy_lines = run["cleaned"] if run is copied else 0
+            state = (run["outcome"], len(added), sum(added), copy_lines)
+            expected.append((stage, file["file_id"], file["run_id"], *state))
+    states = loads.load_named_run(spark, odd_folder, None, str(tmp_path), named["run_id"])
+    assert values(states, *states.columns) == expected
+
+
+def test_a_run_that_was_never_extracted_cannot_be_started(warehouse):
+    with pytest.raises(UnknownRun, match="'nightly'"):
+        LoadTasks(warehouse).transform("nightly")
 
 
 def test_the_summary_rewrites_only_months_that_changed(spark, odd_folder, tmp_path):
@@ -169,10 +213,24 @@ def test_the_summary_rewrites_only_months_that_changed(spark, odd_folder, tmp_pa
     assert set(values(rewritten, "anio", "mes")) == {(2023, 7)}
     assert sum(values(summary.read(), "added_lines")) == 1
 
+    refreshed = set(tmp_path.rglob("*.parquet"))
+    with warehouse.begin() as load:
+        ships = load[PRODUCTS].where("productline = 'Ships'")
+        assert not load.upsert(PRODUCTS, ships.withColumn("msrp", F.lit(1))).isEmpty()
+    warehouse.compact()
+    summary.refresh(warehouse)
+    assert spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - refreshed)).isEmpty()
+
     with warehouse.begin() as load:
         load.upsert(PRODUCTS, load[PRODUCTS].withColumn("productline", F.lit("All")))
     summary.refresh(warehouse)
     assert set(values(summary.read(), "productline")) == {"All"}
+    assert sum(values(summary.read(), "added_lines")) == 1
+
+    before = sum(values(summary.read(), "total_sales"))
+    merge_corrections(warehouse, frame(spark, "raw_ventas", [late[0] | {"sales": "131.50"}]))
+    summary.refresh(warehouse)
+    assert sum(values(summary.read(), "total_sales")) == before + 100
 
 
 def test_the_wide_export_is_replaced_and_a_month_can_be_read_alone(
@@ -180,7 +238,7 @@ def test_the_wide_export_is_replaced_and_a_month_can_be_read_alone(
 ):
     reports.export_wide_sales(spark, odd_folder, str(tmp_path))
     wide = reports.export_wide_sales(spark, odd_folder, str(tmp_path))
-    folder = Outputs(spark, str(tmp_path)).current("wide_sales")
+    folder = f"{tmp_path}/wide_sales"
     assert spark.read.parquet(folder).count() == len(odd[FACTS.name])
     july = spark.read.parquet(f"{folder}/anio=2023/mes=7")
     assert_same_rows(wide.where("anio = 2023 AND mes = 7"), july)

@@ -190,4 +190,5 @@ def test_customers_that_lie_close_together_still_fill_all_segments(spark, tmp_pa
         for n, sales in enumerate(amounts)
     ]
     folder = write_tables(tmp_path, fact_ventas=facts, dim_fecha=[day])
-    assert {row.segment for row in models.segment_customers(spark, folder).collect()} == {1, 2, 3, 4, 5}
+    segments = models.segment_customers(spark, folder).collect()
+    assert {row.segment for row in segments} == {1, 2, 3, 4, 5}

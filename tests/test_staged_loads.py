@@ -5,11 +5,12 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.loads.marts import with_dimensions
 from starloom.plans import loads
 from starloom.schema import COUNTRIES, PRODUCTS, STAGING_COLUMNS
-from starloom.sources.inputs import QUOTED_NEWLINES_SETTING, read_staged
+from starloom.sources import large_files
 from starloom.sources.staging_csv import column_accounts, read_staging_csv
 from starloom.storage.outputs import CSV_FORMAT
 from tests import plain
@@ -18,7 +19,7 @@ from tests.support import assert_same_rows, frame, read_tables, sample_tables, v
 
 
 def set_aside(warehouse, name, *columns):
-    return values(warehouse.spark.read.parquet(warehouse.quarantine.current(name)), *columns)
+    return values(warehouse.spark.read.parquet(warehouse.quarantine.folder(name)), *columns)
 
 
 @pytest.mark.parametrize("size", ["odd", "sf0.01"])
@@ -58,10 +59,10 @@ def test_three_csv_files_become_a_star(spark, tmp_path, warehouse):
         staged_line(0, 1, 2, cliente_id=None, country_normalized=" "),
         staged_line(0, 1, 3, productcode=" "),
     ]
-    (tmp_path / "stg_ventas.csv").write_text(csv_text(sales, STAGING_COLUMNS["stg_ventas"]))
+    (tmp_path / "sales.txt").write_text(csv_text(sales, STAGING_COLUMNS["stg_ventas"]))
     (tmp_path / "stg_clientes.csv").write_text("a,b,c,d\n1, Ana ,Lund,\n  ,x,x,x\n-1,UNKNOWN,,\n")
     (tmp_path / "stg_regiones.csv").write_text("a,b,c,d,e,f,g\nNorland,,,,,,\nUNKNOWN,,,,,,\n")
-    loads.load_star_from_staging(spark, str(tmp_path), warehouse.location)
+    loads.load_star_from_staging(spark, str(tmp_path), warehouse.location, f"{tmp_path}/sales.txt")
 
     star = warehouse.star()
     facts = with_dimensions(star.facts, star, COUNTRIES)
@@ -96,7 +97,8 @@ def test_merging_a_list_twice_changes_nothing_more(spark, tmp_path, warehouse):
     assert set_aside(warehouse, "dim_cliente", "reason") == ["bad_nombre", *["repeated_key"] * 2]
 
 
-def test_staging_text_survives_the_way_through_csv(spark, tmp_path):
+@pytest.mark.parametrize("large", [1, 10**9])
+def test_staging_text_survives_the_way_through_csv(spark, tmp_path, large):
     texts = [
         None, "", " ", " a ", "NA", "null", '"', '""', 'a"b', ",", "\\", '\\"', "a\\", "\n", "a\nb",
         "a\r\nb", "\r", "a\r", "\t", "#x", "\x00", "﻿a", "é😀", "x" * 100_000,
@@ -104,14 +106,15 @@ def test_staging_text_survives_the_way_through_csv(spark, tmp_path):
     rows = [(batch, text, text, "x", text) for batch, text in enumerate(texts)] + [(0,), (0,)]
     written = frame(spark, "stg_clientes", rows)
     written.write.partitionBy("batch_no").options(**CSV_FORMAT).csv(f"{tmp_path}/list")
-    assert_same_rows(read_staging_csv(spark, f"{tmp_path}/list", "stg_clientes"), written)
+    assert_same_rows(read_staging_csv(spark, f"{tmp_path}/list", "stg_clientes", large), written)
 
 
 @pytest.mark.parametrize("record", ["1,Ana,Lund", "1,Ana,Lund,Norland,more"])
-def test_a_record_with_the_wrong_number_of_fields_fails(spark, tmp_path, record):
+@pytest.mark.parametrize("large", [1, 10**9])
+def test_a_record_with_the_wrong_number_of_fields_fails(spark, tmp_path, record, large):
     (tmp_path / "list.csv").write_text(f"a,b,c,d\n{record}\n")
     with pytest.raises(Exception, match="MALFORMED"):
-        read_staging_csv(spark, str(tmp_path), "stg_clientes").select("nombre").collect()
+        read_staging_csv(spark, str(tmp_path), "stg_clientes", large).select("batch_no").collect()
 
 
 def test_control_totals(spark):
@@ -120,10 +123,48 @@ def test_control_totals(spark):
     assert values(ids, "filas", "nulls", "empties", "characters") == [(3, 1, 1, 2)]
 
 
-def test_a_file_that_is_read_in_splits_keeps_its_order(spark, tmp_path, configure):
-    configure(QUOTED_NEWLINES_SETTING, False)
+def test_one_file_with_quoted_line_ends_is_read_by_many_tasks_in_order(
+    spark, tmp_path, configure, monkeypatch
+):
+    monkeypatch.setattr(large_files, "PIECE_LINES", 7)
     configure("spark.sql.files.maxPartitionBytes", 3000)
-    lines = [staged_line(0, 1, order) for order in range(200)]
-    (tmp_path / "stg_ventas.csv").write_text(csv_text(lines, STAGING_COLUMNS["stg_ventas"]))
-    rows = values(read_staged(spark, str(tmp_path), "stg_ventas"), "row_id", "ordernumber")
-    assert list(dict(rows).values()) == [str(order) for order in range(200)]
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    lines = [staged_line(0, 1, order, city=f"two\nlines {order}") for order in range(200)]
+    (tmp_path / "any name").write_text(csv_text(lines, STAGING_COLUMNS["stg_ventas"]))
+    read = read_staging_csv(spark, str(tmp_path / "any name"), "stg_ventas", large=3000)
+    rows = values(read.withColumn("task", F.spark_partition_id()), "row_id", "city", "task")
+    assert [city for _, city, _ in rows] == [line["city"] for line in lines]
+    assert len({task for *_, task in rows}) > 4
+
+
+def test_a_stranger_is_harmless_only_behind_an_accepted_batch(spark, tmp_path, warehouse):
+    stranger = {"cliente_id": "7"}
+    sales = [
+        staged_line(1, 1, 10),
+        staged_line(2, 2, 20, sales="faulty"),
+        staged_line(3, 3, 10, **stranger),
+        staged_line(4, 4, 20, **stranger),
+        staged_line(5, 6, 30, **stranger),
+    ]
+    customers = [(1, "1", "Ana"), (2, "7", "Refused"), (5, "7", "Bo")]
+    folder = write_tables(
+        tmp_path, stg_ventas=sales, stg_clientes=customers, stg_regiones=[(1, "UNKNOWN")]
+    )
+    counts = loads.load_star_from_staging(spark, folder, warehouse.location)
+    assert values(counts.where("tabla = 'fact_ventas'"), "batch_no", "published", "filas") == [
+        (1, True, 1), (2, False, 1), (3, True, 1), (4, False, 1), (5, True, 1), (6, True, 2),
+    ]
+
+
+def test_countries_and_products_that_cannot_be_merged_are_set_aside(spark, tmp_path, warehouse):
+    countries = [(1, "Twice"), (1, "Twice"), {"batch_no": 1, "country_normalized": "x" * 121}]
+    sales = [staged_line(1, 1, 1), staged_line(2, 1, 2, productline="Ships")]
+    folder = write_tables(tmp_path, stg_regiones=countries, stg_ventas=sales)
+    assert loads.upsert_countries(spark, folder, warehouse.location).isEmpty()
+    assert loads.upsert_products(spark, folder, warehouse.location).isEmpty()
+    assert set_aside(warehouse, COUNTRIES.name, "reason") == [
+        "bad_country_normalized", "repeated_key", "repeated_key",
+    ]
+    assert set_aside(warehouse, PRODUCTS.name, "productline", "reason") == [
+        ("Ships", "repeated_key"), ("Trains", "repeated_key"),
+    ]
