@@ -66,7 +66,7 @@ class Merged:
 
 
 def merge(transforms: Sequence[Transform], depth: int) -> Merged:
-    """Interleave the rows of the transforms by at least the first `depth` symbols of each suffix."""
+    """Interleave the transforms' rows by at least the first `depth` symbols of each suffix."""
     bases = offsets_of([len(transform.last) for transform in transforms])
     firsts, nexts = zip(*(transform.steps() for transform in transforms))
     following = np.concatenate([rows + base for rows, base in zip(nexts, bases)])

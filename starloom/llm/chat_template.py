@@ -1,6 +1,6 @@
 """Compiling chat templates: text to a syntax tree, constants folded, the tree to closures.
 
-A template is an opening, one loop `{% for message in messages %}` ... `{% endfor %}`, and a closing.
+A template is an opening, one loop `{% for message in messages %}...{% endfor %}`, and a closing.
 
     {{ value }}                                   writes a value
     {% if a %} {% elif b %} {% else %} {% endif %}   chooses
@@ -90,7 +90,7 @@ class _Output:
 
 
 class ChatTemplate:
-    """A compiled template. `trees` are the folded trees of its opening, its turn and its closing."""
+    """A compiled template, with the folded `trees` of its opening, its turn and its closing."""
 
     def __init__(self, source: str, constants: Mapping[str, str | int | bool] | None = None):
         self.trees = [fold(tree) for tree in parse(source, constants or {})]
@@ -143,7 +143,8 @@ def fold(node: Node) -> Node:
         case Block(parts, generated):
             joined: list[Node] = []
             for part in map(fold, parts):
-                for each in part.parts if isinstance(part, Block) and not part.generated else [part]:
+                is_plain_block = isinstance(part, Block) and not part.generated
+                for each in part.parts if is_plain_block else [part]:
                     if isinstance(each, Constant) and joined and isinstance(joined[-1], Constant):
                         each = Constant(f"{joined.pop().value}{each.value}")
                     joined.append(each)

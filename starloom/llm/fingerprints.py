@@ -87,7 +87,8 @@ class Words:
         texts = np.arange(len(self.counts))
         # Zeros after each text complete a short one's n-gram.
         padded = np.zeros(len(self.hashes) + (width - 1) * (len(texts) + 1), np.uint64)
-        padded[np.arange(len(self.hashes)) + (width - 1) * np.repeat(texts, self.counts)] = self.hashes
+        places = np.arange(len(self.hashes)) + (width - 1) * np.repeat(texts, self.counts)
+        padded[places] = self.hashes
         rolled = np.zeros(len(padded) - width + 1, np.uint64)
         for shift in range(width):
             rolled = _scramble(rolled + padded[shift : shift + len(rolled)])

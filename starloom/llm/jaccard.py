@@ -116,7 +116,10 @@ def drop_near_duplicates(
     )
     thinned = checkpoint(verdicts.where("NOT all_stay"))
     rows = docs.select(
-        "doc_id", text_key().alias("text_key"), row_key(docs).alias("lot"), F.struct("*").alias("row")
+        "doc_id",
+        text_key().alias("text_key"),
+        row_key(docs).alias("lot"),
+        F.struct("*").alias("row"),
     )
     kept = join_with_nulls(rows, as_lookup(thinned.select(*key)), key, "anti")
     if not (repeated := thinned.where("one_stays").select(*key)).isEmpty():

@@ -140,7 +140,8 @@ def _true_neighbour_gaps(items: DataFrame, places: DataFrame, search: Search) ->
     starts = places.selectExpr("serial AS query", "curve", "rank AS query_rank").join(
         F.broadcast(truth.select("query", "entry")), "query"
     )
-    pairs = places.withColumnRenamed("serial", "entry").join(F.broadcast(starts), ["entry", "curve"])
+    ends = places.withColumnRenamed("serial", "entry")
+    pairs = ends.join(F.broadcast(starts), ["entry", "curve"])
     gaps = pairs.groupBy("query", "entry").agg(F.expr("min(abs(rank - query_rank)) AS gap"))
     return sorted(row.gap for row in gaps.collect())
 
@@ -174,9 +175,10 @@ def _by_dimensions(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator
 def _keys(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _by_dimensions(batches, search.block_rows):
         vectors, norms = _matrix(rows)
-        keys = np.ascontiguousarray(curve_keys(vectors / norms[:, None], search.curves, search.seed))
+        keys = curve_keys(vectors / norms[:, None], search.curves, search.seed)
         row, curve = np.divmod(np.arange(len(rows) * search.curves, dtype=np.int32), search.curves)
-        packed = pa.Array.from_buffers(pa.binary(keys.shape[2]), len(row), [None, pa.py_buffer(keys)])
+        buffers = [None, pa.py_buffer(keys.tobytes())]
+        packed = pa.Array.from_buffers(pa.binary(keys.shape[2]), len(row), buffers)
         keyed = rows.select(["serial", "vec_id", "dimensions", "is_query"]).take(row)
         keyed = keyed.append_column("curve", pa.array(curve))
         yield from keyed.append_column("key", packed.cast(pa.binary())).to_batches()
@@ -187,7 +189,9 @@ def _search_tile(tile: pa.Table, window: int, count: int) -> pa.Table:
     return _nearest(tile.filter(is_query), tile.filter(pc.invert(is_query)), count, window)
 
 
-def _nearest(probes: pa.Table, entries: pa.Table, count: int, window: int | None = None) -> pa.Table:
+def _nearest(
+    probes: pa.Table, entries: pa.Table, count: int, window: int | None = None
+) -> pa.Table:
     """Each probe's `count` nearest entries, among those within `window` ranks if one is given."""
     found = np.array([*_matches(probes, entries, count, window)]).reshape(-1, 3)
     probe, entry = found[:, 0].astype(np.int64), found[:, 1].astype(np.int64)
@@ -208,7 +212,7 @@ def _matches(
     if not len(probes) or not len(entries):
         return
     (asked, asked_norms), (held, held_norms) = _matrix(probes), _matrix(entries)
-    asked_ids, ids = (pc.fill_null(rows["vec_id"], 2**63 - 1).to_numpy() for rows in (probes, entries))
+    asked_ids, ids = (rows["vec_id"].fill_null(2**63 - 1).to_numpy() for rows in (probes, entries))
     serials, last = entries["serial"].to_numpy(), min(count, len(entries))
     for start in range(0, len(probes), _QUERIES_AT_ONCE):
         part = slice(start, start + _QUERIES_AT_ONCE)
@@ -229,6 +233,7 @@ def _matches(
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The vectors in double precision and their norms. Exact scaling keeps squares in range."""
-    vectors = pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
+    components = pc.list_flatten(rows["embedding"]).to_numpy()
+    vectors = components.astype(np.float64).reshape(len(rows), -1)
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
     return vectors, np.sqrt((vectors * vectors).sum(1))

@@ -103,7 +103,8 @@ def keep_good(docs: DataFrame, model: AdditiveModel, min_score: float = MIN_SCOR
 
 def measure_texts(texts: pa.Array) -> np.ndarray:
     """A matrix with the `FEATURES` of each UTF-8 text."""
-    parts = [_measure(part["text"].to_pylist()) for part in chunks([pa.record_batch({"text": texts})])]
+    batch = pa.record_batch({"text": texts})
+    parts = [_measure(part["text"].to_pylist()) for part in chunks([batch])]
     return np.concatenate([np.empty((0, len(FEATURES))), *parts])
 
 

@@ -57,7 +57,8 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of each document among 16 shards of near equal bytes."""
     manifest = sharding.assign_shards(read_table(spark, sf_dir, "documents"), SHARDS)
     return manifest.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

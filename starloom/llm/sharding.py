@@ -99,7 +99,8 @@ def _split_level(nodes: DataFrame, root_spans: Sequence[float]) -> DataFrame:
     widest = F.array_position(widths, F.array_max(widths)) - 1
     axes = as_lookup(nodes.groupBy("shard").agg(widest.cast("int").alias("axis")))
     along = nodes.join(axes, "shard").withColumn("coordinate", F.expr("point[axis]"))
-    weighed = running_totals(along, ["shard"], ["coordinate", *_TIE_BREAK], {"bytes": F.col("size")})
+    order = ["coordinate", *_TIE_BREAK]
+    weighed = running_totals(along, ["shard"], order, {"bytes": F.col("size")})
 
     left_leaves = F.shiftright("leaves", 1)
     median = F.col("bytes_overall") * (left_leaves / F.col("leaves"))

@@ -26,7 +26,9 @@ def tokenizer(spark):
 
 def merged_by_search(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     parts = [piece] if piece in ranks else [bytes([byte]) for byte in piece]
-    while pairs := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+    while pairs := [
+        (ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks
+    ]:
         at = min(pairs)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return [ranks[part] for part in parts]
@@ -41,7 +43,8 @@ def test_the_tree_merges_the_leftmost_pair_of_lowest_rank(piece, merges):
 
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, tokenizer):
     assigned = [c for c in map(chr, range(0x3100)) if unicodedata.category(c) != "Cn"]
-    texts = ["a  b   \n\n c ", "<|endoftext|>", "I'll've 12 3.5%", "".join(f"a{c}{c} " for c in assigned)]
+    alphabet = "".join(f"a{character}{character} " for character in assigned)
+    texts = ["a  b   \n\n c ", "<|endoftext|>", "I'll've 12 3.5%", alphabet]
     rows = odd_documents() + numbered(texts)
     library = tiktoken.Encoding(
         "own", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks.value, special_tokens={}

@@ -45,7 +45,8 @@ def varied_corpus() -> list[tuple]:
     boilerplate = [f"{prose(n, 5 + n)} {prose('footer', 90)}" for n in range(100, 125)]
     exact = [f"w{n}" for n in range(16)]
     edge = [" ".join(exact), " ".join(exact[:13]).upper(), " ".join(exact[4:])]
-    return numbered([*reversed(chain), *crowds, *boilerplate, *edge, *edge[:1] * 30]) + odd_documents()
+    texts = [*reversed(chain), *crowds, *boilerplate, *edge, *edge[:1] * 30]
+    return numbered(texts) + odd_documents()
 
 
 @pytest.mark.parametrize("width, percent", [(5, 75), (2, 40)])

@@ -41,7 +41,8 @@ def test_every_place_of_a_mark_is_found(spark):
 def test_each_notice_is_recognised_in_the_middle_of_a_text(spark):
     texts = [f"{prose(n, 40)}\n{each.notice}.\n{prose(-n, 9)}" for n, each in enumerate(NOTICES)]
     for row in scan_licences(frame(spark, numbered(texts))).collect():
-        assert {NOTICES[row.doc_id].label, *filter(None, row.base_labels.split(","))} <= set(row.labels.split(","))
+        expected = {NOTICES[row.doc_id].label, *filter(None, row.base_labels.split(","))}
+        assert expected <= set(row.labels.split(","))
         assert row.score == 1
 
 

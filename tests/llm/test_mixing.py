@@ -43,7 +43,8 @@ def test_each_source_gives_its_target_and_no_document_more_than_two_epochs(mix):
     targets, usage = reshared_targets(sizes), mix.usage().collect()
     assert Counter(row.doc_id for row in usage) == Counter(row[0] for row in corpus())
     for row in usage:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         assert row.taken >= row.size or row.target < row.source_size
         taken[row.source] += row.taken

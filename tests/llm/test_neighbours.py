@@ -61,7 +61,8 @@ def test_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [1e-300, 0.0]), (None, [2.0, 0.0])]
     rows += [(4, [-3.0, 4.0])] * 2 + [(5, [1.0, 0.0, 0.0]), *enumerate(unusable, start=10)]
     table = frame(spark, rows, VECTORS)
-    found = nearest_neighbours(table, table.where("vec_id = 0 OR vec_id >= 5"), Search(neighbours=9))
+    queries = table.where("vec_id = 0 OR vec_id >= 5")
+    found = nearest_neighbours(table, queries, Search(neighbours=9))
     expected = [(1, 2, 1.0), (2, 3, 1.0), (3, None, 1.0), (4, 4, -0.6), (5, 4, -0.6)]
     assert sorted(found.rows.collect()) == [(0, *row) for row in expected]
 

@@ -1,4 +1,4 @@
-"""Quality rules against plain counting, and the classifier on held-out rows. All junk is made up."""
+"""Quality rules against plain counting, and the classifier on held-out rows. Junk is made up."""
 
 from __future__ import annotations
 
@@ -48,8 +48,9 @@ def base_row(doc_id: int | None, text: str | None) -> tuple:
 
 def test_base_counts_equal_plain_counting(spark):
     texts = [
-        "a a a", "a a a a", "a b c x a b c", "a b c A B C", "ab c d a bc d", "x\n \n \nx\nx\r\n x\n",
-        "<#>🙂 the The of", prose(1, 49), prose(1, 50), f"{prose(2, 15)} {prose(3, 30)} {prose(2, 15)}",
+        "a a a", "a a a a", "a b c x a b c", "a b c A B C", "ab c d a bc d",
+        "x\n \n \nx\nx\r\n x\n", "<#>🙂 the The of", prose(1, 49), prose(1, 50),
+        f"{prose(2, 15)} {prose(3, 30)} {prose(2, 15)}",
     ]
     rows = numbered([*texts, *map(junk, range(4))]) + odd_documents()
     verdicts = quality_rules.apply_rules(frame(spark, rows))
@@ -77,7 +78,8 @@ def test_the_jensen_shannon_distance(spark):
 def test_without_references_the_base_rules_decide(spark):
     assert quality_rules.apply_rules(frame(spark, [])).collect() == []
     verdicts = quality_rules.apply_rules(frame(spark, numbered([junk(0), "short"])), references=[])
-    assert bag(verdicts, "doc_id", "kept", "word_distance") == {(0, True, None): 1, (1, False, None): 1}
+    expected = {(0, True, None): 1, (1, False, None): 1}
+    assert bag(verdicts, "doc_id", "kept", "word_distance") == expected
 
 
 def test_only_a_pair_term_can_learn_an_interaction():
@@ -85,7 +87,8 @@ def test_only_a_pair_term_can_learn_an_interaction():
     labels = (features[:, 1] * features[:, 3] > 0).astype(float)
 
     def accuracy(pairs: int) -> float:
-        model = additive_model.fit(features[:3000], labels[:3000], additive_model.Boosting(pairs=pairs))
+        boosting = additive_model.Boosting(pairs=pairs)
+        model = additive_model.fit(features[:3000], labels[:3000], boosting)
         return np.mean((model.probabilities(features[3000:]) > 0.5) == labels[3000:])
 
     assert accuracy(pairs=0) < 0.6 and accuracy(pairs=1) > 0.9
@@ -110,5 +113,6 @@ def test_the_classifier_separates_held_out_rows_and_scores_odd_ones(spark):
 def test_training_without_both_labels(spark, labels, low, high):
     docs = frame(spark, numbered(["a", "", prose(1, 30)]))
     model = quality_classifier.train(docs, frame(spark, labels, LABELS))
-    assert all(low <= score <= high for (score,) in bag(docs.select(quality_classifier.score(model))))
+    scores = bag(docs.select(quality_classifier.score(model)))
+    assert all(low <= score <= high for (score,) in scores)
     assert quality_classifier.keep_good(frame(spark, []), model).collect() == []

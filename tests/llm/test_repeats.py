@@ -36,12 +36,14 @@ def test_a_merge_sorts_all_suffixes_and_knows_their_common_prefixes(texts):
     suffixes = [by_position[position] for position in merged.positions]
     assert suffixes == sorted(by_position)
     for above, below, common in zip(suffixes, suffixes[1:], merged.common[1:]):
-        assert common > len(above) if above == below else common == len(os.path.commonprefix([above, below]))
+        shared = len(os.path.commonprefix([above, below]))
+        assert common > shared if above == below else common == shared
 
 
 def repeated_spans(rows: list[tuple], window: int) -> dict[tuple, tuple]:
     seen, spans = set(), {}
-    for doc_id, text in sorted({row[:2] for row in rows}, key=lambda doc: (doc[0] is None, doc[0] or 0)):
+    documents = {row[:2] for row in rows}
+    for doc_id, text in sorted(documents, key=lambda doc: (doc[0] is None, doc[0] or 0)):
         data = (text or "").encode()
         covered = bytearray(len(data))
         for start in range(len(data) - window + 1):
@@ -61,10 +63,11 @@ def varied_corpus() -> list[tuple]:
     halves = [passage[:60], passage[60:120], passage[:120]]
     periodic = ["a" * 100, "a" * 101, "xy" * 5000, "é" * 99, passage * 3]
     coins = ["".join(chance.choices("ab", [30, 1], k=600)) for _ in range(8)]
-    return numbered([*near, *common, *exact, *halves, *periodic, *coins, *near[:1] * 70]) + odd_documents()
+    texts = [*near, *common, *exact, *halves, *periodic, *coins, *near[:1] * 70]
+    return numbered(texts) + odd_documents()
 
 
-@pytest.mark.parametrize("window, crowded_bytes", [(100, repeats.CROWDED_BYTES), (100, 500), (17, 9000)])
+@pytest.mark.parametrize("window, crowded_bytes", [(100, 1 << 20), (100, 500), (17, 9000)])
 def test_spans_equal_those_of_a_set_of_all_windows(spark, window, crowded_bytes):
     rows = varied_corpus()
     expected = repeated_spans(rows, window)
@@ -83,7 +86,8 @@ def test_removal_keeps_texts_valid_and_drops_what_was_all_repeats(spark, configu
     cleaned = repeats.remove_repeats(docs)
     assert cleaned.dtypes == docs.dtypes
     expected = [rows[0], (1, "new  second", "en", "web", 11), *rows[3:]]
-    assert bag(cleaned, *docs.columns[:5], "spans") == Counter((*row, "extra spans") for row in expected)
+    with_extra = Counter((*row, "extra spans") for row in expected)
+    assert bag(cleaned, *docs.columns[:5], "spans") == with_extra
 
 
 @pytest.mark.parametrize("texts", [[], ["too short"], [prose(1, 100)]])

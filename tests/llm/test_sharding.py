@@ -33,7 +33,8 @@ def test_a_hot_source_and_a_crowd_of_equal_rows_are_divided_down_to_the_target(s
 
 def test_each_split_takes_the_widest_dimension(spark):
     rows = [(x * 8 + y, "", None, None, y) for x, y in product(range(8), repeat=2)]
-    shards = by_shard(assign_shards(frame(spark, rows), 4, dimensions=["lang", "doc_id", "n_chars"]))
+    dimensions = ["lang", "doc_id", "n_chars"]
+    shards = by_shard(assign_shards(frame(spark, rows), 4, dimensions=dimensions))
     for shard, members in shards.items():
         quadrants = {(row.doc_id // 32, row.doc_id % 8 // 4) for row in members}
         assert quadrants == {divmod(shard, 2)}
