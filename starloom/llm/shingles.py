@@ -19,6 +19,7 @@ from starloom.operators.joins import as_lookup
 # A task holds the shingles of about this much text at a time, when sending and when counting.
 BUCKET_TEXT_BYTES = 8 << 20
 
+_PACKED = "bucket int, owners binary, values binary"
 _SETS = "doc_id long, text_key long, size long, set_key binary, may_link boolean, shingles array<long>"
 
 
@@ -49,15 +50,11 @@ def lone_shingles(texts: DataFrame, words: int) -> DataFrame:
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = shuffle_partitions(texts.sparkSession)
     buckets = partitions * (total // (partitions * BUCKET_TEXT_BYTES) + 1)
-    packed = texts.select("text_key", "text").mapInArrow(
-        partial(_scatter, words, buckets), "bucket int, keys binary, owners binary"
-    )
-    counts = (
-        packed.repartitionById(partitions, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(lambda rows: _count_lone(rows), "text_key long, lone long")
-    )
-    return counts.groupBy("text_key").agg(F.sum("lone").alias("lone"))
+    packed = texts.select("text_key", "text").mapInArrow(partial(_scatter, words, buckets), _PACKED)
+    by_shingle = packed.repartitionById(partitions, "bucket").groupBy("bucket")
+    counts = by_shingle.applyInArrow(lambda rows: _count_lone(rows, buckets), _PACKED)
+    by_text = counts.repartitionById(partitions, "bucket").groupBy("bucket")
+    return by_text.applyInArrow(lambda rows: _add_up(rows), "text_key long, lone long")
 
 
 def _shingles(rows: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,17 +68,7 @@ def _scatter(words: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Ite
         shingles, sizes = _shingles(rows, words)
         owners = np.repeat(rows["text_key"].to_numpy(), sizes)
         sent = _two_owners_each(shingles, owners)
-        shingles, owners = shingles[sent], owners[sent]
-        bucket = ((shingles >> 32) % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        heads = np.flatnonzero(run_heads(bucket[order]))
-        yield pa.record_batch(
-            {
-                "bucket": bucket[order[heads]].astype(np.int32),
-                "keys": _packed(shingles.astype(np.uint32)[order], heads),
-                "owners": _packed(owners[order], heads),
-            }
-        )
+        yield _pack((shingles[sent] >> 32) % buckets, owners[sent], shingles[sent])
 
 
 def _two_owners_each(shingles: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -95,21 +82,38 @@ def _two_owners_each(shingles: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return sent
 
 
-def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-
-
-def _count_lone(rows: pa.Table) -> pa.Table:
-    keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint32)
-    owners = np.frombuffer(b"".join(rows["owners"].to_pylist()), np.int64)
+def _count_lone(rows: pa.Table, buckets: int) -> pa.Table:
+    owners, keys = _unpack(rows)
     entries = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
     is_head, owners = run_heads(entries >> 32), owners[entries & 0xFFFFFFFF]
     is_lone = np.ones(is_head.sum(), bool)
     is_lone[np.cumsum(is_head)[run_heads(owners) & ~is_head] - 1] = False
     texts, counts = np.unique(owners[is_head][is_lone], return_counts=True)
-    return pa.table({"text_key": texts, "lone": counts})
+    return pa.table(_pack(texts % buckets, texts, counts))
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    counts = pa.table(_unpack(rows), ["text_key", "lone"]).group_by("text_key", use_threads=False)
+    return counts.aggregate([("lone", "sum")]).rename_columns({"lone_sum": "lone"})
+
+
+def _pack(bucket: np.ndarray, owners: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket, with the owners and the low 32 bits of the values that go there."""
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(run_heads(bucket[order]))
+
+    def joined(column: np.ndarray) -> pa.Array:
+        offsets = (np.append(starts, len(column)) * column.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(column[order])]
+        return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+    columns = [bucket[order[starts]].astype(np.int32), joined(owners), joined(values.astype(np.int32))]
+    return pa.record_batch(columns, ["bucket", "owners", "values"])
+
+
+def _unpack(rows: pa.Table) -> list[np.ndarray]:
+    types = {"owners": np.int64, "values": np.int32}
+    return [np.frombuffer(b"".join(rows[name].to_pylist()), types[name]) for name in types]
 
 
 def _sets(words: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
