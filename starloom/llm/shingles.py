@@ -20,7 +20,8 @@ from starloom.operators.joins import as_lookup
 BUCKET_TEXT_BYTES = 8 << 20
 
 _PACKED = "bucket int, owners binary, values binary"
-_SETS = "doc_id long, text_key long, size long, set_key binary, may_link boolean, shingles array<long>"
+_SETS = """doc_id long, text_key long, size long, set_key binary,
+    may_link boolean, shingles array<long>"""
 
 
 def text_key() -> Column:
@@ -37,20 +38,24 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     texts = docs.select(
         F.col("doc_id").cast("long"), text_key().alias("text_key"), text_bytes().alias("text")
     )
-    counted = texts.join(as_lookup(lone_shingles(texts, words)), "text_key", "left")
+    # Twice the share that has to be lone is enough to rule out nearly every original text.
+    lone = lone_shingles(texts, words, share=min(1, 2 * (101 - percent) / 100))
+    counted = texts.join(as_lookup(lone), "text_key", "left")
     return counted.fillna(0, "lone").mapInArrow(partial(_sets, words, percent), _SETS)
 
 
-def lone_shingles(texts: DataFrame, words: int) -> DataFrame:
-    """By `text_key`, a number of `lone` shingles that certainly occur in no other text.
+def lone_shingles(texts: DataFrame, words: int, share: float) -> DataFrame:
+    """By `text_key`, a lower bound `lone` of the shingles that occur in no other text.
 
-    This is the one step that shuffles all shingles, so they travel packed and cut to 32 bits
-    within their bucket. A collision makes a shingle look shared, which can't lose a link.
+    The bound counts, over all texts, the shingles in one `share` of the range of fingerprints. They
+    travel packed, and cut to 32 bits within their bucket. A collision, like a shingle outside that
+    range, only lowers the bound, and so can make work but never lose a link.
     """
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = shuffle_partitions(texts.sparkSession)
-    buckets = partitions * (total // (partitions * BUCKET_TEXT_BYTES) + 1)
-    packed = texts.select("text_key", "text").mapInArrow(partial(_scatter, words, buckets), _PACKED)
+    buckets = partitions * (int(total * share) // (partitions * BUCKET_TEXT_BYTES) + 1)
+    scatter = partial(_scatter, words, share, buckets)
+    packed = texts.select("text_key", "text").mapInArrow(scatter, _PACKED)
     by_shingle = packed.repartitionById(partitions, "bucket").groupBy("bucket")
     counts = by_shingle.applyInArrow(lambda rows: _count_lone(rows, buckets), _PACKED)
     by_text = counts.repartitionById(partitions, "bucket").groupBy("bucket")
@@ -63,10 +68,13 @@ def _shingles(rows: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(shingles), np.concatenate(sizes)
 
 
-def _scatter(words: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scatter(
+    words: int, share: float, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows in chunks(batches, BUCKET_TEXT_BYTES):
         shingles, sizes = _shingles(rows, words)
-        owners = np.repeat(rows["text_key"].to_numpy(), sizes)
+        in_range = np.flatnonzero(shingles >> 56 < 256 * share - 128)
+        shingles, owners = shingles[in_range], np.repeat(rows["text_key"], sizes)[in_range]
         sent = _two_owners_each(shingles, owners)
         yield _pack((shingles[sent] >> 32) % buckets, owners[sent], shingles[sent])
 
@@ -107,8 +115,8 @@ def _pack(bucket: np.ndarray, owners: np.ndarray, values: np.ndarray) -> pa.Reco
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(column[order])]
         return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
-    columns = [bucket[order[starts]].astype(np.int32), joined(owners), joined(values.astype(np.int32))]
-    return pa.record_batch(columns, ["bucket", "owners", "values"])
+    columns = {"owners": joined(owners), "values": joined(values.astype(np.int32))}
+    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32)} | columns)
 
 
 def _unpack(rows: pa.Table) -> list[np.ndarray]:
