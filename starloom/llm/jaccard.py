@@ -9,15 +9,17 @@ Shingles are compared by 64-bit fingerprints. Three things keep the work near li
 
 - A text with too many shingles that no other text has cannot link, and is never indexed.
 - Equal sets are one node, however many copies there are.
-- To find groups, each node is first tried against one central neighbour, which settles a crowd
-  of near copies in one comparison each. Only pairs that are still apart are generated after that.
+- To find groups, each node is first tried against one neighbour at a time, which settles a crowd
+  of near copies in a few comparisons each. Then all pairs that are still apart are generated.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import row_key, workspace
@@ -29,6 +31,8 @@ from starloom.storage.scratch import Scratch, checkpoint
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
+# With more open pairs than this for each posting, single neighbours are tried again first.
+CROWDED_PAIRS = 4
 
 # Ranks the rows of a group; the first one stands for it.
 _SENIORITY = "struct(doc_id IS NULL AS unnamed, doc_id, text_key, serial)"
@@ -63,11 +67,7 @@ def similarity_groups(
     """
     with workspace(docs.sparkSession) as scratch:
         index = _build_index(docs, words, percent, scratch)
-        stars = _roots(_verified(index, _hub_pairs(index.postings, scratch)), "left", "right")
-        pairs = _pairs_apart(_with_group(index.postings, stars, "node"), percent, scratch)
-        bridges = _roots(_verified(index, pairs), "left_group", "right_group")
-
-        classes = _with_group(_with_group(index.classes, stars, "node"), bridges, "group")
+        classes = _grouped_classes(index, scratch)
         heads = as_lookup(classes.groupBy("group").agg(F.min("senior").alias("head")))
         labels = as_lookup(classes.join(heads, "group").select("set_key", "head"))
         return checkpoint(
@@ -92,8 +92,9 @@ def similar_pairs(
     """
     with workspace(docs.sparkSession) as scratch:
         index = _build_index(docs, words, percent, scratch)
-        pairs = _pairs_apart(index.postings.withColumn("group", F.col("node")), percent, scratch)
-        links = _verified(index, pairs)
+        postings = index.postings.withColumn("group", F.col("node"))
+        summaries = scratch.table(_summaries(postings, percent))
+        links = _verified(index, _pairs_apart(postings, summaries, percent, scratch))
         for side in ("left", "right"):
             names = index.classes.selectExpr(f"node AS {side}", f"senior.doc_id AS {side}_name")
             links = links.join(names, side)
@@ -162,47 +163,85 @@ def _build_index(docs: DataFrame, words: int, percent: int, scratch: Scratch) ->
     return _Index(rows, classes, nodes, postings, percent)
 
 
-def _hub_pairs(postings: DataFrame, scratch: Scratch) -> DataFrame:
-    """Pair each node with the most central one that shares a prefix token with it.
-
-    A node is central if its tokens are frequent, as those of the original of many copies are.
+def _grouped_classes(index: _Index, scratch: Scratch) -> DataFrame:
+    """The classes with their `group`. The last step is exhaustive; those before only shrink it."""
+    postings, classes = (
+        rows.withColumn("group", F.col("node")) for rows in (index.postings, index.classes)
+    )
+    open_pairs = math.inf
+    for attempt in count():
+        roots = _roots(_verified(index, _hub_pairs(postings, attempt, scratch)))
+        postings, classes = _regrouped(postings, roots), _regrouped(classes, roots)
+        summaries = scratch.table(_summaries(postings, index.percent))
+        before, (open_pairs, members) = open_pairs, _crowding(summaries)
+        if open_pairs <= CROWDED_PAIRS * members or open_pairs > 0.9 * before:
+            break
+    pairs = _pairs_apart(postings, summaries, index.percent, scratch)
+    return _regrouped(classes, _roots(_verified(index, pairs)))
+
+
+def _hub_pairs(postings: DataFrame, attempt: int, scratch: Scratch) -> DataFrame:
+    """Pair each node with one of another group that is the hub of one of its prefix tokens.
+
+    At first the hub is the node whose tokens are most frequent, as those of the original of many
+    copies are. In later attempts it is drawn by lot.
     """
-    centrality = F.expr("popularity / size + xxhash64(node) / 1e24")
-    hubs = scratch.table(
-        postings.groupBy("token").agg(
-            F.max_by("node", centrality).alias("hub"), F.max(centrality).alias("centrality")
-        )
+    merit = f"double(xxhash64(node, token, {attempt}))"
+    merit = F.expr(merit if attempt else "popularity / size + xxhash64(node) / 1e24")
+    hubs = postings.groupBy("token").agg(
+        F.max_by("node", merit), F.max_by("group", merit), F.max(merit)
     )
-    best = postings.join(hubs, "token").groupBy("node").agg(F.max_by("hub", "centrality"))
-    return best.toDF("left", "right").where("left <> right")
-
+    hubs = scratch.table(hubs.toDF("token", "hub", "hub_group", "merit"))
+    offers = postings.join(hubs, "token").where("group <> hub_group").groupBy("node", "group")
+    best = offers.agg(F.max_by("hub", "merit"), F.max_by("hub_group", "merit"))
+    return best.toDF("left", "left_group", "right", "right_group")
 
-def _pairs_apart(postings: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """All pairs of nodes in different groups whose prefixes meet early enough for a link.
 
-    A posting is first held against one summary per other group at its token, so the members of a
-    group never meet each other, and meet an outsider only if some of them could link with it.
-    """
+def _in_reach(rest: str, other_size: str, percent: int) -> str:
+    """Whether an overlap of `rest` would link a set of `size` with one of `other_size`."""
+    return f"{100 + percent} * {rest} >= {percent} * (size + {other_size})"
 
-    def in_reach(rest: str, size: str, other_size: str) -> str:
-        return f"{100 + percent} * {rest} >= {percent} * ({size} + {other_size})"
 
-    # The smaller set of a link meets the other within a still shorter prefix.
-    smaller = postings.where(in_reach("rest", "size", "size")).selectExpr(
+def _short_prefixes(postings: DataFrame, percent: int) -> DataFrame:
+    """The postings at which a node can first meet a linked one that is at least as large."""
+    return postings.where(_in_reach("rest", "size", percent)).selectExpr(
         "token", "group AS its_group", "node AS its_node", "size AS its_size", "rest AS its_rest"
     )
-    summaries = scratch.table(
-        smaller.groupBy("token", "its_group").agg(
-            F.min("its_size").alias("its_size"), F.max("its_rest").alias("its_rest")
-        )
+
+
+def _summaries(postings: DataFrame, percent: int) -> DataFrame:
+    """For each token and group, its `members` there and the most that any of them could offer."""
+    return _short_prefixes(postings, percent).groupBy("token", "its_group").agg(
+        F.min("its_size").alias("its_size"),
+        F.max("its_rest").alias("its_rest"),
+        F.count("*").cast("double").alias("members"),
     )
-    may_link = f"its_size <= size AND {in_reach('least(rest, its_rest)', 'size', 'its_size')}"
+
+
+def _crowding(summaries: DataFrame) -> Row:
+    """How many pairs of different groups meet in short prefixes, and among how many postings."""
+    tokens = summaries.groupBy("token").agg(
+        F.expr("(power(sum(members), 2) - sum(members * members)) / 2 AS pairs"),
+        F.sum("members").alias("members"),
+    )
+    return tokens.selectExpr("nvl(sum(pairs), 0)", "nvl(sum(members), 0)").first()
+
+
+def _pairs_apart(
+    postings: DataFrame, summaries: DataFrame, percent: int, scratch: Scratch
+) -> DataFrame:
+    """All pairs of nodes in different groups whose prefixes meet early enough for a link.
+
+    A posting is first held against one summary per other group at its token, so the members of a
+    group never meet each other, and meet an outsider only if some of them could link with it.
+    """
+    may_link = f"its_size <= size AND {_in_reach('least(rest, its_rest)', 'its_size', percent)}"
     probes = scratch.table(
         postings.join(summaries, "token")
         .where(f"group <> its_group AND {may_link}")
         .select("token", "its_group", "group", "node", "size", "rest")
     )
-    met = probes.join(smaller, ["token", "its_group"]).where(may_link)
+    met = probes.join(_short_prefixes(postings, percent), ["token", "its_group"]).where(may_link)
     return met.selectExpr(
         "least(node, its_node) AS left",
         "greatest(node, its_node) AS right",
@@ -237,13 +276,12 @@ def _verified(index: _Index, pairs: DataFrame) -> DataFrame:
     return checkpoint(links.selectExpr(*pairs.columns, "overlap / (sizes - overlap) AS similarity"))
 
 
-def _roots(links: DataFrame, one: str, other: str) -> DataFrame:
-    """`member` and `root` for every end of a link that is not the least of its component."""
-    ends = links.selectExpr(f"explode(array({one}, {other})) AS member", f"{other} AS link")
-    return as_lookup(connected_members(ends, "member", "link"))
+def _roots(links: DataFrame) -> DataFrame:
+    """The `root` of every `group` that links connect with a lesser one."""
+    ends = links.selectExpr("explode(array(left_group, right_group)) AS group", "right_group")
+    return as_lookup(connected_members(ends, "group", "right_group"))
 
 
-def _with_group(rows: DataFrame, roots: DataFrame, member: str) -> DataFrame:
-    """Set `group` to the root of the column `member`, or to that column if it has none."""
-    joined = rows.join(roots, F.col(member) == F.col("member"), "left")
-    return joined.withColumn("group", F.coalesce("root", member)).drop("member", "root")
+def _regrouped(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = rows.join(roots, "group", "left")
+    return joined.withColumn("group", F.coalesce("root", "group")).drop("root")

@@ -86,17 +86,21 @@ def test_one_whole_row_of_each_group_stays_also_without_broadcasts(spark, config
     assert bag(kept, "doc_id") == Counter((least_id(group),) for group in groups(rows))
 
 
-def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+@pytest.mark.parametrize("drift, per_text", [(0, 2), (150, 20)])
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch, drift, per_text):
     compared, verify = [], jaccard._verified
 
-    def counting(index, pairs, *others):
+    def counting(index, pairs):
         compared.append(pairs.count())
-        return verify(index, pairs, *others)
+        return verify(index, pairs)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
-    crowd = numbered(edited(prose("original", 200), n, 1 + n % 2) for n in range(600))
-    assert bag(jaccard.similarity_groups(frame(spark, crowd)), "component_id") == {(0,): 600}
-    assert sum(compared) < 2 * len(crowd)
+    words = prose("original", 400).split()
+    starts = (n * drift // 1500 for n in range(1500))
+    texts = (" ".join(words[start : start + 200]) for start in starts)
+    crowd = numbered(edited(text, n, 1 + n % 2) for n, text in enumerate(texts))
+    assert bag(jaccard.similarity_groups(frame(spark, crowd)), "component_id") == {(0,): 1500}
+    assert sum(compared) < per_text * len(crowd)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None), (2, " ", None, None, None)]])
