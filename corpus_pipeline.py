@@ -15,7 +15,7 @@ from starloom.storage.scratch import Scratch
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier, fitted to the folder's labels, does not reject."""
-    return quality_classifier.keep_good(docs, quality_model(spark, docs, sf_dir))
+    return quality_classifier.keep_good(docs, quality_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -43,11 +43,15 @@ COMMON_WORDS = tuple(dict.fromkeys(" ".join(FUNCTION_WORDS.values()).split()))
 
 @dataclass(frozen=True)
 class Reference:
-    """The usual shares of the bins of both histograms in one language."""
+    """The usual shares of the bins of both histograms in one language.
+
+    One that is not `trusted`, for resting on few documents, only serves those with its own tag.
+    """
 
     lang: str | None
     characters: Sequence[float]
     words: Sequence[float]
+    trusted: bool = True
 
 
 @dataclass(frozen=True)
@@ -73,8 +77,8 @@ def apply_rules(
     """One verdict per row: the counts of `measure`, the nearest reference, and `kept`.
 
     A document is kept if it passes the base rules and is within `limits` of some reference, so a
-    wrong or null `lang` does it no harm. Without `references` they are fitted to `docs`; if there
-    are none at all, distances are null and the base rules decide.
+    wrong, null or absent `lang` does it no harm. Without `references` they are fitted to `docs`;
+    if none applies, distances are null and the base rules decide.
 
     A null text is empty and fails for its length. Null ids and repeated rows are judged like any
     other row, other columns are ignored, and an empty table gives no rows.
@@ -104,7 +108,7 @@ def measure(docs: DataFrame, common_words: Sequence[str] = COMMON_WORDS) -> Data
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
     rows = docs.select(
         "doc_id",
-        "lang",
+        "lang" if "lang" in docs.columns else F.expr("string(NULL) AS lang"),
         F.length(whole_text()).alias("length"),
         F.regexp_extract_all(whole_text(), F.lit(WORD), 0).alias("words"),
         lines.alias("lines"),
@@ -149,7 +153,9 @@ def measure(docs: DataFrame, common_words: Sequence[str] = COMMON_WORDS) -> Data
     )
 
 
-def fit_references(measures: DataFrame, max_languages: int = 200) -> list[Reference]:
+def fit_references(
+    measures: DataFrame, min_documents: int = 20, max_languages: int = 200
+) -> list[Reference]:
     """The usual histograms of each language, over all its documents that pass the base rules.
 
     A character class gets its median share, so that junk does not become part of the reference.
@@ -166,16 +172,17 @@ def fit_references(measures: DataFrame, max_languages: int = 200) -> list[Refere
     # In whole ten-thousandths, a median has few values to count and a sum is exact in any order.
     share = "col * 10000L DIV total"
     sums = bins.groupBy("lang", "kind", "pos").agg(
-        F.expr(f"IF(kind = 'words', sum({share}), median({share})) AS share")
+        F.expr(f"IF(kind = 'words', sum({share}), median({share})) AS share"),
+        F.count("*").alias("documents"),
     )
     histograms = [
         F.expr(f"sort_array(collect_list(struct(pos, share)) FILTER (WHERE kind = '{kind}')).share")
         for kind in ("characters", "words")
     ]
-    languages = sums.groupBy("lang").agg(*histograms).orderBy("lang").take(max_languages + 1)
-    if len(languages) > max_languages:
+    languages = sums.groupBy("lang").agg(*histograms, F.max("documents") >= min_documents)
+    if len(found := languages.orderBy("lang").take(max_languages + 1)) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values; pass references instead")
-    return [Reference(lang, _shares(chars), _shares(words)) for lang, chars, words in languages]
+    return [Reference(lang, *map(_shares, counts), trusted) for lang, *counts, trusted in found]
 
 
 def jensen_shannon(counts: Column, total: Column, reference: Sequence[float]) -> Column:
@@ -219,7 +226,8 @@ def _compare(reference: Reference, limits: Limits) -> Column:
             distance.words.alias("words"),
         )
 
-    return F.transform(F.array(distances), judged)[0]
+    applies = F.lit(reference.trusted) | F.col("lang").eqNullSafe(reference.lang)
+    return F.when(applies, F.transform(F.array(distances), judged)[0])
 
 
 def _characters_left() -> Column:

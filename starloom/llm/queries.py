@@ -35,10 +35,10 @@ def load_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
     return Tokenizer.from_file(spark, os.path.join(folder, VOCABULARY_FILE))
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> AdditiveModel:
-    """The quality classifier, fitted to those of `docs` that are labelled and not held out."""
+def quality_model(spark: SparkSession, sf_dir: str) -> AdditiveModel:
+    """The quality classifier, fitted to the labelled documents that are not held out."""
     labels = read_table(spark, sf_dir, "labels").where(f"NOT ({HELD_OUT})")
-    return quality_classifier.train(docs, labels)
+    return quality_classifier.train(read_table(spark, sf_dir, "documents"), labels)
 
 
 def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def token_round_trip(
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's chance of being of good quality, and the verdict that follows from it."""
     docs = read_table(spark, sf_dir, "documents")
-    score = quality_classifier.score(quality_model(spark, docs, sf_dir))
+    score = quality_classifier.score(quality_model(spark, sf_dir))
     scored = docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), score.alias("score"))
     return scored.selectExpr("*", f"int(score >= {quality_classifier.MIN_SCORE}D) AS predicted")
 

@@ -71,7 +71,7 @@ def write_shards(docs: DataFrame, manifest: DataFrame, folder: str) -> None:
 
     The folder must not exist. Input columns named `shard` or `slot` are replaced.
     """
-    payload = F.struct(*(docs[name] for name in docs.drop("shard", "slot").columns))
+    payload = F.struct("*").dropFields("shard", "slot")
     key = ["doc_id", "row_key"]
     rows = docs.select("doc_id", row_key(docs).alias("row_key"), payload.alias("row"))
     placed = join_with_nulls(rows.dropDuplicates(key), manifest.select(*key, "shard", "slot"), key)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -74,5 +75,18 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert Counter(mixed.values()).keys() <= {1, 2} and mixed.total() > len(expected)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:4])
+def test_a_stage_gives_the_same_rows_when_every_reading_task_fails_once(spark, name, stage):
+    @F.udf("boolean")
+    def fails_at_first(doc_id):
+        if TaskContext.get().attemptNumber() == 0 and doc_id % 7 == 6:
+            raise OSError("the executor is lost")
+        return True
+
+    docs = frame(spark, numbered(edited(prose(n % 20, 150), n, n % 3) for n in range(60)))
+    troubled = docs.where(fails_at_first.asNondeterministic()("doc_id"))
+    assert bag(stage(spark, troubled, "")) == bag(stage(spark, docs, "")) != bag(docs)
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []

@@ -67,6 +67,14 @@ def test_prose_is_kept_whatever_its_tag_and_junk_is_not(spark):
     assert sorted(row.doc_id for row in verdicts.collect() if row.kept) == list(range(len(good)))
 
 
+def test_junk_under_a_rare_tag_does_not_vouch_for_other_junk(spark):
+    rows = numbered([junk(0), *(prose(n, 200) for n in range(30))]) + [(99, junk(0), "xx")]
+    verdicts = quality_rules.apply_rules(frame(spark, rows))
+    assert bag(verdicts.where("NOT kept"), "doc_id") == {(0,): 1}
+    untagged = quality_rules.apply_rules(frame(spark, rows).drop("lang"))
+    assert bag(untagged.where("NOT kept"), "doc_id") == {(0,): 1, (99,): 1}
+
+
 def test_the_jensen_shannon_distance(spark):
     cases = [([2, 2], [0.5, 0.5]), ([4, 0], [0, 1]), ([4, 0], [0.5, 0.5]), ([0, 0], [0.5, 0.5])]
     distances = [quality_rules.jensen_shannon(F.lit(a), F.lit(sum(a)), b) for a, b in cases]
