@@ -23,6 +23,8 @@ from starloom.operators.rows import first_per_key, repeated_keys, union_all
 from starloom.schema import EXPORT_COLUMNS, PAIR, REQUIRED_COLUMNS
 from starloom.storage.scratch import checkpoint
 
+_SALTS = 256
+
 
 def _of_first_records(typed: DataFrame, *findings: str) -> DataFrame:
     """Whether each pair's first record is `dated`, with `findings`, which alone are shuffled."""
@@ -84,7 +86,11 @@ def rejected_records(records: DataFrame, facts: DataFrame) -> DataFrame:
                      WHEN orderdate IS NULL THEN 'no_date'
                      WHEN unfit THEN 'unfit'
                      WHEN stored THEN 'already_stored' END"""
-    lines = join_with_nulls(keyed, as_lookup(contested), PAIR, "left")
+    # A feed that loses its order numbers gives all its records one pair, so those are salted.
+    salts = f"IF(ordernumber IS NULL, {_SALTS}, 1)"
+    contested = contested.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
+    salted = keyed.selectExpr("*", f"pmod(hash(row_id), {salts}) AS salt")
+    lines = join_with_nulls(salted, as_lookup(contested), [*PAIR, "salt"], "left")
     return where_computed(lines.withColumn("reason", F.expr(reason)), "reason IS NOT NULL").select(
         "row_id", "source_file", "reason",
         F.expr("nullif(first_row_id, row_id) AS first_row_id"), "original.*",
