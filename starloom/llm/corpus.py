@@ -14,7 +14,10 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # A run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,12 +51,15 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch tables in the shared folder for a job of several large steps.
 
     Once a step's table is written nothing reads its shuffle files again, so they are released
-    then. The job needs the disk of its largest step, not that of all steps together.
+    then: the job needs the disk of its largest step, not that of all steps together. Texts go to
+    Python in small batches, since both sides hold several copies of a batch outside the heap.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         with Scratch(spark) as scratch:
             yield scratch
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

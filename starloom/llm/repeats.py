@@ -20,7 +20,7 @@ from starloom.llm import bwt
 from starloom.llm.corpus import text_bytes, workspace
 from starloom.llm.fingerprints import offsets_of, run_heads
 from starloom.llm.passages import PAGE, PLACE, route_passages
-from starloom.operators.columns import fence
+from starloom.operators.columns import fence, where_computed
 from starloom.operators.joins import as_lookup
 from starloom.operators.rows import first_per_key, union_all
 from starloom.storage.scratch import Scratch
@@ -75,33 +75,39 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFr
     A character goes if any of its bytes does, so texts stay valid UTF-8. A document that was all
     repeats goes as a whole. One without repeats, a null text included, stays as it is.
     """
-    is_cut = F.size("spans") > 0
     left = kept_bytes(F.col("row.text"), F.col("spans"), whole_characters=True).cast("string")
-    rows = mark_repeats(docs, min_bytes).select("row", F.when(is_cut, left).alias("left"))
+    rows = mark_repeats(docs, min_bytes).withColumn("left", F.when(F.size("spans") > 0, left))
     row = F.col("row").withField("text", F.coalesce("left", "row.text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.coalesce(F.length("left"), "row.n_chars"))
-    return rows.where("left IS NULL OR left <> ''").select(row.alias("row")).select("row.*")
+    remaining = where_computed(rows, "left IS NULL OR left <> ''")
+    return remaining.select(row.alias("row")).select("row.*")
 
 
 def kept_bytes(text: Column, spans: Column, whole_characters: bool = False) -> Column:
     """The UTF-8 bytes of a text outside its spans. A null text is empty."""
 
-    def between(data: bytes, removed: list[dict]) -> bytes:
-        starts = [0, *(span["end"] for span in removed)]
-        ends = [*(span["start"] for span in removed), len(data)]
-        parts = [data[start:end] for start, end in zip(starts, ends)]
-        if whole_characters and removed:
-            parts = [part.decode(errors="ignore").encode() for part in parts]
-        return b"".join(parts)
-
-    @F.arrow_udf("binary")
-    def cut_spans(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        pairs = zip(texts, removed.to_pylist())
-        return pa.array((between(data.as_py() or b"", each) for data, each in pairs), pa.binary())
-
-    # Spark would otherwise run it again for a filter on its result.
-    return cut_spans.asNondeterministic()(text.cast("binary"), spans)
+    def outside(data: Column) -> Column:
+        def widened(edge: Column, step: int) -> Column:
+            """A span's edge, moved outward by up to three bytes until no character is torn."""
+            moved = edge + 3 * step if whole_characters else edge
+            for distance in (2, 1, 0) if whole_characters else ():
+                byte = F.substring(data, edge + distance * step + 1, F.lit(1))
+                is_torn = byte.between(b"\x80", b"\xbf")
+                moved = F.when(is_torn, moved).otherwise(edge + distance * step)
+            return moved
+
+        starts = F.array_prepend(F.transform(spans, lambda span: widened(span.end, 1)), 0)
+        ends = F.transform(spans, lambda span: widened(span.start, -1))
+        parts = F.zip_with(
+            starts,
+            F.array_append(ends, F.length(data)),
+            lambda start, end: F.substring(data, start + 1, end - start).cast("string"),
+        )
+        return F.array_join(parts, "").cast("binary")
+
+    # As the argument of a lambda, the text is turned into bytes once instead of once per span.
+    return F.transform(F.array(F.coalesce(text, F.lit("")).cast("binary")), outside)[0]
 
 
 def _repeats(

@@ -6,10 +6,12 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import chain
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starloom.llm import bwt, repeats
 from tests.llm.support import bag, edited, frame, numbered, odd_documents, prose
@@ -63,7 +65,8 @@ def varied_corpus() -> list[tuple]:
     halves = [passage[:60], passage[60:120], passage[:120]]
     periodic = ["a" * 100, "a" * 101, "xy" * 5000, "é" * 99, passage * 3]
     coins = ["".join(chance.choices("ab", [30, 1], k=600)) for _ in range(8)]
-    texts = [*near, *common, *exact, *halves, *periodic, *coins, *near[:1] * 70]
+    torn = [f"{a}{prose('torn', 30)}{b}" for a, b in zip("🙂😂é", "🙂🙃🌍")]
+    texts = [*near, *torn, *common, *exact, *halves, *periodic, *coins, *near[:1] * 70]
     return numbered(texts) + odd_documents()
 
 
@@ -71,8 +74,15 @@ def varied_corpus() -> list[tuple]:
 def test_spans_equal_those_of_a_set_of_all_windows(spark, window, crowded_bytes):
     rows = varied_corpus()
     expected = repeated_spans(rows, window)
-    marked = repeats.mark_repeats(frame(spark, rows), window, crowded_bytes).collect()
-    found = Counter((row.doc_id, tuple(map(tuple, spans))) for row, spans in marked)
+    kept = [repeats.kept_bytes(F.col("row.text"), F.col("spans"), whole) for whole in (False, True)]
+    marked = repeats.mark_repeats(frame(spark, rows), window, crowded_bytes).select("*", *kept)
+    found = Counter()
+    for row, spans, exact, whole in marked.collect():
+        found[row.doc_id, tuple(map(tuple, spans))] += 1
+        edges = [0, *chain(*spans), None]
+        parts = [(row.text or "").encode()[a:b] for a, b in zip(edges[::2], edges[1::2])]
+        assert exact == b"".join(parts)
+        assert whole.decode() == "".join(part.decode(errors="ignore") for part in parts)
     assert found == Counter((row[0], expected[row[:2]]) for row in rows)
 
 
