@@ -11,7 +11,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -19,6 +19,7 @@ from starloom.llm.chat_template import ChatTemplate
 from starloom.llm.corpus import whole_text
 from starloom.operators.joins import as_lookup, join_with_nulls
 from starloom.operators.running import running_totals
+from starloom.storage.scratch import checkpoint
 
 # A longer conversation is formatted in parts of about this size, by several tasks.
 PART_BYTES = 4 << 20
@@ -132,8 +133,8 @@ def format_conversations(
 ) -> DataFrame:
     """From rows of `conv_id`, `turn`, `role` and `text`: the formatted `text` and its `loss_spans`.
 
-    Spans are code point offsets. A conversation is one row, unless it has more than `part_bytes`:
-    then it is several, whose texts make the whole in the order of `first_turn`. No turn is cut.
+    Spans are code point offsets. A conversation is one row that `is_whole`, unless it has more than
+    `part_bytes`: then it is several, to be read in the order of `first_turn`. No turn is cut.
 
     A null text or role is empty, a null turn comes last, and rows with a null id are one
     conversation. Turns with one number go by role and text, and repeated rows are repeated turns.
@@ -146,48 +147,55 @@ def format_conversations(
         F.make_valid_utf8(F.coalesce(F.col("role").cast("string"), F.lit(""))).alias("role"),
         F.make_valid_utf8(whole_text()).alias("text"),
     )
-    parts = (
-        _in_parts(rows, part_bytes)
-        .groupBy("conv_id", "part")
-        .agg(
-            F.min("index").alias("first_turn"),
-            F.max("length").alias("length"),
-            F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"),
-        )
-        .select("conv_id", "first_turn", "length", "turns.role", "turns.text")
+    sizes = rows.groupBy("conv_id").agg(F.sum(_turn_bytes()).alias("size"))
+    long = as_lookup(sizes.where(F.col("size") > part_bytes).select("conv_id"))
+    whole = join_with_nulls(rows, long, ["conv_id"], "anti").selectExpr(
+        "*", "0L AS part", "0L AS index", "bigint(NULL) AS length"
     )
-    return parts.mapInArrow(partial(_render, chat_format), from_arrow_schema(_PARTS))
+    formatted = _rendered(whole, chat_format).withColumn("is_whole", F.lit(True))
+    if long.isEmpty():
+        return formatted
+    divided = _in_parts(join_with_nulls(rows, long, ["conv_id"], "semi"), part_bytes)
+    return formatted.union(_rendered(divided, chat_format).withColumn("is_whole", F.lit(False)))
 
 
 def read_back(formatted: DataFrame, chat_format: ChatFormat = INSTRUCTION_FORMAT) -> DataFrame:
     """Digests of each conversation as a reader of the formatted text sees it, to audit a format.
 
     `turns_sha256` covers role, newline, text, newline of every turn. `loss_chars` and `loss_sha256`
-    cover the unescaped text under the loss mask. A digest can only be taken in order, so the parts
-    of a conversation stream through one task, one at a time.
+    cover the unescaped text under the loss mask. Whole conversations are read where they lie. A
+    digest can only be taken in order, so the parts of a divided one stream through one task.
     """
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    parts = formatted.where("NOT is_whole").repartition("conv_id")
+    ordered = formatted.where("is_whole").union(parts.sortWithinPartitions("conv_id", "first_turn"))
     return ordered.mapInArrow(partial(_digest, chat_format), from_arrow_schema(_DIGESTS))
 
 
-def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
-    """Add each turn's `part`; in a divided conversation also its `index` and the whole `length`."""
-    size = F.octet_length("text").cast("long") + F.octet_length("role") + _TURN_OVERHEAD
-    sizes = rows.groupBy("conv_id").agg(F.sum(size).alias("size"))
-    long = as_lookup(sizes.where(F.col("size") > part_bytes).select("conv_id"))
-    undivided = ("*", "0L AS part", "0L AS index", "bigint(NULL) AS length")
-    if long.isEmpty():
-        return rows.selectExpr(*undivided)
-    numbered = running_totals(
-        join_with_nulls(rows, long, ["conv_id"], "semi"),
-        ["conv_id"],
-        _TURN_ORDER,
-        {"bytes": size, "number": F.lit(1)},
+def _turn_bytes() -> Column:
+    return F.octet_length("text").cast("long") + F.octet_length("role") + _TURN_OVERHEAD
+
+
+def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Add each turn's `part`, its `index` in the conversation and that one's `length`."""
+    # The serial number lets even a flood of equal turns be divided.
+    rows = checkpoint(turns.withColumn("serial", F.monotonically_increasing_id()))
+    amounts = {"bytes": _turn_bytes(), "number": F.lit(1)}
+    return running_totals(rows, ["conv_id"], [*_TURN_ORDER, "serial"], amounts).selectExpr(
+        *turns.columns,
+        f"bytes DIV {part_bytes:d} AS part",
+        "number - 1 AS index",
+        "number_overall AS length",
     )
-    divided = numbered.selectExpr(
-        *rows.columns, f"bytes DIV {part_bytes:d}", "number - 1", "number_overall"
+
+
+def _rendered(turns: DataFrame, chat_format: ChatFormat) -> DataFrame:
+    parts = turns.groupBy("conv_id", "part").agg(
+        F.min("index").alias("first_turn"),
+        F.max("length").alias("length"),
+        F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"),
     )
-    return join_with_nulls(rows, long, ["conv_id"], "anti").selectExpr(*undivided).union(divided)
+    parts = parts.select("conv_id", "first_turn", "length", "turns.role", "turns.text")
+    return parts.mapInArrow(partial(_render, chat_format), from_arrow_schema(_PARTS))
 
 
 def _render(chat_format: ChatFormat, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

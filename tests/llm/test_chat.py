@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from starloom.llm.chat import INSTRUCTION_FORMAT, format_conversations, read_back
 from starloom.llm.chat_template import Block, ChatTemplate, Constant, Field, TemplateError
-from tests.llm.support import bag, frame, prose
+from tests.llm.support import bag, frame, plan_of, prose
 
 TURNS = pa.schema({"conv_id": "int64", "turn": "int64", "role": "string", "text": "string"})
 TRICKY = st.lists(
@@ -107,5 +107,10 @@ def test_the_formatted_text_and_its_mask(spark):
     assert [row.text[start:end] for start, end in row.loss_spans] == ["Hello"]
 
 
+def test_ordinary_conversations_are_shuffled_once(spark):
+    turns = spark.range(9).selectExpr("id % 3 AS conv_id", "id AS turn", "'' AS role", "'' AS text")
+    assert plan_of(read_back(format_conversations(turns))).count("Exchange hashpartitioning") == 1
+
+
 def test_an_empty_table(spark):
     assert read_back(format_conversations(frame(spark, [], TURNS))).collect() == []
