@@ -69,6 +69,7 @@ def as_deliveries(
         "IF(is_large, path, NULL) AS path",
         "name AS file_name",
         "length",
+        "path_key",
         "concat(path, '@', modified) AS origin",
     )
 
@@ -95,8 +96,12 @@ def unknown_deliveries(
     first, highest = numbers.agg(F.min("new"), F.max("known")).first()
     if first is None:
         return None
-    shift = (highest or 0) + 1 - first if "path" in files.columns and not keep_ids else 0
-    return new.withColumn("file_id", F.col("file_id") + shift)
+    # Either filter reaches the scan, so the contents of known files are not read again.
+    if "path" not in files.columns:
+        return new.where(F.col("file_id") >= first)
+    keys = [file.path_key for file in new.select("path_key").collect()]
+    shift = 0 if keep_ids else (highest or 0) + 1 - first
+    return files.where(F.col("path_key").isin(keys)).withColumn("file_id", F.col("file_id") + shift)
 
 
 def record_blocks(files: DataFrame, by_position: bool = False) -> DataFrame:

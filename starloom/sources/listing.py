@@ -17,8 +17,10 @@ from starloom.storage.files import StoredFile
 
 COMPRESSED = ".gz"
 
-# No deliveries: Parquet tables, the marker of a finished write, and unfinished writes.
-_OTHER_FILES = re.compile(r"\.parquet(/|$)|(^|/)(_SUCCESS$|_temporary/)|\._COPYING_$")
+# No deliveries: Parquet tables, unfinished writes, and the records that Spark and this library keep.
+_OTHER_FILES = re.compile(
+    r"\.parquet(/|$)|\._COPYING_$|(^|/)_(SUCCESS$|(temporary|versions|progress|editions)/)"
+)
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,11 @@ def is_outside(folder: str) -> bool:
     return ":/" in folder
 
 
+def segment_of(folder: str) -> str:
+    """The written folder that a listed name is, or is a single file of."""
+    return folder.partition("/")[0]
+
+
 def with_file(scan: DataFrame) -> DataFrame:
     """Rows straight from a reader, with the `file` that each comes from."""
     return scan.selectExpr("*", "_metadata.file_path AS file")
@@ -145,7 +151,7 @@ class Draft(Version):
             written.remove()
             raise ConcurrentChange(f"{self.location} changed while this job ran") from error
         self.number += 1
-        written.remove(keep={name for folders in self.folders.values() for name in folders})
+        written.remove(keep={segment_of(name) for name in chain(*self.folders.values())})
 
     def discard(self) -> None:
         """Remove the unpublished folders that this draft wrote."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from starloom.operators.rows import no_rows
 from starloom.storage import files
 from starloom.storage.scratch import checkpoint
-from starloom.storage.versions import Draft, Version
+from starloom.storage.versions import Draft, Version, segment_of
 
 # Beyond so many folders the small ones are merged.
 MAX_FOLDERS = 24
@@ -61,8 +61,8 @@ class Winners:
 
     def _merge_small_folders(self, tables: Draft) -> None:
         """A folder merges only with at least as much again, so a row is rewritten log n times."""
-        folders = tables.folders[self.name]
-        if len(folders) <= MAX_FOLDERS:
+        listed = tables.folders[self.name]
+        if len(folders := set(map(segment_of, listed))) <= MAX_FOLDERS:
             return
         sizes = {
             folder: files.total_bytes(tables.spark, tables.path(self.name, folder))
@@ -71,7 +71,7 @@ class Winners:
         ordered = sorted(folders, key=sizes.get)
         totals = zip(ordered, accumulate(map(sizes.get, ordered)))
         fitting = [n for n, (folder, total) in enumerate(totals, 1) if 2 * sizes[folder] <= total]
-        if fitting:
-            tables.folders[self.name] = ordered[fitting[-1] :]
-            small = self.read(tables, ordered[: fitting[-1]])
-            self._append(tables, small.repartitionByRange(*self.key))
+        if small := ordered[: max(fitting, default=0)]:
+            tables.folders[self.name] = [name for name in listed if segment_of(name) not in small]
+            rows = self.read(tables, [name for name in listed if segment_of(name) in small])
+            self._append(tables, rows.repartitionByRange(*self.key))

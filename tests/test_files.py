@@ -101,6 +101,15 @@ def test_every_file_is_read_or_reported_whatever_its_name_and_size(spark, tmp_pa
     assert_parsed_like_plain(parse_folder(spark, tmp_path, large, charset), files)
 
 
+def test_the_contents_of_known_files_are_not_read_again(spark, tmp_path, configure):
+    configure("spark.sql.sources.binaryFile.maxLength", 10)
+    (tmp_path / "known.csv").write_text("too long to be read")
+    (tmp_path / "new.csv").write_text("short")
+    found = deliveries.as_deliveries(spark, delivered_files(spark, str(tmp_path)), "utf-8")
+    new = deliveries.unknown_deliveries(found, found.where("file_name = 'known.csv'"))
+    assert values(new, "file_name", "content") == [("new.csv", b"short")]
+
+
 def test_two_stray_quotes_far_apart_do_not_gather_a_file_in_one_task(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(large_files, "PIECE_LINES", 10)
     monkeypatch.setattr(large_files, "MAX_RECORD_BYTES", 500)

@@ -15,7 +15,7 @@ from starloom.sources.inputs import open_warehouse, read_star
 from starloom.storage import files
 from starloom.storage.outputs import Outputs
 from starloom.storage.scratch import SHARED_FOLDER_SETTING, Scratch
-from starloom.storage.versions import ConcurrentChange
+from starloom.storage.versions import ConcurrentChange, Draft, Version
 from starloom.storage.warehouse import LoadRefused
 from tests.odd_rows import date_row
 from tests.support import assert_same_rows, csv_rows, frame, values, write_tables
@@ -179,6 +179,15 @@ def test_an_upsert_rewrites_only_the_files_of_members_that_change(spark, tmp_pat
     assert values(warehouse.star(1).customers, "cliente_id", "nombre") == sorted(members)
 
 
+def test_a_folder_that_loses_a_file_before_it_is_published_keeps_the_others(spark, tmp_path):
+    with Draft(spark, str(tmp_path)) as tables:
+        tables.append("numbers", spark.range(0, 4, 1, 4))
+        first = tables.read("numbers", "id bigint", located=True).where("id = 0")
+        assert len(tables.take_files("numbers", first)) == 1
+        tables.publish()
+    assert values(Version(spark, str(tmp_path)).read("numbers", "id bigint"), "id") == [1, 2, 3]
+
+
 def test_the_compaction_job_keeps_the_row_counts(spark, odd, odd_folder, warehouse):
     counts = compact_star(spark, odd_folder, warehouse.location)
     assert dict(values(counts, "tabla", "filas")) == {t.name: len(odd[t.name]) for t in STAR_TABLES}
