@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starloom.llm.corpus import workspace
 from starloom.llm.hilbert import curve_keys
 from starloom.operators.joins import as_lookup
-from starloom.operators.rows import top_per_group
+from starloom.operators.rows import top_per_group, union_all
 from starloom.operators.running import running_totals
 from starloom.storage.scratch import checkpoint
 
@@ -39,11 +39,13 @@ class Search:
 
     The window reaches far enough to either side to hold `target_recall` of the true neighbours of
     `sampled_queries` queries, and at least `min_window` rows. A task compares at most `block_rows`
-    queries with as many vectors. More curves need narrower windows, but each shuffles all vectors.
+    queries with as many vectors. More curves need narrower windows, but each shuffles all vectors,
+    so they are searched `curves_at_once`, which bounds the disk in use.
     """
 
     neighbours: int = 5
     curves: int = 16
+    curves_at_once: int = 4
     target_recall: float = 0.96
     sampled_queries: int = 256
     min_window: int = 64
@@ -79,13 +81,11 @@ def nearest_neighbours(
         needed = gaps[math.ceil(search.target_recall * len(gaps)) - 1] if gaps else 0
         window = max(needed, search.min_window, search.neighbours + 1)
 
-        found = (
-            _tiles(places, window, search.block_rows)
-            .join(items.select("serial", "vec_id", "embedding"), "serial")
-            .groupBy(*_CURVE, "block", "lane")
-            .applyInArrow(lambda tile: _search_tile(tile, window, search.neighbours), _FOUND)
-        )
-        best = _best(found.distinct(), search.neighbours)
+        found = []
+        for first in range(0, search.curves, search.curves_at_once):
+            curves = places.where(F.col("curve").between(first, first + search.curves_at_once - 1))
+            found.append(scratch.table(_search_curves(items, curves, window, search)))
+        best = _best(union_all(found).distinct(), search.neighbours)
         rows = checkpoint(best.selectExpr("query_id", "place AS rank", "vec_id", "score"))
     recall = sum(gap <= window for gap in gaps) / len(gaps) if gaps else None
     return Neighbours(rows, window, recall)
@@ -146,6 +146,16 @@ def _true_neighbour_gaps(items: DataFrame, places: DataFrame, search: Search) ->
     return sorted(row.gap for row in gaps.collect())
 
 
+def _search_curves(items: DataFrame, places: DataFrame, window: int, search: Search) -> DataFrame:
+    """Each query's nearest vectors in every tile that its windows on these curves reach."""
+    return (
+        _tiles(places, window, search.block_rows)
+        .join(items.select("serial", "vec_id", "embedding"), "serial")
+        .groupBy(*_CURVE, "block", "lane")
+        .applyInArrow(lambda tile: _search_tile(tile, window, search.neighbours), _FOUND)
+    )
+
+
 def _tiles(places: DataFrame, window: int, size: int) -> DataFrame:
     """Cut each curve into blocks of vectors and lanes of queries, and pair those that meet.
 
