@@ -28,14 +28,15 @@ RARE_COPIES = 64
 # Names a stretch of text: its document, and the byte of it at which the stretch starts.
 PLACE = ("id", "variant", "start")
 
-_RUNS = "id long, variant int, start int, low int, high int, anchor long, copies int"
+_RUNS = """id long, variant int, start int,
+    low int, high int, anchor long, copies int, is_hot boolean"""
 _BLOCK = 1 << 15
 
 
 def route_passages(pieces: DataFrame, window: int, anchor: int, scratch: Scratch) -> DataFrame:
     """From rows of `PLACE` and `text`, the passages that may hold a repeat, each with a `home`."""
     with Scratch(pieces.sparkSession) as own:
-        runs = own.table(pieces.mapInArrow(partial(_anchor_runs, window, anchor), _RUNS))
+        runs = own.table(pieces.mapInArrow(partial(_flagged_runs, window, anchor), _RUNS))
         homes = own.table(
             runs.groupBy("anchor")
             .agg(
@@ -45,8 +46,11 @@ def route_passages(pieces: DataFrame, window: int, anchor: int, scratch: Scratch
             .where("copies > 1")
             .selectExpr("anchor", f"IF(copies <= {RARE_COPIES}, page, anchor) AS home")
         )
+        hot = runs.where("is_hot").withColumn("home", F.col("anchor"))
         cuts = own.table(
-            runs.join(homes, "anchor")
+            runs.where("NOT is_hot")
+            .join(homes, "anchor")
+            .unionByName(hot)
             .groupBy(*PLACE)
             .agg(F.sort_array(F.collect_set(F.struct("low", "high", "home"))).alias("runs"))
             .selectExpr(
@@ -68,14 +72,23 @@ def _apart(run: str, next_run: str) -> str:
     return f"NOT ({together}) OR {run}.high % {PAGE} = 0"
 
 
-def _anchor_runs(
+def _flagged_runs(
     window: int, anchor: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """An anchor that one batch shows to be frequent `is_hot`, and finds its home without a join."""
+    for batch in batches:
+        if parts := list(_anchor_runs(window, anchor, batch)):
+            runs = pa.Table.from_batches(parts)
+            _, kind, counts = np.unique(runs["anchor"], return_inverse=True, return_counts=True)
+            yield from runs.append_column("is_hot", [counts[kind] > RARE_COPIES]).to_batches()
+
+
+def _anchor_runs(window: int, anchor: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Each run of windows, from `low` up to `high` in its piece, that have the same anchor.
 
     In periodic text the anchor moves on within a run; `copies` counts its places.
     """
-    for rows in chunks(batches):
+    for rows in chunks([batch]):
         texts = rows["text"].to_pylist()
         bounds = offsets_of([len(text) for text in texts])
         eights = eight_bytes(b"".join(texts))

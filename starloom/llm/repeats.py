@@ -30,13 +30,14 @@ MIN_REPEAT_BYTES = 100
 BUCKET_BYTES = 1 << 17
 SHARDS_PER_BUCKET = 4
 # A merge takes about 150 bytes of memory for each byte, so a home beyond this is divided.
-CROWDED_BYTES = 1 << 20
+CROWDED_BYTES = 1 << 18
 
 _DOCUMENT = ["id", "variant"]
 _SHARD = """bucket long, last binary, samples binary,
     id array<long>, variant array<int>, start array<int>, length array<int>"""
 # Until they are united, spans are single numbers: the start above 32 bits of end.
-_SPANS = "id long, variant int, spans array<long>"
+_SPANS = "id long, variant int, start int, spans array<long>"
+_START, _END = "int(shiftright(span, 32))", "int(span & 4294967295)"
 
 
 def mark_repeats(
@@ -122,23 +123,44 @@ def _repeats(
 
     found = [_later_copies(passages, distinct)]
     if anchor < window and (largest or 0) > crowded_bytes:
-        # A very common anchor stands in many different passages. With whole windows as anchors,
-        # only equal windows share a home, and those are reduced to one.
-        crowded = as_lookup(volumes.where(F.col("bytes") > crowded_bytes).select("home"))
-        overflow = distinct.join(crowded, "home", "semi").drop("home")
-        found.append(_repeats(overflow, window, window, crowded_bytes, scratch))
+        # A very common anchor stands in many different passages. They are merged in salted parts
+        # first. The windows that are earliest in their part then meet again with whole windows
+        # as anchors, so that only equal ones share a home.
+        crowded = as_lookup(volumes.where(F.col("bytes") > crowded_bytes))
+        overflow = distinct.join(crowded, "home")
+        salt = F.pmod(F.hash(*PLACE), F.expr(f"2 * bytes DIV {crowded_bytes}"))
+        within_parts = scratch.table(_merged(overflow, F.xxhash64("home", salt), window))
+        rest = scratch.table(_unrepeated(overflow, within_parts, window))
+        found += [within_parts, _repeats(rest, window, window, crowded_bytes, scratch)]
         distinct = distinct.join(crowded, "home", "anti")
 
-    buckets = (total or 0) // BUCKET_BYTES + 1
-    transforms = (
-        distinct.withColumn("bucket", F.pmod(F.xxhash64("home"), buckets))
+    bucket = F.pmod(F.xxhash64("home"), (total or 0) // BUCKET_BYTES + 1)
+    return union_all([*found, _merged(distinct, bucket, window)])
+
+
+def _merged(passages: DataFrame, bucket: Column, window: int) -> DataFrame:
+    """By passage, the `spans` of the windows that an earlier one in its bucket equals."""
+    return (
+        passages.select(*PLACE, "text", bucket.alias("bucket"))
         .withColumn("shard", F.pmod(F.xxhash64(*PLACE), SHARDS_PER_BUCKET))
         .groupBy("bucket", "shard")
         .applyInArrow(lambda rows: _transform_shard(rows), _SHARD)
+        .groupBy("bucket")
+        .applyInArrow(lambda rows: _merge_shards(rows, window), _SPANS)
     )
-    by_bucket = transforms.groupBy("bucket")
-    found.append(by_bucket.applyInArrow(lambda rows: _merge_shards(rows, window), _SPANS))
-    return union_all(found)
+
+
+def _unrepeated(passages: DataFrame, found: DataFrame, window: int) -> DataFrame:
+    """The pieces of the passages that hold exactly the windows which `_merged` has not found."""
+    spans = "nvl(spans, array())"
+    lows = f"transform({spans}, span -> {_END} - {window - 1} - start)"
+    highs = f"transform({spans}, span -> {_START} + {window - 1} - start)"
+    pieces = f"""inline(zip_with(
+        array_prepend({lows}, 0), array_append({highs}, length(text)),
+        (low, high) -> struct(start + low AS start, substring(text, low + 1, high - low) AS text)
+    ))"""
+    cut = passages.join(found, list(PLACE), "left").selectExpr(*_DOCUMENT, pieces)
+    return cut.where(F.length("text") >= window)
 
 
 def _later_copies(passages: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -166,7 +188,7 @@ def _transform_shard(passages: pa.Table) -> pa.Table:
 
 
 def _merge_shards(shards: pa.Table, window: int) -> pa.Table:
-    """The spans of the windows in a bucket that are not the earliest of their interval."""
+    """One span for each run of windows in a bucket that are not the earliest of their interval."""
     transforms = [
         bwt.Transform(last, np.frombuffer(samples, np.int32))
         for last, samples in zip(shards["last"].to_pylist(), shards["samples"].to_pylist())
@@ -184,24 +206,20 @@ def _merge_shards(shards: pa.Table, window: int) -> pa.Table:
     within = positions <= (begins + lengths - window)[passage]
 
     # One number orders all windows: the rank of the document, and below it the offset.
-    documents, ranks = np.unique(np.column_stack([ids, variants]), axis=0, return_inverse=True)
+    _, ranks = np.unique(np.column_stack([ids, variants]), axis=0, return_inverse=True)
     places = (((ranks.ravel() << 32) + starts - begins)[passage] + positions)[within]
     is_head = run_heads(intervals[within])
     earliest = np.minimum.reduceat(places, np.flatnonzero(is_head))
-    later = np.sort(places[places > earliest[np.cumsum(is_head) - 1]])
-
-    first = later[np.diff(later, prepend=-window - 1) > window]
-    last = later[np.diff(later, append=np.iinfo(np.int64).max) > window]
-    spans = first << 32 | (last + window) & 0xFFFFFFFF
-    heads = np.flatnonzero(run_heads(first >> 32))
-    owners = documents[first[heads] >> 32]
-    return pa.table(
-        {
-            "id": owners[:, 0],
-            "variant": owners[:, 1].astype(np.int32),
-            "spans": pa.ListArray.from_arrays(np.append(heads, len(spans)), spans),
-        }
-    )
+    later = np.sort(positions[within][places > earliest[np.cumsum(is_head) - 1]])
+
+    first = later[np.diff(later, prepend=-2) > 1]
+    last = later[np.diff(later, append=bases[-1]) > 1]
+    owner = np.searchsorted(begins, first, "right") - 1
+    shift, heads = (starts - begins)[owner], np.flatnonzero(run_heads(owner))
+    spans = (first + shift) << 32 | (last + shift + window)
+    columns = [values[owner[heads]] for values in (ids, variants, starts)]
+    columns.append(pa.ListArray.from_arrays(np.append(heads, len(spans)), spans))
+    return pa.table(columns, [*PLACE, "spans"])
 
 
 def _maximal_spans(found: DataFrame) -> DataFrame:
@@ -215,8 +233,8 @@ def _maximal_spans(found: DataFrame) -> DataFrame:
         .where("size(spans) > 0")
         .selectExpr(
             *_DOCUMENT,
-            "sort_array(transform(spans, span -> int(shiftright(span, 32)))) AS starts",
-            "sort_array(transform(spans, span -> int(span & 4294967295))) AS ends",
+            f"sort_array(transform(spans, span -> {_START})) AS starts",
+            f"sort_array(transform(spans, span -> {_END})) AS ends",
         )
     )
     return fence(bounds).selectExpr(
