@@ -68,8 +68,8 @@ def similarity_groups(
     with workspace(docs.sparkSession) as scratch:
         index = _build_index(docs, words, percent, scratch)
         classes = _grouped_classes(index, scratch)
-        heads = as_lookup(classes.groupBy("group").agg(F.min("senior").alias("head")))
-        labels = as_lookup(classes.join(heads, "group").select("set_key", "head"))
+        heads = scratch.table(classes.groupBy("group").agg(F.min("senior").alias("head")))
+        labels = scratch.table(classes.join(heads, "group").select("set_key", "head"))
         return checkpoint(
             index.rows.join(labels, "set_key").selectExpr(
                 "doc_id",
