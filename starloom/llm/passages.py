@@ -28,7 +28,7 @@ RARE_COPIES = 64
 # Names a stretch of text: its document, and the byte of it at which the stretch starts.
 PLACE = ("id", "variant", "start")
 
-_RUNS = """id long, variant int, start int,
+_RUNS = """id long, variant long, start int,
     low int, high int, anchor long, copies int, is_hot boolean"""
 _BLOCK = 1 << 15
 
@@ -59,11 +59,11 @@ def route_passages(pieces: DataFrame, window: int, anchor: int, scratch: Scratch
                 f"filter(runs, (run, i) -> {_apart('run', 'get(runs, i + 1)')}).high AS highs",
             )
         )
-        cut = (
-            "struct(start + run.low AS start, run.home AS home,"
-            f" substring(text, run.low + 1, high - run.low + {window - 1}) AS text)"
-        )
-        passages = f"inline(zip_with(firsts, highs, (run, high) -> {cut}))"
+        # As the argument of a lambda, the text is turned into bytes once instead of once per cut.
+        passages = f"""inline(transform(array(text), bytes -> zip_with(firsts, highs, (run, high) ->
+            struct(start + run.low AS start, run.home AS home,
+                   substring(bytes, run.low + 1, high - run.low + {window - 1}) AS text)
+        ))[0])"""
         return scratch.table(pieces.join(cuts, list(PLACE)).selectExpr("id", "variant", passages))
 
 

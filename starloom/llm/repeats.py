@@ -34,9 +34,9 @@ CROWDED_BYTES = 1 << 18
 
 _DOCUMENT = ["id", "variant"]
 _SHARD = """bucket long, last binary, samples binary,
-    id array<long>, variant array<int>, start array<int>, length array<int>"""
+    id array<long>, variant array<long>, start array<int>, length array<int>"""
 # Until they are united, spans are single numbers: the start above 32 bits of end.
-_SPANS = "id long, variant int, start int, spans array<long>"
+_SPANS = "id long, variant long, start int, spans array<long>"
 _START, _END = "int(shiftright(span, 32))", "int(span & 4294967295)"
 
 
@@ -57,7 +57,7 @@ def mark_repeats(
         raise ValueError(f"min_bytes must be from 8 to {PAGE}")
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"),
-        F.hash(text_bytes(), F.col("doc_id").isNull()).alias("variant"),
+        F.xxhash64(text_bytes(), F.col("doc_id").isNull()).alias("variant"),
         F.lit(0).alias("start"),
         text_bytes().alias("text"),
         F.struct("*").alias("row"),
