@@ -8,12 +8,15 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.storage import files
 from starloom.storage.scratch import Scratch
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # A run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SMALL_FILE_BYTES = 128 << 20
+_MOST_PARTS = 64
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
@@ -21,8 +24,15 @@ _STEP_SETTINGS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table `name` of an input folder."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """The Parquet table `name` of an input folder.
+
+    Work on text is heavy for its size, so a small table in one file is dealt out to all cores.
+    """
+    location = f"{folder.rstrip('/')}/{name}.parquet"
+    rows = spark.read.parquet(location)
+    if len(rows.inputFiles()) == 1 and files.total_bytes(spark, location) <= _SMALL_FILE_BYTES:
+        return rows.repartition(min(spark.sparkContext.defaultParallelism, _MOST_PARTS))
+    return rows
 
 
 def whole_text() -> Column:
