@@ -18,6 +18,7 @@ from starloom.loads.exports import clean_file_lines, insert_file_lines
 from starloom.operators.joins import as_lookup
 from starloom.operators.rows import no_rows, union_all
 from starloom.schema import REQUIRED_COLUMNS, text_schema
+from starloom.session import run_together
 from starloom.sources import deliveries
 from starloom.storage.files import OwnFolders
 from starloom.storage.outputs import CSV_FORMAT, Outputs
@@ -91,8 +92,8 @@ class LoadTasks:
             if not folders:
                 return
             lines = self._read(folders).join(runs.where("outcome = 'loaded'"), "file_id", "semi")
-            self._publish(runs, lines)
-            last = runs.where("outcome IN ('loaded', 'empty')").agg(F.max("file_id")).first()[0]
+            latest = runs.where("outcome IN ('loaded', 'empty')").agg(F.max("file_id"))
+            (last,), _ = run_together(self._spark, latest.first, lambda: self._publish(runs, lines))
             if last is not None:
                 copied = lines if copy_all else lines.where(F.col("file_id") == last)
                 outputs.overwrite_csv(CLEAN_COPY, clean_copy(copied))
@@ -197,8 +198,8 @@ def _waiting(
         if _done(state, "extracted").where(F.col("run_id") == run_id).isEmpty():
             raise UnknownRun(f"No run named {run_id!r} was extracted")
         runs = runs.where(F.col("run_id") == run_id)
-    runs = as_lookup(runs.join(_done(state, to_do), "file_id", "anti"))
-    return runs, _folders(runs)
+    runs = runs.join(_done(state, to_do), "file_id", "anti")
+    return tuple(run_together(state.spark, lambda: as_lookup(runs), lambda: _folders(runs)))
 
 
 def _outcomes(raw: DataFrame, clean: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.constraints import check_rows, orphan_facts
+from starloom.operators.constraints import check_references, check_rows, orphan_facts
 from starloom.operators.joins import as_lookup
 from starloom.operators.keys import fill_surrogate_keys
 from starloom.operators.rows import first_per_key, no_rows, union_all
@@ -24,6 +24,9 @@ from starloom.storage.versions import Draft, Version, is_outside, with_file
 
 log = logging.getLogger(__name__)
 
+# Only chooses how references are checked, not what is found.
+SMALL_DIMENSION_BYTES = 32 << 20
+
 
 class LoadRefused(ValueError):
     """A load would break a constraint of the star, so nothing of it was published."""
@@ -215,8 +218,7 @@ class Load:
             return []
         checks = [check_rows(self._incoming).collect]
         if FACTS in self._incoming:
-            dimensions = {table: self[table] for table in DIMENSIONS}
-            checks.append(lambda: orphan_facts(self._incoming[FACTS], dimensions).collect())
+            checks.append(self._check_references)
         results = run_together(self.draft.spark, *checks)
         problems = [
             f"{figures.tabla}: {figures[kind]} {kind}"
@@ -228,6 +230,17 @@ class Load:
             raise LoadRefused("; ".join(sorted(problems)))
         return results[0]
 
+    def _check_references(self) -> list[Row]:
+        """Small dimensions meet the new facts in one aggregation; large ones are only searched."""
+        draft = self.draft
+        size = sum(
+            files.total_bytes(draft.spark, draft.path(table.name, folder))
+            for table in DIMENSIONS
+            for folder in draft.folders.get(table.name, [])
+        )
+        check = check_references if size <= SMALL_DIMENSION_BYTES else orphan_facts
+        return check(self._incoming[FACTS], {table: self[table] for table in DIMENSIONS}).collect()
+
     def _write(self, table: Table, rows: DataFrame) -> tuple[str | None, DataFrame]:
         """Write incoming rows with their keys; returns their folder, if any, and them as read."""
         if table in self._incoming:

@@ -66,6 +66,18 @@ def test_a_load_that_breaks_a_constraint_leaves_no_trace(spark, warehouse, table
     assert warehouse.version().number == 0 and not data_files(warehouse)
 
 
+def test_large_dimensions_are_searched_for_the_same_orphans(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("starloom.storage.warehouse.SMALL_DIMENSION_BYTES", 0)
+    insert(warehouse, DATES, DAY)
+    insert(warehouse, CUSTOMERS, ("1", "Ana"))
+    facts = [(None, n, 1, DAY["fecha_key"], 7, customer, 7) for n, customer in enumerate("122")]
+    with pytest.raises(LoadRefused) as refusal, warehouse.begin() as load:
+        load.append(FACTS, frame(spark, FACTS.name, facts))
+    assert str(refusal.value).replace(" orphan_facts", "") == (
+        "dim_cliente: 2; dim_pais_region: 3; dim_producto: 3"
+    )
+
+
 def test_inserts_keep_stored_rows_and_upserts_keep_their_keys(spark, warehouse):
     insert(warehouse, PRODUCTS, (None, "P1", "Trains"), (None, "P2", "Ships", Decimal(5)))
     insert(warehouse, PRODUCTS, (None, "P1", "Ignored"))
