@@ -9,12 +9,16 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starloom.llm import queries
+from starloom.llm import definitions, queries
 from starloom.llm.corpus import read_table
 from tests.llm.support import bag, edited, frame, numbered, odd_documents, prose
 from tests.llm.test_quality import LABELS, junk
-from tests.support import sample_tables
+from tests.support import assert_same_rows, sample_tables, sql_rows
 
+DEFINITIONS = {
+    queries.near_duplicate_groups: definitions.NEAR_DUPLICATE_GROUPS_SQL,
+    queries.repeated_bytes: definitions.REPEATED_BYTES_SQL,
+}
 LEADING_COLUMNS = {
     queries.similar_embeddings: "query_id bigint, rank int, vec_id bigint, score double",
     queries.near_duplicate_groups: "doc_id bigint, n_shingles bigint, component_id bigint",
@@ -46,6 +50,12 @@ def test_a_query_has_its_columns_and_covers_its_table(spark, query):
         assert bag(result, "query_id") == dict.fromkeys(asked, 5)
 
 
+@pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
+def test_a_query_returns_what_its_sql_does(spark, query):
+    folder = sample_tables("sf0.01")
+    assert_same_rows(query(spark, folder), sql_rows(DEFINITIONS[query], folder))
+
+
 def test_quality_scores_agree_with_the_labels_that_were_held_out(spark):
     folder = sample_tables("sf0.01")
     scores = queries.quality_scores(spark, folder).where("held_out")
