@@ -17,7 +17,7 @@ from starloom.storage.files import StoredFile
 
 COMPRESSED = ".gz"
 
-# No deliveries: Parquet tables, unfinished writes, and the records that Spark and this library keep.
+# No deliveries: Parquet tables, unfinished writes, and the bookkeeping of Spark and this library.
 _OTHER_FILES = re.compile(
     r"\.parquet(/|$)|\._COPYING_$|(^|/)_(SUCCESS$|(temporary|versions|progress|editions)/)"
 )
