@@ -20,7 +20,7 @@ from starloom.operators.rows import no_rows, union_all
 from starloom.schema import REQUIRED_COLUMNS, text_schema
 from starloom.session import run_together
 from starloom.sources import deliveries
-from starloom.storage.files import OwnFolders
+from starloom.storage.files import OwnFolders, exists
 from starloom.storage.outputs import CSV_FORMAT, Outputs
 from starloom.storage.versions import Draft, Version
 from starloom.storage.warehouse import Warehouse
@@ -113,7 +113,7 @@ class LoadTasks:
         files = self._read(folders, _RAW).where("problem IS NOT NULL")
         unreadable = files.join(unfinished, "file_id", "semi").select("file_id", "problem")
         copy_lines = F.lit(0)
-        if "last_copied" in state.marks:
+        if "last_copied" in state.marks and exists(self._spark, outputs.folder(CLEAN_COPY)):
             reader = self._spark.read.options(**CSV_FORMAT, multiLine=True)
             count = reader.csv(outputs.folder(CLEAN_COPY)).count()
             copy_lines = or_zero(F.when(F.col("file_id") == state.marks["last_copied"], count))
