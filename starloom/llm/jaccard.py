@@ -9,17 +9,16 @@ Shingles are compared by 64-bit fingerprints. Three things keep the work near li
 
 - A text with too many shingles that no other text has cannot link, and is never indexed.
 - Equal sets are one node, however many copies there are.
-- To find groups, each node is first tried against one neighbour at a time, which settles a crowd
-  of near copies in a few comparisons each. Then all pairs that are still apart are generated.
+- To find groups, each node is first tried against one central neighbour, which settles a crowd
+  of near copies in one comparison each. The pairs that are still apart follow in growing slices,
+  and a node that has joined a group meets no more of its members.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from itertools import count
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import row_key, workspace
@@ -31,8 +30,6 @@ from starloom.storage.scratch import Scratch, checkpoint
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
-# With more open pairs than this for each posting, single neighbours are tried again first.
-CROWDED_PAIRS = 4
 
 # Ranks the rows of a group; the first one stands for it.
 _SENIORITY = "struct(doc_id IS NULL AS unnamed, doc_id, text_key, serial)"
@@ -93,8 +90,8 @@ def similar_pairs(
     with workspace(docs.sparkSession) as scratch:
         index = _build_index(docs, words, percent, scratch)
         postings = index.postings.withColumn("group", F.col("node"))
-        summaries = scratch.table(_summaries(postings, percent))
-        links = _verified(index, _pairs_apart(postings, summaries, percent, scratch))
+        partners = _short_prefixes(postings, percent)
+        links = _verified(index, _pairs_apart(postings, partners, percent, scratch))
         for side in ("left", "right"):
             names = index.classes.selectExpr(f"node AS {side}", f"senior.doc_id AS {side}_name")
             links = links.join(names, side)
@@ -164,37 +161,38 @@ def _build_index(docs: DataFrame, words: int, percent: int, scratch: Scratch) ->
 
 
 def _grouped_classes(index: _Index, scratch: Scratch) -> DataFrame:
-    """The classes with their `group`. The last step is exhaustive; those before only shrink it."""
+    """The classes with their `group`.
+
+    The slices divide all nodes among them, so every candidate pair is either verified or already
+    connected when its turn comes. Unless many pairs are open, there is just one slice.
+    """
     postings, classes = (
         rows.withColumn("group", F.col("node")) for rows in (index.postings, index.classes)
     )
-    open_pairs = math.inf
-    for attempt in count():
-        roots = _roots(_verified(index, _hub_pairs(postings, attempt, scratch)))
+    pairs, done = _hub_pairs(postings, scratch), 0.0
+    lot = F.pmod(F.xxhash64("its_node"), 2**40) / 2**40
+    while True:
+        roots = _roots(_verified(index, pairs))
         postings, classes = _regrouped(postings, roots), _regrouped(classes, roots)
-        summaries = scratch.table(_summaries(postings, index.percent))
-        before, (open_pairs, members) = open_pairs, _crowding(summaries)
-        if open_pairs <= CROWDED_PAIRS * members or open_pairs > 0.9 * before:
-            break
-    pairs = _pairs_apart(postings, summaries, index.percent, scratch)
-    return _regrouped(classes, _roots(_verified(index, pairs)))
+        if done >= 1:
+            return classes
+        partners = _short_prefixes(postings, index.percent)
+        low, done = done, max(8 * done, done + _affordable_share(partners))
+        in_slice = partners.where((lot >= low) & (lot < done))
+        pairs = _pairs_apart(postings, in_slice, index.percent, scratch)
 
 
-def _hub_pairs(postings: DataFrame, attempt: int, scratch: Scratch) -> DataFrame:
-    """Pair each node with one of another group that is the hub of one of its prefix tokens.
+def _hub_pairs(postings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pair each node with the most central one that shares a prefix token with it.
 
-    At first the hub is the node whose tokens are most frequent, as those of the original of many
-    copies are. In later attempts it is drawn by lot.
+    A node is central if its tokens are frequent, as those of the original of many copies are.
     """
-    merit = f"double(xxhash64(node, token, {attempt}))"
-    merit = F.expr(merit if attempt else "popularity / size + xxhash64(node) / 1e24")
-    hubs = postings.groupBy("token").agg(
-        F.max_by("node", merit), F.max_by("group", merit), F.max(merit)
-    )
-    hubs = scratch.table(hubs.toDF("token", "hub", "hub_group", "merit"))
-    offers = postings.join(hubs, "token").where("group <> hub_group").groupBy("node", "group")
-    best = offers.agg(F.max_by("hub", "merit"), F.max_by("hub_group", "merit"))
-    return best.toDF("left", "left_group", "right", "right_group")
+    centrality = F.expr("popularity / size + xxhash64(node) / 1e24")
+    hubs = postings.groupBy("token").agg(F.max_by("node", centrality), F.max(centrality))
+    hubs = scratch.table(hubs.toDF("token", "hub", "centrality"))
+    best = postings.join(hubs, "token").groupBy("node").agg(F.max_by("hub", "centrality"))
+    pairs = best.toDF("left", "right").where("left <> right")
+    return pairs.selectExpr("*", "left AS left_group", "right AS right_group")
 
 
 def _in_reach(rest: str, other_size: str, percent: int) -> str:
@@ -209,39 +207,35 @@ def _short_prefixes(postings: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _summaries(postings: DataFrame, percent: int) -> DataFrame:
-    """For each token and group, its `members` there and the most that any of them could offer."""
-    return _short_prefixes(postings, percent).groupBy("token", "its_group").agg(
-        F.min("its_size").alias("its_size"),
-        F.max("its_rest").alias("its_rest"),
-        F.count("*").cast("double").alias("members"),
-    )
-
-
-def _crowding(summaries: DataFrame) -> Row:
-    """How many pairs of different groups meet in short prefixes, and among how many postings."""
-    tokens = summaries.groupBy("token").agg(
-        F.expr("(power(sum(members), 2) - sum(members * members)) / 2 AS pairs"),
-        F.sum("members").alias("members"),
+def _affordable_share(partners: DataFrame) -> float:
+    """The share of the partners that yields about as many open pairs as they have postings."""
+    tokens = partners.groupBy("token", "its_group").count().groupBy("token").agg(
+        F.expr("power(sum(count), 2) - sum(power(count, 2)) AS pairs"),
+        F.sum("count").alias("postings"),
     )
-    return tokens.selectExpr("nvl(sum(pairs), 0)", "nvl(sum(members), 0)").first()
+    return tokens.selectExpr("nvl(try_divide(sum(postings), sum(pairs)), 1)").first()[0]
 
 
 def _pairs_apart(
-    postings: DataFrame, summaries: DataFrame, percent: int, scratch: Scratch
+    postings: DataFrame, partners: DataFrame, percent: int, scratch: Scratch
 ) -> DataFrame:
-    """All pairs of nodes in different groups whose prefixes meet early enough for a link.
+    """All pairs of a node and a partner of another group that meet early enough for a link.
 
     A posting is first held against one summary per other group at its token, so the members of a
     group never meet each other, and meet an outsider only if some of them could link with it.
     """
+    summaries = scratch.table(
+        partners.groupBy("token", "its_group").agg(
+            F.min("its_size").alias("its_size"), F.max("its_rest").alias("its_rest")
+        )
+    )
     may_link = f"its_size <= size AND {_in_reach('least(rest, its_rest)', 'its_size', percent)}"
     probes = scratch.table(
         postings.join(summaries, "token")
         .where(f"group <> its_group AND {may_link}")
         .select("token", "its_group", "group", "node", "size", "rest")
     )
-    met = probes.join(_short_prefixes(postings, percent), ["token", "its_group"]).where(may_link)
+    met = probes.join(partners, ["token", "its_group"]).where(may_link)
     return met.selectExpr(
         "least(node, its_node) AS left",
         "greatest(node, its_node) AS right",
