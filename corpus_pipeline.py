@@ -1,6 +1,8 @@
 """From raw documents to tokens: filter, de-duplicate, mix and encode a training corpus.
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder.
+The first and the last run Python only when their result is written, so they leave the session set
+to small batches.
 """
 
 from __future__ import annotations
@@ -8,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm import jaccard, mixing, quality_classifier, repeats
-from starloom.llm.corpus import read_table
+from starloom.llm.corpus import SMALL_BATCHES, read_table
 from starloom.llm.queries import RECIPE, load_tokenizer, quality_model
 from starloom.storage.scratch import Scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier, fitted to the folder's labels, does not reject."""
+    spark.conf.set(*SMALL_BATCHES)
     return quality_classifier.keep_good(docs, quality_model(spark, sf_dir))
 
 
@@ -35,6 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's packed token `ids`, with digests of them and of their decoding."""
+    spark.conf.set(*SMALL_BATCHES)
     return load_tokenizer(spark).round_trip(docs, keep_ids=True)
 
 

@@ -26,7 +26,7 @@ from starloom.llm.fingerprints import chunks
 # Cuts a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY = 1 << 20
-# A worker remembers the ids of this many short pieces, which takes about 70 MB.
+# A task remembers the ids of this many short pieces, which takes about 70 MB.
 REMEMBERED_PIECES = 400_000
 REMEMBERED_LENGTH = 32
 
@@ -85,7 +85,7 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 class _Codec(dict):
-    """A worker's view of a vocabulary: maps a piece of text to its packed ids, on demand."""
+    """A task's view of a vocabulary: maps a piece of text to its packed ids, on demand."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         super().__init__()
@@ -116,10 +116,6 @@ class _Codec(dict):
         return tokens.buffers()[2][: tokens.total_values_length].to_pybytes()
 
 
-# The codec of the vocabulary that this worker used last. It outlives tasks, as do its pieces.
-_codecs: dict[str, _Codec] = {}
-
-
 @dataclass(frozen=True)
 class Tokenizer:
     """Column functions for one vocabulary.
@@ -130,7 +126,6 @@ class Tokenizer:
     """
 
     ranks: Broadcast
-    checksum: str
     pattern: str = SPLIT_PATTERN
 
     @classmethod
@@ -144,15 +139,14 @@ class Tokenizer:
             raise ValueError(f"{path} lacks a token for some single byte")
         if max(len(ranks) - 1, *ranks.values()) >= MAX_VOCABULARY:
             raise ValueError(f"{path} has more than {MAX_VOCABULARY} ids")
-        checksum = hashlib.sha256(content).hexdigest()
-        return cls(spark.sparkContext.broadcast(ranks), checksum, pattern)
+        return cls(spark.sparkContext.broadcast(ranks), pattern)
 
     def encode(self, text: Column) -> Column:
         """The packed ids of whole texts of any length. A null or empty text has none."""
 
         @F.arrow_udf("binary")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            codec, splitter = self._codec(), regex.compile(self.pattern)
+            codec, splitter = _Codec(self.ranks.value), regex.compile(self.pattern)
             return pa.array([codec.encode(text.as_py(), splitter) for text in texts], pa.binary())
 
         return encode_texts(F.make_valid_utf8(text))
@@ -162,7 +156,7 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decode_ids(rows: pa.Array) -> pa.Array:
-            codec = self._codec()
+            codec = _Codec(self.ranks.value)
             return pa.array([codec.decode(packed.as_py()) for packed in rows], pa.binary())
 
         return decode_ids(ids)
@@ -176,7 +170,7 @@ class Tokenizer:
         schema = _ROUND_TRIP.append(pa.field("ids", pa.binary())) if keep_ids else _ROUND_TRIP
 
         def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            codec, splitter = self._codec(), regex.compile(self.pattern)
+            codec, splitter = _Codec(self.ranks.value), regex.compile(self.pattern)
             for batch in chunks(batches):
                 rows = []
                 for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
@@ -187,9 +181,3 @@ class Tokenizer:
 
         texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
         return texts.mapInArrow(digests, from_arrow_schema(schema))
-
-    def _codec(self) -> _Codec:
-        if self.checksum not in _codecs:
-            _codecs.clear()
-            _codecs[self.checksum] = _Codec(self.ranks.value)
-        return _codecs[self.checksum]

@@ -17,10 +17,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _SMALL_FILE_BYTES = 128 << 20
 _MOST_PARTS = 64
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+# Spark and Python each hold several copies of a batch outside the heap, and keep that memory.
+SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+_RELEASE_SHUFFLES = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+_STEP_SETTINGS = dict([SMALL_BATCHES, _RELEASE_SHUFFLES])
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,7 +62,7 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
 
     Once a step's table is written nothing reads its shuffle files again, so they are released
     then: the job needs the disk of its largest step, not that of all steps together. Texts go to
-    Python in small batches, since both sides hold several copies of a batch outside the heap.
+    Python in `SMALL_BATCHES`.
     """
     before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
