@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -25,11 +26,28 @@ from starloom.llm.fingerprints import chunks
 
 # Cuts a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits added since Unicode 16, the version by which tiktoken reads split patterns.
+LATER_CHARACTERS = (
+    r"\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd"
+    r"\ua7e2\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    r"\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1"
+    r"\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
+    r"\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    r"\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    r"\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    r"\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    r"\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
+    r"\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    r"\U0003d000-\U0003fc3f"
+)
 MAX_VOCABULARY = 1 << 20
 # A task remembers the ids of this many short pieces, which takes about 70 MB.
 REMEMBERED_PIECES = 400_000
 REMEMBERED_LENGTH = 32
 
+# One comparison rules out Latin and Cyrillic characters before the long list is tried.
+_LATER = re.compile(rf"[^\x00-\u0557](?<=[{LATER_CHARACTERS}])")
+_NEVER_ASSIGNED = "\uffff"
 _POSITION_BITS = 32
 _NO_PAIR = MAX_VOCABULARY << _POSITION_BITS
 _ROUND_TRIP = pa.schema(
@@ -37,6 +55,14 @@ _ROUND_TRIP = pa.schema(
 )
 
 
+def split_text(text: str, splitter: regex.Pattern) -> list[str]:
+    """The matches of a split pattern, to which `LATER_CHARACTERS` are not letters or digits."""
+    masked, changes = _LATER.subn(_NEVER_ASSIGNED, text) if not text.isascii() else (text, 0)
+    if not changes:
+        return splitter.findall(text, concurrent=False)
+    return [text[match.start() : match.end()] for match in splitter.finditer(masked)]
+
+
 def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids of one piece: merge the adjacent pair of lowest rank, leftmost first, while any is.
 
@@ -103,7 +129,7 @@ class _Codec(dict):
         return packed
 
     def encode(self, text: str | None, splitter: regex.Pattern) -> bytes:
-        return b"".join(map(self.__getitem__, splitter.findall(text or "", concurrent=False)))
+        return b"".join(map(self.__getitem__, split_text(text or "", splitter)))
 
     def decode(self, packed: bytes | None) -> bytes | None:
         if not packed:

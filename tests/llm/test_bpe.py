@@ -9,12 +9,13 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starloom.llm.bpe import SPLIT_PATTERN, Tokenizer, merge_piece
+from starloom.llm.bpe import SPLIT_PATTERN, Tokenizer, merge_piece, split_text
 from starloom.llm.queries import load_tokenizer
 from tests.llm.support import bag, frame, numbered, odd_documents, plan_of
 
@@ -41,11 +42,22 @@ def test_the_tree_merges_the_leftmost_pair_of_lowest_rank(piece, merges):
     assert merge_piece(piece.encode(), ranks) == merged_by_search(piece.encode(), ranks)
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}+", r"\p{N}+", r"\s+"])
+def test_every_code_point_is_in_the_classes_that_tiktoken_puts_it_in(pattern):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    library = tiktoken.Encoding(
+        "bytes", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
+    )
+    matched = "".join(split_text(everything, regex.compile(pattern)))
+    assert not set(matched) ^ set(library.decode(library.encode_ordinary(everything)))
+
+
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, tokenizer):
     assigned = [c for c in map(chr, range(0x3100)) if unicodedata.category(c) != "Cn"]
     alphabet = "".join(f"a{character}{character} " for character in assigned)
     texts = ["a  b   \n\n c ", "<|endoftext|>", "I'll've 12 3.5%", alphabet]
-    rows = odd_documents() + numbered(texts)
+    rows = odd_documents() + numbered([*texts, "a\u088f's \U000323b0'll 1\U00011de0'd"])
     library = tiktoken.Encoding(
         "own", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks.value, special_tokens={}
     )
