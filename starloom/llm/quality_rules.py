@@ -1,21 +1,23 @@
 """Quality rules: repetition limits, and how far a text's make-up is from that of any language.
 
 Each document gets two histograms, of character classes and of common words. They are compared
-with one reference per language by Jensen-Shannon distance. Everything is a Spark SQL expression
-on the document's own row, so texts are read once and never shuffled.
+with one reference per language by Jensen-Shannon distance. The histograms are Spark SQL
+expressions on the document's own row, so texts are read once and never shuffled.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import WORD, whole_text
 from starloom.operators.columns import fence
+from starloom.operators.joins import with_lookups
 from starloom.storage.scratch import checkpoint
 
 MIN_WORDS = 50
@@ -40,18 +42,16 @@ FUNCTION_WORDS = {
 }
 COMMON_WORDS = tuple(dict.fromkeys(" ".join(FUNCTION_WORDS.values()).split()))
 
+_REFERENCE = "struct<lang:string, characters:array<double>, words:array<double>>"
+
 
 @dataclass(frozen=True)
 class Reference:
-    """The usual shares of the bins of both histograms in one language.
-
-    One that is not `trusted`, for resting on few documents, only serves those with its own tag.
-    """
+    """The usual shares of the bins of both histograms in one language."""
 
     lang: str | None
     characters: Sequence[float]
     words: Sequence[float]
-    trusted: bool = True
 
 
 @dataclass(frozen=True)
@@ -77,8 +77,9 @@ def apply_rules(
     """One verdict per row: the counts of `measure`, the nearest reference, and `kept`.
 
     A document is kept if it passes the base rules and is within `limits` of some reference, so a
-    wrong, null or absent `lang` does it no harm. Without `references` they are fitted to `docs`;
-    if none applies, distances are null and the base rules decide.
+    wrong, null or absent `lang` does it no harm. Without `references` they are fitted to `docs`:
+    each document then meets the `main_references` and that of its own tag, however many tags there
+    are. If none applies, distances are null and the base rules decide.
 
     A null text is empty and fails for its length. Null ids and repeated rows are judged like any
     other row, other columns are ignored, and an empty table gives no rows.
@@ -86,12 +87,16 @@ def apply_rules(
     measures = measure(docs, common_words)
     if references is None:
         measures = checkpoint(measures)
-        references = fit_references(measures)
-    nothing = F.lit(None).cast("struct<excess:double,lang:string,characters:double,words:double>")
-    comparisons = [_compare(reference, limits) for reference in references]
-    nearest = measures.withColumn("nearest", F.array_min(F.array(nothing, *comparisons)))
-    return nearest.selectExpr(
-        "* EXCEPT (lang, character_counts, word_counts, nearest)",
+        profiles = checkpoint(tag_profiles(measures))
+        references = main_references(profiles)
+        measures = _with_own_reference(measures, profiles, references)
+    else:
+        measures = measures.withColumn("own", F.lit(None).cast(_REFERENCE))
+    applicable = F.array_compact(F.array_append(_literal(references), F.col("own")))
+    comparisons = F.transform(applicable, lambda reference: _compare(reference, limits))
+    rows = fence(measures.withColumn("length", _total(F.col("character_counts"))))
+    return fence(rows.withColumn("nearest", F.array_min(comparisons))).selectExpr(
+        "* EXCEPT (lang, character_counts, word_counts, own, length, nearest)",
         "NOT base_failed AND coalesce(nearest.excess <= 0, true) AS kept",
         "nearest.lang AS nearest_lang",
         "nearest.characters AS character_distance",
@@ -153,14 +158,11 @@ def measure(docs: DataFrame, common_words: Sequence[str] = COMMON_WORDS) -> Data
     )
 
 
-def fit_references(
-    measures: DataFrame, min_documents: int = 20, max_languages: int = 200
-) -> list[Reference]:
-    """The usual histograms of each language, over all its documents that pass the base rules.
+def tag_profiles(measures: DataFrame) -> DataFrame:
+    """For each `lang` its usual histograms, over all its `documents` that pass the base rules.
 
     A character class gets its median share, so that junk does not become part of the reference.
-    A word, which many good texts lack, gets its mean share. More tags than `max_languages` are
-    refused: such a column does not name languages, and every document meets every reference.
+    A word, which many good texts lack, gets its mean share.
     """
     both = "map('characters', character_counts, 'words', word_counts)"
     bins = (
@@ -179,13 +181,23 @@ def fit_references(
         F.expr(f"sort_array(collect_list(struct(pos, share)) FILTER (WHERE kind = '{kind}')).share")
         for kind in ("characters", "words")
     ]
-    languages = sums.groupBy("lang").agg(*histograms, F.max("documents") >= min_documents)
-    if len(found := languages.orderBy("lang").take(max_languages + 1)) > max_languages:
-        raise ValueError(f"lang has more than {max_languages} values; pass references instead")
-    return [Reference(lang, *map(_shares, counts), trusted) for lang, *counts, trusted in found]
+    profiles = sums.groupBy("lang").agg(*map(_shares, histograms), F.max("documents"))
+    return profiles.toDF("lang", "characters", "words", "documents")
 
 
-def jensen_shannon(counts: Column, total: Column, reference: Sequence[float]) -> Column:
+def main_references(
+    profiles: DataFrame, min_documents: int = 20, languages: int = 200
+) -> list[Reference]:
+    """The `tag_profiles` that may vouch for documents under any tag.
+
+    Those are the `languages` largest, as far as they rest on `min_documents`.
+    """
+    founded = profiles.where(F.col("documents") >= min_documents)
+    largest = founded.orderBy(F.desc("documents"), "lang").take(languages)
+    return [Reference(row.lang, row.characters, row.words) for row in largest]
+
+
+def jensen_shannon(counts: Column, total: Column, reference: Column | Sequence[float]) -> Column:
     """The distance, from 0 to 1, of a histogram from the shares `reference`; null if it's empty."""
 
     def term(count: Column, expected: Column) -> Column:
@@ -194,21 +206,37 @@ def jensen_shannon(counts: Column, total: Column, reference: Sequence[float]) ->
         both = seen * F.log2(seen / mean) + expected * F.log2(expected / mean)
         return F.when(count == 0, expected).when(expected == 0, seen).otherwise(both)
 
-    terms = F.zip_with(counts, F.lit([float(share) for share in reference]), term)
+    terms = F.zip_with(counts, F.lit(reference).cast("array<double>"), term)
     divergence = F.aggregate(terms, F.lit(0.0), lambda so_far, value: so_far + value) / 2
     return F.when(total > 0, F.sqrt(F.greatest(divergence, F.lit(0.0))))
 
 
-def _compare(reference: Reference, limits: Limits) -> Column:
+def _with_own_reference(
+    measures: DataFrame, profiles: DataFrame, main: Sequence[Reference]
+) -> DataFrame:
+    """Add `own`, the reference of the document's tag, unless it is among the `main` ones."""
+    # Within a struct, a null tag joins like any other.
+    tag = F.struct("lang").alias("tag")
+    is_main = F.exists(_literal(main), lambda reference: reference.lang.eqNullSafe(F.col("lang")))
+    own = profiles.where(~is_main).select(tag, F.struct("lang", "characters", "words").alias("own"))
+    return with_lookups(measures.select("*", tag), {"tag": own}, ["doc_id"]).drop("tag")
+
+
+def _literal(references: Sequence[Reference]) -> Column:
+    listed = json.dumps([asdict(reference) for reference in references])
+    return F.from_json(F.lit(listed), f"array<{_REFERENCE}>")
+
+
+def _compare(reference: Column, limits: Limits) -> Column:
     """Both distances from one reference, and by how much the worse one exceeds its limit."""
-    length, n_words = _total(F.col("character_counts")), F.col("n_words")
+    length, n_words = F.col("length"), F.col("n_words")
     distances = F.struct(
         jensen_shannon(F.col("character_counts"), length, reference.characters).alias("characters"),
         jensen_shannon(F.col("word_counts"), n_words, reference.words).alias("words"),
     )
     # By chance alone, n draws from k bins diverge from their source by about k / (8 n ln 2).
     # Twice that is allowed on top of the limit.
-    bins = sum(share > 0.001 for share in reference.words)
+    bins = F.size(F.filter(reference.words, lambda share: share > 0.001))
     word_limit = F.sqrt(limits.word_distance**2 + bins / (4 * math.log(2)) / n_words)
     # A share s in a bin that the reference leaves empty adds about s / 2 to the divergence.
     character_limit = F.sqrt(limits.character_distance**2 + limits.stray_characters / 2 / length)
@@ -221,13 +249,12 @@ def _compare(reference: Reference, limits: Limits) -> Column:
         )
         return F.struct(
             excess.alias("excess"),
-            F.lit(reference.lang).cast("string").alias("lang"),
+            reference.lang.alias("lang"),
             distance.characters.alias("characters"),
             distance.words.alias("words"),
         )
 
-    applies = F.lit(reference.trusted) | F.col("lang").eqNullSafe(reference.lang)
-    return F.when(applies, F.transform(F.array(distances), judged)[0])
+    return F.transform(F.array(distances), judged)[0]
 
 
 def _characters_left() -> Column:
@@ -282,6 +309,8 @@ def _total(counts: Column) -> Column:
     return F.aggregate(counts, F.lit(0), lambda so_far, count: so_far + count)
 
 
-def _shares(counts: Sequence[int]) -> list[float]:
-    total = sum(counts) or 1
-    return [count / total for count in counts]
+def _shares(weights: Column) -> Column:
+    def scaled(total: Column) -> Column:
+        return F.transform(weights, lambda weight: F.when(total > 0, weight / total).otherwise(0.0))
+
+    return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight, scaled)

@@ -75,6 +75,26 @@ def test_junk_under_a_rare_tag_does_not_vouch_for_other_junk(spark):
     assert bag(untagged.where("NOT kept"), "doc_id") == {(0,): 1, (99,): 1}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_any_number_of_tags_each_get_their_reference(spark, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    tags = {1000 + n: tag for n, tag in enumerate([None, *(f"x{n}" for n in range(300))])}
+    foreign = [(doc_id, prose(tag, 90).upper(), tag) for doc_id, tag in tags.items()]
+    rows = numbered([prose("loud", 90).upper(), *(prose(n, 200) for n in range(30))]) + foreign
+    verdicts = bag(quality_rules.apply_rules(frame(spark, rows)), "doc_id", "kept", "nearest_lang")
+    assert [doc_id for doc_id, kept, _ in verdicts.elements() if not kept] == [0]
+    assert {doc_id: lang for doc_id, _, lang in verdicts if doc_id in tags} == tags
+    assert verdicts.total() == len(rows)
+
+
+def test_references_fitted_to_one_corpus_judge_another(spark):
+    trusted = quality_rules.measure(frame(spark, numbered(prose(n, 200) for n in range(30))))
+    references = quality_rules.main_references(quality_rules.tag_profiles(trusted))
+    docs = frame(spark, numbered([junk(0), prose("new", 150)]))
+    verdicts = quality_rules.apply_rules(docs, references)
+    assert bag(verdicts, "doc_id", "kept") == {(0, False): 1, (1, True): 1}
+
+
 def test_the_jensen_shannon_distance(spark):
     cases = [([2, 2], [0.5, 0.5]), ([4, 0], [0, 1]), ([4, 0], [0.5, 0.5]), ([0, 0], [0.5, 0.5])]
     distances = [quality_rules.jensen_shannon(F.lit(a), F.lit(sum(a)), b) for a, b in cases]
