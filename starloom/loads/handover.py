@@ -12,6 +12,7 @@ from starloom.cleaning.staging import Staging
 from starloom.functions import staged_text
 from starloom.loads.marts import with_dimensions
 from starloom.loads.staged_batches import load_batches
+from starloom.operators.joins import with_lookups
 from starloom.operators.rows import one_row
 from starloom.operators.running import running_totals
 from starloom.schema import (
@@ -29,6 +30,7 @@ from starloom.session import run_together
 from starloom.sources.staging_csv import read_staging_csv
 from starloom.star import Star
 from starloom.storage.outputs import Outputs
+from starloom.storage.scratch import checkpoint
 from starloom.storage.warehouse import Warehouse
 
 # The sales columns that the star has under another name, or can derive.
@@ -71,11 +73,11 @@ def staged_customer_ids(customers: DataFrame) -> DataFrame:
 
 def unload(star: Star, ids: DataFrame, paths: StagingPaths) -> None:
     """Overwrite the three paths with the star as staging CSV, under the `staged_customer_ids`."""
-    spark, customers = ids.sparkSession, star.customers.join(ids, "cliente_id")
+    spark, customers = ids.sparkSession, checkpoint(star.customers.join(ids, "cliente_id"))
     facts = with_dimensions(star.facts, star, DATES, PRODUCTS, COUNTRIES)
     values = {name: F.expr(value) for name, value in _SALES_VALUES.items()}
     values["orderdate"] = F.when(F.isnotnull("fecha"), values["orderdate"])
-    sales = facts.join(customers, "cliente_id", "left").withColumns(values)
+    sales = with_lookups(facts, {"cliente_id": customers}, spread_by=PAIR).withColumns(values)
     tables = {
         # The first record of a pair wins a load, so the facts of one pair stay in key order.
         "stg_ventas": sales.repartition(*PAIR).sortWithinPartitions("venta_key"),

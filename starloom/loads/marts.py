@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import MONEY_TOTAL, money_sum
-from starloom.operators.joins import as_lookup
+from starloom.operators.joins import as_lookup, with_lookups
 from starloom.operators.rows import union_all
-from starloom.schema import DIMENSIONS, FACTS, PRODUCTS, Table
+from starloom.schema import CUSTOMERS, DIMENSIONS, FACTS, PAIR, PRODUCTS, Table
 from starloom.star import Star
 from starloom.storage.scratch import checkpoint
 from starloom.storage.versions import Draft, Version
@@ -32,9 +32,15 @@ _SUMMARY = (
 
 
 def with_dimensions(facts: DataFrame, star: Star, *dimensions: Table) -> DataFrame:
-    """Facts with the columns of some dimensions; null where a fact has no such row."""
+    """Facts with the columns of some dimensions; null where a fact has no such row.
+
+    Customers and products may outgrow a broadcast, and one of them may hold most facts.
+    """
+    growing = {table.key: star[table] for table in (PRODUCTS, CUSTOMERS) if table in dimensions}
+    facts = with_lookups(facts, growing, spread_by=PAIR)
     for dimension in dimensions:
-        facts = facts.join(star[dimension], dimension.key, "left")
+        if dimension.key not in growing:
+            facts = facts.join(star[dimension], dimension.key, "left")
     return facts
 
 

@@ -3,7 +3,8 @@
 Cut into k + 1 segments, a text keeps at least one of them intact under k edits, so only texts
 that share a segment are compared (Li et al., "Pass-Join", 2011). A segment such as "& Sons" is
 shared by too many. Texts with such a segment are matched on the variants left by deleting up
-to k characters: there are hundreds of those per text, but only near-equal texts share one.
+to k characters: there are hundreds of those per text, but only near-equal texts share one, and
+each is shuffled as a hash and the number of its text.
 """
 
 from __future__ import annotations
@@ -34,11 +35,12 @@ def similar_pairs(
     own = _segments(texts, max_edits, ((0, part, 0) for part in range(max_edits + 1)))
     sought = _segments(texts, max_edits, _possible_places(max_edits))
     crowded = as_lookup(own.groupBy("signature").count().where(F.col("count") > crowded_segment))
-    close = _close_texts(own.join(crowded, "signature", "anti"), sought, max_edits)
+    longer = sought.withColumnRenamed("text", "other_text").hint("merge")
+    candidates = own.join(crowded, "signature", "anti").join(longer, ["signature", "block"])
+    close = _close_texts(candidates, max_edits)
     if not crowded.isEmpty():
         in_crowds = sought.join(crowded, "signature", "semi").select("block", "text").distinct()
-        variants = _deletion_variants(spread(checkpoint(in_crowds), "block", "text"), max_edits)
-        close = close.union(_close_texts(variants, variants, max_edits))
+        close = close.union(_close_texts(_with_common_variant(in_crowds, max_edits), max_edits))
 
     matches = close.distinct().union(texts.selectExpr("block", "text", "text", "0"))
     others = rows.toDF("other_id", "other_text", "exact_block", "block")
@@ -77,26 +79,38 @@ def _segments(
     )
 
 
+def _with_common_variant(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Each `text` with every `other_text` of its block that has one of its deletion variants."""
+    texts = checkpoint(texts.withColumn("serial", F.monotonically_increasing_id()))
+    variants = _deletion_variants(spread(texts, "serial"), max_edits)
+    pairs = (
+        variants.join(variants.toDF("other_serial", "signature").hint("merge"), "signature")
+        .where("serial != other_serial")
+        .select("serial", "other_serial")
+        .distinct()
+    )
+    others = texts.toDF("block", "other_text", "other_serial")
+    return pairs.join(texts, "serial").join(others, ["block", "other_serial"])
+
+
 def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:
     """A `signature` for each text and what remains of it without up to `max_edits` characters."""
-    variants = texts.selectExpr("block", "text", "text AS variant", "1 AS cut")
+    variants = texts.selectExpr("block", "serial", "text AS variant", "1 AS cut")
     for _ in range(max_edits):
         # Cuts move from left to right; one past the end deletes nothing. Within a run of equal
         # characters all cuts give the same variant, so only the first is made.
         variants = (
             variants.selectExpr("*", "explode(sequence(cut, length(variant) + 1)) AS at")
             .where("at = cut OR substring(variant, at, 1) != substring(variant, at - 1, 1)")
-            .selectExpr("block", "text", "overlay(variant, '', at, 1) AS variant", "at AS cut")
+            .selectExpr("block", "serial", "overlay(variant, '', at, 1) AS variant", "at AS cut")
         )
-    return variants.selectExpr("block", "text", "xxhash64(block, variant) AS signature")
+    return variants.selectExpr("serial", "xxhash64(block, variant) AS signature")
 
 
-def _close_texts(shorter: DataFrame, longer: DataFrame, max_edits: int) -> DataFrame:
-    """The different texts with a common signature that are within `max_edits` of each other."""
-    longer = longer.withColumnRenamed("text", "other_text").hint("merge")
+def _close_texts(candidates: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs of different texts, the shorter one first, that are within `max_edits`."""
     return (
-        shorter.join(longer, ["signature", "block"])
-        .where("(length(text), text) < (length(other_text), other_text)")
+        candidates.where("(length(text), text) < (length(other_text), other_text)")
         .withColumn("edits", F.levenshtein("text", "other_text", max_edits))
         .where("edits >= 0")
         .select("block", "text", "other_text", "edits")

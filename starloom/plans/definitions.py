@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from importlib.resources import files
 
-from starloom.plans.reports import QUARTERLY_SALES_BY_REGION
-
 _FOLDER = files(__package__) / "sql"
 _WITH = "-- with:"
 
@@ -31,7 +29,7 @@ def _read_all(folder: str) -> dict[str, str]:
 
 def sql_definitions() -> dict[str, str]:
     """By job, a query over the input tables that gives the job's whole result."""
-    return _read_all(".") | {"adhoc_star_query": QUARTERLY_SALES_BY_REGION}
+    return _read_all(".")
 
 
 def keyless_definitions() -> dict[str, str]:

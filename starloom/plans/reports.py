@@ -9,15 +9,21 @@ from starloom.reports import briefing, customers, dashboard, estimates, products
 from starloom.sources.inputs import read_exports, read_star
 from starloom.storage.outputs import Outputs
 
+# Facts are summed before they meet the customers, so the largest customer is a few rows by then.
 QUARTERLY_SALES_BY_REGION = """
     SELECT anio, trimestre, region, productline,
-           count(*) AS order_lines,
+           sum(lines) AS order_lines,
            count(DISTINCT ciudad) AS cities,
            CAST(coalesce(sum(sales), 0) AS DECIMAL(24, 2)) AS total_sales
-    FROM fact_ventas
-    JOIN dim_fecha USING (fecha_key)
-    JOIN dim_pais_region USING (pais_key)
-    JOIN dim_producto USING (producto_key)
+    FROM (
+        SELECT anio, trimestre, region, productline, cliente_id,
+               count(*) AS lines, sum(sales) AS sales
+        FROM fact_ventas
+        JOIN dim_fecha USING (fecha_key)
+        JOIN dim_pais_region USING (pais_key)
+        JOIN dim_producto USING (producto_key)
+        GROUP BY anio, trimestre, region, productline, cliente_id
+    )
     JOIN dim_cliente USING (cliente_id)
     GROUP BY anio, trimestre, region, productline
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from starloom.cleaning import staging
 from starloom.cleaning.exports import clean_lines, first_records
 from starloom.cli import jobs
 from starloom.loads.exports import backfill, clean_file_lines
-from starloom.operators import itemsets, joins
+from starloom.operators import itemsets, joins, similarity
 from starloom.plans.definitions import keyless_definitions, sql_definitions
 from starloom.quality.exports import cleaning_funnel, gate_counts
 from starloom.schema import PAIR
@@ -143,11 +144,35 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, plan_of, monkeyp
     assert "Broadcast" in plan_of(small) and "Broadcast" not in plan_of(large)
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_key_with_a_third_of_the_rows_is_spread_without_adaptive_execution(
+    spark, configure, hot_key
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 32)
+    rows = spark.range(9000).selectExpr("id", f"IF(id % 3 = 0, {hot_key}, id) AS customer")
+    names = spark.range(8000).selectExpr("id AS customer", "string(id) AS name")
+    joined = joins.with_lookups(rows, {"customer": names}, spread_by=["id"])
+    assert Counter(joined.collect()) == Counter(rows.join(names, "customer", "left").collect())
+    tasks = Counter(joined.selectExpr("spark_partition_id()").collect())
+    assert max(tasks.values()) < 1000
+    assert joins.with_lookups(rows.where("id < 0"), {"customer": names}, ["id"]).isEmpty()
+
+
+def test_the_variants_of_a_name_are_shuffled_without_its_text(spark, plan_of):
+    names = frame(spark, "block bigint, text string", [(1, "mini gifts"), (1, "mini gift")])
+    plan = plan_of(similarity._with_common_variant(names, max_edits=2), "formatted")
+    sent = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(signa", plan)
+    assert sent and not any("text" in columns or "variant" in columns for columns in sent)
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "backfill_star_from_raw", "insert_staged_facts", "upsert_products", "rejected_lines",
         "enrich_lines_for_staging", "products_bought_together", "price_outlier_lines",
+        "export_wide_sales", "merge_duplicate_members",
     ],
 )
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, odd_folder, configure, name):
