@@ -5,17 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.skew import HotKeys
 from starloom.storage.scratch import checkpoint
 
 # Nothing larger is broadcast, and nothing at all in a session that has turned broadcasts off.
 BROADCAST_BYTES = 32 << 20
 # A scan is given at most so many ranges of keys to look for.
 MOST_RANGES = 32
-# A key with this share of all rows is spread over several tasks.
-HOT_SHARE = 0.001
 
 _MOST_CELLS = 4096
 _ROW_OVERHEAD = 32
@@ -38,28 +37,18 @@ def with_lookups(
 ) -> DataFrame:
     """Left-join stored rows with stored tables, each on its key, however many rows share a key.
 
-    A table that measures small is broadcast. Any other takes a shuffle, in which the rows of a
-    frequent key, null included, are dealt to all tasks by their columns `spread_by`, and the
-    table's rows of that key are repeated for each task.
+    A table that measures small is broadcast. Any other takes a shuffle, in which the rows of a hot
+    key are dealt to several tasks by their columns `spread_by`.
     """
-    joined, salts = rows, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = rows
     for key, table in tables.items():
         if _is_small(table):
             joined = joined.join(F.broadcast(table), key, "left")
-            continue
-        parts = F.when(_is_frequent(rows, key), salts).otherwise(1)
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-        salted = joined.withColumn("_salt", F.pmod(F.hash(*spread_by), parts))
-        joined = salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
+        else:
+            joined = HotKeys.of(rows, [key]).join(joined, table.hint("merge"), spread_by, "left")
     return joined
 
 
-def _is_frequent(rows: DataFrame, key: str) -> Column:
-    """True of every key with more than `HOT_SHARE` of the rows, and of at most 1 / `HOT_SHARE`."""
-    hashes = rows.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
-    return F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hashes) or 'NULL'})")
-
-
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match none of `keys`, for several steps to read.
 

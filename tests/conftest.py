@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from starloom.cli import jobs
+from starloom.operators import skew
 from starloom.session import build_session
 from starloom.storage.warehouse import Warehouse
 from tests.odd_rows import odd_tables
@@ -82,6 +83,21 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def salted_keys(configure, monkeypatch):
+    """Makes a few rows a hot key and allows no lookup to be broadcast; gives the keys salted."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(skew, "PART_ROWS", 4)
+    keys, join = set(), skew.HotKeys.join
+
+    def watched(hot, *arguments):
+        keys.update(hot.key if hot.parts else ())
+        return join(hot, *arguments)
+
+    monkeypatch.setattr(skew.HotKeys, "join", watched)
+    return keys
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """A warehouse that holds nothing yet."""

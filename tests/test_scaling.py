@@ -12,7 +12,7 @@ from starloom.cleaning import staging
 from starloom.cleaning.exports import clean_lines, first_records
 from starloom.cli import jobs
 from starloom.loads.exports import backfill, clean_file_lines
-from starloom.operators import itemsets, joins, similarity
+from starloom.operators import itemsets, joins, similarity, skew
 from starloom.plans.definitions import keyless_definitions, sql_definitions
 from starloom.quality.exports import cleaning_funnel, gate_counts
 from starloom.schema import PAIR
@@ -146,8 +146,9 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, plan_of, monkeyp
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_a_key_with_a_third_of_the_rows_is_spread_without_adaptive_execution(
-    spark, configure, hot_key
+    spark, configure, monkeypatch, hot_key
 ):
+    monkeypatch.setattr(skew, "PART_ROWS", 50)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
     configure("spark.sql.shuffle.partitions", 32)
@@ -160,6 +161,12 @@ def test_a_key_with_a_third_of_the_rows_is_spread_without_adaptive_execution(
     assert joins.with_lookups(rows.where("id < 0"), {"customer": names}, ["id"]).isEmpty()
 
 
+def test_the_wide_export_salts_its_hot_customers_and_products(spark, odd_folder, salted_keys):
+    expected = sql_rows(sql_definitions()["export_wide_sales"], odd_folder)
+    assert_same_rows(jobs()["export_wide_sales"](spark, odd_folder), expected)
+    assert salted_keys == {"cliente_id", "producto_key"}
+
+
 def test_the_variants_of_a_name_are_shuffled_without_its_text(spark, plan_of):
     names = frame(spark, "block bigint, text string", [(1, "mini gifts"), (1, "mini gift")])
     plan = plan_of(similarity._with_common_variant(names, max_edits=2), "formatted")
@@ -172,7 +179,7 @@ def test_the_variants_of_a_name_are_shuffled_without_its_text(spark, plan_of):
     [
         "backfill_star_from_raw", "insert_staged_facts", "upsert_products", "rejected_lines",
         "enrich_lines_for_staging", "products_bought_together", "price_outlier_lines",
-        "export_wide_sales", "merge_duplicate_members",
+        "merge_duplicate_members",
     ],
 )
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, odd_folder, configure, name):
