@@ -12,13 +12,15 @@ Shingles are compared by 64-bit fingerprints. Three things keep the work near li
 - To find groups, each node is first tried against one central neighbour, which settles a crowd
   of near copies in one comparison each. The pairs that are still apart follow in growing slices,
   and a node that has joined a group meets no more of its members.
+
+One token, set, hub or group may have most of the rows, so every join on those is salted.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import row_key, workspace
@@ -26,11 +28,14 @@ from starloom.llm.shingles import shingle_sets, text_key
 from starloom.operators.components import connected_members
 from starloom.operators.joins import as_lookup, join_with_nulls
 from starloom.operators.rows import first_per_key
+from starloom.operators.skew import HotKeys
 from starloom.storage.scratch import Scratch, checkpoint
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 
+# A pair that carries its sets costs as much as this many narrow rows.
+_PAIR_WEIGHT = 64
 # Ranks the rows of a group; the first one stands for it.
 _SENIORITY = "struct(doc_id IS NULL AS unnamed, doc_id, text_key, serial)"
 
@@ -47,6 +52,7 @@ class _Index:
     classes: DataFrame
     nodes: DataFrame
     postings: DataFrame
+    hot_tokens: HotKeys
     percent: int
 
 
@@ -65,10 +71,11 @@ def similarity_groups(
     with workspace(docs.sparkSession) as scratch:
         index = _build_index(docs, words, percent, scratch)
         classes = _grouped_classes(index, scratch)
-        heads = scratch.table(classes.groupBy("group").agg(F.min("senior").alias("head")))
-        labels = scratch.table(classes.join(heads, "group").select("set_key", "head"))
+        heads = scratch.table(classes.groupBy("group").agg(F.min("senior").alias("head"), _count()))
+        headed = _with_summary(classes, heads, "group", spread_by="node")
+        labels = scratch.table(headed.select("set_key", "head", "count"))
         return checkpoint(
-            index.rows.join(labels, "set_key").selectExpr(
+            _with_summary(index.rows, labels, "set_key", spread_by="serial").selectExpr(
                 "doc_id",
                 "size AS n_shingles",
                 "head.doc_id AS component_id",
@@ -91,15 +98,15 @@ def similar_pairs(
         index = _build_index(docs, words, percent, scratch)
         postings = index.postings.withColumn("group", F.col("node"))
         partners = _short_prefixes(postings, percent)
-        links = _verified(index, _pairs_apart(postings, partners, percent, scratch))
+        links = _verified(index, _pairs_apart(index, postings, partners, scratch))
         for side in ("left", "right"):
             names = index.classes.selectExpr(f"node AS {side}", f"senior.doc_id AS {side}_name")
             links = links.join(names, side)
         ids = "array_sort(array(left_name, right_name))"
         links = links.selectExpr(f"{ids}[0] AS left_id", f"{ids}[1] AS right_id", "similarity")
-        names = index.classes.selectExpr("set_key", "senior.doc_id AS class_id")
-        members = index.rows.join(names, "set_key").select("doc_id", "class_id")
-        return checkpoint(links), checkpoint(members)
+        names = index.classes.selectExpr("set_key", "senior.doc_id AS class_id", "count")
+        members = _with_summary(index.rows, names, "set_key", spread_by="serial")
+        return checkpoint(links), checkpoint(members.select("doc_id", "class_id"))
 
 
 def drop_near_duplicates(
@@ -135,7 +142,8 @@ def _build_index(docs: DataFrame, words: int, percent: int, scratch: Scratch) ->
     rows = rows.withColumn("set_key", F.expr("IF(size > 0, set_key, binary(string(serial)))"))
     classes = scratch.table(
         rows.groupBy("set_key")
-        .agg(F.min(F.expr(_SENIORITY)).alias("senior"), F.bool_or("may_link").alias("may_link"))
+        .agg(F.min(F.expr(_SENIORITY)), F.bool_or("may_link"), _count())
+        .toDF("set_key", "senior", "may_link", "count")
         .withColumn("node", F.col("senior.serial"))
     )
     nodes = (
@@ -149,7 +157,7 @@ def _build_index(docs: DataFrame, words: int, percent: int, scratch: Scratch) ->
     frequencies = scratch.table(tokens.groupBy("token").count().where("count > 1"))
     node = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("token"))
     whole_node = node.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = tokens.join(frequencies, "token").select(
+    ranked = HotKeys.from_counts(frequencies, ["token"]).join(tokens, frequencies, ["node"]).select(
         "token",
         "node",
         "size",
@@ -157,7 +165,16 @@ def _build_index(docs: DataFrame, words: int, percent: int, scratch: Scratch) ->
         F.sum("count").over(whole_node).alias("popularity"),
     )
     postings = scratch.table(ranked.where(f"100 * rest >= {percent} * size"))
-    return _Index(rows, classes, nodes, postings, percent)
+    return _Index(rows, classes, nodes, postings, HotKeys.of(postings, ["token"]), percent)
+
+
+def _count() -> Column:
+    return F.count("*").alias("count")
+
+
+def _with_summary(rows: DataFrame, summary: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join rows with a stored table that has one row for each `key`, with their `count`."""
+    return HotKeys.from_counts(summary, [key]).join(rows, summary.drop("count"), [spread_by])
 
 
 def _grouped_classes(index: _Index, scratch: Scratch) -> DataFrame:
@@ -166,31 +183,28 @@ def _grouped_classes(index: _Index, scratch: Scratch) -> DataFrame:
     The slices divide all nodes among them, so every candidate pair is either verified or already
     connected when its turn comes. Unless many pairs are open, there is just one slice.
     """
-    postings, classes = (
-        rows.withColumn("group", F.col("node")) for rows in (index.postings, index.classes)
-    )
-    pairs, done = _hub_pairs(postings, scratch), 0.0
+    moved, done = _roots(_verified(index, _hub_pairs(index, scratch))).toDF("node", "group"), 0.0
     lot = F.pmod(F.xxhash64("its_node"), 2**40) / 2**40
-    while True:
-        roots = _roots(_verified(index, pairs))
-        postings, classes = _regrouped(postings, roots), _regrouped(classes, roots)
-        if done >= 1:
-            return classes
+    while done < 1:
+        postings = _with_groups(index.postings, moved)
         partners = _short_prefixes(postings, index.percent)
         low, done = done, max(8 * done, done + _affordable_share(partners))
         in_slice = partners.where((lot >= low) & (lot < done))
-        pairs = _pairs_apart(postings, in_slice, index.percent, scratch)
+        links = _verified(index, _pairs_apart(index, postings, in_slice, scratch))
+        moved = _regrouped(moved, _roots(links))
+    return _with_groups(index.classes, moved)
 
 
-def _hub_pairs(postings: DataFrame, scratch: Scratch) -> DataFrame:
+def _hub_pairs(index: _Index, scratch: Scratch) -> DataFrame:
     """Pair each node with the most central one that shares a prefix token with it.
 
     A node is central if its tokens are frequent, as those of the original of many copies are.
     """
     centrality = F.expr("popularity / size + xxhash64(node) / 1e24")
-    hubs = postings.groupBy("token").agg(F.max_by("node", centrality), F.max(centrality))
+    hubs = index.postings.groupBy("token").agg(F.max_by("node", centrality), F.max(centrality))
     hubs = scratch.table(hubs.toDF("token", "hub", "centrality"))
-    best = postings.join(hubs, "token").groupBy("node").agg(F.max_by("hub", "centrality"))
+    offered = index.hot_tokens.join(index.postings, hubs, ["node"])
+    best = offered.groupBy("node").agg(F.max_by("hub", "centrality"))
     pairs = best.toDF("left", "right").where("left <> right")
     return pairs.selectExpr("*", "left AS left_group", "right AS right_group")
 
@@ -217,7 +231,7 @@ def _affordable_share(partners: DataFrame) -> float:
 
 
 def _pairs_apart(
-    postings: DataFrame, partners: DataFrame, percent: int, scratch: Scratch
+    index: _Index, postings: DataFrame, partners: DataFrame, scratch: Scratch
 ) -> DataFrame:
     """All pairs of a node and a partner of another group that meet early enough for a link.
 
@@ -226,16 +240,18 @@ def _pairs_apart(
     """
     summaries = scratch.table(
         partners.groupBy("token", "its_group").agg(
-            F.min("its_size").alias("its_size"), F.max("its_rest").alias("its_rest")
+            F.min("its_size").alias("its_size"), F.max("its_rest").alias("its_rest"), _count()
         )
     )
-    may_link = f"its_size <= size AND {_in_reach('least(rest, its_rest)', 'its_size', percent)}"
+    in_reach = _in_reach("least(rest, its_rest)", "its_size", index.percent)
+    may_link = f"its_size <= size AND {in_reach}"
     probes = scratch.table(
-        postings.join(summaries, "token")
+        index.hot_tokens.join(postings, summaries, ["node"])
         .where(f"group <> its_group AND {may_link}")
         .select("token", "its_group", "group", "node", "size", "rest")
     )
-    met = probes.join(partners, ["token", "its_group"]).where(may_link)
+    crowds = HotKeys.from_counts(summaries, ["token", "its_group"])
+    met = crowds.join(partners, probes, ["its_node"]).where(may_link)
     return met.selectExpr(
         "least(node, its_node) AS left",
         "greatest(node, its_node) AS right",
@@ -250,7 +266,8 @@ def _verified(index: _Index, pairs: DataFrame) -> DataFrame:
     for side in ("left", "right"):
         sets = index.nodes.selectExpr(f"node AS {side}", f"shingles AS {side}_set")
         needed = sets.join(as_lookup(pairs.select(side).distinct()), side, "semi")
-        with_sets = with_sets.join(needed.hint("merge"), side)
+        hubs = HotKeys.of(pairs, [side], _PAIR_WEIGHT)
+        with_sets = hubs.join(with_sets, needed.hint("merge"), ["left", "right"])
 
     def prefix(side: str, falling: bool) -> str:
         length = f"int(size({side}_set) * {100 - index.percent}L DIV 100) + 1"
@@ -273,9 +290,16 @@ def _verified(index: _Index, pairs: DataFrame) -> DataFrame:
 def _roots(links: DataFrame) -> DataFrame:
     """The `root` of every `group` that links connect with a lesser one."""
     ends = links.selectExpr("explode(array(left_group, right_group)) AS group", "right_group")
-    return as_lookup(connected_members(ends, "group", "right_group"))
+    return connected_members(ends, "group", "right_group")
+
+
+def _regrouped(moved: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each `node` that is in the `group` of another, once groups have joined their `roots`."""
+    followers = HotKeys.of(moved, ["group"]).join(moved, roots, ["node"], "left")
+    return checkpoint(followers.selectExpr("node", "coalesce(root, group) AS group").union(roots))
 
 
-def _regrouped(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots, "group", "left")
-    return joined.withColumn("group", F.coalesce("root", "group")).drop("root")
+def _with_groups(rows: DataFrame, moved: DataFrame) -> DataFrame:
+    """Add the `group` of each row's node, which is the node itself unless it has `moved`."""
+    joined = rows.join(as_lookup(moved), "node", "left")
+    return joined.withColumn("group", F.coalesce("group", "node"))

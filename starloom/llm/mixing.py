@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import WORD, row_key, whole_text
-from starloom.operators.joins import as_lookup, join_with_nulls
+from starloom.operators.joins import as_lookup, join_with_nulls, with_lookups
 from starloom.operators.running import running_totals
 from starloom.storage.scratch import checkpoint
 
@@ -65,7 +65,7 @@ class Mix:
     def usage(self) -> DataFrame:
         """For each input row its `size`, its source's size and `target`, and the words `taken`."""
         taken = self.pieces.groupBy("serial").agg(F.sum("words").alias("taken"))
-        rows = join_with_nulls(self.sizes, self.targets, ["source"]).join(taken, "serial", "left")
+        rows = _with_targets(self.sizes, self.targets).join(taken, "serial", "left")
         return rows.selectExpr(
             "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
         )
@@ -113,8 +113,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
             F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
         )
     )
-    targets = as_lookup(source_targets(sizes, recipe))
-    blocks = _blocks(join_with_nulls(sizes, targets.select("source", "quota"), ["source"]), recipe)
+    targets = checkpoint(source_targets(sizes, recipe))
+    blocks = _blocks(_with_targets(sizes, targets.select("source", "quota")), recipe)
     slots = schedule(targets.selectExpr("source", f"ceil(quota / {recipe.block_words}) AS blocks"))
     return Mix(sizes, targets, join_with_nulls(blocks, slots, ["source", "block"]))
 
@@ -189,6 +189,13 @@ def _with_weights(sources: DataFrame, weights: Mapping | Sequence[float]) -> Dat
     return ranked.select(*sources.columns, F.lit(list(map(float, weights)))[turn].alias("weight"))
 
 
+def _with_targets(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    # Within a struct, a null source joins like any other.
+    key = F.struct("source").alias("key")
+    by_key = {"key": targets.select("*", key).drop("source")}
+    return with_lookups(sizes.select("*", key), by_key, spread_by=["serial"]).drop("key")
+
+
 def _blocks(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """The pieces of documents that make up each source's blocks, up to its quota."""
     width = recipe.block_words

@@ -21,7 +21,7 @@ from starloom.llm.corpus import text_bytes, workspace
 from starloom.llm.fingerprints import offsets_of, run_heads
 from starloom.llm.passages import PAGE, PLACE, route_passages
 from starloom.operators.columns import fence, where_computed
-from starloom.operators.joins import as_lookup
+from starloom.operators.joins import as_lookup, with_lookups
 from starloom.operators.rows import first_per_key, union_all
 from starloom.storage.scratch import Scratch
 
@@ -126,13 +126,14 @@ def _repeats(
         # A very common anchor stands in many different passages. They are merged in salted parts
         # first. The windows that are earliest in their part then meet again with whole windows
         # as anchors, so that only equal ones share a home.
-        crowded = as_lookup(volumes.where(F.col("bytes") > crowded_bytes))
-        overflow = distinct.join(crowded, "home")
+        crowded = volumes.where(F.col("bytes") > crowded_bytes)
+        weighed = with_lookups(distinct, {"home": crowded}, spread_by=PLACE)
+        overflow = weighed.where("bytes IS NOT NULL")
         salt = F.pmod(F.hash(*PLACE), F.expr(f"2 * bytes DIV {crowded_bytes}"))
         within_parts = scratch.table(_merged(overflow, F.xxhash64("home", salt), window))
         rest = scratch.table(_unrepeated(overflow, within_parts, window))
         found += [within_parts, _repeats(rest, window, window, crowded_bytes, scratch)]
-        distinct = distinct.join(crowded, "home", "anti")
+        distinct = weighed.where("bytes IS NULL")
 
     bucket = F.pmod(F.xxhash64("home"), (total or 0) // BUCKET_BYTES + 1)
     return union_all([*found, _merged(distinct, bucket, window)])

@@ -61,6 +61,13 @@ def test_groups_equal_those_of_all_pairs(spark, width, percent):
     assert bag(found, "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_groups_are_the_same_when_every_join_is_salted(spark, salted_keys):
+    rows = varied_corpus()
+    expected = Counter((row[0], least_id(group)) for group in groups(rows) for row in group)
+    assert bag(jaccard.similarity_groups(frame(spark, rows)), "doc_id", "component_id") == expected
+    assert salted_keys == {"token", "its_group", "left", "right", "group", "set_key"}
+
+
 def test_no_link_between_different_sets_is_lost(spark):
     rows = [row for row in varied_corpus() if row[0] is not None and row[0] != 9007]
     first = {}

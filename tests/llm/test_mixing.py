@@ -65,6 +65,11 @@ def test_blocks_are_full_and_every_prefix_has_the_target_shares(mix):
         assert all(abs(seen[name] - count * blocks[name] / len(slots)) < 4 for name in blocks)
 
 
+def test_a_hot_source_is_salted_if_the_sources_outgrow_a_broadcast(spark, mix, salted_keys):
+    assert bag(plan_mix(frame(spark, corpus()), RECIPE).usage()) == bag(mix.usage())
+    assert salted_keys
+
+
 def test_reruns_agree_under_another_partitioning(spark, mix):
     again = plan_mix(frame(spark, corpus()[::-1]).repartition(5), RECIPE)
     assert bag(again.usage()) == bag(mix.usage())

@@ -86,6 +86,15 @@ def test_spans_equal_those_of_a_set_of_all_windows(spark, window, crowded_bytes)
     assert found == Counter((row[0], expected[row[:2]]) for row in rows)
 
 
+def test_crowded_homes_are_salted_if_they_outgrow_a_broadcast(spark, salted_keys):
+    rows = varied_corpus()
+    expected = repeated_spans(rows, 100)
+    marked = repeats.mark_repeats(frame(spark, rows), crowded_bytes=500).collect()
+    found = Counter((row.doc_id, tuple(map(tuple, spans))) for row, spans in marked)
+    assert found == Counter((row[0], expected[row[:2]]) for row in rows)
+    assert salted_keys == {"home"}
+
+
 def test_removal_keeps_texts_valid_and_drops_what_was_all_repeats(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     passage = prose("passage", 40)
