@@ -5,17 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.cleaning.exports import star_values, typed_records, with_customer_id
+from starloom.cleaning.exports import typed_records, with_customer_id, with_pair_and_date
 from starloom.functions.measures import as_total, or_zero
-from starloom.loads.exports import STAR_NAMES, insert_members
+from starloom.loads.exports import ROW_ORDER, STAR_NAMES, insert_members
 from starloom.loads.marts import CORRECTED_DAYS, with_dimensions
-from starloom.loads.members import insert_facts
+from starloom.loads.members import contested_pairs, insert_facts
 from starloom.operators.columns import where_computed
 from starloom.operators.constraints import check_rows
 from starloom.operators.joins import as_lookup, stored_rows, without_keys
 from starloom.operators.rows import first_per_key, union_all
-from starloom.schema import COUNTRIES, CUSTOMERS, FACTS, MEASURES, PAIR, UNKNOWN, Table
-from starloom.storage.scratch import checkpoint
+from starloom.operators.sieve import with_rare_matches
+from starloom.schema import (
+    COUNTRIES,
+    CUSTOMERS,
+    FACTS,
+    MEASURES,
+    PAIR,
+    REQUIRED_COLUMNS,
+    UNKNOWN,
+    Table,
+)
+from starloom.storage.scratch import Scratch, checkpoint
 from starloom.storage.warehouse import Load, LoadRefused, Warehouse
 
 _MERGED = "merged_members"
@@ -28,26 +38,30 @@ def merge_corrections(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     A stored fact keeps its keys and takes the record's measures, and a new pair becomes a fact.
     Only files that hold a changed fact are rewritten. Each fact is returned with its `stored_key`,
     the record's `row_id`, its `change` and its `sales_change`.
+
+    Only the records and facts that share their pair are shuffled to be compared.
     """
     versions = where_computed(typed_records(records), "orderdate IS NOT NULL AND NOT unfit")
-    latest = with_customer_id(first_per_key(versions, PAIR, ["row_id DESC"]))
-    latest = checkpoint(star_values(latest, "row_id"))
-    with warehouse.begin() as load:
-        stored = stored_rows(load.located(FACTS), PAIR, sought=latest).select(
+    with Scratch(warehouse.spark) as scratch, warehouse.begin() as load:
+        contested = contested_pairs(load[FACTS], with_pair_and_date(records))
+        versions = scratch.table(contested.flag(versions.select("row_id", *REQUIRED_COLUMNS)))
+        latest = checkpoint(first_per_key(versions.where("caught"), PAIR, ["row_id DESC"]))
+        stored = stored_rows(contested.caught(load.located(FACTS)), PAIR, sought=latest).select(
             *PAIR, "venta_key", "fecha_key", "file", F.struct(*MEASURES).alias("old")
         )
-        incoming = latest.select(*PAIR, F.struct(*MEASURES).alias("new"))
-        matches = checkpoint(stored.join(incoming, list(PAIR)))
-        _correct(load, as_lookup(matches.where("old != new").drop("old", *PAIR)))
-        new_lines = without_keys(latest, matches.select(*PAIR))
+        incoming = latest.select(*PAIR, "row_id", F.struct(*MEASURES).alias("new"))
+        matches = checkpoint(stored.join(incoming.hint("merge"), list(PAIR)))
+        _correct(load, matches.where("old != new"))
+        kept = load[FACTS]
+        unmatched = without_keys(latest, matches.select(*PAIR))
+        new_lines = with_customer_id(versions.where("NOT caught").unionByName(unmatched))
         insert_members(load, new_lines)
-        insert_facts(load, new_lines.withColumnsRenamed(STAR_NAMES), are_new=True)
+        new_lines = new_lines.withColumnsRenamed(STAR_NAMES)
+        added = insert_facts(load, new_lines, ROW_ORDER, are_new=True)
 
-    facts = (
-        warehouse.star(load.draft.number)
-        .facts.join(latest.select(*PAIR, "row_id"), list(PAIR), "left")
-        .join(matches.select("venta_key", "old", "new"), "venta_key", "left")
-    )
+    # The published facts are the files of `kept` and of `added`, which hold their `row_id`.
+    compared = matches.select("venta_key", "row_id", "old", "new")
+    facts = union_all([with_rare_matches(kept, compared, "venta_key"), added])
     is_new = F.expr("row_id IS NOT NULL AND old IS NULL")
     change = F.when(is_new, "inserted").when(F.expr("old != new"), "updated").otherwise("unchanged")
     gain = F.when(F.isnotnull("row_id"), or_zero("sales") - or_zero("old.sales"))
@@ -68,7 +82,7 @@ def _correct(load: Load, updates: DataFrame) -> None:
 
     def corrected(facts: DataFrame) -> DataFrame:
         measures = {name: F.expr(f"IF(new IS NULL, {name}, new.{name})") for name in MEASURES}
-        rows = facts.join(updates.select("venta_key", "new"), "venta_key", "left")
+        rows = with_rare_matches(facts, updates.select("venta_key", "new"), "venta_key")
         rows = rows.withColumns(measures)
         if bad_rows := check_rows({FACTS: rows.where("new IS NOT NULL")}).first().bad_rows:
             raise LoadRefused(f"{FACTS.name}: {bad_rows} bad_rows")

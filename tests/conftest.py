@@ -98,6 +98,23 @@ def salted_keys(configure, monkeypatch):
     return keys
 
 
+@pytest.fixture
+def rows_given_to(monkeypatch):
+    """Watches a function as a module calls it; gives the row count of each first argument."""
+
+    def watch(module, name):
+        counts, function = [], getattr(module, name)
+
+        def watched(rows, *arguments):
+            counts.append(rows.count())
+            return function(rows, *arguments)
+
+        monkeypatch.setattr(module, name, watched)
+        return counts
+
+    return watch
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """A warehouse that holds nothing yet."""
