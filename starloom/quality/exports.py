@@ -20,6 +20,7 @@ from starloom.functions.measures import how_many, order_lines
 from starloom.operators.columns import derive, fence, where_computed
 from starloom.operators.joins import as_lookup, join_with_nulls
 from starloom.operators.rows import first_per_key, repeated_keys, union_all
+from starloom.operators.sieve import Sieve
 from starloom.schema import EXPORT_COLUMNS, PAIR, REQUIRED_COLUMNS
 from starloom.storage.scratch import checkpoint
 
@@ -72,7 +73,7 @@ def gate_counts(records: DataFrame) -> DataFrame:
 def rejected_records(records: DataFrame, facts: DataFrame) -> DataFrame:
     """The records that would give no new fact, with the first `reason` and their original text."""
     keyed = typed_records(records.withColumn("original", F.struct(*EXPORT_COLUMNS)))
-    contested = (
+    contested = checkpoint(
         union_all([keyed.select(*PAIR, "row_id"), facts.select(*PAIR)])
         .groupBy(*PAIR)
         .agg(
@@ -86,11 +87,14 @@ def rejected_records(records: DataFrame, facts: DataFrame) -> DataFrame:
                      WHEN orderdate IS NULL THEN 'no_date'
                      WHEN unfit THEN 'unfit'
                      WHEN stored THEN 'already_stored' END"""
+    # A sound record that shares its pair with nothing is a new fact, so its text is not shuffled.
+    flagged = Sieve(contested.select(*PAIR)).flag(keyed)
+    doubtful = where_computed(flagged, "caught OR orderdate IS NULL OR unfit")
     # A feed that loses its order numbers gives all its records one pair, so those are salted.
     salts = f"IF(ordernumber IS NULL, {_SALTS}, 1)"
     contested = contested.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
-    salted = keyed.selectExpr("*", f"pmod(hash(row_id), {salts}) AS salt")
-    lines = join_with_nulls(salted, as_lookup(contested), [*PAIR, "salt"], "left")
+    salted = doubtful.selectExpr("*", f"pmod(hash(row_id), {salts}) AS salt")
+    lines = join_with_nulls(salted, contested.hint("merge"), [*PAIR, "salt"], "left")
     return where_computed(lines.withColumn("reason", F.expr(reason)), "reason IS NOT NULL").select(
         "row_id", "source_file", "reason",
         F.expr("nullif(first_row_id, row_id) AS first_row_id"), "original.*",
