@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from starloom.operators.itemsets import frequent_sets
 from starloom.operators.joins import as_lookup
-from starloom.operators.rows import top_per_group
+from starloom.operators.rows import tasks_for, top_per_group, union_all
 from starloom.operators.running import running_totals
+from starloom.operators.skew import HotKeys
 from starloom.reports.customers import purchases
 from starloom.star import Star
 from starloom.storage.scratch import checkpoint
@@ -56,12 +57,12 @@ def recommend(star: Star, count: int = 5) -> DataFrame:
         .withColumn("weight", F.lit(0.0))
     )
     score = F.sum("weight") + F.max("popularity") * POPULARITY_WEIGHT
+    votes = union_all([suggested, best_sellers, owned.withColumn("is_owned", F.lit(True))])
     candidates = (
-        suggested.drop("bought")
-        .unionByName(best_sellers.drop("rank"))
-        .groupBy(_CHOICE)
-        .agg(F.rint(score * 1e12).alias("score"))
-        .join(owned, _CHOICE, "anti")
+        _by_customer(votes, owned, companions, count)
+        .groupBy(*_CHOICE, "_salt")
+        .agg(F.rint(score * 1e12).alias("score"), F.max("is_owned").alias("is_owned"))
+        .where("is_owned IS NULL")
     )
     chosen = top_per_group(candidates, ["cliente_id"], ["score DESC", "producto_key"], count)
     later = facts.where(F.col("anio") == last_year).groupBy(_CHOICE).count()
@@ -70,6 +71,23 @@ def recommend(star: Star, count: int = 5) -> DataFrame:
     )
 
 
+def _by_customer(
+    votes: DataFrame, owned: DataFrame, companions: DataFrame, count: int
+) -> DataFrame:
+    """Deal the votes out by customer, to as many tasks as their number calls for.
+
+    A customer with too many for one task is divided by product, into the parts `_salt`.
+    """
+    reach = companions.groupBy(F.col("bought").alias("producto_key")).agg(F.expr("count(*) AS n"))
+    products = owned.groupBy("producto_key").count().join(reach, "producto_key", "left")
+    bought, suggested = products.selectExpr("nvl(sum(count), 0)", "nvl(sum(count * n), 0)").first()
+    customers = checkpoint(owned.groupBy("cliente_id").count())
+    total = suggested + 2 * bought + count * customers.count()
+    hot = HotKeys.from_counts(customers, ["cliente_id"], weight=total // max(bought, 1))
+    tasks = tasks_for(votes.sparkSession, total)
+    return hot.with_salt(votes, ["producto_key"]).repartition(tasks, "cliente_id", "_salt")
+
+
 def _popularity(owned: DataFrame) -> DataFrame:
     """Each product's `rank` by buyers, and its share of all purchases as `popularity`."""
     ranked = running_totals(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import as_lookup
-from starloom.operators.rows import top_per_group
+from starloom.operators.rows import tasks_for, top_per_group
 from starloom.storage.scratch import checkpoint
 
 WIDE_BASKET = 256
@@ -51,7 +51,8 @@ def frequent_sets(
     occurrences = combined.join(singles, "item", "semi").withColumnRenamed("item", "item_1")
     for size in range(2, max_size + 1):
         items = [f"item_{place}" for place in range(1, size + 1)]
-        candidates = _grow(checkpoint(occurrences), items)
+        occurrences = checkpoint(occurrences)
+        candidates = _grow(occurrences, items, _tasks_to_grow(occurrences, items))
         if size > 2:
             candidates = _with_frequent_subsets(candidates, found[size - 1], items)
         if size < max_size:
@@ -64,14 +65,22 @@ def frequent_sets(
     return found
 
 
-def _grow(occurrences: DataFrame, items: list[str]) -> DataFrame:
+def _tasks_to_grow(occurrences: DataFrame, items: list[str]) -> int:
+    """Tasks in proportion to the rows that `_grow` reads and makes."""
+    alike = occurrences.groupBy("basket", *items[:-2]).count()
+    rows = alike.selectExpr("sum(count * (count + 1) div 2)").first()[0]
+    return tasks_for(occurrences.sparkSession, rows or 0)
+
+
+def _grow(occurrences: DataFrame, items: list[str], tasks: int) -> DataFrame:
     """Within each basket, unite the frequent sets that differ only in their last item."""
     *shared, last, added = items
     left = occurrences.withColumn("salt", F.pmod(F.xxhash64(last), F.col("salts")))
     right = occurrences.selectExpr(
         "basket", *shared, f"{last} AS {added}", "explode(sequence(0L, salts - 1)) AS salt"
     )
-    united = left.join(right.hint("merge"), ["basket", *shared, "salt"])
+    key = ["basket", *shared, "salt"]
+    united = left.repartition(tasks, *key).join(right.repartition(tasks, *key).hint("merge"), key)
     return united.where(F.col(last) < F.col(added)).drop("salt")
 
 

@@ -49,10 +49,16 @@ class HotKeys:
             return rows.join(table, list(self.key), how)
         if rows.select(*self.key).dtypes != table.select(*self.key).dtypes:
             raise TypeError(f"{self.key} must have the same types on both sides to hash alike")
-        salted = self._salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), nvl(_parts, 1))")
+        salted = self.with_salt(rows, spread_by)
         copies = self._salted(table, "explode(sequence(0L, nvl(_parts, 1) - 1))")
         return salted.join(copies.hint("merge"), [*self.key, "_salt"], how).drop("_salt")
 
+    def with_salt(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Add `_salt`: the part of its key to which a row's columns `spread_by` deal it."""
+        if not self.parts:
+            return rows.withColumn("_salt", F.lit(0))
+        return self._salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), nvl(_parts, 1))")
+
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
         listed = ", ".join(f"({key:d}L, {parts:d}L)" for key, parts in self.parts.items())
         hot = rows.sparkSession.sql(f"SELECT * FROM VALUES {listed} AS hot(_hash, _parts)")
