@@ -13,8 +13,9 @@ from starloom.functions import staged_text
 from starloom.loads.marts import with_dimensions
 from starloom.loads.staged_batches import load_batches
 from starloom.operators.joins import with_lookups
-from starloom.operators.rows import one_row
+from starloom.operators.rows import one_row, repeated_keys
 from starloom.operators.running import running_totals
+from starloom.operators.sieve import Sieve
 from starloom.schema import (
     COUNTRIES,
     CUSTOMERS,
@@ -74,13 +75,8 @@ def staged_customer_ids(customers: DataFrame) -> DataFrame:
 def unload(star: Star, ids: DataFrame, paths: StagingPaths) -> None:
     """Overwrite the three paths with the star as staging CSV, under the `staged_customer_ids`."""
     spark, customers = ids.sparkSession, checkpoint(star.customers.join(ids, "cliente_id"))
-    facts = with_dimensions(star.facts, star, DATES, PRODUCTS, COUNTRIES)
-    values = {name: F.expr(value) for name, value in _SALES_VALUES.items()}
-    values["orderdate"] = F.when(F.isnotnull("fecha"), values["orderdate"])
-    sales = with_lookups(facts, {"cliente_id": customers}, spread_by=PAIR).withColumns(values)
     tables = {
-        # The first record of a pair wins a load, so the facts of one pair stay in key order.
-        "stg_ventas": sales.repartition(*PAIR).sortWithinPartitions("venta_key"),
+        "stg_ventas": _sales_records(star, customers),
         "stg_clientes": customers.withColumn("cliente_id", F.col("new_id")),
         "stg_regiones": star.countries,
     }
@@ -94,6 +90,27 @@ def unload(star: Star, ids: DataFrame, paths: StagingPaths) -> None:
     run_together(spark, *(partial(write, *table) for table in tables.items()))
 
 
+def _sales_records(star: Star, customers: DataFrame) -> DataFrame:
+    """One record per fact. The first of a pair wins a load, so those of one pair are in key order.
+
+    Records are several times as wide as facts, so the joins that may shuffle come first, and only
+    the records of repeated pairs are moved afterwards.
+    """
+    values = {name: F.expr(value) for name, value in _SALES_VALUES.items()}
+    values["orderdate"] = F.when(F.isnotnull("fecha"), values["orderdate"])
+
+    def described(facts: DataFrame) -> DataFrame:
+        growing = {PRODUCTS.key: star.products, CUSTOMERS.key: customers}
+        facts = with_lookups(facts, growing, spread_by=PAIR)
+        return with_dimensions(facts, star, DATES, COUNTRIES).withColumns(values)
+
+    if (repeated := checkpoint(repeated_keys(star.facts, PAIR))).isEmpty():
+        return described(star.facts)
+    sieve = Sieve(repeated)
+    rivals = described(sieve.caught(star.facts)).repartition(*PAIR)
+    return described(sieve.passed(star.facts)).unionByName(rivals.sortWithinPartitions("venta_key"))
+
+
 def take_in(warehouse: Warehouse, paths: StagingPaths) -> DataFrame:
     """Give a warehouse the two default members, and load the files strictly, as `load_batches`."""
     spark = warehouse.spark
