@@ -10,8 +10,11 @@ import base64
 import hashlib
 import re
 import struct
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +47,10 @@ MAX_VOCABULARY = 1 << 20
 # A task remembers the ids of this many short pieces, which takes about 70 MB.
 REMEMBERED_PIECES = 400_000
 REMEMBERED_LENGTH = 32
+# From this many new pieces of one length on, merging them as arrays is faster than one by one.
+MIN_TOGETHER = 24
+# The new pieces of about this much text are merged together.
+TOGETHER_BYTES = 1 << 20
 
 # One comparison rules out Latin and Cyrillic characters before the long list is tried.
 _LATER = re.compile(rf"[^\x00-\u0557](?<=[{LATER_CHARACTERS}])")
@@ -110,6 +117,61 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return ids
 
 
+class Merger:
+    """`merge_piece` for many pieces at once, with their trees as the rows of one array."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        merges = [
+            (ranks[token[:cut]] << _POSITION_BITS | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        ]
+        beyond_all = (np.iinfo(np.int64).max, MAX_VOCABULARY)
+        self._pairs, self._ranks = np.array([*sorted(merges), beyond_all]).T.copy()
+
+    def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << _POSITION_BITS | right
+        at = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[at] == pairs, self._ranks[at], MAX_VOCABULARY)
+
+    def merge(self, pieces: Sequence[bytes]) -> list[bytes]:
+        """The packed ids of pieces of one length, none of which is empty or a token itself."""
+        count, size = len(pieces), len(pieces[0])
+        # No token has the id MAX_VOCABULARY, so it marks swallowed bytes and the end of a piece.
+        ids = np.full((count, size + 1), MAX_VOCABULARY)
+        ids[:, :size] = self._byte_ids[np.frombuffer(b"".join(pieces), np.uint8).reshape(-1, size)]
+        following = np.tile(np.arange(1, size + 2), (count, 1))
+        preceding = following - 2
+        tree = np.zeros((count, 2 * size), np.int64)
+        tree[:, size:] = self._rank_of(ids[:, :-1], ids[:, 1:]) << _POSITION_BITS | np.arange(size)
+        for node in range(size - 1, 0, -1):
+            tree[:, node] = np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1])
+
+        def update(rows: np.ndarray, starts: np.ndarray) -> None:
+            nodes = size + starts
+            ranks = self._rank_of(ids[rows, starts], ids[rows, following[rows, starts]])
+            tree[rows, nodes] = ranks << _POSITION_BITS | starts
+            for _ in range(size.bit_length()):
+                nodes = np.maximum(nodes >> 1, 1)
+                tree[rows, nodes] = np.minimum(tree[rows, 2 * nodes], tree[rows, 2 * nodes + 1])
+
+        while len(rows := np.flatnonzero(tree[:, 1] < _NO_PAIR)):
+            merged, starts = np.divmod(tree[rows, 1], 1 << _POSITION_BITS)
+            swallowed = following[rows, starts]
+            following[rows, starts] = following[rows, swallowed]
+            preceding[rows, following[rows, starts]] = starts
+            ids[rows, starts], ids[rows, swallowed] = merged, MAX_VOCABULARY
+            update(rows, swallowed)
+            update(rows, starts)
+            update(rows[starts > 0], preceding[rows, starts][starts > 0])
+
+        kept = ids != MAX_VOCABULARY
+        packed, ends = ids[kept].astype("<u4").tobytes(), 4 * np.cumsum(kept.sum(axis=1))
+        return [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+
 class _Codec(dict):
     """A task's view of a vocabulary: maps a piece of text to its packed ids, on demand."""
 
@@ -128,8 +190,27 @@ class _Codec(dict):
             self[piece] = packed
         return packed
 
-    def encode(self, text: str | None, splitter: regex.Pattern) -> bytes:
-        return b"".join(map(self.__getitem__, split_text(text or "", splitter)))
+    @cached_property
+    def _merger(self) -> Merger:
+        return Merger(self._ranks)
+
+    def _learn(self, pieces: Iterable[str]) -> None:
+        """Merge new short pieces together. Whatever is left out here is merged on demand."""
+        new = (each for each in set(pieces) if each not in self and len(each) <= REMEMBERED_LENGTH)
+        by_size = defaultdict(dict)
+        for piece in islice(new, REMEMBERED_PIECES // 2):
+            if (data := piece.encode()) and data not in self._ranks:
+                by_size[len(data)][piece] = data
+        if len(self) + sum(map(len, by_size.values())) > REMEMBERED_PIECES:
+            self.clear()
+        for alike in by_size.values():
+            if len(alike) >= MIN_TOGETHER:
+                self.update(zip(alike, self._merger.merge(list(alike.values()))))
+
+    def encode(self, texts: Iterable[str], splitter: regex.Pattern) -> list[bytes]:
+        split = [split_text(text, splitter) for text in texts]
+        self._learn(chain.from_iterable(split))
+        return [b"".join(map(self.__getitem__, pieces)) for pieces in split]
 
     def decode(self, packed: bytes | None) -> bytes | None:
         if not packed:
@@ -173,7 +254,9 @@ class Tokenizer:
         @F.arrow_udf("binary")
         def encode_texts(texts: pa.Array) -> pa.Array:
             codec, splitter = _Codec(self.ranks.value), regex.compile(self.pattern)
-            return pa.array([codec.encode(text.as_py(), splitter) for text in texts], pa.binary())
+            parts = chunks([pa.record_batch({"text": texts.fill_null("")})], TOGETHER_BYTES)
+            encoded = (codec.encode(part["text"].to_pylist(), splitter) for part in parts)
+            return pa.array(list(chain.from_iterable(encoded)), pa.binary())
 
         return encode_texts(F.make_valid_utf8(text))
 
@@ -197,10 +280,9 @@ class Tokenizer:
 
         def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codec, splitter = _Codec(self.ranks.value), regex.compile(self.pattern)
-            for batch in chunks(batches):
-                rows = []
-                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                    ids = codec.encode(text, splitter)
+            for batch in chunks(batches, TOGETHER_BYTES):
+                rows, encoded = [], codec.encode(batch["text"].to_pylist(), splitter)
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
                     hashes = [hashlib.sha256(data).hexdigest() for data in (ids, codec.decode(ids))]
                     rows.append((doc_id, len(ids) // 4, *hashes, ids)[: len(schema)])
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))

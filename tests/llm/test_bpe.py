@@ -6,7 +6,7 @@ import hashlib
 import struct
 import unicodedata
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 import regex
@@ -15,7 +15,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starloom.llm.bpe import SPLIT_PATTERN, Tokenizer, merge_piece, split_text
+from starloom.llm import bpe
+from starloom.llm.bpe import SPLIT_PATTERN, Merger, Tokenizer, merge_piece, split_text
 from starloom.llm.queries import load_tokenizer
 from tests.llm.support import bag, frame, numbered, odd_documents, plan_of
 
@@ -42,6 +43,29 @@ def test_the_tree_merges_the_leftmost_pair_of_lowest_rank(piece, merges):
     assert merge_piece(piece.encode(), ranks) == merged_by_search(piece.encode(), ranks)
 
 
+@settings(database=None, deadline=None, max_examples=100)
+@given(
+    st.integers(2, 33),
+    st.lists(st.text("abc", min_size=33, max_size=33), max_size=8),
+    st.lists(st.text("abc", min_size=2, max_size=4), unique=True),
+)
+def test_pieces_merge_together_as_each_does_alone(size, texts, merges):
+    tokens = [*map(str.encode, merges), *(bytes([byte]) for byte in range(256))]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    pieces = [text[:size].encode() for text in [*texts, "z" * size] if text[:size] not in merges]
+    merged = [list(memoryview(packed).cast("I")) for packed in Merger(ranks).merge(pieces)]
+    assert merged == [merged_by_search(piece, ranks) for piece in pieces]
+
+
+def test_many_new_words_are_not_merged_one_by_one(monkeypatch):
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"ab": 256, b" ab": 257, b"cc": 258}
+    words = [" " + "".join(letters) for letters in product("abc", repeat=5)]
+    monkeypatch.setattr(bpe, "merge_piece", lambda *_: pytest.fail("a word was merged alone"))
+    [packed] = bpe._Codec(ranks).encode(["".join(words)], regex.compile(SPLIT_PATTERN))
+    expected = [token for word in words for token in merged_by_search(word.encode(), ranks)]
+    assert packed == struct.pack(f"<{len(expected)}I", *expected)
+
+
 @pytest.mark.parametrize("pattern", [r"\p{L}+", r"\p{N}+", r"\s+"])
 def test_every_code_point_is_in_the_classes_that_tiktoken_puts_it_in(pattern):
     everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
